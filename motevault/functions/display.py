@@ -5,10 +5,10 @@ These return SQL text, because a table applies them to all of its columns in one
 
 _TIME_PATTERN = "yyyy-MM-dd HH:mm:ss"
 
+# Below this, a double's hundredths are still whole numbers that a double holds exactly.
+_MODERATE = 10**13
 # From here on every double is whole, and soon too large for a 64-bit integer.
 _ALL_WHOLE = 2**53
-# Splits a fraction into two parts that are each short enough to be multiplied by 100 exactly.
-_SPLIT = 2**26
 
 
 def time_text(instant: str) -> str:
@@ -22,23 +22,22 @@ def number_text(value: str) -> str:
 
     The exact binary value is rounded, ties away from zero: 1.005 is stored as slightly less and
     gives ``1.00``, while 0.125 gives ``0.13``. Each of Spark's own formatters gets one of the two
-    wrong, and plain arithmetic is also several times faster than they are.
+    wrong. So does multiplying by 100, which rounds; multiplying by 128, 32 and 4 does not.
     """
     size = f"abs({value})"
-    whole = f"bigint({size})"
-    fraction = f"({size} - {whole})"
-    upper = f"(bigint({fraction} * {_SPLIT}) / {_SPLIT})"
-    below = f"bigint({fraction} * 100)"
-    goes_up = f"({upper} * 100 - {below} - 0.5D) + ({fraction} - {upper}) * 100 >= 0"
-    hundredths = f"({below} + int({goes_up}))"
+    below = f"bigint({size} * 100)"
+    past_tie = f"{size} * 128 - ({below} + 0.5D) - {size} * 32 + {size} * 4"
+    hundredths = f"({below} + int({past_tie} >= 0))"
+    exact = f"bigint({value}) + CAST({value} % 1 AS decimal(12, 10))"
     return f"""
         CASE
             WHEN {size} >= {_ALL_WHOLE} THEN format_string('%.0f', {value})
-            WHEN {fraction} = 0 THEN string(bigint({value}))
+            WHEN {value} = rint({value}) THEN string(bigint({value}))
+            WHEN {size} >= {_MODERATE} THEN string(round({exact}, 2))
             ELSE concat(
                 if({value} < 0, '-', ''),
-                string({whole} + {hundredths} div 100),
+                string({hundredths} div 100),
                 '.',
-                substr(string({hundredths} + 100), 2)
+                substr(string({hundredths} % 100 + 100), 2)
             )
         END"""

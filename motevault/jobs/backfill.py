@@ -21,6 +21,7 @@ from motevault.jobs.fetch import (
     fetch_with_retries,
     split_requests,
 )
+from motevault.jobs.reporting import examples
 from motevault.operators import registry
 from motevault.operators.inventory import merge_inventory
 from motevault.operators.responses import (
@@ -89,18 +90,20 @@ class BackfillReport:
 
 def load_registry(pages: DataFrame, *, strict: bool = False) -> Registry:
     """Read the registry once for a run, and report the pages and records that it cannot use."""
-    unreadable = registry.unreadable_pages(pages).count()
-    if unreadable and strict:
-        raise RegistryError(f"{unreadable} registry page(s) are unreadable")
+    damaged = registry.unreadable_pages(pages)
+    unreadable = damaged.count()
+    if unreadable:
+        numbers = examples(damaged, "page_no")
+        problem = f"{unreadable} registry page(s) are unreadable, among them {numbers}"
+        if strict:
+            raise RegistryError(problem)
+        logger.warning(problem)
+
     deployments, unusable = materialize_counted(
         registry.read_deployments(pages), where=~F.expr(registry.IS_USABLE)
     )
-    if unreadable or unusable:
-        logger.warning(
-            "Skipping %d unreadable registry page(s) and %d unusable record(s)",
-            unreadable,
-            unusable,
-        )
+    if unusable:
+        logger.warning("%d registry record(s) lack a station, a sensor or a start", unusable)
     return Registry(deployments, unreadable, unusable)
 
 

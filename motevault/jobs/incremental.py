@@ -52,7 +52,7 @@ class StationDirectory:
             f"{position} AS least_position",
             f"{position} AS greatest_position",
         )
-        stored = self._table.read().join(incoming, "station", "left_semi")
+        stored = self._table.read().join(incoming.select("station").distinct(), "station")
         merged = stored.unionByName(incoming).groupBy("station")
         self._table.upsert(
             merged.agg(

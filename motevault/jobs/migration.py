@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from motevault.jobs.reporting import examples
 from motevault.operators import drift
 from motevault.schema import MEASURES
 from motevault.scratch import materialize_counted
@@ -16,8 +17,6 @@ from motevault.sources.tables import append_new
 
 logger = logging.getLogger(__name__)
 
-_NAMES_IN_LOG = 20
-
 
 @dataclass(frozen=True)
 class MigrationReport:
@@ -33,8 +32,8 @@ def inspect_archive(files: DataFrame) -> DataFrame:
         drift.inspect_files(files), where=F.col("problem").isNotNull()
     )
     if unreadable:
-        keys = drift.unreadable_files(inspected).select("object_key")
-        logger.warning("%d file(s) are unreadable, among them %s", unreadable, _examples(keys))
+        keys = examples(drift.unreadable_files(inspected), "object_key")
+        logger.warning("%d file(s) are unreadable, among them %s", unreadable, keys)
     return inspected
 
 
@@ -72,10 +71,6 @@ def migrate_archive(
     write_archive(drift.scan_union_by_name(files, source_names=source_names), root)
 
     left_out = drift.foreign_columns(inspected, source_names)
-    if names := _examples(left_out.select("column_name")):
+    if names := examples(left_out, "column_name"):
         logger.warning("Columns left out of the archive include %s", names)
     return MigrationReport(unreadable, left_out)
-
-
-def _examples(names: DataFrame) -> list[str]:
-    return [name for (name,) in names.orderBy(*names.columns).take(_NAMES_IN_LOG)]

@@ -8,15 +8,14 @@ leaves the others scores high, even while each value is plausible on its own.
 The fit is expectation maximization. In each pass the tasks reduce their rows to one set of moments.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from motevault.schema import MEASURES, READING_KEYS
+from motevault.schema import MEASURES, READING_COLUMNS, READING_KEYS
 
 _WIDTH = len(MEASURES)
 _DEGREES_OF_FREEDOM = 5
@@ -61,17 +60,32 @@ class ReadingModel:
             open_covariance[np.ix_(gaps, gaps)] += len(rows) * covariance
         return deviations, open_covariance
 
+    def weighted_moments(self, values: np.ndarray) -> np.ndarray:
+        """The rows' total weight, sums and products in one matrix; unusual rows weigh little."""
+        deviations, open_covariance = self.complete(values)
+        squared = (deviations @ self.precision * deviations).sum(axis=1)
+        counts = (~np.isnan(values)).sum(axis=1)
+        weights = (_DEGREES_OF_FREEDOM + counts) / (_DEGREES_OF_FREEDOM + squared)
+        extended = np.column_stack([np.ones(len(values)), deviations])
+        moments = (extended.T * weights) @ extended
+        moments[1:, 1:] += open_covariance
+        return moments
+
 
 def fit_reading_model(readings: DataFrame, passes: int = 3) -> ReadingModel:
     """Fit the model to all readings, starting from measures that are independent."""
-    logarithms = _logarithms(readings).drop(*READING_KEYS)
-    centre, variances = logarithms.selectExpr(
-        f"array({', '.join(f'coalesce(avg({name}), 0)' for name in MEASURES)})",
-        f"array({', '.join(f'coalesce(var_pop({name}), 1)' for name in MEASURES)})",
-    ).first()
-    model = ReadingModel.from_scatter(np.array(centre), np.diag(variances))
-    for _ in range(passes):
-        model = _improve(model, logarithms)
+    measures = readings.selectExpr(*MEASURES)
+    counts, sums, squares = _sum_over_rows(measures, _marginal_moments, (3, _WIDTH))
+    centre = sums / np.maximum(counts, 1)
+    variances = np.where(counts > 0, np.abs(squares / np.maximum(counts, 1) - centre**2), 1)
+    model = ReadingModel.from_scatter(centre, np.diag(variances))
+
+    for _ in range(passes if counts.any() else 0):
+        moments = _sum_over_rows(measures, model.weighted_moments, (_WIDTH + 1, _WIDTH + 1))
+        moments /= moments[0, 0]
+        shift = moments[0, 1:]
+        scatter = moments[1:, 1:] - np.outer(shift, shift)
+        model = ReadingModel.from_scatter(model.centre + shift, scatter)
     return model
 
 
@@ -84,7 +98,7 @@ def score_readings(readings: DataFrame, model: ReadingModel) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = _matrix(batch)
+            values = _logarithms(batch)
             present = ~np.isnan(values)
             counts = present.sum(axis=1, dtype=np.int32)
             deviations, _ = model.complete(values)
@@ -99,41 +113,29 @@ def score_readings(readings: DataFrame, model: ReadingModel) -> DataFrame:
                 .append_column("top_measure", top)
             )
 
-    return _logarithms(readings).mapInArrow(score, _SCORES)
+    return readings.selectExpr(*READING_COLUMNS).mapInArrow(score, _SCORES)
 
 
-def _logarithms(readings: DataFrame) -> DataFrame:
-    return readings.selectExpr(
-        *READING_KEYS, *(f"sign({name}) * log1p(abs({name})) AS {name}" for name in MEASURES)
-    )
+def _logarithms(batch: pa.RecordBatch) -> np.ndarray:
+    values = np.column_stack([batch[name].to_numpy(zero_copy_only=False) for name in MEASURES])
+    return np.sign(values) * np.log1p(np.abs(values))
 
 
-def _matrix(batch: pa.RecordBatch) -> np.ndarray:
-    return np.column_stack([batch[name].to_numpy(zero_copy_only=False) for name in MEASURES])
+def _marginal_moments(values: np.ndarray) -> np.ndarray:
+    return np.nansum([~np.isnan(values), values, values**2], axis=1)
 
 
-def _improve(model: ReadingModel, logarithms: DataFrame) -> ReadingModel:
-    """One pass. A leading column of ones makes one matrix hold the weight, sums and products."""
+def _sum_over_rows(
+    measures: DataFrame, summarize: Callable[[np.ndarray], np.ndarray], shape: tuple[int, int]
+) -> np.ndarray:
+    """The sum of a small matrix over all batches of rows, added up by Spark entry by entry."""
 
-    def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((_WIDTH + 1, _WIDTH + 1))
-        for batch in batches:
-            values = _matrix(batch)
-            deviations, open_covariance = model.complete(values)
-            squared = (deviations @ model.precision * deviations).sum(axis=1)
-            counts = (~np.isnan(values)).sum(axis=1)
-            weights = (_DEGREES_OF_FREEDOM + counts) / (_DEGREES_OF_FREEDOM + squared)
-            extended = np.column_stack([np.ones(len(values)), deviations])
-            total += (extended.T * weights) @ extended
-            total[1:, 1:] += open_covariance
-        yield pa.record_batch({"entry": np.arange(total.size), "value": total.ravel()})
-
-    partial = logarithms.mapInArrow(moments, "entry bigint, value double")
-    total = np.zeros((_WIDTH + 1, _WIDTH + 1))
-    for entry, value in partial.groupBy("entry").agg(F.sum("value")).take(total.size):
+    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = sum((summarize(_logarithms(batch)) for batch in batches), np.zeros(shape))
+        yield pa.record_batch({"entry": np.arange(part.size), "value": part.ravel()})
+
+    total = np.zeros(shape)
+    parts = measures.mapInArrow(per_task, "entry bigint, value double")
+    for entry, value in parts.groupBy("entry").sum("value").take(total.size):
         total.flat[entry] = value
-    if not total[0, 0]:
-        return model
-    total /= total[0, 0]
-    shift = total[0, 1:]
-    return ReadingModel.from_scatter(model.centre + shift, total[1:, 1:] - np.outer(shift, shift))
+    return total

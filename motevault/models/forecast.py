@@ -14,7 +14,8 @@ from motevault.models.linear import fit_linear
 from motevault.operators.averages import STATION_HOUR
 from motevault.scratch import materialize
 
-_TRAILING_HOURS = (3, 6, 12, 24, 48, 168)
+_TRAILING_HOURS = (3, 6, 24, 48)
+_BY_STATION = "PARTITION BY station ORDER BY hour"
 
 # A station's usual change starts as if it had seen this many days without any.
 _PRIOR_DAYS = 2
@@ -25,23 +26,20 @@ def forecast_pm25(hourly: DataFrame, cutoff: datetime, horizon_hours: int = 6) -
 
     A forecast uses nothing later than its own hour. ``actual_pm25`` is what happened, if known.
     """
-    by_station = "PARTITION BY station ORDER BY hour RANGE"
+    ahead = f"BETWEEN {horizon_hours} FOLLOWING AND {horizon_hours} FOLLOWING"
     # Only changes that had run their full course by the current hour are known.
     at_this_time = (
         f"OVER (PARTITION BY station, pmod(hour, {HOURS_PER_DAY}) ORDER BY hour "
         f"RANGE BETWEEN UNBOUNDED PRECEDING AND {horizon_hours} PRECEDING)"
     )
-    features = {
-        f"below_{span}h_mean": f"avg(level) OVER ({by_station} {span - 1} PRECEDING) - level"
-        for span in _TRAILING_HOURS
-    }
+    features = {f"below_{span}h_mean": f"{_trailing_mean(span)} - level" for span in _TRAILING_HOURS}
     features["usual_change"] = (
         f"coalesce(sum(change) {at_this_time}, 0) / (count(change) {at_this_time} + {_PRIOR_DAYS})"
     )
-    ahead = f"BETWEEN {horizon_hours} FOLLOWING AND {horizon_hours} FOLLOWING"
     hours = materialize(
         hourly.withColumn("hour", hour_number("hour_start"))
-        .selectExpr("*", "log1p(pm25) level", f"max(pm25) OVER ({by_station} {ahead}) actual_pm25")
+        .selectExpr("*", "log1p(pm25) AS level")
+        .selectExpr("*", f"max(pm25) OVER ({_BY_STATION} RANGE {ahead}) AS actual_pm25")
         .selectExpr("*", "log1p(actual_pm25) - level AS change")
         .selectExpr("*", *(f"{sql} AS {name}" for name, sql in features.items()))
     )
@@ -55,3 +53,11 @@ def forecast_pm25(hourly: DataFrame, cutoff: datetime, horizon_hours: int = 6) -
         "actual_pm25",
         F.greatest(F.expm1(F.col("level") + change), F.lit(0.0)).alias("forecast_pm25"),
     )
+
+
+def _trailing_mean(hours: int) -> str:
+    """The mean level as a difference of running totals; a sliding frame is summed anew each row."""
+    so_far = f"OVER ({_BY_STATION})"
+    earlier = f"OVER ({_BY_STATION} RANGE BETWEEN UNBOUNDED PRECEDING AND {hours} PRECEDING)"
+    total = f"sum(level) {so_far} - coalesce(sum(level) {earlier}, 0)"
+    return f"({total}) / (count(*) {so_far} - count(*) {earlier})"

@@ -1,6 +1,7 @@
 """Profiles, sketches and samples that describe the readings as a whole."""
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -78,6 +79,13 @@ def daily_sample_sketches(readings: DataFrame) -> DataFrame:
     )
 
 
+def estimate_samples_between(sketches: DataFrame, start: date, end: date) -> DataFrame:
+    """One row with the distinct ``samples`` of the dates from ``start`` through ``end``."""
+    return sketches.where(F.col("date").between(start, end)).selectExpr(
+        "hll_sketch_estimate(hll_union_agg(sketch)) AS samples"
+    )
+
+
 def estimate_distinct_samples(sketches: DataFrame) -> DataFrame:
     """The distinct samples of each date, of the week up to it and of all time up to it.
 

@@ -145,37 +145,42 @@ def search_rows(selections: DataFrame, readings: DataFrame) -> DataFrame:
 def page_rows(selections: DataFrame, readings: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """The page ``page_index`` of each selection, ordered by ``sort_column`` or else by time.
 
-    Nulls come last in either direction, and time, sensor and date break ties.
+    Nulls come last in either direction, and time, sensor and date break ties. Each day is ranked
+    once per sort order, and only as many of its first rows as the deepest page can reach go on to
+    the selections, which keeps a busy and popular station from being sorted for every request.
     """
+    sorting = ["sort_column", "sort_desc"]
     normalized = selections.withColumns(
         {
             "sort_column": F.when(names_a_measure("sort_column"), F.col("sort_column")),
             "sort_desc": F.expr("sort_desc IS TRUE"),
-            "skipped": F.expr(f"greatest(page_index, 0) * {page_size}L"),
+            "page_end": F.expr(f"(greatest(page_index, 0) + 1L) * {page_size}"),
         }
     ).fillna({"sort_column": "time_stamp"})
-    requests, views = _shared_views(normalized, ["sort_column", "sort_desc"])
+    requests, views = _shared_views(normalized, [*sorting, "page_end"])
+    view_days = _days(views, "view_id", "page_end", *sorting)
 
+    # The signs fold every request's own direction into one ascending order.
+    by_value = F.expr("if(sort_desc, -1, 1) * sort_value")
+    by_time = F.expr("if(sort_desc AND sort_column = 'time_stamp', -1, 1) * unix_micros(time_stamp)")
+    order = [by_value.asc_nulls_last(), by_time.asc_nulls_last(), "sensor", "date"]
+
+    sorted_day = [*STATION_DAY, *sorting]
     value = measure_named_by("sort_column", measures_named_in(views, "sort_column"))
-    rows = join_by_day(readings, _days(views, "view_id", "sort_column", "sort_desc")).select(
-        "view_id",
-        *READING_KEYS[1:],
-        value.alias("sort_value"),
-        F.expr("if(sort_desc, -1, 1) AS value_sign"),
-        F.expr("if(sort_desc AND sort_column = 'time_stamp', -1, 1) AS time_sign"),
+    depths = view_days.groupBy(*sorted_day).agg(F.max("page_end").alias("depth"))
+    day_rows = join_by_day(readings, depths).select(
+        *sorted_day, "depth", "sensor", "time_stamp", value.alias("sort_value")
     )
-    # The signs fold every view's own direction into one ascending order.
-    order = [
-        F.expr("value_sign * sort_value").asc_nulls_last(),
-        F.expr("time_sign * unix_micros(time_stamp)").asc_nulls_last(),
-        "sensor",
-        "date",
-    ]
+    leading = materialize(number_rows(day_rows, sorted_day, order).where("row_no <= depth"))
+
+    candidates = leading.join(view_days, sorted_day).where("row_no <= page_end")
+    sizes = candidates.where("row_no = 1").groupBy("view_id").agg(F.sum("total_rows").alias("size"))
     return (
-        number_rows(rows, ["view_id"], order)
-        .withColumn("skipped", F.expr(f"(row_no - 1) div {page_size} * {page_size}"))
-        .join(requests.select("view_id", "skipped", "request_id"), ["view_id", "skipped"])
-        .select("request_id", "row_no", *READING_KEYS[1:], "sort_value", "total_rows")
+        number_rows(candidates.drop("row_no", "total_rows"), ["view_id"], order)
+        .where(f"row_no > page_end - {page_size} AND row_no <= page_end")
+        .join(sizes, "view_id")
+        .join(requests.select("view_id", "request_id"), "view_id")
+        .selectExpr("request_id", "row_no", *READING_KEYS[1:], "sort_value", "size AS total_rows")
     )
 
 

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from motevault.jobs.publishing import export_table
 from motevault.operators import explorer, selections
-from motevault.operators.layout import spread
+from motevault.operators.inventory import archived_days
 from motevault.operators.manifest import manifest_inventory
 from motevault.plans.inputs import BUCKET_BASE, STUDY_END, STUDY_START, Inputs, output_folder
 from motevault.schema import READING_KEYS
+from motevault.sources.daily_files import write_daily_files
 from motevault.sources.manifest import read_manifest
 
 
@@ -33,6 +34,24 @@ def explore_recent_readings(
     return explorer.explore(inputs.readings(), inventory, station, start, end)
 
 
+def explore_legacy_readings(
+    spark: SparkSession,
+    tables: str,
+    station: str | None = None,
+    start: date | None = None,
+    end: date | None = None,
+) -> DataFrame:
+    """Show the same view for the stations whose files drift in schema, aligned by column name."""
+    files = Inputs(spark, tables).table("legacy_files")
+    return explorer.explore_files(files, archived_days(files), station, start, end)
+
+
+def publish_daily_files(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Publish each station-day under the file name at which a browser looks for it."""
+    root = f"{output_folder(spark, output)}/public"
+    return write_daily_files(Inputs(spark, tables).readings(), root)
+
+
 def station_time_range(
     spark: SparkSession,
     tables: str,
@@ -52,7 +71,7 @@ def variable_series(spark: SparkSession, tables: str) -> DataFrame:
 
 def export_readings_table(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Export all readings as CSV, each cell formatted as the explorer's table shows it."""
-    readings = spread(Inputs(spark, tables).readings(), *READING_KEYS)
+    readings = Inputs(spark, tables).readings()
     return export_table(readings, f"{output_folder(spark, output)}/report")
 
 

@@ -49,6 +49,12 @@ EXPLORE_RECENT_READINGS = query(
     FROM archive_rows SEMI JOIN recent USING (station, date)""",
 )
 
+PUBLISH_DAILY_FILES = """
+    SELECT station, date, format('station={0}/date={1}/{0}_{1}.parquet', name, date) AS object_key,
+           count(*) AS row_count
+    FROM (SELECT *, replace(replace(station, '%', '%25'), '/', '%2F') AS name FROM readings)
+    GROUP BY ALL"""
+
 STATION_TIME_RANGE = query(
     ROWS,
     f"""

@@ -10,9 +10,11 @@ from motevault.jobs.fetch import fetch_history, fetch_outcomes
 from motevault.jobs.nightly import run_nightly
 from motevault.jobs.publishing import quarantine_responses
 from motevault.operators import registry
+from motevault.operators.health import daily_completeness
 from motevault.operators.layout import spread
 from motevault.operators.responses import decode_samples, parse_responses
 from motevault.plans.inputs import BUCKET_BASE, RUN_DATE, Inputs, output_folder
+from motevault.schema import STATION_DAY
 from motevault.scratch import materialize
 from motevault.session import task_count
 from motevault.sources.archive import scan_archive
@@ -75,6 +77,12 @@ def validate_registry(spark: SparkSession, tables: str, run_date: date = RUN_DAT
     return registry.judge_deployments(loaded.deployments, run_date)
 
 
+def claim_station_days(spark: SparkSession, tables: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Name the registry record that is responsible for each station-day that should be archived."""
+    claims = registry.claim_station_days(Inputs(spark, tables).deployments(), run_date)
+    return claims.select(*STATION_DAY, "sensor", "deployment_id", *registry.REGISTRY_ORDER)
+
+
 def plan_missing_requests(spark: SparkSession, tables: str, run_date: date = RUN_DATE) -> DataFrame:
     """List the history requests that a backfill would make, without making them."""
     inputs = Inputs(spark, tables)
@@ -82,6 +90,14 @@ def plan_missing_requests(spark: SparkSession, tables: str, run_date: date = RUN
     return registry.plan_requests(registry.missing_partitions(claims, inputs.inventory()))
 
 
+def plan_refetch_requests(spark: SparkSession, tables: str, run_date: date = RUN_DATE) -> DataFrame:
+    """List the requests that would fetch again the days that were archived with too few hours."""
+    inputs = Inputs(spark, tables)
+    short = daily_completeness(inputs.readings()).where("NOT complete")
+    claims = registry.claim_station_days(inputs.deployments(), run_date)
+    return registry.plan_requests(claims).join(short.select(*STATION_DAY, "hours_covered"), STATION_DAY)
+
+
 def throttled_history_fetch(
     spark: SparkSession,
     tables: str,

@@ -1,7 +1,15 @@
 """The results of `motevault.plans.ingest`, stated in DuckDB's SQL."""
 
 from motevault.plans.inputs import RUN_DATE
-from motevault.plans.shared_sql import MEASURE_LIST, MISSING, REGISTRY, RESPONSES, manifest_of, query
+from motevault.plans.shared_sql import (
+    MEASURE_LIST,
+    MISSING,
+    REGISTRY,
+    RESPONSES,
+    ROWS,
+    manifest_of,
+    query,
+)
 from motevault.schema import MEASURES
 
 _WRITTEN = f"""{MISSING}, {RESPONSES},
@@ -50,12 +58,27 @@ VALIDATE_REGISTRY = query(
     FROM records""",
 )
 
-PLAN_MISSING_REQUESTS = query(
-    MISSING,
+CLAIM_STATION_DAYS = query(
+    REGISTRY, "SELECT station, date, sensor, deployment_id, page_no, record_no FROM claims"
+)
+
+_REQUEST = f"""
+    station, date, sensor, deployment_id, epoch(date)::BIGINT AS start_timestamp,
+    epoch(date + 1)::BIGINT AS end_timestamp, 0 AS average, '{",".join(MEASURES)}' AS fields"""
+
+PLAN_MISSING_REQUESTS = query(MISSING, f"SELECT {_REQUEST} FROM missing")
+
+PLAN_REFETCH_REQUESTS = query(
+    REGISTRY,
+    ROWS,
     f"""
-    SELECT station, date, sensor, deployment_id, epoch(date)::BIGINT AS start_timestamp,
-           epoch(date + 1)::BIGINT AS end_timestamp, 0 AS average, '{",".join(MEASURES)}' AS fields
-    FROM missing""",
+    SELECT {_REQUEST}, hours_covered FROM claims JOIN (
+        SELECT station, date,
+               (count(DISTINCT hour(time_stamp)) FILTER (time_stamp::DATE = date))::INTEGER
+                   AS hours_covered
+        FROM archive_rows GROUP BY station, date
+    ) USING (station, date)
+    WHERE hours_covered < 18""",
 )
 
 THROTTLED_HISTORY_FETCH = query(

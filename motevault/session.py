@@ -1,5 +1,7 @@
 """Session settings that the library relies on."""
 
+from collections.abc import Mapping
+
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
@@ -13,6 +15,19 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# Conveniences for shared and interactive sessions that only slow down planning in a batch job.
+_STARTUP_SETTINGS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
+
+def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A configured session for an application that runs nothing but this library."""
+    builder = SparkSession.builder.appName(app_name)
+    return configure(builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate())
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Prepare an existing session for the library and return it.
