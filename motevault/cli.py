@@ -26,7 +26,12 @@ from motevault.schema import (
     STATION_META,
 )
 from motevault.session import build_session
-from motevault.sources.archive import list_partitions, read_archive_files, scan_archive
+from motevault.sources.archive import (
+    list_partitions,
+    read_archive_files,
+    scan_archive,
+    station_folder,
+)
 from motevault.sources.exports import metadata_or_empty, read_registry_export, read_station_export
 from motevault.sources.history import HttpTransport, LiveHistory, RateLimit, RecordedHistory
 from motevault.sources.manifest import ManifestError, read_manifest
@@ -76,16 +81,20 @@ def _run_nightly(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _run_explore(spark: SparkSession, options: argparse.Namespace) -> None:
-    files = read_archive_files(spark, options.archive) if options.drifted else None
+    view = (options.station, options.start, options.end)
+    inventory = None
     if options.manifest:
         inventory = manifest_inventory(read_manifest(spark, options.manifest).stations)
+
+    if options.drifted:
+        files = read_archive_files(spark, options.archive)
+        inventory = archived_days(files) if inventory is None else inventory
+        shown = explore_files(files, inventory, *view, options.source_names)
     else:
-        inventory = archived_days(files) if files else list_partitions(spark, options.archive)
-    view = (inventory, options.station, options.start, options.end)
-    if files:
-        _deliver(explore_files(files, *view, options.source_names), options)
-    else:
-        _deliver(explore(scan_archive(spark, options.archive), *view), options)
+        if inventory is None:
+            inventory = list_partitions(spark, station_folder(options.archive, options.station))
+        shown = explore(scan_archive(spark, options.archive, options.station), inventory, *view)
+    _deliver(shown, options)
 
 
 def _run_read(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -130,8 +139,9 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> Backfill:
     listed = None
     if options.listing:
         listed = archived_days(spark.read.schema(ARCHIVE_OBJECTS).parquet(options.listing))
+    pages = read_registry_export(spark, options.registry)
     return Backfill(
-        registry=load_registry(read_registry_export(spark, options.registry), strict=options.strict),
+        registry=load_registry(pages, strict=options.strict),
         service=service,
         root=options.archive,
         work_folder=options.work,
@@ -214,8 +224,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="motevault", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name, run, description, *parents) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=description, description=description, parents=parents)
+    def command(name, run, purpose, *parents) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=purpose, description=purpose, parents=parents)
         added.set_defaults(run=run)
         return added
 

@@ -7,13 +7,17 @@ _TIME_PATTERN = "yyyy-MM-dd HH:mm:ss"
 
 # Below this, a double's hundredths are still whole numbers that a double holds exactly.
 _MODERATE = 10**13
-# From here on every double is whole, and soon too large for a 64-bit integer.
-_ALL_WHOLE = 2**53
+
+# As a lambda, this rare case stays out of the code that Spark generates for each of 32 columns.
+_HUGE_NUMBER_TEXT = """huge -> if(
+    huge = rint(huge),
+    format_string('%.0f', huge),
+    string(round(bigint(huge) + CAST(huge % 1 AS decimal(12, 10)), 2)))"""
 
 
 def time_text(instant: str) -> str:
     """An instant as UTC text to the second, with fractions cut off."""
-    utc = f"convert_timezone('UTC', CAST({instant} AS timestamp_ntz))"
+    utc = f"timestampadd(SECOND, unix_seconds({instant}), TIMESTAMP_NTZ '1970-01-01')"
     return f"date_format({utc}, '{_TIME_PATTERN}')"
 
 
@@ -25,19 +29,12 @@ def number_text(value: str) -> str:
     wrong. So does multiplying by 100, which rounds; multiplying by 128, 32 and 4 does not.
     """
     size = f"abs({value})"
-    below = f"bigint({size} * 100)"
+    below = f"floor({size} * 100)"
     past_tie = f"{size} * 128 - ({below} + 0.5D) - {size} * 32 + {size} * 4"
-    hundredths = f"({below} + int({past_tie} >= 0))"
-    exact = f"bigint({value}) + CAST({value} % 1 AS decimal(12, 10))"
+    hundredths = f"CAST({below} + int({past_tie} >= 0) AS decimal(16, 0))"
     return f"""
         CASE
-            WHEN {size} >= {_ALL_WHOLE} THEN format_string('%.0f', {value})
-            WHEN {value} = rint({value}) THEN string(bigint({value}))
-            WHEN {size} >= {_MODERATE} THEN string(round({exact}, 2))
-            ELSE concat(
-                if({value} < 0, '-', ''),
-                string({hundredths} div 100),
-                '.',
-                substr(string({hundredths} % 100 + 100), 2)
-            )
+            WHEN {size} >= {_MODERATE} THEN transform(array({value}), {_HUGE_NUMBER_TEXT})[0]
+            WHEN {value} = rint({value}) THEN string(floor({value}))
+            ELSE concat(if({value} < 0, '-', ''), string({hundredths} * 0.01))
         END"""

@@ -1,6 +1,6 @@
 """Expressions over the two-channel measures of a reading."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -58,3 +58,24 @@ def names_a_measure(column: str) -> Column:
 def varies(column: str) -> Column:
     """An aggregate that tells whether a series is more than one value and rounding noise."""
     return settled(F.min(column)) < settled(F.max(column))
+
+
+def cells_sql(measures: Sequence[str] = MEASURES) -> str:
+    """SQL that takes a reading apart into rows of ``slot``, a measure's position, and ``value``.
+
+    Grouping and joining by a number instead of a name halves the cost of all those rows.
+    """
+    return f"posexplode(array({', '.join(measures)})) AS (slot, value)"
+
+
+def slot_name_sql() -> str:
+    """SQL for the name of the measure in ``slot``."""
+    return f"array{MEASURES}[slot]"
+
+
+def slot_limits_sql(limits: Mapping[str, Range]) -> tuple[str, str]:
+    """SQL for the lowest and for the highest plausible value of the measure in ``slot``."""
+    low, high = (
+        ", ".join(f"double('{limits[name][end]!r}')" for name in MEASURES) for end in (0, 1)
+    )
+    return f"array({low})[slot]", f"array({high})[slot]"

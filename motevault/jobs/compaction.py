@@ -15,7 +15,7 @@ TARGET_FILE_BYTES = 256 << 20
 STORED_BYTES_PER_ROW = 40
 
 # Even a small archive is written by a few tasks side by side.
-_MIN_WRITERS = 4
+_MIN_WRITERS = 8
 
 
 class CompactionError(Exception):

@@ -11,6 +11,7 @@ from motevault.operators.averages import pm25_samples
 from motevault.operators.inventory import archived_days, inventory_changes
 from motevault.operators.manifest import station_records
 from motevault.schema import INVENTORY, STATION_DAY
+from motevault.scratch import materialize
 from motevault.sources.tables import append_new, read_or_empty
 from motevault.sources.versioned import KeyedTable
 
@@ -27,7 +28,7 @@ _DAILY_SUMMARY = (
 
 
 def refresh_inventory(objects: DataFrame, path: str) -> DataFrame:
-    """Add the days of newly written objects to the stored inventory; returns the stations' gains."""
+    """Add the days of newly written objects to the stored inventory, and return the gains."""
     spark = objects.sparkSession
     before = read_or_empty(spark, path, INVENTORY)
     append_new(archived_days(objects), path, STATION_DAY)
@@ -52,7 +53,7 @@ class StationDirectory:
             f"{position} AS least_position",
             f"{position} AS greatest_position",
         )
-        stored = self._table.read().join(incoming.select("station").distinct(), "station")
+        stored = self._table.read(incoming.select("station"))
         merged = stored.unionByName(incoming).groupBy("station")
         self._table.upsert(
             merged.agg(
@@ -84,7 +85,7 @@ class DailySummary:
         """Add a load of readings to the days on which they were taken."""
         if self._table.has_load(load):
             return
-        incoming = (
+        incoming = materialize(
             pm25_samples(readings)
             .groupBy("station", utc_day("time_stamp").alias("sample_day"))
             .agg(
@@ -96,7 +97,8 @@ class DailySummary:
             )
         )
         keys = self._table.keys
-        both = incoming.alias("new").join(self._table.read().alias("old"), keys, "left")
+        stored = self._table.read(incoming.select(*keys))
+        both = incoming.alias("new").join(stored.alias("old"), keys, "left")
         merged = both.selectExpr(
             *keys,
             "new.sample_count + coalesce(old.sample_count, 0) AS sample_count",

@@ -27,7 +27,7 @@ class ReconciliationError(Exception):
 
 
 def quarantine_responses(responses: DataFrame, quarantine: str) -> DataFrame:
-    """Check all responses, keep the unsound ones whole in ``quarantine`` and return the findings."""
+    """Check all responses, keep the unsound ones whole in ``quarantine``, return the findings."""
     findings, rejected = materialize_counted(
         describe_responses(parse_responses(responses)), where=~F.expr(IS_SOUND)
     )

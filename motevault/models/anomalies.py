@@ -56,7 +56,8 @@ class ReadingModel:
             rows = np.flatnonzero(patterns == pattern)
             gaps = np.flatnonzero(missing[rows[0]])
             covariance = np.linalg.inv(self.precision[np.ix_(gaps, gaps)])
-            deviations[np.ix_(rows, gaps)] = -deviations[rows] @ self.precision[:, gaps] @ covariance
+            pull = deviations[rows] @ self.precision[:, gaps]
+            deviations[np.ix_(rows, gaps)] = -pull @ covariance
             open_covariance[np.ix_(gaps, gaps)] += len(rows) * covariance
         return deviations, open_covariance
 
@@ -122,7 +123,9 @@ def _logarithms(batch: pa.RecordBatch) -> np.ndarray:
 
 
 def _marginal_moments(values: np.ndarray) -> np.ndarray:
-    return np.nansum([~np.isnan(values), values, values**2], axis=1)
+    present = ~np.isnan(values)
+    filled = np.where(present, values, 0.0)
+    return np.stack([present.sum(axis=0), filled.sum(axis=0), (filled**2).sum(axis=0)])
 
 
 def _sum_over_rows(

@@ -1,8 +1,9 @@
 """A robust line from each sensor's PM2.5 channel a to its channel b, by Huber's loss.
 
-A sensor may have more pairs than one task can hold, and a pass over all of them for every step of
-the optimization would be slow. So each pass bins the pairs by a and by their residual from the
-current line, and the line is refitted on the bins' centres, whose number does not grow with the data.
+A sensor with few distinct pairs is fitted on them directly. Another may have more than one task
+can hold, and a pass over them for every step of the optimization would be slow. So each pass bins
+its pairs by a and by their residual from the current line, and the line is refitted on the bins'
+centres, whose number is bounded.
 
 The loss is convex, so for any line it is no greater on the centres than on the pairs. The best loss
 on the centres is thus a lower bound for the true minimum, and a sensor is finished when the exact
@@ -10,6 +11,7 @@ loss of its line is within the tolerance of that bound. Usually that takes two p
 """
 
 import logging
+from collections.abc import Callable
 from functools import reduce
 
 import numpy as np
@@ -25,6 +27,7 @@ logger = logging.getLogger(__name__)
 
 RELATIVE_TOLERANCE = 5e-4
 ABSOLUTE_TOLERANCE = 5e-7
+MAX_UNBINNED_PAIRS = 50_000
 
 # Bins are about 3% of their value wide at first, and get finer with every pass.
 _BINS_PER_LOG_UNIT = 32
@@ -36,13 +39,13 @@ _MAX_STEPS = 500
 _DAMPINGS = np.logspace(0, -9, 19)
 
 _LOSS = "if(abs(residual) <= 1, residual * residual / 2, abs(residual) - 0.5D)"
-_PASS_RESULT = (
-    "sensor string, pair_count bigint, slope double, intercept double, mean_loss double, "
-    "finished boolean, next_slope double, next_intercept double"
-)
+_FIT = "sensor string, pair_count bigint, slope double, intercept double, mean_loss double"
+_PASS_RESULT = f"{_FIT}, finished boolean, next_slope double, next_intercept double"
 
 
-def fit_channels(readings: DataFrame, min_pairs: int = 30) -> DataFrame:
+def fit_channels(
+    readings: DataFrame, min_pairs: int = 30, max_unbinned: int = MAX_UNBINNED_PAIRS
+) -> DataFrame:
     """The ``slope``, ``intercept`` and ``mean_loss`` of every sensor that has enough pairs."""
     pairs = materialize(
         readings.selectExpr("sensor", "pm2_5_atm_a AS a", "pm2_5_atm_b AS b")
@@ -50,13 +53,21 @@ def fit_channels(readings: DataFrame, min_pairs: int = 30) -> DataFrame:
         .groupBy("sensor", "a", "b")
         .agg(F.expr("count(*) AS copies"))
     )
-    lines = (
+    lines, crowded = materialize_counted(
         pairs.groupBy("sensor")
-        .agg(F.expr(f"sum(copies) >= {min_pairs} AND min(a) < max(a) AS has_line"))
+        .agg(
+            F.expr(f"sum(copies) >= {min_pairs} AND min(a) < max(a) AS has_line"),
+            F.expr(f"count(*) > {max_unbinned} AS is_crowded"),
+        )
         .where("has_line")
-        .selectExpr("sensor", "1D AS slope", "0D AS intercept")
+        .selectExpr("sensor", "is_crowded", "1D AS slope", "0D AS intercept"),
+        where=F.col("is_crowded"),
     )
+    fits = _per_sensor(pairs.join(lines.where("NOT is_crowded"), "sensor"), _fit_pairs, _FIT)
+    return fits.union(_fit_in_passes(pairs, lines.where("is_crowded"))) if crowded else fits
+
 
+def _fit_in_passes(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     results = []
     for number in range(1, _MAX_PASSES + 1):
         refitted = _refit(pairs.join(lines, "sensor"), _BINS_PER_LOG_UNIT * number)
@@ -82,36 +93,51 @@ def _refit(pairs: DataFrame, resolution: int) -> DataFrame:
             F.expr(f"floor(asinh(residual * 100) * {resolution}) AS residual_bin"),
         )
         .agg(
-            F.expr("sum(copies) AS weight"),
+            F.expr("sum(copies) AS copies"),
             F.expr("sum(copies * a) / sum(copies) AS a"),
             F.expr("sum(copies * b) / sum(copies) AS b"),
             F.expr(f"sum(copies * {_LOSS}) AS loss"),
         )
     )
-    by_sensor = bins.repartition(task_count(pairs.sparkSession), "sensor").groupBy("sensor")
-    return by_sensor.applyInArrow(_refit_sensor, _PASS_RESULT)
-
-
-def _refit_sensor(bins: pa.Table) -> pa.Table:
-    current = bins.select(["sensor", "slope", "intercept"]).slice(0, 1).to_pylist()[0]
-    a, b, weight, loss = (bins[name].to_numpy() for name in ("a", "b", "weight", "loss"))
-    count = int(weight.sum())
-    mean_loss = loss.sum() / count
-    slope, intercept, bound = _minimize(a, b, weight / count, current["slope"], current["intercept"])
-    result = {
-        "pair_count": count,
-        "mean_loss": mean_loss,
-        "finished": bool(mean_loss <= bound * (1 + RELATIVE_TOLERANCE) + ABSOLUTE_TOLERANCE),
-        "next_slope": slope,
-        "next_intercept": intercept,
+    return _per_sensor(bins, _fit_bins, _PASS_RESULT)
+
+
+def _per_sensor(points: DataFrame, fit: Callable[[pa.Table], dict], schema: str) -> DataFrame:
+    by_sensor = points.repartition(task_count(points.sparkSession), "sensor").groupBy("sensor")
+    return by_sensor.applyInArrow(lambda rows: pa.Table.from_pylist([fit(rows)]), schema)
+
+
+def _fit_pairs(points: pa.Table) -> dict:
+    a, b, copies = (points[name].to_numpy() for name in ("a", "b", "copies"))
+    start = points["slope"][0].as_py(), points["intercept"][0].as_py()
+    slope, intercept, loss = _minimize(a, b, copies / copies.sum(), *start)
+    return {
+        "sensor": points["sensor"][0].as_py(),
+        "pair_count": int(copies.sum()),
+        "slope": slope,
+        "intercept": intercept,
+        "mean_loss": loss,
+    }
+
+
+def _fit_bins(bins: pa.Table) -> dict:
+    """The current line with its exact loss, whether that will do, and the line to try next."""
+    best = _fit_pairs(bins)
+    loss = float(bins["loss"].to_numpy().sum()) / best["pair_count"]
+    return best | {
+        "slope": bins["slope"][0].as_py(),
+        "intercept": bins["intercept"][0].as_py(),
+        "mean_loss": loss,
+        "finished": loss <= best["mean_loss"] * (1 + RELATIVE_TOLERANCE) + ABSOLUTE_TOLERANCE,
+        "next_slope": best["slope"],
+        "next_intercept": best["intercept"],
     }
-    return pa.Table.from_pylist([current | result])
 
 
 def _minimize(
     a: np.ndarray, b: np.ndarray, share: np.ndarray, slope: float, intercept: float
 ) -> tuple[float, float, float]:
-    """The slope, intercept and loss of the best line through weighted points, from a given start."""
+    """The slope, intercept and loss of the best line through weighted points, from a start."""
     centre = share @ a
     design = np.stack([a - centre, np.ones_like(a)])
     line = np.array([slope, intercept + slope * centre])

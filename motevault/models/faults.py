@@ -16,16 +16,23 @@ from motevault.session import task_count
 VERDICTS = ("ok", "stuck", "dead", "noisy", "drift")
 SENSOR_DAY = ["sensor", "date"]
 
+
+def _quartiles(values: str) -> str:
+    return f"approx_percentile({values}, array(0.25, 0.5, 0.75), 1000)"
+
+
+def _spread(values: str) -> str:
+    return f"{_quartiles(values)}[2] - {_quartiles(values)}[0]"
+
+
 # Aggregates over the logarithms a and b of a day's two channels. None says which channel is which.
-_QUARTILES = "approx_percentile({}, array(0.25, 0.5, 0.75), 1000)"
-_SPREAD = f"{_QUARTILES}[2] - {_QUARTILES}[0]".replace("{}", "{0}")
 _FEATURES = {
     "zero_share": "greatest(avg(int(a = 0)), avg(int(b = 0)))",
-    "least_spread": f"least({_SPREAD.format('a')}, {_SPREAD.format('b')})",
+    "least_spread": f"least({_spread('a')}, {_spread('b')})",
     "least_deviation": "least(stddev_pop(a), stddev_pop(b))",
     "deviation_gap": "abs(stddev_pop(a) - stddev_pop(b))",
-    "typical_offset": f"abs({_QUARTILES.format('a - b')}[1])",
-    "offset_spread": _SPREAD.format("a - b"),
+    "typical_offset": f"abs({_quartiles('a - b')}[1])",
+    "offset_spread": _spread("a - b"),
     "offset_deviation": "stddev_pop(a - b)",
     "far_apart_share": "avg(int(abs(a - b) > 0.5))",
 }
@@ -43,13 +50,11 @@ def sensor_day_features(readings: DataFrame) -> DataFrame:
         f"if({in_range_sql(f'pm2_5_atm_{c}', PM25_RANGE)}, log1p(pm2_5_atm_{c}), NULL) AS {c}"
         for c in "ab"
     ]
+    features = [f"coalesce(round({sql}, 6), -1) AS {name}" for name, sql in _FEATURES.items()]
     return (
         readings.selectExpr(*SENSOR_DAY, *logarithms)
         .groupBy(*SENSOR_DAY)
-        .agg(
-            F.expr("count(*) AS row_count"),
-            *(F.expr(f"coalesce(round({sql}, 6), -1) AS {name}") for name, sql in _FEATURES.items()),
-        )
+        .agg(F.expr("count(*) AS row_count"), *map(F.expr, features))
     )
 
 
@@ -62,7 +67,8 @@ def classify_faults(
     """
     is_past = F.col("date") < cutoff
     is_example = is_past & F.col("verdict").isNotNull()
-    labelled = sensor_day_features(readings).join(sensor_day_labels(field_checks), SENSOR_DAY, "left")
+    labels = sensor_day_labels(field_checks)
+    labelled = sensor_day_features(readings).join(labels, SENSOR_DAY, "left")
     days, examples = materialize_counted(labelled, where=is_example)
     described = [*SENSOR_DAY, "row_count", "verdict"]
     if not examples:

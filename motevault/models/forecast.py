@@ -32,7 +32,7 @@ def forecast_pm25(hourly: DataFrame, cutoff: datetime, horizon_hours: int = 6) -
         f"OVER (PARTITION BY station, pmod(hour, {HOURS_PER_DAY}) ORDER BY hour "
         f"RANGE BETWEEN UNBOUNDED PRECEDING AND {horizon_hours} PRECEDING)"
     )
-    features = {f"below_{span}h_mean": f"{_trailing_mean(span)} - level" for span in _TRAILING_HOURS}
+    features = {f"below_{span}h": f"{_trailing_mean(span)} - level" for span in _TRAILING_HOURS}
     features["usual_change"] = (
         f"coalesce(sum(change) {at_this_time}, 0) / (count(change) {at_this_time} + {_PRIOR_DAYS})"
     )

@@ -92,7 +92,9 @@ def fit_spatial_model(levels: DataFrame) -> SpatialModel:
         *(f"{name} AS near_{name}" for name in (*SITE, "elevation", "level")),
     )
     lags = (
-        levels.join(shifted, [*GRID_CELL, "hour"])
+        # The optimizer does not see that the offsets multiply a side, and might broadcast it.
+        levels.hint("shuffle_hash")
+        .join(shifted, [*GRID_CELL, "hour"])
         .select(
             distance_km().alias("distance"),
             F.expr("level - near_level AS change"),

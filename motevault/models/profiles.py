@@ -28,7 +28,7 @@ def station_profiles(hourly: DataFrame) -> DataFrame:
 
 
 def cluster_profiles(hourly: DataFrame, clusters: int = 4, seed: int = 0) -> DataFrame:
-    """Each station's ``cluster_id``, and the ``distance`` of its profile from the cluster's mean."""
+    """Each station's ``cluster_id``, and its profile's ``distance`` from the cluster's mean."""
     assigned = _assign(materialize(station_profiles(hourly)), clusters, seed)
     means = ", ".join(f"avg(profile[{hour}])" for hour in range(HOURS_PER_DAY))
     centres = assigned.groupBy("cluster_id").agg(F.expr(f"array({means}) AS centre"))

@@ -1,5 +1,6 @@
-"""Air-quality figures for each station on its own: indices, trailing means, episodes and reports."""
+"""Air-quality figures for each station: indices, trailing means, episodes and reports."""
 
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -132,7 +133,7 @@ def humidity_corrected(readings: DataFrame) -> DataFrame:
 
 
 def rolling_day(readings: DataFrame) -> DataFrame:
-    """Count, mean and peak of PM2.5 over the 24 hours up to each moment at which a station reported.
+    """Count, mean and peak of PM2.5 over the 24 hours up to each moment that a station reported.
 
     Such a window is the end of the previous day plus the start of the current one. Each moment is
     therefore also copied to the same time on the next day, where a running total from the evening
@@ -213,7 +214,8 @@ def fill_gaps(hourly: DataFrame, max_gap_hours: int = 6) -> DataFrame:
         .selectExpr(
             "*", f"lead(hour) {following} - hour AS run", f"lead(pm25) {following} - pm25 AS rise"
         )
-        .selectExpr("*", f"explode(sequence(0, if(run - 1 <= {max_gap_hours}, run - 1, 0))) AS step")
+        .selectExpr("*", f"if(run - 1 <= {max_gap_hours}, run - 1, 0) AS bridged")
+        .selectExpr("*", "explode(sequence(0, bridged)) AS step")
         .selectExpr(
             "station",
             f"timestamp_seconds((hour + step) * {SECONDS_PER_HOUR}) AS hour_start",
@@ -267,7 +269,7 @@ def diurnal_profile(hourly: DataFrame) -> DataFrame:
 def particle_size_profile(readings: DataFrame) -> DataFrame:
     """The share of each size class per station and date, from the rows with consistent counts."""
     counts = list(SIZE_CLASSES.values())
-    amounts = [f"{count} - {larger}" for count, larger in zip(counts, [*counts[1:], "0"], strict=True)]
+    amounts = [f"{count} - {larger}" for count, larger in pairwise([*counts, "0"])]
     classes = ", ".join(f"'{name}', amounts[{index}]" for index, name in enumerate(SIZE_CLASSES))
     return (
         readings.where(" AND ".join(f"{amount} >= 0" for amount in amounts))
@@ -290,7 +292,7 @@ def particle_size_profile(readings: DataFrame) -> DataFrame:
 
 
 def haze_summary(readings: DataFrame) -> DataFrame:
-    """Each station's mean haze over all days, over its clearest fifth and over its haziest fifth."""
+    """Each station's mean haze over all its days, the clearest fifth and the haziest fifth."""
     days = (
         readings.where("time_stamp IS NOT NULL AND deciviews_a IS NOT NULL")
         .groupBy("station", utc_day("time_stamp"))

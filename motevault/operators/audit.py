@@ -79,7 +79,7 @@ def gap_runs(deployments: DataFrame, inventory: DataFrame, run_date: date) -> Da
 
 
 def daily_availability(deployments: DataFrame, objects: DataFrame, run_date: date) -> DataFrame:
-    """For each date, how many expected stations were archived, and how many by the next day's end."""
+    """For each date, how many expected stations were archived, and how many by the next day."""
     arrivals = (
         data_objects(objects)
         .groupBy(*STATION_DAY)
@@ -154,7 +154,7 @@ def shadowed_deployments(
         .distinct()
         .join(with_samples, "sensor")
         .where("date >= deployment_date")
-        .join(left_empty.select(*STATION_DAY), STATION_DAY, "left_semi")
+        .join(materialize(left_empty.select(*STATION_DAY)), STATION_DAY, "left_semi")
         .groupBy(*installation)
         .agg(F.expr("count(*) AS hidden_days"))
     )

@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from motevault.functions.clock import utc_day, utc_hour
+from motevault.functions.clock import HOURS_PER_DAY, hour_number, utc_day, utc_hour
 from motevault.functions.measures import PM25_RANGE, Range, channel_mean, in_range_sql
 
 STATION_HOUR = ["station", "hour_start"]
@@ -50,6 +50,27 @@ def daily_pm25(hourly: DataFrame) -> DataFrame:
     )
 
 
+def pack_days(hourly: DataFrame, margin_hours: int = 0) -> DataFrame:
+    """One row per station and ``day`` number, with its PM2.5 values as the array ``hours``.
+
+    Joins between stations move a twenty-fourth of the rows this way. The array has nulls for hours
+    without a value, and reaches ``margin_hours`` into the days on either side.
+    """
+    first, last = (f"floor((hour {sign} {margin_hours}) / {HOURS_PER_DAY})" for sign in "-+")
+    slots = f"sequence({-margin_hours}, {HOURS_PER_DAY - 1 + margin_hours})"
+    return (
+        hourly.withColumn("hour", hour_number("hour_start"))
+        .selectExpr("*", f"explode(sequence({first}, {last})) AS day")
+        .groupBy("station", "day")
+        .agg(F.expr("map_from_entries(collect_list(struct(hour, pm25))) AS by_hour"))
+        .selectExpr(
+            "station",
+            "day",
+            f"transform({slots}, slot -> by_hour[day * {HOURS_PER_DAY} + slot]) AS hours",
+        )
+    )
+
+
 def plausible_references(monitor_hours: DataFrame) -> DataFrame:
     """The rows of reference instruments that hold a measurement and not an error code."""
     return monitor_hours.where(in_range_sql("reference_pm25", PM25_RANGE))
@@ -66,15 +87,12 @@ def hourly_reference(monitor_hours: DataFrame) -> DataFrame:
 
 def hourly_means(readings: DataFrame, limits: Mapping[str, Range]) -> DataFrame:
     """Particulates and weather per station and hour, from the plausible values only."""
+    means = [
+        F.avg(channel_mean(quantity, limits[f"{quantity}_a"], limits[f"{quantity}_b"])).alias(name)
+        for name, quantity in HOURLY_QUANTITIES.items()
+    ]
     return (
         readings.where("time_stamp IS NOT NULL")
         .groupBy("station", utc_hour("time_stamp").alias("hour_start"))
-        .agg(
-            F.expr("count(*) AS row_count"),
-            *(
-                F.avg(channel_mean(quantity, limits[f"{quantity}_a"], limits[f"{quantity}_b"]))
-                .alias(name)
-                for name, quantity in HOURLY_QUANTITIES.items()
-            ),
-        )
+        .agg(F.expr("count(*) AS row_count"), *means)
     )

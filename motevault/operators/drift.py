@@ -36,7 +36,7 @@ _DAMAGE = (ValueError, OSError, NotImplementedError)
 
 
 def inspect_files(files: DataFrame) -> DataFrame:
-    """One row per file: its ``station``, ``date`` and ``stored_types`` by column, or its ``problem``.
+    """Each file's ``station``, ``date`` and ``stored_types`` by column, or else its ``problem``.
 
     Files are read in full, because an intact footer says nothing about the pages before it.
     """

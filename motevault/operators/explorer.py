@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motevault.functions.display import number_text, time_text
-from motevault.functions.measures import names_a_measure
+from motevault.functions.measures import cells_sql
 from motevault.operators.catalog import measures_named_in
 from motevault.operators.drift import scan_union_by_name
 from motevault.operators.inventory import data_objects, dates_by_station, recent_window
@@ -42,7 +42,7 @@ def project_display_time(readings: DataFrame) -> DataFrame:
 
 
 def narrow_dates(ranges: DataFrame) -> DataFrame:
-    """Cut each row's ``dates`` to its ``start_date`` through ``end_date``; drop it if none are left.
+    """Cut each row's ``dates`` to ``start_date`` through ``end_date``; drop it if none are left.
 
     A null bound defaults to that of the recent window.
     """
@@ -92,18 +92,14 @@ def explore_files(
 def variable_series(readings: DataFrame, catalog: DataFrame) -> DataFrame:
     """One labelled point per timed reading and charted variable. A null ``y`` marks a gap."""
     charted = catalog.where("charted")
-    cells = [f"'{name}', {name}" for name in measures_named_in(charted, "variable_name")]
-    # Charted names that are not measures all join this one empty cell.
-    cells.append("'', double(NULL)")
+    measures = measures_named_in(charted, "variable_name")
+    # Slot 0 is an empty cell, which all charted names that are not measures share.
     points = readings.where("time_stamp IS NOT NULL").selectExpr(
-        "station",
-        "sensor",
-        "unix_millis(time_stamp) AS x",
-        f"stack({len(cells)}, {', '.join(cells)}) AS (measure, y)",
+        "station", "sensor", "unix_millis(time_stamp) AS x", cells_sql(["double(NULL)", *measures])
     )
-    measure = F.when(names_a_measure("variable_name"), F.col("variable_name")).otherwise("")
-    return points.join(charted.withColumn("measure", measure), "measure").select(
-        "station", "sensor", "variable_name", "label", "x", "y"
+    slot = F.array_position(F.lit(measures).cast("array<string>"), F.col("variable_name"))
+    return points.join(charted.withColumn("slot", slot.cast("int")), "slot").selectExpr(
+        "station", "sensor", "variable_name", "label", "x", "value AS y"
     )
 
 

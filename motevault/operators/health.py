@@ -4,10 +4,10 @@ Checks that follow a series of raw samples never sort it in one piece. They work
 of time in parallel, and then join up the few rows at the edges of the blocks.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from motevault.functions.clock import SECONDS_PER_HOUR, hour_of_day, period_number, utc_day
+from motevault.functions.clock import hour_of_day, period_number, utc_day
 from motevault.functions.measures import settled, varies
 from motevault.operators.averages import MIN_HOURS_PER_DAY, STATION_HOUR, pm25_samples
 from motevault.operators.ranking import order_statistics
@@ -28,7 +28,7 @@ _MICROS_PER_SECOND = 1_000_000
 
 
 def daily_completeness(readings: DataFrame) -> DataFrame:
-    """For each station-day, its rows without a time, repeated or misfiled, and the hours covered."""
+    """Each station-day's untimed, repeated and misfiled rows, and the hours that it covers."""
     moments = readings.groupBy(*READING_KEYS).agg(F.expr("count(*) AS copies"))
     return (
         moments.withColumns(
@@ -108,28 +108,34 @@ def channel_agreement(readings: DataFrame) -> DataFrame:
 def stuck_runs(readings: DataFrame, min_points: int = 6, min_hours: int = 6) -> DataFrame:
     """The stretches in which a PM2.5 channel repeats one value for at least ``min_hours``."""
     series = ["station", "sensor", "variable_name"]
+    in_day = Window.partitionBy(*series, "day").orderBy("run_start")
     points = (
         readings.where("time_stamp IS NOT NULL")
-        .groupBy("station", "sensor", "time_stamp")
+        .groupBy("station", "sensor", F.col("time_stamp").alias("run_start"))
         .agg(F.max("pm2_5_atm_a").alias("pm2_5_atm_a"), F.max("pm2_5_atm_b").alias("pm2_5_atm_b"))
-        .unpivot(["station", "sensor", "time_stamp"], None, "variable_name", "stuck_value")
+        .unpivot(["station", "sensor", "run_start"], None, "variable_name", "stuck_value")
         .where("stuck_value IS NOT NULL")
-        .withColumn("day", utc_day("time_stamp"))
-        .selectExpr("*", "time_stamp AS run_start", "time_stamp AS run_end", "1 AS point_count")
-    )
-    lasts_long = (
-        "unix_micros(run_end) - unix_micros(run_start) "
-        f">= {min_hours * SECONDS_PER_HOUR * _MICROS_PER_SECOND}"
+        .withColumn("day", utc_day("run_start"))
+        .select(
+            "*",
+            (F.lag("stuck_value").over(in_day) == F.col("stuck_value")).alias("continues"),
+            (F.lead("stuck_value").over(in_day) == F.col("stuck_value")).alias("goes_on"),
+        )
+        .selectExpr("*", "continues IS NULL AS opens_day", "goes_on IS NULL AS closes_day")
+        .where("continues OR goes_on OR opens_day OR closes_day")
+        .selectExpr("*", "run_start AS run_end", "1 AS point_count")
     )
+    lasts_long = f"run_end >= run_start + INTERVAL {min_hours} HOURS"
 
     # A run inside a day is complete. Only a day's first and last run may go on in another day.
-    fragments = _merge_runs(points, [*series, "day"], "true")
-    last_run = F.max("run_no").over(Window.partitionBy(*series, "day"))
-    fragments = fragments.withColumn("last_run", last_run).where(
-        f"run_no IN (1, last_run) OR {lasts_long}"
+    previous = F.lag("stuck_value").over(Window.partitionBy(*series).orderBy("run_start"))
+    fragments = (
+        _merge_runs(points, [*series, "day"])
+        .where(f"opens_day OR closes_day OR {lasts_long}")
+        .withColumn("continues", F.col("opens_day") & (previous == F.col("stuck_value")))
     )
     return (
-        _merge_runs(fragments, series, "run_no = 1")
+        _merge_runs(fragments, series)
         .where(f"point_count >= {min_points} AND {lasts_long}")
         .select(*series, "run_start", "run_end", "stuck_value", "point_count")
     )
@@ -139,19 +145,22 @@ def pm25_spikes(readings: DataFrame) -> DataFrame:
     """The points that stand far above the median of the three before and the three after them."""
     series = ["station", "sensor"]
     in_day = Window.partitionBy(*series, "day").orderBy("time_stamp")
+
+    def near_edge(points: int) -> Column:
+        return (F.lag("pm25", points).over(in_day) + F.lead("pm25", points).over(in_day)).isNull()
+
     points = (
         pm25_samples(readings)
         .groupBy(*series, "time_stamp")
         .agg(F.avg("pm25").alias("pm25"))
         .withColumn("day", utc_day("time_stamp"))
-        .withColumn("from_start", F.row_number().over(in_day) - 1)
-        .withColumn("day_points", F.count("*").over(Window.partitionBy(*series, "day")))
-        .withColumn("margin", F.expr("least(from_start, day_points - 1 - from_start)"))
     )
-    inner = _with_surroundings(points, [*series, "day"]).where(f"margin >= {_SPIKE_REACH}")
+    inner = _with_surroundings(points, [*series, "day"])
     # The surroundings of a point near the edge of its day lie within twice the reach of an edge.
-    edges = points.where(f"margin < {2 * _SPIKE_REACH}")
-    outer = _with_surroundings(edges, series).where(f"margin < {_SPIKE_REACH}")
+    edges = points.withColumns(
+        {"is_cut_off": near_edge(_SPIKE_REACH), "is_needed": near_edge(2 * _SPIKE_REACH)}
+    ).where("is_needed")
+    outer = _with_surroundings(edges, series).where("is_cut_off").select(*inner.columns)
 
     excess = settled(F.col("pm25") - F.col("window_median"))
     deviations = "sort_array(transform(surroundings, value -> abs(value - window_median)))"
@@ -215,18 +224,18 @@ def monitor_comparison(hourly: DataFrame, reference: DataFrame, min_hours: int =
     )
 
 
-def _merge_runs(runs: DataFrame, keys: list[str], may_continue: str) -> DataFrame:
-    """Join each run to the one before it if it has the same value and meets ``may_continue``."""
-    in_order = Window.partitionBy(*keys).orderBy("run_start")
-    continues = F.lag("stuck_value").over(in_order).eqNullSafe(F.col("stuck_value"))
+def _merge_runs(runs: DataFrame, keys: list[str]) -> DataFrame:
+    """Join each run that ``continues`` to the one before it."""
+    so_far = Window.partitionBy(*keys).orderBy("run_start")
     return (
-        runs.withColumn("opens", ~(continues & F.expr(may_continue)))
-        .withColumn("run_no", F.count_if("opens").over(in_order))
+        runs.withColumn("run_no", F.count_if(F.expr("continues IS NOT TRUE")).over(so_far))
         .groupBy(*keys, "run_no", "stuck_value")
         .agg(
             F.expr("min(run_start) AS run_start"),
             F.expr("max(run_end) AS run_end"),
             F.expr("sum(point_count) AS point_count"),
+            F.expr("bool_or(opens_day) AS opens_day"),
+            F.expr("bool_or(closes_day) AS closes_day"),
         )
     )
 

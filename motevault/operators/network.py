@@ -6,17 +6,18 @@ Neighbours are different stations with valid positions at most ``radius_km`` apa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from motevault.functions.clock import HOURS_PER_DAY, hour_number
+from motevault.functions.clock import HOURS_PER_DAY, SECONDS_PER_HOUR
 from motevault.functions.geo import cube_id, cubes_around, distance_km
 from motevault.functions.measures import settled, varies
 from motevault.operators import spatial
 from motevault.operators.air_quality import high_hours
-from motevault.operators.averages import STATION_HOUR, plausible_references
+from motevault.operators.averages import STATION_HOUR, pack_days, plausible_references
 from motevault.operators.graph import connected_components
 from motevault.operators.manifest import enrich_stations
 from motevault.operators.ranking import first_per_key, order_statistics, top_per_key
 from motevault.operators.spatial import GRID_CELL, NEAR_SITE, SITE, as_near, join_within
 from motevault.scratch import materialize, materialize_counted
+from motevault.session import task_count
 
 NEIGHBOUR_KM = 25.0
 
@@ -24,6 +25,17 @@ NEIGHBOUR_KM = 25.0
 _SUSPECT_ABSOLUTE = 10
 _SUSPECT_RELATIVE = 0.5
 
+# The most stations whose values for one day are put into a single row, of about 1 MB.
+MAX_PACKED_POOL = 5000
+
+_SITE_HOUR = [*SITE, "hour_start"]
+_MIDDLE_RANKS = {
+    "lower": "total_rows div 2",
+    "after_lower": "total_rows div 2 + 1",
+    "upper": "(total_rows + 1) div 2",
+    "after_upper": "(total_rows + 1) div 2 + 1",
+}
+
 # A little more than the square root of three: the diagonal of a cube in units of its side.
 _CUBE_DIAGONAL = 1.75
 
@@ -61,6 +73,7 @@ def neighbour_check(
     positions: DataFrame,
     radius_km: float = NEIGHBOUR_KM,
     min_neighbours: int = 3,
+    max_packed_pool: int = MAX_PACKED_POOL,
 ) -> DataFrame:
     """Each station-hour against the median of its neighbours' values.
 
@@ -68,19 +81,11 @@ def neighbour_check(
     each later one down a place, so four middle values of the pool give every station its median.
     """
     values = materialize(hourly.join(positions.select("station", *SITE), "station"))
-    site_hour = [*SITE, "hour_start"]
-    pools = _nearby_sites(values, radius_km).join(as_near(values), NEAR_SITE)
-    middle = {
-        "lower": "total_rows div 2",
-        "after_lower": "total_rows div 2 + 1",
-        "upper": "(total_rows + 1) div 2",
-        "after_upper": "(total_rows + 1) div 2 + 1",
-    }
     median = "(if(lower < pm25, lower, after_lower) + if(upper < pm25, upper, after_upper)) / 2"
     deviation = settled(F.expr("abs(pm25 - neighbour_median)"))
     tolerated = settled(F.col("neighbour_median") * _SUSPECT_RELATIVE)
     return (
-        values.join(order_statistics(pools, site_hour, "pm25", middle), site_hour)
+        values.join(_pool_middles(values, radius_km, max_packed_pool), _SITE_HOUR)
         .where(f"total_rows > {min_neighbours}")
         .selectExpr(
             *STATION_HOUR, "pm25", "total_rows - 1 AS neighbour_count", f"{median} neighbour_median"
@@ -97,7 +102,7 @@ def grid_map(daily: DataFrame, positions: DataFrame, radius_km: float = NEIGHBOU
         .groupBy(*SITE, "sample_day")
         .agg(F.expr("count(*) AS stations"), F.expr("avg(pm25) AS pm25"))
     )
-    cells = spatial.grid_cells_within(positions.select(*SITE).distinct(), radius_km)
+    cells = materialize(spatial.grid_cells_within(positions.select(*SITE).distinct(), radius_km))
     return (
         site_days.join(cells, SITE)
         .groupBy("sample_day", *GRID_CELL)
@@ -120,23 +125,7 @@ def lag_correlation(
     Series meet as one row per station and day, b's with the hours that a lag can reach on either
     side. Hours and lags are unfolded only after the join, straight into a partial aggregate.
     """
-    # Hour 0 of a day is at position max_lag of its array.
-    width = HOURS_PER_DAY + 2 * max_lag
-    days = f"""sequence(
-        floor((hour - {max_lag}) / {HOURS_PER_DAY}), floor((hour + {max_lag}) / {HOURS_PER_DAY}))"""
-    series = materialize(
-        hourly.withColumn("hour", hour_number("hour_start"))
-        .withColumn("day", F.explode(F.expr(days)))
-        .groupBy("station", "day")
-        .agg(F.expr("map_from_entries(collect_list(struct(hour, pm25))) AS by_hour"))
-        .selectExpr(
-            "station",
-            "day",
-            f"""transform(
-                sequence(0, {width - 1}), slot -> by_hour[day * {HOURS_PER_DAY} - {max_lag} + slot]
-            ) AS hours""",
-        )
-    )
+    series = materialize(pack_days(hourly, max_lag))
     stations = materialize(positions.join(series, "station", "left_semi").select("station", *SITE))
     pairs = materialize(
         join_within(stations.toDF("station_a", *SITE), stations.toDF("station_b", *SITE), radius_km)
@@ -144,7 +133,8 @@ def lag_correlation(
         .select("station_a", "station_b")
     )
     lags = (
-        pairs.join(series.toDF("station_a", "day", "hours_a"), "station_a")
+        pairs.repartition(task_count(hourly.sparkSession), "station_a", "station_b")
+        .join(series.toDF("station_a", "day", "hours_a"), "station_a")
         .join(series.toDF("station_b", "day", "hours_b"), ["station_b", "day"])
         .selectExpr("*", f"posexplode(slice(hours_a, {max_lag + 1}, {HOURS_PER_DAY})) AS (slot, a)")
         .where("a IS NOT NULL")
@@ -252,10 +242,40 @@ def calibration_chain(
     )
 
 
-def _nearby_sites(located: DataFrame, radius_km: float) -> DataFrame:
-    """Each site with each site within the radius, itself included."""
-    sites = located.select(*SITE).distinct()
-    return materialize(join_within(sites, sites, radius_km))
+def _pool_middles(values: DataFrame, radius_km: float, max_packed_pool: int) -> DataFrame:
+    """For each site and hour, the size and the middle values of the pool within the radius.
+
+    An ordinary pool is gathered into one row per day. A crowded one is ranked by many tasks.
+    """
+    stations = materialize(values.select("station", *SITE).distinct())
+    sites = stations.groupBy(*SITE).agg(F.expr("count(*) AS stations"))
+    is_crowded = F.expr(f"sum(stations) OVER (PARTITION BY lat, lon) > {max_packed_pool}")
+    reach, crowded = materialize_counted(
+        join_within(sites.select(*SITE), sites, radius_km).withColumn("is_crowded", is_crowded),
+        where=F.col("is_crowded"),
+    )
+
+    pools = f"""transform(
+        sequence(0, {HOURS_PER_DAY - 1}),
+        hour -> sort_array(array_compact(transform(members, hours -> hours[hour]))))"""
+    middles = (
+        reach.where("NOT is_crowded")
+        .join(as_near(pack_days(values).join(stations, "station")), NEAR_SITE)
+        .repartition(task_count(values.sparkSession), *SITE, "day")
+        .groupBy(*SITE, "day")
+        .agg(F.expr("collect_list(hours) AS members"))
+        .selectExpr(*SITE, "day", f"posexplode({pools}) AS (hour, pool)")
+        .selectExpr(
+            *SITE,
+            f"timestamp_seconds((day * {HOURS_PER_DAY} + hour) * {SECONDS_PER_HOUR}) AS hour_start",
+            "bigint(size(pool)) AS total_rows",
+            *(f"get(pool, int({rank}) - 1) AS {name}" for name, rank in _MIDDLE_RANKS.items()),
+        )
+    )
+    if not crowded:
+        return middles
+    pooled = reach.where("is_crowded").join(as_near(values), NEAR_SITE)
+    return middles.unionByName(order_statistics(pooled, _SITE_HOUR, "pm25", _MIDDLE_RANKS))
 
 
 def _spell_links(high: DataFrame, side_km: float, radius_km: float) -> DataFrame:

@@ -6,26 +6,26 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from motevault.functions.measures import Range, in_range_sql
+from motevault.functions.measures import Range, cells_sql, slot_limits_sql, slot_name_sql
 from motevault.operators.ranking import top_per_key
 from motevault.schema import MEASURES, READING_KEYS
+from motevault.scratch import materialize
 
 QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 
 # A quantile sketch of this size misses a rank by about 0.1% of the values.
-_QUANTILE_SKETCH_SIZE = 4096
+_QUANTILE_SKETCH_SIZE = 2048
 # A distinct-count sketch of 2**14 registers takes 8 kB and has a standard error of 0.8%.
 _DISTINCT_SKETCH_BITS = 14
 
 
 def measure_profile(readings: DataFrame, limits: Mapping[str, Range]) -> DataFrame:
     """Missing and implausible values, extremes and the valid mean of each measure per station."""
-    cells = ", ".join(f"'{name}', {name}, {in_range_sql(name, limits[name])}" for name in MEASURES)
+    low, high = slot_limits_sql(limits)
     return (
-        readings.selectExpr(
-            "station", f"stack({len(MEASURES)}, {cells}) AS (variable_name, value, valid)"
-        )
-        .groupBy("station", "variable_name")
+        readings.selectExpr("station", cells_sql())
+        .withColumn("valid", F.expr(f"value >= {low} AND value <= {high}"))
+        .groupBy("station", "slot")
         .agg(
             F.expr("count(value) AS value_count"),
             F.expr("count(*) - count(value) AS null_count"),
@@ -34,38 +34,31 @@ def measure_profile(readings: DataFrame, limits: Mapping[str, Range]) -> DataFra
             F.expr("max(value) AS max_value"),
             F.expr("avg(if(valid, value, NULL)) AS valid_mean"),
         )
+        .selectExpr("station", f"{slot_name_sql()} AS variable_name", "* EXCEPT (station, slot)")
     )
 
 
 def daily_quantiles(readings: DataFrame) -> DataFrame:
     """The network's distribution of each measure per date: exact extremes, estimated quantiles.
 
-    Each task sends one small sketch per date and measure, so no values are shuffled.
+    Each task sends one small sketch per date and measure, so no values are shuffled. A sketch keeps
+    its count and its two ends exactly.
     """
-    summaries = readings.groupBy("date").agg(
-        *(
-            F.expr(
-                f"""struct(
-                    count({name}) AS value_count,
-                    min({name}) AS min_value,
-                    max({name}) AS max_value,
-                    kll_sketch_agg_double({name}, {_QUANTILE_SKETCH_SIZE}) AS sketch
-                ) AS {name}"""
-            )
-            for name in MEASURES
-        )
-    )
+    sketches = [f"kll_sketch_agg_double({name}, {_QUANTILE_SKETCH_SIZE})" for name in MEASURES]
+    ranks = {"min_value": 0.0, "max_value": 1.0, **QUANTILES}
+    wanted = ", ".join(f"{rank}D" for rank in ranks.values())
     return (
-        summaries.selectExpr("date", _stack_measures("summary"))
-        .where("summary.value_count > 0")
+        readings.groupBy("date")
+        .agg(F.expr(f"array({', '.join(sketches)}) AS sketches"))
+        .selectExpr("date", "posexplode(sketches) AS (slot, sketch)")
+        .withColumn("value_count", F.expr("kll_sketch_get_n_double(sketch)"))
+        .where("value_count > 0")
+        .withColumn("found", F.expr(f"kll_sketch_get_quantile_double(sketch, array({wanted}))"))
         .selectExpr(
             "date",
-            "variable_name",
-            "summary.* EXCEPT (sketch)",
-            *(
-                f"kll_sketch_get_quantile_double(summary.sketch, {rank}D) AS {name}"
-                for name, rank in QUANTILES.items()
-            ),
+            f"{slot_name_sql()} AS variable_name",
+            "value_count",
+            *(f"found[{index}] AS {name}" for index, name in enumerate(ranks)),
         )
     )
 
@@ -109,17 +102,20 @@ def frequent_values(readings: DataFrame, min_percent: int = 1) -> DataFrame:
 
     Sensors report few decimals, so counting before the shuffle leaves few rows to shuffle.
     """
-    totals = readings.selectExpr(*(f"count({name}) AS {name}" for name in MEASURES)).selectExpr(
-        _stack_measures("value_count")
+    counts = materialize(
+        readings.selectExpr(cells_sql()).where("value IS NOT NULL").groupBy("slot", "value").count()
     )
+    totals = counts.groupBy("slot").agg(F.expr("sum(count) AS value_count"))
     return (
-        readings.selectExpr(_stack_measures("frequent_value"))
-        .where("frequent_value IS NOT NULL")
-        .groupBy("variable_name", "frequent_value")
-        .agg(F.expr("count(*) AS estimated_count"))
-        # There is exactly one total per measure.
-        .join(F.broadcast(totals), "variable_name")
-        .where(f"100 * estimated_count >= {min_percent} * value_count")
+        # There is at most one total per measure.
+        counts.join(F.broadcast(totals), "slot")
+        .where(f"100 * count >= {min_percent} * value_count")
+        .selectExpr(
+            f"{slot_name_sql()} AS variable_name",
+            "value AS frequent_value",
+            "count AS estimated_count",
+            "value_count",
+        )
     )
 
 
@@ -149,9 +145,3 @@ def preview_sample(readings: DataFrame, size: int = 100, seed: int = 0) -> DataF
     weights = readings.groupBy("station").agg(F.expr(f"greatest(count(*) / {size}, 1) AS weight"))
     drawn = top_per_key(timed, ["station"], ["finish"], size)
     return drawn.join(weights, "station").select(*shown, "weight")
-
-
-def _stack_measures(value: str) -> str:
-    """SQL that turns the measure columns into rows of ``variable_name`` and ``value``."""
-    cells = ", ".join(f"'{name}', {name}" for name in MEASURES)
-    return f"stack({len(MEASURES)}, {cells}) AS (variable_name, {value})"

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from motevault.scratch import materialize, materialize_counted
+from motevault.session import task_count
 
 Order = Sequence[Column | str]
 
@@ -57,8 +58,9 @@ def number_rows_by_range(rows: DataFrame, keys: Sequence[str], order: Order) ->
     """
     ordered = materialize(
         rows.withColumn("_origin", F.spark_partition_id())
-        .orderBy(*keys, *order, "_origin")
+        .repartitionByRange(task_count(rows.sparkSession), *keys, *order, "_origin")
         .drop("_origin")
+        .sortWithinPartitions(*keys, *order)
         .withColumn("_slice", F.struct(*keys, F.spark_partition_id().alias("_number")))
         .withColumn("_serial", F.monotonically_increasing_id())
     )
@@ -87,7 +89,7 @@ def order_statistics(
     """
     numbered = number_rows(rows.select(*keys, value), keys, [value])
     return numbered.groupBy(*keys, "total_rows").agg(
-        *(F.expr(f"max(if(row_no = {rank}, {value}, NULL)) AS {name}") for name, rank in ranks.items())
+        *(F.expr(f"max(if(row_no = {ranks[name]}, {value}, NULL)) AS {name}") for name in ranks)
     )
 
 

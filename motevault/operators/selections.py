@@ -16,7 +16,7 @@ from motevault.operators.explorer import displayed_cells, narrow_dates
 from motevault.operators.inventory import dates_by_station
 from motevault.operators.layout import join_by_day
 from motevault.operators.ranking import number_rows
-from motevault.schema import READING_KEYS, STATION_DAY
+from motevault.schema import READING_COLUMNS, READING_KEYS, STATION_DAY
 from motevault.scratch import materialize
 
 DEFAULT_VARIABLE = "pm2_5_atm_a"
@@ -24,6 +24,7 @@ PAGE_SIZE = 50
 CHART_BUCKETS = 100
 
 _ASCII_SPACE = r"[ \t\n\x0B\f\r]+"
+_PART_OF_A_NUMBER = r"^-?[0-9]*\.?[0-9]*$"
 
 
 def resolve_requests(requests: DataFrame, inventory: DataFrame) -> DataFrame:
@@ -56,7 +57,7 @@ def load_summary(selections: DataFrame, readings: DataFrame) -> DataFrame:
 
 def chart_points(selections: DataFrame, readings: DataFrame) -> DataFrame:
     """Each selection's points in time order: ``x`` in epoch milliseconds, null ``y`` for a gap."""
-    days = materialize(_days(selections, "request_id", "variable_name"))
+    days = _days(selections, "request_id", "variable_name")
     value = measure_named_by("variable_name", measures_named_in(days, "variable_name"))
     return (
         join_by_day(readings.where("time_stamp IS NOT NULL"), days)
@@ -123,23 +124,30 @@ def downsample_charts(
 def search_rows(selections: DataFrame, readings: DataFrame) -> DataFrame:
     """The selected readings whose displayed cells contain every word of ``search_text``.
 
-    Words are literal and case is ignored. A reading is rendered as text once, however many
-    requests search its day, and not at all if none does.
+    Words are literal and case is ignored. A day is rendered as text before it meets the requests
+    that search it, and its measures are read only for those with a word that a number could hold.
     """
     words = F.split(F.lower(F.coalesce("search_text", F.lit(""))), _ASCII_SPACE)
-    worded = selections.withColumn("words", F.array_distinct(F.array_remove(words, "")))
-    days = materialize(_days(worded, "request_id", "words"))
-    searched_days = days.where("size(words) > 0")
-
-    # Words hold no spaces, so none can match across the space between two cells.
-    text = f"lower(concat_ws(' ', {', '.join(displayed_cells().values())})) AS text"
-    rendered = join_by_day(readings, searched_days, "left_semi").selectExpr("*", text)
-    found = rendered.join(searched_days, STATION_DAY).where(
-        "forall(words, word -> contains(text, word))"
+    worded = selections.withColumn("words", F.array_distinct(F.array_remove(words, ""))).withColumn(
+        "seeks_number", F.exists("words", lambda word: word.rlike(_PART_OF_A_NUMBER))
+    )
+    days = _days(worded, "request_id", "words", "seeks_number")
+    cells = displayed_cells()
+
+    def search(searches: DataFrame, columns: Sequence[str]) -> DataFrame:
+        # Words hold no spaces, so none can match across the space between two cells.
+        text = f"lower(concat_ws(' ', {', '.join(cells[name] for name in columns)})) AS text"
+        return (
+            join_by_day(readings, searches.select(*STATION_DAY).distinct(), "left_semi")
+            .selectExpr("*", text)
+            .join(searches, STATION_DAY)
+            .where("forall(words, word -> contains(text, word))")
+            .selectExpr("request_id", *readings.columns)
+        )
+
+    return search(days.where("seeks_number"), READING_COLUMNS).union(
+        search(days.where("NOT seeks_number"), READING_KEYS)
     )
-    unsearched = join_by_day(readings, days.where("size(words) = 0"))
-    columns = ["request_id", *readings.columns]
-    return found.selectExpr(*columns).union(unsearched.selectExpr(*columns))
 
 
 def page_rows(selections: DataFrame, readings: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
@@ -162,7 +170,8 @@ def page_rows(selections: DataFrame, readings: DataFrame, page_size: int = PAGE_
 
     # The signs fold every request's own direction into one ascending order.
     by_value = F.expr("if(sort_desc, -1, 1) * sort_value")
-    by_time = F.expr("if(sort_desc AND sort_column = 'time_stamp', -1, 1) * unix_micros(time_stamp)")
+    newest_first = "sort_desc AND sort_column = 'time_stamp'"
+    by_time = F.expr(f"if({newest_first}, -1, 1) * unix_micros(time_stamp)")
     order = [by_value.asc_nulls_last(), by_time.asc_nulls_last(), "sensor", "date"]
 
     sorted_day = [*STATION_DAY, *sorting]
@@ -185,7 +194,8 @@ def page_rows(selections: DataFrame, readings: DataFrame, page_size: int = PAGE_
 
 
 def _days(selections: DataFrame, *columns: str) -> DataFrame:
-    return selections.selectExpr("station", "explode(dates) AS date", *columns)
+    """One row per selected day, stored so that a join is planned by their true number."""
+    return materialize(selections.selectExpr("station", "explode(dates) AS date", *columns))
 
 
 def _shared_views(selections: DataFrame, settings: Sequence[str]) -> tuple[DataFrame, DataFrame]:

@@ -140,7 +140,7 @@ def _cube(side_km: float) -> Column:
 
 
 def _prune(open_cubes: DataFrame, placed: DataFrame, count: int) -> DataFrame:
-    """The subcubes of each site's open cubes that could hold one of its ``count`` nearest points."""
+    """The subcubes of each site's open cubes that could hold one of its ``count`` nearest."""
     boxes = placed.groupBy("parent", "cube").agg(
         F.expr("count(*) AS points"),
         *(F.expr(f"{end}({axis}) AS {axis}_{end}") for axis in AXES for end in ("min", "max")),

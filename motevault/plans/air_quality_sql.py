@@ -36,7 +36,7 @@ DAILY_AIR_QUALITY_INDEX = query(
     )""",
     """
     SELECT station, sample_day, hour_count::INTEGER AS hour_count, tenths / 10 AS concentration,
-           floor(index_low + (index_high - index_low) * (tenths - low) / (high - low) + 0.5)::INTEGER
+           index_low + floor((index_high - index_low) * (tenths - low) / (high - low) + 0.5)::INT
                AS aqi,
            category
     FROM (SELECT *, round(pm25 * 1000000)::BIGINT // 100000 AS tenths FROM daily)
@@ -49,7 +49,8 @@ NOWCAST_PM25 = query(
     trailing_hours AS (
         SELECT own.*, past.pm25 AS value, date_diff('hour', past.hour_start, own.hour_start) AS age,
                if(max(past.pm25) OVER together = 0, 1,
-                  greatest(0.5, min(past.pm25) OVER together / max(past.pm25) OVER together)) AS decay
+                  greatest(0.5, min(past.pm25) OVER together / max(past.pm25) OVER together)
+               ) AS decay
         FROM hourly own JOIN hourly past ON own.station = past.station
             AND past.hour_start BETWEEN own.hour_start - INTERVAL 11 HOURS AND own.hour_start
         WINDOW together AS (PARTITION BY own.station, own.hour_start)
@@ -92,8 +93,9 @@ EXCEEDANCE_EPISODES = query(
            count(*) AS hour_count, avg(pm25) AS mean_pm25, max(pm25) AS peak_pm25,
            first(hour_start ORDER BY round(pm25, 6) DESC, hour_start) AS peak_hour
     FROM (
-        SELECT *, hour_start - to_hours(row_number() OVER (PARTITION BY station ORDER BY hour_start))
-                      AS run
+        SELECT *,
+               hour_start - to_hours(row_number() OVER (PARTITION BY station ORDER BY hour_start))
+                   AS run
         FROM hourly WHERE round(pm25, 6) > 35.4
     ) GROUP BY station, run HAVING count(*) >= 3""",
 )
@@ -155,7 +157,8 @@ HAZE_SUMMARY = query(
     """
     SELECT station, count(*) AS day_count, avg(haze) AS mean_deciviews,
            list_avg(list(haze ORDER BY haze)[:ceil(count(*) / 5)::BIGINT]) AS clearest_deciviews,
-           list_avg(list(haze ORDER BY haze DESC)[:ceil(count(*) / 5)::BIGINT]) AS haziest_deciviews,
+           list_avg(list(haze ORDER BY haze DESC)[:ceil(count(*) / 5)::BIGINT])
+               AS haziest_deciviews,
            min(visual_range) AS min_visual_range
     FROM (
         SELECT station, avg(deciviews_a) AS haze, min(visual_range_a) AS visual_range

@@ -58,9 +58,11 @@ MERGE_LATE_SAMPLES = query(
     SELECT *, 'kept' AS merge_action
     FROM archive_rows ANTI JOIN incoming USING (station, date, sensor, time_stamp)
     UNION ALL
-    SELECT *, 'replaced' FROM incoming SEMI JOIN archive_rows USING (station, date, sensor, time_stamp)
+    SELECT *, 'replaced'
+    FROM incoming SEMI JOIN archive_rows USING (station, date, sensor, time_stamp)
     UNION ALL
-    SELECT *, 'inserted' FROM incoming ANTI JOIN archive_rows USING (station, date, sensor, time_stamp)
+    SELECT *, 'inserted'
+    FROM incoming ANTI JOIN archive_rows USING (station, date, sensor, time_stamp)
     """,
 )
 

@@ -136,6 +136,7 @@ PAGE_SELECTIONS = query(
                ORDER BY if(sort_desc, sort_key, NULL) DESC NULLS LAST, sort_key NULLS LAST,
                         time_stamp NULLS LAST, sensor, date
            ) AS row_no,
-           date, sensor, time_stamp, sort_value, count(*) OVER (PARTITION BY request_id) AS total_rows
+           date, sensor, time_stamp, sort_value,
+           count(*) OVER (PARTITION BY request_id) AS total_rows
     FROM keyed QUALIFY (row_no - 1) // 50 = greatest(coalesce(page_index, 0), 0)""",
 )

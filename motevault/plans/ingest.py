@@ -32,7 +32,7 @@ def nightly_archive_run(
     output: str | None = None,
     strict: bool = False,
 ) -> DataFrame:
-    """Archive every missing station-day, publish the manifest, and show what each station gained."""
+    """Archive every missing station-day, publish the manifest, and show each station's gain."""
     inputs, output = Inputs(spark, tables), output_folder(spark, output)
     metadata = metadata_or_empty(spark, lambda: inputs.table("station_meta"))
     backfill = _backfill(inputs, output, strict)
@@ -95,7 +95,8 @@ def plan_refetch_requests(spark: SparkSession, tables: str, run_date: date = RUN
     inputs = Inputs(spark, tables)
     short = daily_completeness(inputs.readings()).where("NOT complete")
     claims = registry.claim_station_days(inputs.deployments(), run_date)
-    return registry.plan_requests(claims).join(short.select(*STATION_DAY, "hours_covered"), STATION_DAY)
+    hours = short.select(*STATION_DAY, "hours_covered")
+    return registry.plan_requests(claims).join(hours, STATION_DAY)
 
 
 def throttled_history_fetch(

@@ -50,5 +50,5 @@ class Inputs:
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
-    """The folder that a plan writes to: the caller's, or else a fresh one in shared scratch space."""
+    """The folder that a plan writes to: the caller's, or a fresh one in shared scratch space."""
     return output or scratch_folder(spark, "output")

@@ -5,7 +5,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from motevault.functions.clock import midnight
-from motevault.models import anomalies, calibration, channel_fit, faults, forecast, kriging, profiles
+from motevault.models import (
+    anomalies,
+    calibration,
+    channel_fit,
+    faults,
+    forecast,
+    kriging,
+    profiles,
+)
 from motevault.plans.inputs import STUDY_DAY, Inputs
 from motevault.scratch import materialize
 

@@ -14,7 +14,7 @@ WORST_STATIONS_DAILY = query(
     METADATA,
     """
     SELECT sample_day,
-           (row_number() OVER (PARTITION BY sample_day ORDER BY round(pm25, 6) DESC, station))::INTEGER
+           (row_number() OVER (PARTITION BY sample_day ORDER BY round(pm25, 6) DESC, station))::INT
                AS place,
            station, coalesce(nullif(name, ''), station) AS name, pm25,
            count(*) OVER (PARTITION BY sample_day) AS station_count
@@ -26,7 +26,7 @@ NEAREST_STATIONS = query(
     INVENTORY,
     """
     SELECT station,
-           (row_number() OVER (PARTITION BY station ORDER BY round(distance_km, 6), neighbour))::INTEGER
+           (row_number() OVER (PARTITION BY station ORDER BY round(distance_km, 6), neighbour))::INT
                AS place,
            neighbour, distance_km
     FROM distances WHERE neighbour IN (SELECT station FROM archived) QUALIFY place <= 3""",
@@ -55,7 +55,7 @@ PM25_GRID_MAP = query(
         FROM (
             SELECT *, unnest(range(-1800, 1800))::INTEGER AS lon_index
             FROM (
-                SELECT station, round(lat * 10)::INTEGER + unnest(range(-4, 5))::INTEGER AS lat_index
+                SELECT station, (round(lat * 10) + unnest(range(-4, 5)))::INTEGER AS lat_index
                 FROM positions
             ) WHERE lat_index BETWEEN -900 AND 899
         )
@@ -66,7 +66,7 @@ PM25_GRID_MAP = query(
     )""",
     """
     SELECT sample_day, lat_index, lon_index, count(*) AS station_count,
-           sum(pm25 / greatest(distance_km, 1) ** 2) / sum(1 / greatest(distance_km, 1) ** 2) AS pm25
+           weighted_avg(pm25, 1 / greatest(distance_km, 1) ** 2) AS pm25
     FROM daily JOIN reach USING (station) GROUP BY ALL""",
 )
 

@@ -73,7 +73,8 @@ REGISTRY = f"""
     listed_records AS (
         SELECT page_no, generate_subscripts(entries, 1) - 1 AS position, unnest(entries) AS entry
         FROM (
-            SELECT page_no, json_extract(if(json_valid(body), body, NULL), '$.records[*]') AS entries
+            SELECT page_no,
+                   json_extract(if(json_valid(body), body, NULL), '$.records[*]') AS entries
             FROM registry_pages
         )
     ),
@@ -95,7 +96,8 @@ REGISTRY = f"""
         WHERE station IS NOT NULL AND sensor IS NOT NULL AND deployment_date IS NOT NULL
     ),
     covered AS (
-        SELECT *, unnest(generate_series(deployment_date, {YESTERDAY}, INTERVAL 1 DAY))::DATE AS date
+        SELECT *,
+               unnest(generate_series(deployment_date, {YESTERDAY}, INTERVAL 1 DAY))::DATE AS date
         FROM usable
     ),
     claims AS (

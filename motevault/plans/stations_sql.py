@@ -52,7 +52,7 @@ ARCHIVE_GAP_RUNS = query(
     gaps AS (
         SELECT station, min(date) AS gap_start, max(date) AS gap_end, count(*) AS day_count
         FROM (
-            SELECT *, date - (row_number() OVER (PARTITION BY station ORDER BY date))::INTEGER AS run
+            SELECT *, date - (row_number() OVER (PARTITION BY station ORDER BY date))::INT AS run
             FROM missing
         ) GROUP BY station, run
     )""",

@@ -8,6 +8,7 @@ from motevault.sources.archive import scan_archive
 from motevault.sources.tables import read_or_empty
 from motevault.streaming import readings, responses
 from motevault.streaming.coverage import StationCoverage
+from motevault.streaming.pairing import MonitorPairs
 from motevault.streaming.replay import in_any_order, in_order_of, replay
 from motevault.streaming.runner import LiveTable, StreamRunner
 
@@ -65,15 +66,16 @@ def stream_smoke_alerts(spark: SparkSession, tables: str, output: str | None = N
 def stream_monitor_pairs(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Pair arriving samples with the separately arriving reference values for their hour."""
     inputs, output = Inputs(spark, tables), output_folder(spark, output)
-    samples, monitors, pairs = f"{output}/readings", f"{output}/monitors", f"{output}/pairs"
+    samples, monitors = f"{output}/readings", f"{output}/monitors"
+    pairs = MonitorPairs(spark, f"{output}/table")
     replay(
         {
             samples: _pm25_deliveries(inputs),
             monitors: in_any_order(inputs.table("monitor_hours"), "station", "hour_start"),
         },
-        lambda: readings.stream_monitor_pairs(_runner(spark, output), samples, monitors, pairs),
+        lambda: pairs.follow(_runner(spark, output), samples, monitors),
     )
-    return read_or_empty(spark, pairs, readings.MONITOR_PAIRS)
+    return pairs.read()
 
 
 def _runner(spark: SparkSession, output: str) -> StreamRunner:

@@ -17,7 +17,7 @@ _application_folders: dict[tuple[str, str], Location] = {}
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, unused path that every executor can reach and that lasts until the application ends."""
+    """An unused path that every executor can reach and that lasts until the application ends."""
     shared = _shared_folder(spark)
     key = (spark.sparkContext.applicationId, shared)
     if key not in _application_folders:

@@ -1,4 +1,4 @@
-"""Session settings that the library relies on."""
+"""Session settings that the library relies on or benefits from."""
 
 from collections.abc import Mapping
 
@@ -7,12 +7,15 @@ from pyspark.sql import SparkSession
 
 import motevault
 
-SETTINGS = {
+_DEFAULTS = {
+    # No result depends on the session's zone, but this is how times are meant to be shown.
     "spark.sql.session.timeZone": "UTC",
-    # The default, INT96, carries no statistics, so time filters could not skip row groups.
+    # Spark's own default, INT96, carries no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a busy station's share of a join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a longer method, and a fused stage over 36 columns often is longer.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 # Conveniences for shared and interactive sessions that only slow down planning in a batch job.
@@ -35,12 +38,18 @@ def configure(spark: SparkSession) -> SparkSession:
     The few functions that run in Python workers travel with their tasks, so the package does not
     have to be installed on the executors.
     """
-    for name, value in SETTINGS.items():
-        spark.conf.set(name, value)
+    set_defaults(spark, _DEFAULTS)
     cloudpickle.register_pickle_by_value(motevault)
     return spark
 
 
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply those of ``settings`` for which the session's owner has not chosen a value."""
+    for name, value in settings.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to use for a step that costs far more than its input's size suggests."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -16,11 +16,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from motevault.schema import MEASURES, READING_COLUMNS, READING_KEYS, STATION_DAY
 from motevault.scratch import materialize
-from motevault.session import task_count
+from motevault.sources.archive import cluster_by_day
 
 _WRITTEN = "station string, date date, object_key string, row_count bigint"
 
@@ -47,12 +46,8 @@ def write_daily_files(
             written = {"station": station, "date": day, "object_key": key, "row_count": rows}
             yield pa.RecordBatch.from_pylist([written])
 
-    return materialize(
-        readings.selectExpr(*READING_COLUMNS)
-        .repartition(task_count(readings.sparkSession), F.xxhash64(*STATION_DAY))
-        .sortWithinPartitions(*STATION_DAY, F.asc_nulls_last("time_stamp"))
-        .mapInArrow(write, _WRITTEN)
-    )
+    days = cluster_by_day(readings.selectExpr(*READING_COLUMNS))
+    return materialize(days.mapInArrow(write, _WRITTEN))
 
 
 def _cut_at_new_days(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -84,12 +84,14 @@ class HistoryService(Protocol):
 
 @dataclass(frozen=True)
 class LiveHistory:
-    """A service that is called once per request. Run it with speculative execution off."""
+    """A service that is called once per request."""
 
     transport: Transport
     limit: RateLimit = RateLimit()
 
     def answer(self, requests: DataFrame, *, stop_on_error: bool = False) -> DataFrame:
+        if requests.sparkSession.conf.get("spark.speculation", "false").lower() == "true":
+            raise RuntimeError("Turn spark.speculation off: copies of tasks would exceed the rate.")
         return _call_paced(requests, self.transport, self.limit, stop_on_error)
 
 

@@ -8,6 +8,13 @@ from pyspark.sql.types import StructType
 
 from motevault.sources.storage import Location
 
+# In a mounted folder Hadoop puts a checksum file beside every data file. That doubles the number
+# of files in a table of many small ones, and Parquet pages carry checksums of their own.
+_WITHOUT_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows that the optimizer knows to be empty, so joins with it cost nothing."""
@@ -32,17 +39,21 @@ def append_new(rows: DataFrame, path: str, keys: Sequence[str]) -> None:
     rows.write.mode("append").parquet(path)
 
 
+def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
+    """Replace the folders that ``rows`` has rows for, and leave all others as they are.
+
+    The files are staged out of sight and moved in once all tasks have succeeded.
+    """
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    if Location(rows.sparkSession, path).is_local():
+        writer = writer.options(**_WITHOUT_CHECKSUM_FILES)
+    writer.partitionBy(*partition_by).parquet(path)
+
+
 def write_daily_table(rows: DataFrame, path: str, day: str, order: Sequence[str]) -> DataFrame:
     """Replace the folders of the days in ``rows``, and return the whole stored table.
 
     Large days are split over several files and small ones share a task.
     """
-    (
-        rows.hint("rebalance", day)
-        .sortWithinPartitions(day, *order)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(day)
-        .parquet(path)
-    )
+    replace_partitions(rows.hint("rebalance", day).sortWithinPartitions(day, *order), path, day)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from motevault.functions.clock import SECONDS_PER_DAY, hour_number
+from motevault.functions.clock import SECONDS_PER_DAY
 from motevault.functions.measures import settled
 from motevault.operators.air_quality import UNHEALTHY_PM25
-from motevault.operators.averages import STATION_HOUR, plausible_references, pm25_samples
-from motevault.schema import MONITOR_HOURS, READINGS
+from motevault.operators.averages import STATION_HOUR, pm25_samples
+from motevault.schema import READINGS
 from motevault.scratch import materialize
 from motevault.sources.versioned import KeyedTable
 from motevault.streaming.runner import StreamRunner
@@ -22,13 +22,6 @@ from motevault.streaming.runner import StreamRunner
 SPELL_PAUSE_MINUTES = 90
 ALERT_MOMENTS = 3
 
-MONITOR_PAIRS = (
-    "station string, sensor string, time_stamp timestamp, pm25 double, hour_start timestamp, "
-    "reference_pm25 double"
-)
-# The samples of one station-hour are spread over this many keys of the join's state.
-_PAIRING_SHARDS = 4
-
 _HOURLY = (
     "station string, hour_start timestamp, sample_count bigint, mean_pm25 double, "
     "min_pm25 double, max_pm25 double"
@@ -92,8 +85,8 @@ class SmokeAlerts:
     """One alert per spell of unhealthy PM2.5 at a station.
 
     No pause that ends a spell fits into an hour, so the stream reduces the high samples to one row
-    per station-hour. Spells are rebuilt from those rows for the stations that a batch touches, which
-    lets a late sample extend one spell or join two.
+    per station-hour. Spells are rebuilt from those rows for the stations that a batch touches,
+    which lets a late sample extend one spell or join two.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -122,45 +115,15 @@ class SmokeAlerts:
     def _revise(self, batch: DataFrame, _batch_id: int) -> None:
         changed = materialize(batch)
         self._hours.upsert(changed)
-        stations = changed.select("station").distinct()
-        current = materialize(_alerts_of(self._hours.read().join(stations, "station")))
-        stored = self._alerts.read().join(stations, "station")
+        stations = changed.select("station")
+        current = materialize(_alerts_of(self._hours.read(stations)))
+        stored = self._alerts.read(stations)
         self._alerts.upsert(
             current.join(stored, current.columns, "left_anti"),
             remove=stored.join(current, self._alerts.keys, "left_anti"),
         )
 
 
-def stream_monitor_pairs(
-    runner: StreamRunner, readings_landing: str, monitors_landing: str, path: str
-) -> StreamingQuery:
-    """Append to ``path`` each sample paired with each reference value for its station and hour.
-
-    Either side may come first. A reference hour need not start on the clock hour, so it is offered
-    to both clock hours that it overlaps, which turns the range condition into a join key.
-    """
-    samples = pm25_samples(runner.follow(readings_landing, READINGS)).select(
-        "station",
-        hour_number("time_stamp").alias("hour"),
-        F.expr(f"pmod(hash(sensor, time_stamp), {_PAIRING_SHARDS}) AS shard"),
-        "sensor",
-        "time_stamp",
-        "pm25",
-    )
-    last_moment = "hour_start + INTERVAL 1 HOUR - INTERVAL 1 MICROSECOND"
-    references = (
-        plausible_references(runner.follow(monitors_landing, MONITOR_HOURS))
-        .withColumn("hour", F.explode(F.sequence(hour_number("hour_start"), hour_number(last_moment))))
-        .withColumn("shard", F.expr(f"explode(sequence(0, {_PAIRING_SHARDS - 1}))"))
-    )
-    pairs = (
-        samples.join(references, ["station", "hour", "shard"])
-        .where("time_stamp >= hour_start AND time_stamp < hour_start + INTERVAL 1 HOUR")
-        .drop("hour", "shard")
-    )
-    return runner.start(pairs.writeStream.format("parquet").option("path", path))
-
-
 def _alerts_of(hours: DataFrame) -> DataFrame:
     in_order = "OVER (PARTITION BY station ORDER BY hour_start)"
     pause = f"INTERVAL {SPELL_PAUSE_MINUTES} MINUTES"

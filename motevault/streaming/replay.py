@@ -12,7 +12,7 @@ DELIVERIES = 3
 
 
 def in_any_order(rows: DataFrame, *keys: str, count: int = DELIVERIES) -> DataFrame:
-    """Add a ``delivery`` number that scatters the rows by ``keys``, so that many of them come late."""
+    """Add a ``delivery`` number that scatters the rows by ``keys``, so that many come late."""
     return rows.withColumn("delivery", F.pmod(F.xxhash64(*keys), F.lit(count)))
 
 

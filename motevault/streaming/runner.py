@@ -8,9 +8,9 @@ from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from motevault.session import configure
+from motevault.session import configure, set_defaults
 
 # State that is never evicted belongs on disk. Only its changes are uploaded with each batch.
 _STATE_SETTINGS = {
@@ -41,18 +41,19 @@ class StreamRunner:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
         return reader.option("recursiveFileLookup", True).parquet(landing)
 
-    def start(self, writer: DataStreamWriter) -> StreamingQuery:
-        for name, value in _STATE_SETTINGS.items():
-            if self.spark.conf.get(name, None) is None:
-                self.spark.conf.set(name, value)
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
-
     def for_each_batch(
         self, rows: DataFrame, handle: Callable[[DataFrame, int], None]
     ) -> StreamingQuery:
         """Pass each batch's new or changed rows to ``handle``, which may see a batch twice."""
-        return self.start(rows.writeStream.outputMode("update").foreachBatch(handle))
+        set_defaults(self.spark, _STATE_SETTINGS)
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        return (
+            rows.writeStream.outputMode("update")
+            .foreachBatch(handle)
+            .option("checkpointLocation", self.checkpoint)
+            .trigger(**trigger)
+            .start()
+        )
 
 
 class LiveTable(Protocol):

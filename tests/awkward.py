@@ -43,11 +43,11 @@ POSITIONS = {
     "swapped": (-110.0, 45.0),
     "nowhere": (None, 3.0),
 }
-HARD_NUMBERS = (1.005, 0.125, -0.001, -0.0, 0.995, 99.999, 2.675, 1234.5, -225.0, 255.0, 1e15, 0.005)
+HARD_NUMBERS = (1.005, 0.125, -0.001, -0.0, 0.995, 99.999, 2.675, 1234.5, -225, 255, 1e15, 0.005)
 FIRST_HOUR = at("04 00:00")
 HOURS = 120
 
-# Deliberately damaged response bodies, and the verdict that each deserves.
+# Damaged response bodies, made up for the tests, and the verdict that each deserves.
 DAMAGED_BODIES = {
     None: "bad_json",
     "": "bad_json",
@@ -150,10 +150,12 @@ def _regular_readings(chance: random.Random) -> list[dict]:
             for hour in range(HOURS):
                 if chance.random() < 0.08 or 30 + number <= hour < 30 + 2 * number:
                     continue
-                moment = FIRST_HOUR + timedelta(hours=hour, microseconds=chance.randrange(36 * 10**8))
+                past_the_hour = timedelta(microseconds=chance.randrange(36 * 10**8))
+                moment = FIRST_HOUR + timedelta(hours=hour) + past_the_hour
                 level = 35 + 33 * math.sin((hour - number % 3) / 7)
                 values = {name: round(chance.uniform(0, 110), 1) for name in MEASURES[:20]}
-                values |= dict(zip(MEASURES[20::2], (900, 300, 60, chance.randrange(70), 4, 1), strict=True))
+                counts = (900, 300, 60, chance.randrange(70), 4, 1)
+                values |= dict(zip(MEASURES[20::2], counts, strict=True))
                 values[chance.choice(MEASURES)] = chance.choice((None, *HARD_NUMBERS[:-2]))
                 for channel in ("pm2_5_atm_a", "pm2_5_atm_b"):
                     good = round(level + chance.uniform(0, 4), 1)
@@ -230,7 +232,9 @@ def _responses() -> list[dict]:
 
 def _registry() -> list[dict]:
     return [
-        page(10, record("007", "s2", day(1)), record("ab", "5", day(9)), record("late", 6, day(15))),
+        page(
+            10, record("007", "s2", day(1)), record("ab", "5", day(9)), record("late", 6, day(15))
+        ),
         page(
             2,
             record("007", "s1", day(4)),

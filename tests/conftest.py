@@ -4,6 +4,9 @@ from pyspark.sql import SparkSession
 from motevault.session import build_session
 from tests import awkward
 
+# Tests run thousands of tiny jobs, for which the optimizing compiler never pays off.
+_QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -11,6 +14,7 @@ def spark() -> SparkSession:
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": _QUICK_START_JVM,
         "spark.ui.enabled": "false",
     }
     session = build_session("motevault tests", settings)

@@ -100,7 +100,7 @@ def data_files(root: Path | str) -> dict[str, int]:
 
 def run_sql(sql: str, tables: str) -> pa.Table:
     """Run DuckDB's SQL with the input tables as views."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"memory_limit": "4GB", "temp_directory": ""}) as connection:
         for name in INPUT_TABLES:
             connection.execute(f"CREATE VIEW {name} AS FROM '{tables}/{name}.parquet'")
         return pa.table(connection.sql(sql))

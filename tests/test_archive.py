@@ -33,6 +33,9 @@ def test_a_round_trip_is_exact_with_one_sorted_file_per_day(spark, awkward_table
     write_archive(readings, str(tmp_path))
 
     assert_same_rows(rows_of(scan_archive(spark, str(tmp_path))), rows_of(readings))
+    for station in ("007", "Ünï=50%", "a/b", " pad ded ", "", "unknown"):
+        own = readings.where(readings.station == station)
+        assert_same_rows(rows_of(scan_archive(spark, str(tmp_path), station)), rows_of(own))
     days = set(rows_of(readings, "station", "date"))
     assert_same_rows(rows_of(list_partitions(spark, str(tmp_path))), days)
     assert len(data_files(tmp_path)) == len(days)
@@ -69,7 +72,7 @@ def test_a_large_day_can_be_split_over_several_files(spark, settings, tmp_path):
     rows = spark.range(0, 20_000, 1, 8).selectExpr(
         "'a' AS station", "DATE '2025-10-01' AS date", "timestamp_seconds(id) AS time_stamp"
     )
-    write_archive(rows, str(tmp_path), split_large_folders=True)
+    write_archive(rows, str(tmp_path), split_large_days=True)
     assert len(data_files(tmp_path)) > 1
     assert scan_archive(spark, str(tmp_path)).count() == 20_000
 
@@ -97,6 +100,14 @@ def test_unfinished_and_foreign_files_are_not_listed(spark, tmp_path):
     assert rows_of(list_partitions(spark, str(tmp_path))) == [("007", day(4))]
 
 
+def test_a_scan_passes_over_files_outside_the_layout(spark, tmp_path):
+    write_archive(frame(spark, [reading("a", at("01 01:00"))], "readings"), str(tmp_path))
+    for name in ("exports/all.parquet", "station=a/date=2025-02-30/impossible.parquet"):
+        (tmp_path / name).parent.mkdir()
+        (tmp_path / name).write_text("reading this would fail")
+    assert rows_of(scan_archive(spark, str(tmp_path)), "station", "date") == [("a", day(1))]
+
+
 def test_compaction_keeps_every_row_also_on_a_rerun(spark, awkward_tables, tmp_path):
     archive.compact_archive_monthly(spark, awkward_tables, str(tmp_path))
     summary = archive.compact_archive_monthly(spark, awkward_tables, str(tmp_path), 8_000)

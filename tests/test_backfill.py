@@ -14,6 +14,7 @@ from tests.support import body, data_files, day, frame, page, record, response,
 RUN_DATE = day(6)
 PAGES = [
     page(0, record("a", "s1", day(1)), record("b", None, day(1))),
+    # A cut page, made up for the test.
     {"page_no": 1, "body": '{"records": ['},
 ]
 # Two days with samples, an empty one and a failed one. The fifth has no answer.
@@ -56,7 +57,7 @@ def test_a_run_reports_what_it_did_and_a_second_one_writes_nothing(spark, job):
     assert rows_of(quarantined, "response_id", "body", "verdict") == [(4, "{}", "http_error")]
 
 
-def test_a_crash_costs_neither_finished_days_nor_landed_responses(spark, job, tmp_path, monkeypatch):
+def test_a_crash_costs_neither_finished_days_nor_responses(spark, job, tmp_path, monkeypatch):
     log = tmp_path / "calls"
     text = body([[1, 1.0]])
 

@@ -52,7 +52,8 @@ def test_drifted_files_can_be_read_explored_and_migrated(tmp_path, capsys):
 
 def test_a_plan_takes_typed_parameters(awkward_tables, tmp_path):
     settings = ("--set=station=zero", "--set=start=2025-10-05", "--set=end=2025-10-05T03:00")
-    assert not run("plan", "station_time_range", *settings, tables=awkward_tables, save=tmp_path / "r")
+    places = {"tables": awkward_tables, "save": tmp_path / "r"}
+    assert not run("plan", "station_time_range", *settings, **places)
     assert pq.read_table(tmp_path / "r").num_rows == 3
 
 

@@ -4,7 +4,6 @@ from datetime import date
 
 import pandas as pd
 import pyarrow as pa
-import pytest
 
 from motevault.jobs import migration
 from motevault.operators import drift
@@ -104,5 +103,6 @@ def test_migrating_the_sample_files_equals_reading_them_one_by_one(spark):
         for row in stored.astype(object).where(stored.notna(), None).to_dict("records"):
             moment = row["time_stamp"] and row["time_stamp"].floor("us").to_pydatetime()
             values = [None if row.get(name) is None else float(row[name]) for name in MEASURES]
-            expected.append((station, date.fromisoformat(filed), str(row["sensor"]), moment, *values))
+            keys = (station, date.fromisoformat(filed), str(row["sensor"]), moment)
+            expected.append((*keys, *values))
     assert_same_rows(rows_of(archive.migrate_legacy_archive(spark, tables)), expected)

@@ -70,6 +70,7 @@ def test_without_any_data_the_first_id_opens(manifest):
     assert rows_of(opened) == [("late", False, None, None)]
 
 
+# The damaged station lists are made up for the test.
 @pytest.mark.parametrize("content", [None, '[{"station": "a"', "<html>"])
 def test_unreadable_metadata_warns_and_counts_as_empty(spark, tmp_path, caplog, content):
     path = tmp_path / "stations.json"

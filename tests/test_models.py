@@ -8,7 +8,15 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from motevault.models import anomalies, calibration, channel_fit, faults, forecast, kriging, profiles
+from motevault.models import (
+    anomalies,
+    calibration,
+    channel_fit,
+    faults,
+    forecast,
+    kriging,
+    profiles,
+)
 from motevault.plans import models
 from motevault.plans.inputs import STUDY_DAY, STUDY_START, Inputs
 from tests.support import assert_same_rows, at, frame, reading, rows_of, sample_tables
@@ -133,7 +141,8 @@ def least_huber_loss(a, b) -> float:
     return convex_minimum(at_slope, -1e4, 1e4)
 
 
-def test_robust_lines_reach_the_true_minimum(spark):
+@pytest.mark.parametrize("max_unbinned", [0, 250, channel_fit.MAX_UNBINNED_PAIRS])
+def test_robust_lines_reach_the_true_minimum(spark, max_unbinned):
     chance = np.random.default_rng(4)
     a = chance.gamma(2, 10, 300).round(1)
     narrow = 500 + chance.integers(0, 3, 300) / 10
@@ -153,7 +162,8 @@ def test_robust_lines_reach_the_true_minimum(spark):
         for x, y in [*zip(*pairs, strict=True), (1.0, None), (-1.0, 5.0)]
     ]
 
-    fits = channel_fit.fit_channels(frame(spark, rows, "readings")).collect()
+    readings = frame(spark, rows, "readings")
+    fits = channel_fit.fit_channels(readings, max_unbinned=max_unbinned).collect()
     assert {fit.sensor: fit.pair_count for fit in fits} == dict.fromkeys(sensors, 300)
     for fit in fits:
         pairs = sensors[fit.sensor]
@@ -164,7 +174,8 @@ def test_robust_lines_reach_the_true_minimum(spark):
 def test_a_plausible_value_that_contradicts_the_others_scores_high(spark):
     readings = Inputs(spark, sample_tables("sf0.01")).readings()
     model = anomalies.fit_reading_model(readings)
-    ordinary = readings.where("pm10_0_atm_a BETWEEN 5 AND 20 AND abs(pm2_5_atm_a - pm2_5_atm_b) < 1")
+    agreeing = readings.where("abs(pm2_5_atm_a - pm2_5_atm_b) < 1")
+    ordinary = agreeing.where("pm10_0_atm_a BETWEEN 5 AND 20")
     tampered = ordinary.withColumn("pm10_0_atm_a", F.col("pm10_0_atm_a") * 5)
 
     usual = anomalies.score_readings(ordinary, model).toPandas()

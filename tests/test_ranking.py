@@ -9,8 +9,7 @@ from tests.support import assert_same_rows, frame, rows_of
 
 
 @pytest.mark.parametrize("max_group_rows", [1, 50, 10_000])
-def test_numbering_is_the_same_however_the_groups_are_split(spark, settings, max_group_rows):
-    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+def test_numbering_is_the_same_however_the_groups_are_split(spark, max_group_rows):
     chance = random.Random(2)
     groups = defaultdict(list)
     for _ in range(1000):
@@ -31,8 +30,7 @@ def test_numbering_is_the_same_however_the_groups_are_split(spark, settings, max
     )
 
 
-def test_a_mass_of_equal_rows_is_spread_over_many_tasks(spark, settings):
-    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+def test_a_mass_of_equal_rows_is_spread_over_many_tasks(spark):
     copies = spark.range(0, 4000, 1, 8).selectExpr("id div 4000 AS key", "id div 4000 AS value")
     numbered = number_rows_by_range(copies, ["key"], ["value"])
     assert len(numbered.inputFiles()) >= 4

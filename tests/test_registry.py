@@ -27,8 +27,10 @@ def test_a_later_record_gets_only_the_days_before_an_earlier_one_starts(spark):
 
 
 def test_a_page_of_another_form_is_unreadable_but_an_empty_one_is_not(spark):
+    # The damaged pages are made up for the test.
     bodies = ["{}", '{"records": []}', '{"records": {}}', '{"records": [']
-    pages = frame(spark, [{"page_no": n, "body": b} for n, b in enumerate(bodies)], "registry_pages")
+    rows = [{"page_no": number, "body": text} for number, text in enumerate(bodies)]
+    pages = frame(spark, rows, "registry_pages")
     assert_same_rows(rows_of(registry.unreadable_pages(pages), "page_no"), [(2,), (3,)])
     assert registry.read_deployments(pages).isEmpty()
 

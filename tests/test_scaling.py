@@ -47,7 +47,9 @@ def test_a_busy_station_day_is_split_between_the_tasks_of_a_join(spark, settings
         }
     )
     readings = spark.range(0, 50_000, 1, 8).selectExpr(
-        "if(id % 3 = 0, string(id % 99), 'busy') AS station", "date_from_unix_date(id div 50000) date", "id"
+        "if(id % 3 = 0, string(id % 99), 'busy') AS station",
+        "date_from_unix_date(id div 50000) AS date",
+        "id",
     )
     joined = join_by_day(readings, materialize(readings.select("station", "date").distinct()))
     assert joined.toArrow().num_rows == 50_000
@@ -58,11 +60,11 @@ def test_a_time_range_prunes_stations_and_is_pushed_into_the_files(spark, tmp_pa
     write_archive(frame(spark, [reading("a", at("01 01:00"))], "readings"), str(tmp_path))
     archive = scan_archive(spark, str(tmp_path))
     plan = plan_of(filter_time_range(archive, "a", at("01 00:00"), at("02 00:00")))
-    assert re.search(r"PartitionFilters: \[[^]]*station", plan)
+    assert re.search(r"PartitionFilters: .*station#\d+, \) = a.*PushedFilters", plan)
     assert re.search(r"PushedFilters: \[[^]]*LessThan\(time_stamp", plan)
 
 
-def test_hourly_means_read_four_columns_and_combine_before_the_shuffle(spark, awkward_tables, plan_of):
+def test_hourly_means_read_four_columns_and_shuffle_only_sums(spark, awkward_tables, plan_of):
     plan = plan_of(Inputs(spark, awkward_tables).hourly_pm25())
     columns = "station:string,time_stamp:timestamp,pm2_5_atm_a:double,pm2_5_atm_b:double"
     assert f"ReadSchema: struct<{columns}>" in plan
@@ -79,7 +81,8 @@ def test_a_sound_body_is_parsed_once_and_outside_python(spark, awkward_tables, p
     "plan", [air_quality.rolling_24h_pm25, quality.pm25_spikes, quality.stuck_sensor_runs]
 )
 def test_the_first_window_over_raw_samples_is_cut_into_days(spark, awkward_tables, plan_of, plan):
-    windows = re.findall(r"windowspecdefinition\((.*?) (?:ASC|DESC)", plan_of(plan(spark, awkward_tables)))
+    explained = plan_of(plan(spark, awkward_tables))
+    windows = re.findall(r"windowspecdefinition\((.*?) (?:ASC|DESC)", explained)
     assert " day#" in windows[-1]
 
 

@@ -7,8 +7,10 @@ import pytest
 
 from motevault.operators import network, spatial
 from motevault.operators.graph import connected_components
+from motevault.plans import network_sql
+from motevault.plans.inputs import Inputs
 from motevault.schema import INVENTORY
-from tests.support import assert_same_rows, at, day, frame, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, at, day, frame, rows_of
 
 POSITIONS = "station string, lat double, lon double"
 
@@ -68,6 +70,15 @@ def test_the_nearest_search_looks_at_a_small_share_of_all_pairs(spark, places):
     assert spatial.nearest_candidates(sites, sites, 2, leaf_size=8).count() < len(places) ** 2 / 8
 
 
+@pytest.mark.parametrize("max_packed_pool", [0, 5])
+def test_crowded_pools_give_the_same_medians(spark, awkward_tables, max_packed_pool):
+    inputs = Inputs(spark, awkward_tables)
+    checked = network.neighbour_check(
+        inputs.hourly_pm25(), inputs.positions(), max_packed_pool=max_packed_pool
+    )
+    assert_matches_sql(checked, network_sql.NEIGHBOUR_CHECK, awkward_tables)
+
+
 def test_a_calibration_passes_only_through_archived_stations(spark):
     line = {f"s{step}": (0.0, 0.2 * step) for step in range(8)}
     monitors = [

@@ -34,7 +34,7 @@ def test_a_failed_upsert_leaves_the_table_as_it_was(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     table.upsert(pairs(spark, a=1), load="first load/1")
     with pytest.raises(PySparkException):
-        table.upsert(pairs(spark, a=0).withColumn("value", F.expr("int(1 div value)")), load="second")
+        table.upsert(pairs(spark, a=0).withColumn("value", F.expr("1 div value")), load="second")
     assert rows_of(table.read()) == [("a", 1)]
     assert table.has_load("first load/1") and not table.has_load("second")
 
@@ -59,5 +59,6 @@ def test_merging_the_same_objects_again_stores_nothing(spark, tmp_path):
     objects = frame(spark, [{"object_key": object_key("a", day(1))}], "archive_objects")
     assert rows_of(refresh_inventory(objects, f"{tmp_path}/days"), "change_kind") == [("added",)]
     stored = data_files(tmp_path)
-    assert rows_of(refresh_inventory(objects, f"{tmp_path}/days"), "change_kind") == [("unchanged",)]
+    again = refresh_inventory(objects, f"{tmp_path}/days")
+    assert rows_of(again, "change_kind") == [("unchanged",)]
     assert data_files(tmp_path) == stored
