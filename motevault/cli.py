@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from motevault.jobs import migration
 from motevault.jobs.backfill import Backfill, RegistryError, load_registry
 from motevault.jobs.fetch import HistoryError
-from motevault.jobs.nightly import run_nightly
+from motevault.jobs.nightly import Publication, run_nightly
 from motevault.operators.explorer import explore, explore_files
 from motevault.operators.inventory import archived_days
 from motevault.operators.manifest import manifest_inventory
@@ -70,14 +70,13 @@ def _run_nightly(spark: SparkSession, options: argparse.Namespace) -> None:
         metadata = metadata_or_empty(spark, lambda: read_station_export(spark, options.stations))
     else:
         metadata = empty_table(spark, STATION_META)
-    run_nightly(
-        _backfill(spark, options),
-        options.run_date,
-        metadata,
+    publication = Publication(
         options.manifest,
-        options.bucket_base or options.archive,
+        options.bucket_base or options.daily_files or options.archive,
+        options.daily_files,
         list_empty_days=not options.omit_empty_days,
     )
+    run_nightly(_backfill(spark, options), options.run_date, metadata, publication)
 
 
 def _run_explore(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -235,6 +234,7 @@ def _parser() -> argparse.ArgumentParser:
     nightly.add_argument("--manifest", required=True, help="JSON file to publish")
     nightly.add_argument("--stations", help="the station service's list as a JSON file")
     nightly.add_argument("--bucket-base", help="address under which readers reach the archive")
+    nightly.add_argument("--daily-files", help="folder for copies named <id>_<day>.parquet")
     nightly.add_argument("--omit-empty-days", action="store_true", help="list only days with files")
 
     reading = (_archive_options(), _result_options())

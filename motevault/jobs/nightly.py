@@ -1,12 +1,13 @@
 """The nightly run: backfill the archive, then publish the manifest that describes it."""
 
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motevault.jobs.backfill import Backfill, BackfillReport
+from motevault.jobs.publishing import mirror_daily_files
 from motevault.operators.manifest import build_manifest
 from motevault.sources.manifest import Manifest, read_manifest, write_manifest
 
@@ -26,23 +27,31 @@ class NightlyReport:
         return self.manifest.stations.join(gains, "id", "left").fillna(0, gains.columns[1:])
 
 
-def run_nightly(
-    backfill: Backfill,
-    run_date: date,
-    station_meta: DataFrame,
-    manifest_path: str,
-    bucket_base: str,
-    *,
-    list_empty_days: bool = True,
-    generated_at: datetime | None = None,
-) -> NightlyReport:
-    """Run ``backfill`` and publish the manifest after the data, so it never runs ahead of them.
+@dataclass(frozen=True)
+class Publication:
+    """Where and how a night's result is made public.
 
-    ``bucket_base`` is the address under which readers reach the archive. ``list_empty_days`` also
-    lists the days for which the service reported no samples, although they have no file.
+    ``bucket_base`` is the address under which readers reach the data. With ``daily_files``, a copy
+    of each day is kept in that folder under the name that a browser expects. ``list_empty_days``
+    also lists the days for which the service reported no samples, although they have no file.
     """
+
+    manifest_path: str
+    bucket_base: str
+    daily_files: str | None = None
+    list_empty_days: bool = True
+
+
+def run_nightly(
+    backfill: Backfill, run_date: date, station_meta: DataFrame, publication: Publication
+) -> NightlyReport:
+    """Run ``backfill`` and publish the manifest after the data, so it never runs ahead of them."""
+    spark = station_meta.sparkSession
     report = backfill.run(run_date)
-    inventory = report.inventory(include_empty=list_empty_days)
+    if publication.daily_files:
+        mirror_daily_files(spark, backfill.root, publication.daily_files, backfill.source_names)
+
+    inventory = report.inventory(include_empty=publication.list_empty_days)
     stations = build_manifest(backfill.registry.deployments, inventory, station_meta)
-    write_manifest(stations, manifest_path, bucket_base, generated_at)
-    return NightlyReport(report, read_manifest(stations.sparkSession, manifest_path))
+    write_manifest(stations, publication.manifest_path, publication.bucket_base)
+    return NightlyReport(report, read_manifest(spark, publication.manifest_path))

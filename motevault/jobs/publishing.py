@@ -5,9 +5,9 @@ Spark's save modes, and by default refuse to touch an existing folder.
 """
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from motevault.functions.clock import utc_day
@@ -15,8 +15,12 @@ from motevault.functions.measures import Range
 from motevault.operators import cleaning
 from motevault.operators.averages import hourly_means
 from motevault.operators.explorer import format_table
+from motevault.operators.layout import join_by_day
 from motevault.operators.responses import IS_SOUND, describe_responses, parse_responses
-from motevault.scratch import materialize_counted
+from motevault.schema import MEASURES
+from motevault.scratch import materialize, materialize_counted
+from motevault.sources.archive import list_partitions, scan_archive
+from motevault.sources.daily_files import write_daily_files
 from motevault.sources.tables import append_new, write_daily_table
 
 logger = logging.getLogger(__name__)
@@ -77,6 +81,15 @@ def publish_hourly_means(readings: DataFrame, limits: Mapping[str, Range], path:
     return stored.drop("sample_day")
 
 
+def mirror_daily_files(
+    spark: SparkSession, root: str, public: str, measure_names: Sequence[str] = MEASURES
+) -> DataFrame:
+    """Copy the archive's days that ``public`` lacks into named files, and return those files."""
+    due = list_partitions(spark, root).subtract(list_partitions(spark, public))
+    readings = join_by_day(scan_archive(spark, root), materialize(due), "left_semi")
+    return write_daily_files(readings, public, measure_names)
+
+
 def export_table(readings: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write the readings as CSV, formatted as the explorer shows them, and return those cells."""
     cells = format_table(readings)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from motevault.functions.clock import HOURS_PER_DAY, hour_of_day
 from motevault.scratch import materialize
 
-# k-means can end with an empty cluster, in which case it is started again from another seed.
-_MAX_STARTS = 10
+# One start of k-means often ends with an outlier as a cluster of its own.
+_STARTS = 5
 
 
 def station_profiles(hourly: DataFrame) -> DataFrame:
@@ -49,9 +49,6 @@ def _assign(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
 
     points = profiles.withColumn("features", array_to_vector("profile"))
     means = KMeans(k=clusters, initSteps=clusters, maxIter=100, predictionCol="cluster_id")
-    for start in range(_MAX_STARTS):
-        model = means.setSeed(seed + start).fit(points)
-        sizes = model.summary.clusterSizes
-        if len(sizes) == clusters and all(sizes):
-            break
-    return model.transform(points).drop("features")
+    models = [means.setSeed(seed + start).fit(points) for start in range(_STARTS)]
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return best.transform(points).drop("features")

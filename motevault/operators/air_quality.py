@@ -144,7 +144,9 @@ def rolling_day(readings: DataFrame) -> DataFrame:
     moments = (
         pm25_samples(readings)
         .groupBy("station", "time_stamp")
-        .agg(F.expr("count(*) AS samples"), F.expr("sum(pm25) AS total"), F.expr("max(pm25) peak"))
+        .agg(
+            F.expr("count(*) AS samples"), F.expr("sum(pm25) AS total"), F.expr("max(pm25) AS peak")
+        )
         .selectExpr(
             "*",
             f"pmod(unix_micros(time_stamp), {micros_per_day}) AS time_of_day",
@@ -173,7 +175,11 @@ def rolling_day(readings: DataFrame) -> DataFrame:
         )
         .where("age = 0")
         .selectExpr(
-            "station", "time_stamp", "sample_count", "sum_pm25 / sample_count mean_pm25", "max_pm25"
+            "station",
+            "time_stamp",
+            "sample_count",
+            "sum_pm25 / sample_count AS mean_pm25",
+            "max_pm25",
         )
     )
 
@@ -262,7 +268,8 @@ def diurnal_profile(hourly: DataFrame) -> DataFrame:
             F.expr("avg(pm25) AS mean_pm25"),
             F.expr("percentile(pm25, array(0.5, 0.9)) AS quantiles"),
         )
-        .selectExpr("* EXCEPT (quantiles)", "quantiles[0] AS median_pm25", "quantiles[1] p90_pm25")
+        .selectExpr("*", "quantiles[0] AS median_pm25", "quantiles[1] AS p90_pm25")
+        .drop("quantiles")
     )
 
 

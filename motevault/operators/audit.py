@@ -10,8 +10,9 @@ from motevault.functions.clock import utc_day
 from motevault.functions.measures import filled_measures
 from motevault.operators import registry
 from motevault.operators.inventory import data_objects
+from motevault.operators.layout import join_by_day
 from motevault.operators.responses import HAS_SAMPLES, latest_answers, parse_responses
-from motevault.schema import STATION_DAY
+from motevault.schema import READING_COLUMNS, READING_KEYS, STATION_DAY
 from motevault.scratch import materialize
 
 _union_by_name = partial(DataFrame.unionByName, allowMissingColumns=True)
@@ -35,13 +36,8 @@ def orphan_stations(objects: DataFrame, deployments: DataFrame) -> DataFrame:
 
 def expected_days(deployments: DataFrame, run_date: date) -> DataFrame:
     """Each station's days from its earliest usable start through the day before ``run_date``."""
-    spans = (
-        deployments.where(registry.IS_USABLE)
-        .groupBy("station")
-        .agg(F.min("deployment_date").alias("first_day"))
-        .withColumn("last_day", F.lit(run_date - timedelta(days=1)))
-    )
-    return registry.expand_calendar(spans)
+    yesterday = F.lit(run_date - timedelta(days=1))
+    return registry.expand_calendar(_first_days(deployments).withColumn("last_day", yesterday))
 
 
 def gap_runs(deployments: DataFrame, inventory: DataFrame, run_date: date) -> DataFrame:
@@ -50,11 +46,7 @@ def gap_runs(deployments: DataFrame, inventory: DataFrame, run_date: date) -> Da
     A gap is the space after an archived day, or before the first, so missing days are never
     enumerated, however far back a station's start lies.
     """
-    starts = (
-        deployments.where(registry.IS_USABLE)
-        .groupBy("station")
-        .agg(F.min("deployment_date").alias("expected_from"))
-    )
+    starts = _first_days(deployments)
     openings = inventory.selectExpr("station", "date AS before").union(
         starts.selectExpr("station", "date(NULL)")
     )
@@ -64,7 +56,7 @@ def gap_runs(deployments: DataFrame, inventory: DataFrame, run_date: date) -> Da
         .join(starts, "station")
         .selectExpr(
             "station",
-            "greatest(before + 1, expected_from) AS gap_start",
+            "greatest(before + 1, first_day) AS gap_start",
             f"least(after, DATE '{run_date}') - 1 AS gap_end",
             "bigint(datediff(gap_end, gap_start) + 1) AS day_count",
             """CASE
@@ -177,7 +169,7 @@ def attribute_readings(readings: DataFrame, deployments: DataFrame) -> DataFrame
     The as-of match is made once per station-day, by carrying each deployment forward along the
     station's calendar, and only then joined to the day's sensors.
     """
-    groups = materialize(readings.groupBy(*STATION_DAY, "sensor").agg(F.expr("count(*) row_count")))
+    groups = _sensor_days(readings)
     installs = registry.deployment_spans(deployments).selectExpr(
         "station",
         "deployment_date AS date",
@@ -207,6 +199,80 @@ def attribute_readings(readings: DataFrame, deployments: DataFrame) -> DataFrame
     )
 
 
+def sensor_tenures(readings: DataFrame) -> DataFrame:
+    """Each stay of a sensor at a station, as the readings show it; the registry records no ends.
+
+    Silence does not end a stay, but a day on which the sensor reports only from elsewhere does.
+    Its ``ending`` is then ``moved``. It is ``replaced`` if the station goes on without the sensor,
+    and otherwise ``open``.
+    """
+    days = _sensor_days(readings)
+    calendar = (
+        days.select("sensor", "date")
+        .distinct()
+        .selectExpr("*", "row_number() OVER (PARTITION BY sensor ORDER BY date DESC) AS age")
+    )
+    stay = "age - row_number() OVER (PARTITION BY sensor, station ORDER BY date DESC)"
+    return (
+        days.join(calendar, ["sensor", "date"])
+        .withColumn("stay", F.expr(stay))
+        .groupBy("sensor", "station", "stay")
+        .agg(
+            F.expr("min(date) AS first_date"),
+            F.expr("max(date) AS last_date"),
+            F.expr("count(*) AS day_count"),
+            F.expr("sum(row_count) AS row_count"),
+            F.expr("min(age) > 1 AS moved"),
+        )
+        .join(days.groupBy("station").agg(F.expr("max(date) AS station_end")), "station")
+        .selectExpr(
+            "* EXCEPT (stay, moved, station_end)",
+            """CASE
+                WHEN moved THEN 'moved'
+                WHEN last_date < station_end THEN 'replaced'
+                ELSE 'open'
+            END AS ending""",
+        )
+    )
+
+
+def compare_days(stored: DataFrame, fetched: DataFrame) -> DataFrame:
+    """For each station-day in both, how many timed samples a new fetch adds, withdraws or changes.
+
+    A sample is a sensor and a time. It is unchanged if both sides have the same versions of it.
+    """
+    fetched = materialize(fetched)
+    stored = join_by_day(stored, materialize(fetched.select(*STATION_DAY).distinct()), "left_semi")
+    versions = (
+        stored.selectExpr(*READING_COLUMNS, "false AS is_new")
+        .union(fetched.selectExpr(*READING_COLUMNS, "true"))
+        .groupBy(*READING_COLUMNS)
+        .agg(F.expr("bool_or(NOT is_new) AS in_old"), F.expr("bool_or(is_new) AS in_new"))
+    )
+    samples = versions.groupBy(*READING_KEYS).agg(
+        F.expr("bool_or(in_old) AS is_stored"),
+        F.expr(
+            """CASE
+                WHEN time_stamp IS NULL THEN NULL
+                WHEN NOT bool_or(in_old) THEN 'added'
+                WHEN NOT bool_or(in_new) THEN 'withdrawn'
+                WHEN every(in_old AND in_new) THEN 'unchanged'
+                ELSE 'changed'
+            END AS fate"""
+        ),
+    )
+    fates = ("added", "withdrawn", "changed", "unchanged")
+    return (
+        samples.groupBy(*STATION_DAY)
+        .agg(
+            F.expr("bool_or(is_stored) AS is_archived"),
+            *(F.expr(f"count_if(fate = '{fate}') AS {fate}_samples") for fate in fates),
+        )
+        .where("is_archived")
+        .drop("is_archived")
+    )
+
+
 def summarize_files(stored: DataFrame, period: str, distinct: dict[str, str]) -> DataFrame:
     """Rows, values, times and files per station and ``period`` of readings with a ``file`` column.
 
@@ -226,3 +292,13 @@ def summarize_files(stored: DataFrame, period: str, distinct: dict[str, str]) ->
         F.expr("max(last_time) AS last_time"),
         F.expr("count(DISTINCT file) AS file_count"),
     )
+
+
+def _sensor_days(readings: DataFrame) -> DataFrame:
+    counts = readings.groupBy(*STATION_DAY, "sensor").agg(F.expr("count(*) AS row_count"))
+    return materialize(counts)
+
+
+def _first_days(deployments: DataFrame) -> DataFrame:
+    usable = deployments.where(registry.IS_USABLE)
+    return usable.groupBy("station").agg(F.expr("min(deployment_date) AS first_day"))

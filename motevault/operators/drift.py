@@ -96,7 +96,8 @@ def audit_schema(inspected: DataFrame) -> DataFrame:
         layouts.withColumn("stored_types", F.map_from_entries("layout"))
         .withColumn("names", all_names.scalar())
         .withColumn("column_name", F.explode("names"))
-        .groupBy("column_name", F.expr("coalesce(stored_types[column_name], 'absent') stored_type"))
+        .withColumn("stored_type", F.expr("coalesce(stored_types[column_name], 'absent')"))
+        .groupBy("column_name", "stored_type")
         .agg(
             F.expr("sum(file_count) AS file_count"),
             F.expr("count(DISTINCT station) AS station_count"),

@@ -88,7 +88,10 @@ def neighbour_check(
         values.join(_pool_middles(values, radius_km, max_packed_pool), _SITE_HOUR)
         .where(f"total_rows > {min_neighbours}")
         .selectExpr(
-            *STATION_HOUR, "pm25", "total_rows - 1 AS neighbour_count", f"{median} neighbour_median"
+            *STATION_HOUR,
+            "pm25",
+            "total_rows - 1 AS neighbour_count",
+            f"{median} AS neighbour_median",
         )
         .withColumn("suspect", (deviation > _SUSPECT_ABSOLUTE) & (deviation > tolerated))
     )
@@ -238,7 +241,9 @@ def calibration_chain(
         frontier = sites.where(F.col("hops") == hops)
 
     return stations.join(sites, SITE, "left").selectExpr(
-        "station", "if(own_anchor IS NULL, hops, 0) AS hops", "coalesce(own_anchor, anchor) anchor"
+        "station",
+        "if(own_anchor IS NULL, hops, 0) AS hops",
+        "coalesce(own_anchor, anchor) AS anchor",
     )
 
 
@@ -298,8 +303,9 @@ def _spell_links(high: DataFrame, side_km: float, radius_km: float) -> DataFrame
     )
     targets = located.selectExpr("cube", "hour", "node AS target").distinct()
     return (
-        located.selectExpr(*SITE, "node AS source", "explode(sequence(hour - 1, hour + 1)) AS hour")
+        located.selectExpr(*SITE, "node AS source", "hour")
         .join(nearby_cubes, SITE)
+        .withColumn("hour", F.expr("explode(sequence(hour - 1, hour + 1))"))
         .join(others, in_reach & (F.col("hour") == F.col("near_hour")), "left_semi")
         .join(targets, ["cube", "hour"])
         .select("source", "target")

@@ -7,7 +7,7 @@ the records decides every tie: by page, then by position on the page.
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from motevault.functions.clock import SECONDS_PER_DAY, day_start_seconds
@@ -141,5 +141,5 @@ def plan_requests(days: DataFrame, source_names: Sequence[str] = MEASURES) -> Da
     )
 
 
-def _by_start() -> Window:
+def _by_start() -> WindowSpec:
     return Window.partitionBy("station").orderBy("deployment_date")

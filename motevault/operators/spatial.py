@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from motevault.functions.geo import AXES, EARTH_RADIUS_KM, cube_id, cubes_around, distance_km
 from motevault.operators.manifest import latest_metadata
-from motevault.scratch import materialize_counted
+from motevault.scratch import materialize, materialize_counted
 from motevault.session import task_count
 
 SITE = ["lat", "lon"]
@@ -59,7 +59,8 @@ def join_within(
     probes = (
         points.withColumn("offset", cubes_around(radius_km, radius_km))
         .withColumn("cube", cube_id(radius_km) + F.col("offset"))
-        .join(crowding, "cube")
+        # The optimizer does not see that the offsets multiply a side, and might broadcast it.
+        .join(crowding.hint("shuffle_hash"), "cube")
         .selectExpr("* EXCEPT (offset, shards)", "explode(sequence(0L, shards - 1)) AS shard")
         .repartition(task_count(points.sparkSession), "cube", "shard")
     )
@@ -82,9 +83,8 @@ def nearest_candidates(
     coordinates = [f"{formula} AS {axis}" for axis, formula in AXES.items()]
     points = as_near(others.selectExpr("*", *coordinates))
     octants = ", ".join(f"array({x}L, {y}L, {z}L)" for x, y, z in product((-1, 0), repeat=3))
-    open_cubes = sites.selectExpr(
-        *SITE, *coordinates, "double('inf') AS bound", f"explode(array({octants})) AS parent"
-    )
+    unbounded = sites.selectExpr(*SITE, *coordinates, "double('inf') AS bound")
+    open_cubes = materialize(unbounded.withColumn("parent", F.expr(f"explode(array({octants}))")))
 
     found = []
     for parent_side, side in zip(_SEARCH_SIDES_KM, _SEARCH_SIDES_KM[1:], strict=False):

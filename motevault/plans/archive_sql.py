@@ -21,6 +21,29 @@ WRITE_PARTITIONED_ARCHIVE = query(
     FROM archive_rows GROUP BY station, date""",
 )
 
+_VERSIONS = f"""
+    SELECT station, date, sensor, time_stamp, list_sort(list(DISTINCT [{MEASURE_LIST}])) AS versions
+"""
+
+COMPARE_REFETCHED_DAYS = query(
+    ROWS,
+    RESPONSES,
+    f"""
+    stored AS ({_VERSIONS} FROM archive_rows GROUP BY ALL),
+    fetched AS (
+        {_VERSIONS} FROM samples
+        WHERE response_id IN (SELECT max(response_id) FROM samples GROUP BY station, date)
+        GROUP BY ALL
+    )""",
+    """
+    SELECT station, date, count(time_stamp) FILTER (stored.versions IS NULL) AS added_samples,
+           count(time_stamp) FILTER (fetched.versions IS NULL) AS withdrawn_samples,
+           count(time_stamp) FILTER (stored.versions != fetched.versions) AS changed_samples,
+           count(time_stamp) FILTER (stored.versions = fetched.versions) AS unchanged_samples
+    FROM stored FULL JOIN fetched USING (station, date, sensor, time_stamp)
+    GROUP BY station, date HAVING count(stored.versions) > 0 AND count(fetched.versions) > 0""",
+)
+
 RESTATE_ARCHIVED_DAYS = query(
     ROWS,
     RESPONSES,

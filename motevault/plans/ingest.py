@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from motevault.jobs.backfill import Backfill, load_registry
 from motevault.jobs.fetch import fetch_history, fetch_outcomes
-from motevault.jobs.nightly import run_nightly
+from motevault.jobs.nightly import Publication, run_nightly
 from motevault.jobs.publishing import quarantine_responses
 from motevault.operators import registry
 from motevault.operators.health import daily_completeness
-from motevault.operators.layout import spread
-from motevault.operators.responses import decode_samples, parse_responses
+from motevault.operators.layout import join_by_day, spread
+from motevault.operators.responses import decode_samples, parse_responses, service_report
 from motevault.plans.inputs import BUCKET_BASE, RUN_DATE, Inputs, output_folder
 from motevault.schema import STATION_DAY
 from motevault.scratch import materialize
@@ -35,9 +35,9 @@ def nightly_archive_run(
     """Archive every missing station-day, publish the manifest, and show each station's gain."""
     inputs, output = Inputs(spark, tables), output_folder(spark, output)
     metadata = metadata_or_empty(spark, lambda: inputs.table("station_meta"))
+    publication = Publication(f"{output}/manifest.json", BUCKET_BASE)
     backfill = _backfill(inputs, output, strict)
-    report = run_nightly(backfill, run_date, metadata, f"{output}/manifest.json", BUCKET_BASE)
-    return report.stations()
+    return run_nightly(backfill, run_date, metadata, publication).stations()
 
 
 def backfill_archive(
@@ -45,8 +45,8 @@ def backfill_archive(
 ) -> DataFrame:
     """Fetch and write every station-day that the archive lacks, and return the written readings."""
     backfill = _backfill(Inputs(spark, tables), output_folder(spark, output))
-    backfill.run(run_date)
-    return scan_archive(spark, backfill.root)
+    answered = backfill.run(run_date).answered_days
+    return join_by_day(scan_archive(spark, backfill.root), answered, "left_semi")
 
 
 def backfill_resume(
@@ -94,7 +94,7 @@ def plan_refetch_requests(spark: SparkSession, tables: str, run_date: date = RUN
     """List the requests that would fetch again the days that were archived with too few hours."""
     inputs = Inputs(spark, tables)
     short = daily_completeness(inputs.readings()).where("NOT complete")
-    claims = registry.claim_station_days(inputs.deployments(), run_date)
+    claims = materialize(registry.claim_station_days(inputs.deployments(), run_date))
     hours = short.select(*STATION_DAY, "hours_covered")
     return registry.plan_requests(claims).join(hours, STATION_DAY)
 
@@ -117,14 +117,22 @@ def throttled_history_fetch(
 
 def validate_responses(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Check every raw response, quarantine the broken ones and report how the headers drift."""
-    responses = spread(Inputs(spark, tables).table("history_responses"), "response_id")
+    responses = _responses(spark, tables)
     return quarantine_responses(responses, f"{output_folder(spark, output)}/quarantine")
 
 
+def history_service_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Report day by day how reliable the history service was, and what retries recovered."""
+    return service_report(parse_responses(_responses(spark, tables)))
+
+
 def decode_history(spark: SparkSession, tables: str) -> DataFrame:
     """Turn the samples of all sound responses into typed readings."""
-    responses = spread(Inputs(spark, tables).table("history_responses"), "response_id")
-    return decode_samples(parse_responses(responses))
+    return decode_samples(parse_responses(_responses(spark, tables)))
+
+
+def _responses(spark: SparkSession, tables: str) -> DataFrame:
+    return spread(Inputs(spark, tables).table("history_responses"), "response_id")
 
 
 def _backfill(inputs: Inputs, output: str, strict: bool = False) -> Backfill:

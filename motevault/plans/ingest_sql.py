@@ -9,6 +9,7 @@ from motevault.plans.shared_sql import (
     ROWS,
     manifest_of,
     query,
+    utc,
 )
 from motevault.schema import MEASURES
 
@@ -110,4 +111,23 @@ VALIDATE_RESPONSES = query(
     FROM checked LEFT JOIN figures USING (response_id)""",
 )
 
+HISTORY_SERVICE_REPORT = query(
+    RESPONSES,
+    f"""
+    SELECT {utc("received_at")}::DATE AS received_day, count(*) AS call_count,
+           count(*) FILTER (attempt > 1) AS repeat_calls,
+           count(*) FILTER (verdict = 'ok') AS with_samples,
+           count(*) FILTER (verdict = 'empty') AS without_samples,
+           count(*) - count(status) AS timeouts, count(*) FILTER (status = 429) AS throttled,
+           count(*) FILTER (verdict = 'http_error') - timeouts - throttled AS other_errors,
+           count(*) FILTER (verdict LIKE 'bad%') AS malformed,
+           count(*) FILTER (verdict NOT IN ('ok', 'empty') AND sound_later) AS made_good
+    FROM (
+        SELECT *, row_number() OVER (PARTITION BY sensor, date ORDER BY response_id) AS attempt,
+               bool_or(verdict IN ('ok', 'empty'))
+                   OVER (PARTITION BY sensor, date ORDER BY response_id DESC) AS sound_later
+        FROM checked
+    ) GROUP BY received_day""",
+)
+
 DECODE_HISTORY = query(RESPONSES, "SELECT * FROM samples")

@@ -58,4 +58,5 @@ def kriged_pm25_surface(spark: SparkSession, tables: str) -> DataFrame:
     inputs = Inputs(spark, tables)
     positions = materialize(inputs.positions())
     levels = materialize(kriging.cell_levels(inputs.hourly_pm25(), positions))
-    return kriging.krige(levels, kriging.terrain_grid(positions), kriging.fit_spatial_model(levels))
+    terrain = materialize(kriging.terrain_grid(positions))
+    return kriging.krige(levels, terrain, kriging.fit_spatial_model(levels))

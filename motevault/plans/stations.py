@@ -84,6 +84,11 @@ def attribute_readings_to_deployments(spark: SparkSession, tables: str) -> DataF
     return audit.attribute_readings(inputs.readings(), inputs.deployments())
 
 
+def sensor_tenures(spark: SparkSession, tables: str) -> DataFrame:
+    """Work out from the readings when each sensor stood where, and why each stay ended."""
+    return audit.sensor_tenures(Inputs(spark, tables).readings())
+
+
 def _manifest(spark: SparkSession, tables: str) -> DataFrame:
     inputs = Inputs(spark, tables)
     return manifest.build_manifest(

@@ -153,3 +153,27 @@ ATTRIBUTE_READINGS_TO_DEPLOYMENTS = query(
                 ELSE 'unregistered' END AS finding
     FROM matched""",
 )
+
+SENSOR_TENURES = query(
+    """
+    days AS (SELECT station, sensor, date, count(*) AS row_count FROM readings GROUP BY ALL),
+    places AS (SELECT sensor, date, list(station) AS stations FROM days GROUP BY ALL),
+    stays AS (
+        SELECT station, sensor, min(date) AS first_date, max(date) AS last_date,
+               count(*) AS day_count, sum(row_count)::BIGINT AS row_count
+        FROM (
+            SELECT *, (
+                SELECT count(*) FROM places
+                WHERE sensor = days.sensor AND date < days.date AND station NOT IN stations
+            ) AS days_away
+            FROM days
+        ) GROUP BY station, sensor, days_away
+    )""",
+    """
+    SELECT *, CASE
+        WHEN EXISTS (FROM days WHERE sensor = stays.sensor AND date > last_date) THEN 'moved'
+        WHEN EXISTS (FROM days WHERE station = stays.station AND date > last_date) THEN 'replaced'
+        ELSE 'open'
+    END AS ending
+    FROM stays""",
+)

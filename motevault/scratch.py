@@ -7,22 +7,37 @@ to choose between a broadcast and a shuffle.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from motevault.sources.storage import Location
+from motevault.sources.storage import TemporaryFolder
 
-_application_folders: dict[tuple[str, str], Location] = {}
+_application_folders: dict[tuple[str, str], TemporaryFolder] = {}
+_scoped_folder: ContextVar[TemporaryFolder | None] = ContextVar("scoped_folder", default=None)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """An unused path that every executor can reach and that lasts until the application ends."""
-    shared = _shared_folder(spark)
-    key = (spark.sparkContext.applicationId, shared)
-    if key not in _application_folders:
-        _application_folders[key] = Location(spark, shared).make_temporary_folder("motevault")
-    return f"{_application_folders[key].path}/{label}-{uuid.uuid4().hex}"
+    """An unused path that every executor can reach.
+
+    It lasts until the enclosing `scratch_scope` ends, or else until the application does.
+    """
+    parent = _scoped_folder.get() or _application_folder(spark)
+    return f"{parent.path}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables of one step when it ends, for applications that never do."""
+    with closing(TemporaryFolder(spark, _shared_folder(spark))) as folder:
+        token = _scoped_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scoped_folder.reset(token)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -46,12 +61,20 @@ def materialize_observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFra
     return materialize(rows.observe(observation, *named)), observation.get
 
 
+def _application_folder(spark: SparkSession) -> TemporaryFolder:
+    shared = _shared_folder(spark)
+    key = (spark.sparkContext.applicationId, shared)
+    if key not in _application_folders:
+        _application_folders[key] = TemporaryFolder(spark, shared)
+    return _application_folders[key]
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="motevault-"))
     return context.getCheckpointDir()

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from motevault.schema import MEASURES, READING_COLUMNS, READING_KEYS, STATION_DAY
 from motevault.scratch import materialize
 from motevault.sources.archive import cluster_by_day
+from motevault.sources.storage import Location
 
 _WRITTEN = "station string, date date, object_key string, row_count bigint"
 
@@ -32,12 +33,13 @@ def write_daily_files(
 ) -> DataFrame:
     """Write ``station=<id>/date=<day>/<id>_<day>.parquet`` below ``root``, sorted by time.
 
-    ``root`` is an absolute path that all executors share, or a URI that Arrow can open. Each file
-    holds all columns, with the measures under ``measure_names``. Returns one row per file.
+    ``root`` is a folder that all executors have mounted, or one in a store that Arrow can open.
+    Each file has all columns, with the measures under ``measure_names``. Returns a row per file.
     """
+    address = Location(readings.sparkSession, root).uri().replace("s3a://", "s3://", 1)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, folder = FileSystem.from_uri(root)
+        system, folder = FileSystem.from_uri(address)
         renamed = (batch.rename_columns([*READING_KEYS, *measure_names]) for batch in batches)
         for (station, day), pieces in groupby(_cut_at_new_days(renamed), _station_day):
             name = station.translate(_PATH_ESCAPES)

@@ -23,8 +23,11 @@ _STATION_LIST = (
 
 def read_registry_export(spark: SparkSession, path: str) -> DataFrame:
     """Read registry pages saved as one JSON file each, numbered in the order of their names."""
-    files = spark.read.text(path, wholetext=True).selectExpr("_metadata.file_path", "value AS body")
-    return number_rows_by_range(files, [], ["file_path"]).selectExpr("row_no AS page_no", "body")
+    files = spark.read.text(path, wholetext=True).select(
+        F.lit(path).alias("export"), "_metadata.file_path", "value"
+    )
+    numbered = number_rows_by_range(files, ["export"], ["file_path"])
+    return numbered.selectExpr("row_no AS page_no", "value AS body")
 
 
 def read_station_export(spark: SparkSession, path: str) -> DataFrame:
@@ -46,6 +49,7 @@ def metadata_or_empty(spark: SparkSession, read: Callable[[], DataFrame]) -> Dat
     try:
         return materialize(read())
     except (PySparkException, Py4JJavaError) as error:
-        reason = str(error).partition("\n")[0]
+        cause = error.java_exception if isinstance(error, Py4JJavaError) else error
+        reason = str(cause).partition("\n")[0]
         logger.warning("Station metadata is unreadable and counts as empty: %s", reason)
         return empty_table(spark, STATION_META)

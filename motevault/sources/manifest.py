@@ -71,7 +71,7 @@ def read_manifest(spark: SparkSession, path: str) -> Manifest:
     if envelope is None:
         return _read_any_layout(spark, path)
 
-    entry = F.from_json(F.ltrim("value", F.lit(",")), _STATION, {"mode": "FAILFAST"})
+    entry = F.from_json(F.regexp_replace("value", "^,", ""), _STATION, {"mode": "FAILFAST"})
     line = F.col("value")
     is_frame = line.endswith(_LIST_START.decode().rstrip()) | (line == _LIST_END.decode().rstrip())
     stations = spark.read.text(path).where(~is_frame).select(F.inline(F.array(entry)))

@@ -23,6 +23,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self._spark, f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The absolute address, with its scheme."""
+        return self._system.makeQualified(self._handle).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._system.exists(self._handle)
 
@@ -45,13 +49,6 @@ class Location:
     def make_folder(self) -> None:
         self._system.mkdirs(self._handle)
 
-    def make_temporary_folder(self, prefix: str) -> "Location":
-        """Create a uniquely named subfolder that is removed again when the application ends."""
-        folder = self / f"{prefix}-{uuid.uuid4().hex}"
-        folder.make_folder()
-        self._system.deleteOnExit(folder._handle)
-        return folder
-
     def move_to(self, target: "Location") -> None:
         if not self._system.rename(self._handle, target._handle):
             raise OSError(f"Could not move {self.path} to {target.path}")
@@ -84,3 +81,16 @@ class Location:
             self._system.getUri(), self._configuration
         )
         files.rename(draft, self._handle, options)
+
+
+class TemporaryFolder(Location):
+    """A new, uniquely named subfolder. It is removed when closed or when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, f"{parent.rstrip('/')}/motevault-{uuid.uuid4().hex}")
+        self.make_folder()
+        self._system.deleteOnExit(self._handle)
+
+    def close(self) -> None:
+        self._system.delete(self._handle, True)
+        self._system.cancelDeleteOnExit(self._handle)

@@ -10,6 +10,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from motevault.scratch import scratch_scope
 from motevault.session import configure, set_defaults
 
 # State that is never evicted belongs on disk. Only its changes are uploaded with each batch.
@@ -45,11 +46,16 @@ class StreamRunner:
         self, rows: DataFrame, handle: Callable[[DataFrame, int], None]
     ) -> StreamingQuery:
         """Pass each batch's new or changed rows to ``handle``, which may see a batch twice."""
+
+        def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(self.spark):
+                handle(batch, batch_id)
+
         set_defaults(self.spark, _STATE_SETTINGS)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
             rows.writeStream.outputMode("update")
-            .foreachBatch(handle)
+            .foreachBatch(handle_and_tidy)
             .option("checkpointLocation", self.checkpoint)
             .trigger(**trigger)
             .start()

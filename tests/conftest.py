@@ -11,7 +11,8 @@ _QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     settings = {
-        "spark.master": "local[*]",
+        # All cores, and a second attempt for a task that fails.
+        "spark.master": "local[*, 2]",
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": _QUICK_START_JVM,

@@ -6,7 +6,7 @@ import pytest
 from motevault.jobs import backfill as backfill_module
 from motevault.jobs.backfill import Backfill, BackfillCounts, RegistryError, load_registry
 from motevault.jobs.fetch import HistoryError
-from motevault.jobs.nightly import run_nightly
+from motevault.jobs.nightly import Publication, run_nightly
 from motevault.sources.archive import list_partitions, scan_archive
 from motevault.sources.history import LiveHistory, RateLimit, RecordedHistory, Reply
 from tests.support import body, data_files, day, frame, page, record, response, rows_of
@@ -93,15 +93,16 @@ def test_a_strict_run_refuses_an_unreadable_registry(spark):
 
 def test_a_strict_night_stops_before_the_manifest_and_can_be_retried(spark, job, tmp_path):
     manifest, no_metadata = tmp_path / "manifest.json", frame(spark, [], "station_meta")
+    publication = Publication(str(manifest), "base", list_empty_days=False)
     job = replace(job, strict=True)
     with pytest.raises(HistoryError):
-        run_nightly(job, RUN_DATE, no_metadata, str(manifest), "base")
+        run_nightly(job, RUN_DATE, no_metadata, publication)
     assert sorted(rows_of(list_partitions(spark, job.root), "date")) == [(day(1),), (day(2),)]
     assert not manifest.exists()
 
     recovered = [*RESPONSES, response(5, "a", day(4), body([[4, 4.0]]))]
     job = replace(job, service=RecordedHistory(frame(spark, recovered, "history_responses")))
-    report = run_nightly(job, RUN_DATE, no_metadata, str(manifest), "base", list_empty_days=False)
+    report = run_nightly(job, RUN_DATE, no_metadata, publication)
     assert rows_of(report.stations().where("id = 'a'"), "days_written", "empty_days") == [(1, 1)]
     listed = json.loads(manifest.read_text())["stations"][0]["dates"]
     assert listed == ["2025-10-01", "2025-10-02", "2025-10-04"]

@@ -29,9 +29,12 @@ def test_a_nightly_run_can_be_explored_through_its_manifest(tmp_path, capsys):
         recorded=tmp_path / "recorded.parquet",
         work=tmp_path / "work",
         run_date=day(3),
+        daily_files=tmp_path / "public",
         **published,
     )
     assert json.loads(published["manifest"].read_text())["stations"][0]["name"] == "Hill"
+    copy = tmp_path / "public/station=007/date=2025-10-01/007_2025-10-01.parquet"
+    assert list(data_files(tmp_path / "public")) == [str(copy)]
     assert not run("explore", station="007", **published)
     assert "2025-10-01 08:00:00" in capsys.readouterr().out
 

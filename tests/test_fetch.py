@@ -5,6 +5,7 @@ from pathlib import Path
 from urllib.error import HTTPError
 
 import pytest
+from pyspark import TaskContext
 
 from motevault.jobs import fetch
 from motevault.sources import history
@@ -54,6 +55,18 @@ def test_a_strict_fetch_stops_at_an_error_and_a_restart_repeats_nothing(spark, t
     assert [number for number, _ in calls_in(tmp_path / "log")] == [1, 2, 3, 4]
 
 
+def test_a_task_that_dies_midway_lands_nothing_twice(spark, tmp_path):
+    def transport(request):
+        if request["date"].day == 3 and TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("executor lost")
+        return Reply(200, "")
+
+    service = LiveHistory(transport, RateLimit(1000, workers=2))
+    fetch.fetch_history(requests_for(spark, 1, 2, 3, 4), service, f"{tmp_path}/landing")
+    landed = spark.read.parquet(f"{tmp_path}/landing")
+    assert sorted(rows_of(landed, "date")) == [(day(number),) for number in (1, 2, 3, 4)]
+
+
 def test_chunks_hold_every_request_once(spark):
     requests = requests_for(spark, *range(1, 31))
     chunks = [rows_of(chunk) for chunk in fetch.split_requests(requests, 3)]

@@ -6,6 +6,7 @@ import importlib.util
 import pytest
 
 from motevault.plans.catalog import PLANS
+from tests import awkward, coarse
 from tests.support import assert_matches_sql, sample_tables
 
 
@@ -18,6 +19,37 @@ def stated_result(name: str) -> str | None:
 
 WITH_SQL = [name for name in PLANS if stated_result(name)]
 
+# The plans whose way of splitting the work is furthest from the plain statement of their result.
+TIE_SENSITIVE = [
+    "archive_gap_runs",
+    "attribute_readings_to_deployments",
+    "calibration_chain",
+    "collocation_comparison",
+    "compare_refetched_days",
+    "nearest_stations",
+    "neighbour_check",
+    "neighbour_lag_correlation",
+    "page_selections",
+    "pm25_spikes",
+    "reporting_outages",
+    "rolling_24h_pm25",
+    "sensor_tenures",
+    "shadowed_deployments",
+    "smoke_event_clusters",
+    "stream_smoke_alerts",
+    "stuck_sensor_runs",
+]
+
+
+@pytest.fixture(scope="module")
+def coarse_tables(spark, tmp_path_factory) -> str:
+    return awkward.write_tables(tmp_path_factory.mktemp("coarse"), coarse.network(seed=1))
+
+
+@pytest.mark.parametrize("name", TIE_SENSITIVE)
+def test_plan_matches_its_sql_where_ties_are_common(spark, coarse_tables, name):
+    assert_matches_sql(PLANS[name](spark, coarse_tables), stated_result(name), coarse_tables)
+
 
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_plan_matches_its_sql_on_awkward_rows(spark, awkward_tables, name):

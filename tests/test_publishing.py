@@ -5,8 +5,9 @@ from motevault.jobs import publishing
 from motevault.operators.cleaning import dedupe_and_refile
 from motevault.plans.inputs import Inputs
 from motevault.schema import MEASURES, READING_COLUMNS
+from motevault.sources.archive import write_archive
 from tests.awkward import DAMAGED_BODIES
-from tests.support import assert_same_rows, at, frame, reading, rows_of
+from tests.support import assert_same_rows, at, data_files, day, frame, reading, rows_of
 
 
 def test_rejected_responses_are_kept_whole_and_once(spark, awkward_tables, tmp_path):
@@ -56,3 +57,12 @@ def test_the_report_reads_back_with_a_standard_csv_parser(spark, tmp_path):
         assert header == READING_COLUMNS
         found += map(tuple, lines)
     assert_same_rows(found, rows_of(cells))
+
+
+def test_only_new_days_are_mirrored(spark, tmp_path):
+    root, public = f"{tmp_path}/archive", f"{tmp_path}/public copy"
+    for number in (1, 2):
+        write_archive(frame(spark, [reading("a=1%", at(f"0{number} 01:00"))], "readings"), root)
+        written = publishing.mirror_daily_files(spark, root, public)
+        assert rows_of(written, "station", "date") == [("a=1%", day(number))]
+    assert len(data_files(public)) == 2
