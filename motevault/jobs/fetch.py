@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motevault.operators.ranking import first_per_key
+from motevault.operators.responses import IS_SOUND, parse_responses
 from motevault.schema import HISTORY_RESPONSES, RESPONSE_COLUMNS, STATION_DAY
 from motevault.scratch import materialize_counted
 from motevault.sources.history import HistoryService
+from motevault.sources.storage import Location
 from motevault.sources.tables import read_or_empty
 
 REQUEST_KEY = ["station", "date", "sensor"]
@@ -45,10 +47,14 @@ def fetch_history(
 def fetch_with_retries(
     requests: DataFrame, service: HistoryService, landing: str, *, stop_on_error: bool = False
 ) -> DataFrame:
-    """Fetch one chunk like `fetch_history`, but ask again where only an error has landed."""
-    landed = read_or_empty(requests.sparkSession, landing, HISTORY_RESPONSES)
-    pending = requests.join(landed.where("status = 200"), REQUEST_KEY, "left_anti")
+    """Fetch one chunk like `fetch_history`, but ask again where what has landed is unsound."""
+    spark = requests.sparkSession
+    pending = requests
+    if Location(spark, landing).exists():
+        sound = parse_responses(landed_responses(requests, landing)).where(IS_SOUND)
+        pending = requests.join(sound, REQUEST_KEY, "left_anti")
     answers = service.answer(pending, stop_on_error=stop_on_error)
+    landed = read_or_empty(spark, landing, HISTORY_RESPONSES)
     new = answers.join(landed, ["response_id", *REQUEST_KEY], "left_anti")
     new.write.mode("append").parquet(landing)
     return landed_responses(requests, landing)

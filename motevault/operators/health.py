@@ -55,11 +55,11 @@ def reporting_outages(readings: DataFrame, tolerance_seconds: int = 7200) -> Dat
     sensor_blocks = materialize(
         readings.where("time_stamp IS NOT NULL")
         .groupBy("station", "sensor", period_number("time_stamp", tolerance_seconds).alias("block"))
-        .agg(F.expr("min(time_stamp) AS next_seen"), F.expr("max(time_stamp) AS last_seen"))
+        .agg(F.expr("min(time_stamp) AS opens"), F.expr("max(time_stamp) AS closes"))
     )
     outages = (
         sensor_blocks.groupBy("station", "block")
-        .agg(F.expr("min(next_seen) AS opens"), F.expr("max(last_seen) AS last_seen"))
+        .agg(F.expr("min(opens) AS opens"), F.expr("max(closes) AS last_seen"))
         .selectExpr(
             "station",
             "last_seen",
@@ -68,8 +68,8 @@ def reporting_outages(readings: DataFrame, tolerance_seconds: int = 7200) -> Dat
         .withColumn("gap", F.expr("unix_micros(next_seen) - unix_micros(last_seen)"))
         .where(f"gap > {tolerance_seconds * _MICROS_PER_SECOND}")
     )
-    before = sensor_blocks.select("station", "last_seen", "sensor")
-    after = sensor_blocks.selectExpr("station", "next_seen", "sensor", "true AS returned")
+    before = sensor_blocks.selectExpr("station", "sensor", "closes AS last_seen")
+    after = sensor_blocks.selectExpr("station", "sensor", "opens AS next_seen", "true AS returned")
     return (
         outages.join(before, ["station", "last_seen"])
         .join(after, ["station", "next_seen", "sensor"], "left")
@@ -122,6 +122,7 @@ def stuck_runs(readings: DataFrame, min_points: int = 6, min_hours: int = 6) ->
             (F.lead("stuck_value").over(in_day) == F.col("stuck_value")).alias("goes_on"),
         )
         .selectExpr("*", "continues IS NULL AS opens_day", "goes_on IS NULL AS closes_day")
+        # Most points differ from both neighbours, and are of no further interest.
         .where("continues OR goes_on OR opens_day OR closes_day")
         .selectExpr("*", "run_start AS run_end", "1 AS point_count")
     )
@@ -146,8 +147,8 @@ def pm25_spikes(readings: DataFrame) -> DataFrame:
     series = ["station", "sensor"]
     in_day = Window.partitionBy(*series, "day").orderBy("time_stamp")
 
-    def near_edge(points: int) -> Column:
-        return (F.lag("pm25", points).over(in_day) + F.lead("pm25", points).over(in_day)).isNull()
+    def near_edge(reach: int) -> Column:
+        return (F.lag("pm25", reach).over(in_day) + F.lead("pm25", reach).over(in_day)).isNull()
 
     points = (
         pm25_samples(readings)

@@ -135,13 +135,10 @@ def preview_sample(readings: DataFrame, size: int = 100, seed: int = 0) -> DataF
     )
     row_hash = f"xxhash64({seed}L, copy_no, {', '.join(shown)}, isnull(pm25_a))"
     wait = f"-ln((shiftrightunsigned({row_hash}, 11) + 1) / {2**53}) / (copies - copy_no)"
-    timed = (
-        distinct.selectExpr(
-            "*", f"transform(sequence(0L, least(copies, {size}) - 1), copy_no -> {wait}) AS waits"
-        )
-        .selectExpr("*", "explode(sequence(1, size(waits))) AS finished")
-        .selectExpr(*shown, "aggregate(slice(waits, 1, finished), 0D, (a, b) -> a + b) AS finish")
-    )
+    all_waits = f"aggregate(sequence(0L, copy_no), 0D, (so_far, copy_no) -> so_far + {wait})"
+    timed = distinct.selectExpr(
+        "*", f"explode(sequence(0L, least(copies, {size}) - 1)) AS copy_no"
+    ).selectExpr(*shown, f"if(copy_no = 0, {wait}, {all_waits}) AS finish")
     weights = readings.groupBy("station").agg(F.expr(f"greatest(count(*) / {size}, 1) AS weight"))
     drawn = top_per_key(timed, ["station"], ["finish"], size)
     return drawn.join(weights, "station").select(*shown, "weight")

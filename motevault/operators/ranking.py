@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from motevault.scratch import materialize, materialize_counted
-from motevault.session import task_count
+from motevault.session import EARLY_RANK_LIMIT, task_count
 
 Order = Sequence[Column | str]
 
@@ -17,9 +17,12 @@ MAX_GROUP_ROWS = 250_000
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Order, count: int) -> DataFrame:
     """The first ``count`` rows of each key, with their ``place`` from 1.
 
-    Spark applies a limit of up to 1,000 before the shuffle as well, so a crowded key sends only
-    ``count`` rows from each input partition.
+    Spark applies a moderate limit before the shuffle as well, so a crowded key sends only ``count``
+    rows from each input partition. A larger one is left to `number_rows`.
     """
+    if count > int(rows.sparkSession.conf.get(EARLY_RANK_LIMIT)):
+        numbered = number_rows(rows, keys, order).where(f"row_no <= {count}")
+        return numbered.withColumnRenamed("row_no", "place").drop("total_rows")
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("place", place).where(f"place <= {count}")
 

@@ -7,7 +7,7 @@ is spread over its days, and adaptive execution splits what is still too large.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motevault.functions.measures import measure_named_by, names_a_measure
@@ -15,14 +15,16 @@ from motevault.operators.catalog import measures_named_in
 from motevault.operators.explorer import displayed_cells, narrow_dates
 from motevault.operators.inventory import dates_by_station
 from motevault.operators.layout import join_by_day
-from motevault.operators.ranking import number_rows
+from motevault.operators.ranking import top_per_key
 from motevault.schema import READING_COLUMNS, READING_KEYS, STATION_DAY
-from motevault.scratch import materialize
+from motevault.scratch import materialize, materialize_observed
+from motevault.session import task_count
 
 DEFAULT_VARIABLE = "pm2_5_atm_a"
 PAGE_SIZE = 50
 CHART_BUCKETS = 100
 
+_SERIES_DAY = [*STATION_DAY, "variable_name"]
 _ASCII_SPACE = r"[ \t\n\x0B\f\r]+"
 _PART_OF_A_NUMBER = r"^-?[0-9]*\.?[0-9]*$"
 
@@ -56,18 +58,17 @@ def load_summary(selections: DataFrame, readings: DataFrame) -> DataFrame:
 
 
 def chart_points(selections: DataFrame, readings: DataFrame) -> DataFrame:
-    """Each selection's points in time order: ``x`` in epoch milliseconds, null ``y`` for a gap."""
+    """Each selection's points in time order: ``x`` in epoch milliseconds, null ``y`` for a gap.
+
+    A station's rows lie together in few files, so its points are dealt out to all tasks before
+    they are copied for each of its requests.
+    """
     days = _days(selections, "request_id", "variable_name")
-    value = measure_named_by("variable_name", measures_named_in(days, "variable_name"))
     return (
-        join_by_day(readings.where("time_stamp IS NOT NULL"), days)
-        .select(
-            "request_id",
-            "station",
-            "variable_name",
-            F.unix_millis("time_stamp").alias("x"),
-            value.alias("y"),
-        )
+        _points(readings, days)
+        .repartition(task_count(readings.sparkSession))
+        .join(days, _SERIES_DAY)
+        .select("request_id", "station", "variable_name", "x", "y")
         .orderBy("request_id", "x")
     )
 
@@ -82,12 +83,9 @@ def downsample_charts(
     """
     requests, views = _shared_views(selections, ["variable_name"])
     view_days = _days(views, "view_id", "variable_name")
-    series = [*STATION_DAY, "variable_name"]
-    value = measure_named_by("variable_name", measures_named_in(views, "variable_name"))
     moments = materialize(
-        join_by_day(readings.where("time_stamp IS NOT NULL"), view_days.select(*series).distinct())
-        .select(*series, F.unix_millis("time_stamp").alias("x"), value.alias("y"))
-        .groupBy(*series, "x")
+        _points(readings, view_days)
+        .groupBy(*_SERIES_DAY, "x")
         .agg(
             F.expr("count(*) AS point_count"),
             F.expr("count_if(y IS NULL) AS gap_count"),
@@ -96,18 +94,18 @@ def downsample_charts(
         )
     )
     extents = (
-        moments.groupBy(*series)
+        moments.groupBy(*_SERIES_DAY)
         .agg(F.expr("min(x) AS low"), F.expr("max(x) AS high"))
-        .join(view_days, series)
+        .join(view_days, _SERIES_DAY)
         .selectExpr(
-            *series,
+            *_SERIES_DAY,
             "view_id",
             "min(low) OVER (PARTITION BY view_id) AS low",
             "max(high) OVER (PARTITION BY view_id) AS high",
         )
     )
     reduced = (
-        moments.join(extents, series)
+        moments.join(extents, _SERIES_DAY)
         .groupBy("view_id", F.expr(f"int({buckets} * (x - low) div (high - low + 1)) AS bucket"))
         .agg(
             F.expr("sum(point_count) AS point_count"),
@@ -166,33 +164,56 @@ def page_rows(selections: DataFrame, readings: DataFrame, page_size: int = PAGE_
         }
     ).fillna({"sort_column": "time_stamp"})
     requests, views = _shared_views(normalized, [*sorting, "page_end"])
-    view_days = _days(views, "view_id", "page_end", *sorting)
-
-    # The signs fold every request's own direction into one ascending order.
-    by_value = F.expr("if(sort_desc, -1, 1) * sort_value")
-    newest_first = "sort_desc AND sort_column = 'time_stamp'"
-    by_time = F.expr(f"if({newest_first}, -1, 1) * unix_micros(time_stamp)")
-    order = [by_value.asc_nulls_last(), by_time.asc_nulls_last(), "sensor", "date"]
+    pages, reach = materialize_observed(
+        views.selectExpr("view_id", "page_end", *sorting, "station", "explode(dates) AS date")
+        .join(readings.groupBy(*STATION_DAY).count(), STATION_DAY, "left")
+        .withColumn("total_rows", F.expr("sum(count) OVER (PARTITION BY view_id)"))
+        .where(f"total_rows > page_end - {page_size}"),
+        deepest=F.expr("coalesce(max(page_end), 1)"),
+    )
 
     sorted_day = [*STATION_DAY, *sorting]
-    value = measure_named_by("sort_column", measures_named_in(views, "sort_column"))
-    depths = view_days.groupBy(*sorted_day).agg(F.max("page_end").alias("depth"))
-    day_rows = join_by_day(readings, depths).select(
-        *sorted_day, "depth", "sensor", "time_stamp", value.alias("sort_value")
+    value = measure_named_by("sort_column", measures_named_in(pages, "sort_column"))
+    day_rows = join_by_day(readings, pages.select(*sorted_day).distinct()).select(
+        *sorted_day, "sensor", "time_stamp", value.alias("sort_value")
+    )
+    candidates = (
+        top_per_key(day_rows, sorted_day, _table_order(), reach["deepest"])
+        .join(pages.withColumnRenamed("total_rows", "size"), sorted_day)
+        .where("place <= page_end")
+        .drop("place")
     )
-    leading = materialize(number_rows(day_rows, sorted_day, order).where("row_no <= depth"))
-
-    candidates = leading.join(view_days, sorted_day).where("row_no <= page_end")
-    sizes = candidates.where("row_no = 1").groupBy("view_id").agg(F.sum("total_rows").alias("size"))
     return (
-        number_rows(candidates.drop("row_no", "total_rows"), ["view_id"], order)
-        .where(f"row_no > page_end - {page_size} AND row_no <= page_end")
-        .join(sizes, "view_id")
+        top_per_key(candidates, ["view_id"], _table_order(), reach["deepest"])
+        .where(f"place > page_end - {page_size} AND place <= page_end")
         .join(requests.select("view_id", "request_id"), "view_id")
-        .selectExpr("request_id", "row_no", *READING_KEYS[1:], "sort_value", "size AS total_rows")
+        .selectExpr(
+            "request_id",
+            "bigint(place) AS row_no",
+            *READING_KEYS[1:],
+            "sort_value",
+            "size AS total_rows",
+        )
+    )
+
+
+def _points(readings: DataFrame, days: DataFrame) -> DataFrame:
+    """The points of every day and variable in ``days``, once however many requests share them."""
+    value = measure_named_by("variable_name", measures_named_in(days, "variable_name"))
+    timed = readings.where("time_stamp IS NOT NULL")
+    return join_by_day(timed, days.select(*_SERIES_DAY).distinct()).select(
+        *_SERIES_DAY, F.unix_millis("time_stamp").alias("x"), value.alias("y")
     )
 
 
+def _table_order() -> list[Column | str]:
+    """One ascending order for all requests; the signs fold each one's direction into it."""
+    newest_first = "sort_desc AND sort_column = 'time_stamp'"
+    by_value = F.expr("if(sort_desc, -1, 1) * sort_value")
+    by_time = F.expr(f"if({newest_first}, -1, 1) * unix_micros(time_stamp)")
+    return [by_value.asc_nulls_last(), by_time.asc_nulls_last(), "sensor", "date"]
+
+
 def _days(selections: DataFrame, *columns: str) -> DataFrame:
     """One row per selected day, stored so that a join is planned by their true number."""
     return materialize(selections.selectExpr("station", "explode(dates) AS date", *columns))

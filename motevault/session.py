@@ -7,6 +7,9 @@ from pyspark.sql import SparkSession
 
 import motevault
 
+# The largest limit on a rank that Spark applies before the shuffle as well as after it.
+EARLY_RANK_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
+
 _DEFAULTS = {
     # No result depends on the session's zone, but this is how times are meant to be shown.
     "spark.sql.session.timeZone": "UTC",
@@ -16,8 +19,13 @@ _DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM never compiles a longer method, and a fused stage over 36 columns often is longer.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Enough for the first hundred pages of a table.
+    EARLY_RANK_LIMIT: "5000",
 }
 
+# Left alone, Spark starts a task for each station's folder, which takes longer than listing it.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 # Conveniences for shared and interactive sessions that only slow down planning in a batch job.
 _STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -38,7 +46,7 @@ def configure(spark: SparkSession) -> SparkSession:
     The few functions that run in Python workers travel with their tasks, so the package does not
     have to be installed on the executors.
     """
-    set_defaults(spark, _DEFAULTS)
+    set_defaults(spark, _DEFAULTS | {_LISTING_TASKS: str(2 * task_count(spark))})
     cloudpickle.register_pickle_by_value(motevault)
     return spark
 

@@ -10,24 +10,12 @@ import math
 import random
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
-from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from motevault.schema import INPUT_TABLES, MEASURES
-from tests.support import (
-    arrow_table,
-    at,
-    body,
-    day,
-    object_key,
-    page,
-    reading,
-    record,
-    response,
-    seconds,
-)
+from motevault.schema import MEASURES
+from tests.support import at, body, day, object_key, page, reading, record, response, seconds
 
 POSITIONS = {
     "007": (45.0, -110.0),
@@ -93,13 +81,6 @@ def network() -> dict[str, list[dict]]:
     }
 
 
-def write_tables(folder: Path, tables: Mapping[str, Sequence[Mapping]]) -> str:
-    """Write every input table; those that ``tables`` leaves out are empty."""
-    for name in INPUT_TABLES:
-        pq.write_table(arrow_table(tables.get(name, []), name), folder / f"{name}.parquet")
-    return str(folder)
-
-
 def parquet_bytes(columns: Mapping[str, Sequence | pa.Array]) -> bytes:
     buffer = io.BytesIO()
     pq.write_table(pa.table(columns), buffer)

@@ -3,9 +3,10 @@ from pyspark.sql import SparkSession
 
 from motevault.session import build_session
 from tests import awkward
+from tests.support import write_tables
 
-# Tests run thousands of tiny jobs, for which the optimizing compiler never pays off.
-_QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# Without its native library, Hadoop starts a process for every file that it creates.
+_JVM_OPTIONS = "-Djdk.lang.Process.launchMechanism=VFORK -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
@@ -15,7 +16,7 @@ def spark() -> SparkSession:
         "spark.master": "local[*, 2]",
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": _QUICK_START_JVM,
+        "spark.driver.extraJavaOptions": _JVM_OPTIONS,
         "spark.ui.enabled": "false",
     }
     session = build_session("motevault tests", settings)
@@ -44,4 +45,4 @@ def settings(spark):
 @pytest.fixture(scope="session")
 def awkward_tables(spark, tmp_path_factory) -> str:
     """A folder with all input tables for a small network that is full of special cases."""
-    return awkward.write_tables(tmp_path_factory.mktemp("awkward"), awkward.network())
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward.network())

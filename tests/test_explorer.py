@@ -5,9 +5,10 @@ from decimal import ROUND_HALF_UP, Decimal
 from motevault.functions.display import number_text
 from motevault.operators.averages import daily_pm25, hourly_pm25
 from motevault.operators.explorer import project_display_time
-from motevault.plans import explorer
+from motevault.plans import explorer, explorer_sql
+from motevault.session import EARLY_RANK_LIMIT
 from tests.awkward import HARD_NUMBERS
-from tests.support import at, day, frame, reading, rows_of
+from tests.support import assert_matches_sql, at, day, frame, reading, rows_of
 
 
 def test_numbers_are_rounded_from_their_exact_binary_value(spark):
@@ -57,3 +58,9 @@ def test_trailing_slashes_of_the_base_are_dropped(spark, awkward_tables):
     files = explorer.select_files(spark, awkward_tables, "https://archive.example//")
     url = "https://archive.example/station=007/date=2025-10-07/007_2025-10-07.parquet"
     assert (url,) in rows_of(files, "url")
+
+
+def test_pages_beyond_the_early_limit_are_the_same(spark, settings, awkward_tables):
+    settings({EARLY_RANK_LIMIT: "10"})
+    pages = explorer.page_selections(spark, awkward_tables)
+    assert_matches_sql(pages, explorer_sql.PAGE_SELECTIONS, awkward_tables)

@@ -10,7 +10,7 @@ from pyspark import TaskContext
 from motevault.jobs import fetch
 from motevault.sources import history
 from motevault.sources.history import HttpTransport, LiveHistory, RateLimit, Reply
-from tests.support import day, frame, rows_of
+from tests.support import body, day, frame, rows_of
 
 
 def requests_for(spark, *days: int):
@@ -55,6 +55,19 @@ def test_a_strict_fetch_stops_at_an_error_and_a_restart_repeats_nothing(spark, t
     assert [number for number, _ in calls_in(tmp_path / "log")] == [1, 2, 3, 4]
 
 
+def test_a_retry_asks_again_only_for_unsound_answers(spark, tmp_path):
+    # The cut body is made up for the test.
+    first = {1: Reply(200, body([])), 2: Reply(200, "{"), 3: Reply(None, None)}
+    requests, landing = requests_for(spark, *first), f"{tmp_path}/landing"
+    for transport in (lambda request: first[request["date"].day], lambda _: Reply(200, "again")):
+        landed = fetch.fetch_with_retries(requests, LiveHistory(transport, RateLimit(999)), landing)
+    assert [text for _, text in sorted(rows_of(landed, "date", "body"))] == [
+        body([]),
+        "again",
+        "again",
+    ]
+
+
 def test_a_task_that_dies_midway_lands_nothing_twice(spark, tmp_path):
     def transport(request):
         if request["date"].day == 3 and TaskContext.get().attemptNumber() == 0:

@@ -19,7 +19,8 @@ from motevault.models import (
 )
 from motevault.plans import models
 from motevault.plans.inputs import STUDY_DAY, STUDY_START, Inputs
-from tests.support import assert_same_rows, at, frame, reading, rows_of, sample_tables
+from tests import planted
+from tests.support import assert_same_rows, at, frame, reading, rows_of, sample_tables, write_tables
 
 HOURLY = "station string, hour_start timestamp, pm25 double"
 
@@ -28,8 +29,22 @@ def mean_error(result: pd.DataFrame, estimate: str, truth: str) -> float:
     return (result[estimate] - result[truth]).abs().mean()
 
 
-def test_calibration_removes_most_of_the_error_on_later_hours(spark):
-    result = models.learn_pm25_calibration(spark, sample_tables("sf0.01")).toPandas()
+@pytest.fixture(scope="module", params=["planted", "sf0.01"])
+def healthy_tables(request, spark, tmp_path_factory) -> str:
+    if request.param == "planted":
+        return write_tables(tmp_path_factory.mktemp("healthy"), planted.healthy_network())
+    return sample_tables(request.param)
+
+
+@pytest.fixture(params=["planted", "sf0.1"])
+def faulty_tables(request, spark, tmp_path) -> str:
+    if request.param == "planted":
+        return write_tables(tmp_path, planted.faulty_network())
+    return sample_tables(request.param)
+
+
+def test_calibration_removes_most_of_the_error_on_later_hours(spark, healthy_tables):
+    result = models.learn_pm25_calibration(spark, healthy_tables).toPandas()
     assert (result.calibrated_pm25 >= 0).all()
     raw = mean_error(result, "pm25", "reference_pm25")
     assert mean_error(result, "calibrated_pm25", "reference_pm25") < 0.4 * raw
@@ -49,8 +64,8 @@ def test_calibration_ignores_later_references_and_needs_none(spark, awkward_tabl
     assert_same_rows(calibrated(monitors.limit(0)), rows_of(later_hours))
 
 
-def test_the_forecast_beats_repeating_the_current_value(spark):
-    result = models.forecast_pm25(spark, sample_tables("sf0.01")).toPandas()
+def test_the_forecast_beats_repeating_the_current_value(spark, healthy_tables):
+    result = models.forecast_pm25(spark, healthy_tables).toPandas()
     assert (result.forecast_pm25 >= 0).all()
     repeated = mean_error(result, "pm25", "actual_pm25")
     assert mean_error(result, "forecast_pm25", "actual_pm25") < 0.8 * repeated
@@ -68,8 +83,8 @@ def test_no_forecast_depends_on_what_comes_after_its_hour(spark, awkward_tables)
     assert_same_rows(rows_of(with_future.drop("actual_pm25")), rows_of(without.drop("actual_pm25")))
 
 
-def test_faults_are_recognized_on_later_days(spark):
-    result = models.classify_sensor_faults(spark, sample_tables("sf0.1")).toPandas()
+def test_faults_are_recognized_on_later_days(spark, faulty_tables):
+    result = models.classify_sensor_faults(spark, faulty_tables).toPandas()
     assert result.confidence.between(0, 1).all()
     checked = result.dropna(subset="verdict")
     scores = []
@@ -171,8 +186,20 @@ def test_robust_lines_reach_the_true_minimum(spark, max_unbinned):
         assert fit.mean_loss <= least_huber_loss(*pairs) * 1.001 + 1e-6, fit.sensor
 
 
-def test_a_plausible_value_that_contradicts_the_others_scores_high(spark):
-    readings = Inputs(spark, sample_tables("sf0.01")).readings()
+def test_every_sensor_with_enough_pairs_gets_its_best_line(spark, awkward_tables):
+    rows = pd.read_parquet(f"{awkward_tables}/readings.parquet")
+    pairs = rows[rows.pm2_5_atm_a.between(0, 1000) & rows.pm2_5_atm_b.between(0, 1000)]
+    counts = pairs.sensor.value_counts()
+
+    fits = models.robust_channel_fit(spark, awkward_tables).collect()
+    assert {fit.sensor: fit.pair_count for fit in fits} == counts[counts >= 30].to_dict()
+    for fit in fits:
+        a, b = pairs.loc[pairs.sensor == fit.sensor, ["pm2_5_atm_a", "pm2_5_atm_b"]].to_numpy().T
+        assert fit.mean_loss == pytest.approx(least_huber_loss(a, b), rel=1e-3, abs=1e-6)
+
+
+def test_a_plausible_value_that_contradicts_the_others_scores_high(spark, healthy_tables):
+    readings = Inputs(spark, healthy_tables).readings()
     model = anomalies.fit_reading_model(readings)
     agreeing = readings.where("abs(pm2_5_atm_a - pm2_5_atm_b) < 1")
     ordinary = agreeing.where("pm10_0_atm_a BETWEEN 5 AND 20")

@@ -2,12 +2,14 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
 from motevault.plans.catalog import PLANS
-from tests import awkward, coarse
-from tests.support import assert_matches_sql, sample_tables
+from tests import coarse
+from tests.support import assert_matches_sql, sample_tables, write_tables
 
 
 def stated_result(name: str) -> str | None:
@@ -40,24 +42,42 @@ TIE_SENSITIVE = [
     "stuck_sensor_runs",
 ]
 
+COMPARISONS = [
+    *((name, "awkward") for name in WITH_SQL),
+    *((name, "sample") for name in WITH_SQL),
+    *((name, "coarse") for name in TIE_SENSITIVE),
+]
+
 
 @pytest.fixture(scope="module")
-def coarse_tables(spark, tmp_path_factory) -> str:
-    return awkward.write_tables(tmp_path_factory.mktemp("coarse"), coarse.network(seed=1))
+def comparisons(request, spark, awkward_tables, tmp_path_factory):
+    """The selected comparisons, run side by side because each alone leaves most cores idle."""
+    folders = {
+        "awkward": awkward_tables,
+        "sample": sample_tables("sf0.001"),
+        "coarse": write_tables(tmp_path_factory.mktemp("coarse"), coarse.network(seed=1)),
+    }
+
+    def compare(name: str, tables: str) -> None:
+        result = PLANS[name](spark, folders[tables])
+        assert_matches_sql(result, stated_result(name), folders[tables])
+
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {item.nodeid: pool.submit(compare, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", TIE_SENSITIVE)
-def test_plan_matches_its_sql_where_ties_are_common(spark, coarse_tables, name):
-    assert_matches_sql(PLANS[name](spark, coarse_tables), stated_result(name), coarse_tables)
+@pytest.mark.parametrize(("name", "tables"), COMPARISONS)
+def test_plan_matches_its_sql(request, comparisons, name, tables):
+    comparisons[request.node.nodeid].result()
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_plan_matches_its_sql_on_awkward_rows(spark, awkward_tables, name):
-    result = PLANS[name](spark, awkward_tables)
-    assert_matches_sql(result, stated_result(name), awkward_tables)
+@pytest.mark.parametrize("name", [name for name in PLANS if name not in WITH_SQL])
+def test_a_plan_without_sql_gives_no_rows_for_empty_tables(spark, tmp_path, name):
+    assert PLANS[name](spark, write_tables(tmp_path, {})).isEmpty()
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_plan_matches_its_sql_on_the_sample_tables(spark, name):
-    tables = sample_tables("sf0.001")
-    assert_matches_sql(PLANS[name](spark, tables), stated_result(name), tables)
+def test_every_plan_is_documented():
+    listed = (Path(__file__).parents[1] / "docs" / "plans.md").read_text()
+    assert [name for name in PLANS if f"| `{name}` |" not in listed] == []

@@ -6,7 +6,7 @@ import pytest
 
 from motevault.operators.explorer import filter_time_range
 from motevault.operators.layout import join_by_day
-from motevault.plans import air_quality, ingest, quality
+from motevault.plans import air_quality, explorer, ingest, quality
 from motevault.plans.inputs import Inputs
 from motevault.schema import INVENTORY
 from motevault.scratch import materialize
@@ -84,3 +84,8 @@ def test_the_first_window_over_raw_samples_is_cut_into_days(spark, awkward_table
     explained = plan_of(plan(spark, awkward_tables))
     windows = re.findall(r"windowspecdefinition\((.*?) (?:ASC|DESC)", explained)
     assert " day#" in windows[-1]
+
+
+def test_paging_limits_both_of_its_rankings_before_the_shuffle(spark, awkward_tables, plan_of):
+    plan = plan_of(explorer.page_selections(spark, awkward_tables))
+    assert len(re.findall(r"WindowGroupLimit .* Partial", plan)) == 2
