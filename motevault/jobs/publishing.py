@@ -17,9 +17,9 @@ from motevault.operators.averages import hourly_means
 from motevault.operators.explorer import format_table
 from motevault.operators.layout import join_by_day
 from motevault.operators.responses import IS_SOUND, describe_responses, parse_responses
-from motevault.schema import MEASURES
+from motevault.schema import MEASURES, STATION_DAY
 from motevault.scratch import materialize, materialize_counted
-from motevault.sources.archive import list_partitions, scan_archive
+from motevault.sources.archive import list_partition_times, scan_archive
 from motevault.sources.daily_files import write_daily_files
 from motevault.sources.tables import append_new, write_daily_table
 
@@ -84,8 +84,13 @@ def publish_hourly_means(readings: DataFrame, limits: Mapping[str, Range], path:
 def mirror_daily_files(
     spark: SparkSession, root: str, public: str, measure_names: Sequence[str] = MEASURES
 ) -> DataFrame:
-    """Copy the archive's days that ``public`` lacks into named files, and return those files."""
-    due = list_partitions(spark, root).subtract(list_partitions(spark, public))
+    """Copy the days that are new or corrected into named files, and return those files."""
+    copies = list_partition_times(spark, public).withColumnRenamed("last_modified", "copied")
+    due = (
+        list_partition_times(spark, root)
+        .join(copies, STATION_DAY, "left")
+        .where("copied IS NULL OR copied < last_modified")
+    )
     readings = join_by_day(scan_archive(spark, root), materialize(due), "left_semi")
     return write_daily_files(readings, public, measure_names)
 

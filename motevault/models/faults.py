@@ -1,5 +1,6 @@
 """Recognition of faulty PM2.5 channels, learned from technicians' verdicts on sensor-days."""
 
+import math
 from datetime import date
 
 from pyspark.ml.classification import RandomForestClassifier
@@ -11,11 +12,12 @@ from pyspark.sql import functions as F
 from motevault.functions.measures import PM25_RANGE, in_range_sql
 from motevault.operators.ranking import first_per_key
 from motevault.scratch import materialize_counted
-from motevault.session import task_count
 
 VERDICTS = ("ok", "stuck", "dead", "noisy", "drift")
 SENSOR_DAY = ["sensor", "date"]
 
+_EXAMPLES_PER_TASK = 5000
+
 
 def _quartiles(values: str) -> str:
     return f"approx_percentile({values}, array(0.25, 0.5, 0.75), 1000)"
@@ -79,7 +81,7 @@ def classify_faults(
         days.where(is_example)
         .withColumn("label", F.expr(f"array_position(array{VERDICTS}, verdict) - 1"))
         # A fixed arrangement of the rows makes the forest's random draws repeatable.
-        .repartition(task_count(readings.sparkSession), *SENSOR_DAY)
+        .repartition(math.ceil(examples / _EXAMPLES_PER_TASK), *SENSOR_DAY)
         .sortWithinPartitions(*SENSOR_DAY)
     )
     forest = RandomForestClassifier(numTrees=40, maxDepth=6, minInstancesPerNode=2, seed=seed)

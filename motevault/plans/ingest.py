@@ -16,7 +16,6 @@ from motevault.operators.responses import decode_samples, parse_responses, servi
 from motevault.plans.inputs import BUCKET_BASE, RUN_DATE, Inputs, output_folder
 from motevault.schema import STATION_DAY
 from motevault.scratch import materialize
-from motevault.session import task_count
 from motevault.sources.archive import scan_archive
 from motevault.sources.exports import metadata_or_empty
 from motevault.sources.history import RateLimit, RecordedHistory
@@ -109,7 +108,7 @@ def throttled_history_fetch(
 ) -> DataFrame:
     """Land the raw history of all missing days under one rate limit; say how each request ended."""
     requests = materialize(plan_missing_requests(spark, tables, run_date))
-    limit = RateLimit(per_second, task_count(spark))
+    limit = RateLimit(per_second, workers=spark.sparkContext.defaultParallelism)
     service = RecordedHistory(Inputs(spark, tables).table("history_responses"), limit)
     landing = f"{output_folder(spark, output)}/responses"
     return fetch_outcomes(requests, fetch_history(requests, service, landing, strict=strict))

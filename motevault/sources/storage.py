@@ -62,8 +62,8 @@ class Location:
     def assemble(self, head: bytes, parts: Iterable[tuple["Location", int]], tail: bytes) -> None:
         """Publish this file as ``head``, then each part from its given offset on, then ``tail``.
 
-        The parts are streamed through a fixed buffer, and the file appears under its name in one
-        step, so a reader sees either the previous content or the whole new one.
+        The parts are streamed through a fixed buffer. The file gets its name only when it is
+        complete, so a reader never sees a part of it.
         """
         draft = self._handle.suffix(f".{uuid.uuid4().hex}.draft")
         with closing(self._system.create(draft, False)) as output:

@@ -59,9 +59,9 @@ def test_the_report_reads_back_with_a_standard_csv_parser(spark, tmp_path):
     assert_same_rows(found, rows_of(cells))
 
 
-def test_only_new_days_are_mirrored(spark, tmp_path):
+def test_only_new_and_corrected_days_are_mirrored(spark, tmp_path):
     root, public = f"{tmp_path}/archive", f"{tmp_path}/public copy"
-    for number in (1, 2):
+    for number in (1, 2, 1):
         write_archive(frame(spark, [reading("a=1%", at(f"0{number} 01:00"))], "readings"), root)
         written = publishing.mirror_daily_files(spark, root, public)
         assert rows_of(written, "station", "date") == [("a=1%", day(number))]
