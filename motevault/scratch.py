@@ -7,9 +7,10 @@ to choose between a broadcast and a shuffle.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from motevault.sources.storage import TemporaryFolder
 
 _application_folders: dict[tuple[str, str], TemporaryFolder] = {}
 _scoped_folder: ContextVar[TemporaryFolder | None] = ContextVar("scoped_folder", default=None)
+_stored_tables: WeakKeyDictionary[DataFrame, tuple[TemporaryFolder, str]] = WeakKeyDictionary()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -25,8 +27,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
     It lasts until the enclosing `scratch_scope` ends, or else until the application does.
     """
-    parent = _scoped_folder.get() or _application_folder(spark)
-    return f"{parent.path}/{label}-{uuid.uuid4().hex}"
+    return f"{_current_folder(spark).path}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -42,9 +43,21 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them as a stored table."""
-    path = scratch_folder(rows.sparkSession, "table")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _store(rows, _current_folder(rows.sparkSession))
+
+
+def materialize_step(spark: SparkSession, step: Callable[..., DataFrame], *arguments) -> DataFrame:
+    """`materialize` the result of ``step(*arguments)``, and remove the tables made on the way."""
+    folder = _current_folder(spark)
+    with scratch_scope(spark):
+        return _store(step(*arguments), folder)
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that `materialize` returned, once nothing will read them again."""
+    for table in tables:
+        folder, name = _stored_tables.pop(table)
+        folder.remove(name)
 
 
 def materialize_counted(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
@@ -61,6 +74,18 @@ def materialize_observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFra
     return materialize(rows.observe(observation, *named)), observation.get
 
 
+def _store(rows: DataFrame, folder: TemporaryFolder) -> DataFrame:
+    name = f"table-{uuid.uuid4().hex}"
+    rows.write.parquet(f"{folder.path}/{name}")
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder.path}/{name}")
+    _stored_tables[stored] = folder, name
+    return stored
+
+
+def _current_folder(spark: SparkSession) -> TemporaryFolder:
+    return _scoped_folder.get() or _application_folder(spark)
+
+
 def _application_folder(spark: SparkSession) -> TemporaryFolder:
     shared = _shared_folder(spark)
     key = (spark.sparkContext.applicationId, shared)

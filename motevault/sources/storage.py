@@ -91,6 +91,10 @@ class TemporaryFolder(Location):
         self.make_folder()
         self._system.deleteOnExit(self._handle)
 
+    def remove(self, name: str) -> None:
+        """Free one entry of this folder ahead of the rest."""
+        self._system.delete(self._hadoop.fs.Path(self._handle, name), True)
+
     def close(self) -> None:
         self._system.delete(self._handle, True)
         self._system.cancelDeleteOnExit(self._handle)
