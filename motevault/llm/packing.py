@@ -51,7 +51,7 @@ def pack_pieces(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Each ``sequence_id`` with its ``ids`` as bytes, and its pieces' ``doc_ids`` and ``offsets``."""
+    """Each ``sequence_id`` with its ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     joined = F.aggregate("parts.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
     return (

@@ -95,7 +95,7 @@ class _Stock:
             yield Layout(self._capacity - sum(chosen.elements()), tuple(chosen.items()), sequences)
 
     def _choose(self, pattern: Sequence[int]) -> Counter[int] | None:
-        """The most plentiful length of each class but the last, whose place goes to the best fit."""
+        """The most plentiful length of each class but the last, then the best fit for the rest."""
         chosen: Counter[int] = Counter()
         room = self._capacity
 

@@ -1,13 +1,18 @@
 """Ready-made reports: each operator over a whole table of a folder, with the usual settings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motevault.llm import recipe
+from motevault.llm.embedding_dedup import near_duplicate_vectors
+from motevault.llm.html_extraction import extract_main_text
+from motevault.llm.licence_scan import fit_licence_model, scan_licences
 from motevault.llm.line_dedup import dedup_lines
 from motevault.llm.mixing import plan_mix
+from motevault.llm.quality_classifier import fit_quality_model, score_quality
 from motevault.llm.quality_rules import BASE_RULES, apply_rules
 from motevault.llm.recipe import read_table
+from motevault.llm.secret_scan import FORMS, RANDOM, scan_secrets
 from motevault.llm.simhash import near_duplicate_groups
 
 
@@ -27,6 +32,11 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def embedding_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's number of near duplicates, its group, and whether it stands for the group."""
+    return near_duplicate_vectors(read_table(spark, folder, "embeddings"), recipe.MIN_COSINE)
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mix takes from each document, beside its source's size and target."""
     planned = plan_mix(read_table(spark, folder, "documents"), recipe.MIX)
@@ -34,6 +44,33 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return planned.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
+def licence_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence families that each document states, and the paragraphs that state them."""
+    documents = read_table(spark, folder, "documents")
+    return scan_licences(documents, fit_licence_model(documents)).select(
+        "doc_id",
+        F.size("notices").cast("long").alias("n_notices"),
+        F.array_join(F.sort_array(F.array_distinct("notices.family")), ",").alias("families"),
+        _listed(F.col("notices"), "family").alias("spans"),
+        F.array_min("notices.probability").alias("probability"),
+    )
+
+
+def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's secrets, with counts and a digest of those that have a known form."""
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span.kind == kind)).cast("long")
+
+    known = F.filter("spans", lambda span: span.kind != RANDOM)
+    return scan_secrets(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        *(count(form.kind).alias(f"n_{form.kind}") for form in FORMS),
+        F.sha2(_listed(known, "kind"), 256).alias("base_sha256"),
+        _listed(F.col("spans"), "kind").alias("spans"),
+    )
+
+
 def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
     """The training sequence and the offset of every piece of every document."""
     return recipe.packing_index(read_table(spark, folder, "documents"))
@@ -51,3 +88,26 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     cleaned = dedup_lines(read_table(spark, folder, "documents"), recipe.COMMON_LINE_DOCUMENTS)
     digest = F.sha2("kept_text", 256).alias("kept_sha256")
     return cleaned.select("document.doc_id", "n_lines", "n_dropped", digest)
+
+
+def quality_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality, by a model that never sees the labels of a held-out third."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    documents = read_table(spark, folder, "documents")
+    model = fit_quality_model(documents, read_table(spark, folder, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return score_quality(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
+
+
+def html_extraction(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every web page, as plain text."""
+    articles = extract_main_text(read_table(spark, folder, "pages"))
+    return articles.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def _listed(spans: Column, label: str) -> Column:
+    """Spans as ``label:start:end``, between commas."""
+    parts = F.transform(spans, lambda span: F.concat_ws(":", span[label], span.start, span.end))
+    return F.array_join(parts, ",")

@@ -47,7 +47,7 @@ def fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
 
 
 def close_fingerprints(nodes: DataFrame, max_distance: int, parity_bits: int = 5) -> DataFrame:
-    """Each pair ``node`` < ``other`` of distinct fingerprints within ``max_distance`` bits, once."""
+    """Each pair ``node`` < ``other`` of these distinct fingerprints within ``max_distance``."""
     length = 2**parity_bits - 1
     folded = nodes.select("node", _fold(F.col("node"), length).alias("word"))
     placed = folded.withColumn("syndrome", _syndrome(F.col("word"), parity_bits))

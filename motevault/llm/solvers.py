@@ -8,6 +8,9 @@ import numpy as np
 _REMEMBERED_STEPS = 12
 _SUFFICIENT_DECREASE = 1e-4
 
+# Returns its value and its gradient at a point.
+Loss = Callable[[np.ndarray], tuple[float, np.ndarray]]
+
 
 def nonnegative_least_squares(matrix: np.ndarray, target: np.ndarray) -> np.ndarray:
     """The x >= 0 that brings ``matrix @ x`` closest to ``target`` (Lawson and Hanson, 1974).
@@ -24,7 +27,8 @@ def nonnegative_least_squares(matrix: np.ndarray, target: np.ndarray) -> np.ndar
             falling = np.flatnonzero(free < 0)
             reach = amounts[falling] / (amounts[falling] - free[falling])
             amounts += reach.min() * (free - amounts)
-            used, amounts = (np.delete(values, falling[reach.argmin()]) for values in (used, amounts))
+            spent = falling[reach.argmin()]
+            used, amounts = np.delete(used, spent), np.delete(amounts, spent)
         amounts, before = free, residual
         residual = target - matrix[:, used] @ amounts
         if residual @ residual >= before @ before:
@@ -32,10 +36,8 @@ def nonnegative_least_squares(matrix: np.ndarray, target: np.ndarray) -> np.ndar
     return np.bincount(used, amounts, matrix.shape[1])
 
 
-def minimize(
-    loss: Callable[[np.ndarray], tuple[float, np.ndarray]], start: np.ndarray, tolerance: float = 1e-7
-) -> np.ndarray:
-    """The minimum of a smooth, convex ``loss``, which returns its value and gradient (L-BFGS).
+def minimize(loss: Loss, start: np.ndarray, tolerance: float = 1e-7) -> np.ndarray:
+    """The minimum of a smooth, convex ``loss``, by L-BFGS.
 
     It runs until a step lowers the value by less than the share ``tolerance``.
     """

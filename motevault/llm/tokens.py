@@ -1,4 +1,4 @@
-"""Turn texts into token ids with a given tokenizer, and cut them into pieces that fit a sequence."""
+"""Turn texts into token ids, and cut those into pieces that fit a training sequence."""
 
 from collections.abc import Sequence
 
