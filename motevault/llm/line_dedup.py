@@ -12,7 +12,7 @@ from motevault.llm.text import WHITE_SPACE, ascii_lower, document_key, document_
 from motevault.scratch import materialize, scratch_folder
 
 
-def dedup_lines(documents: DataFrame, min_documents: int = 10, batches: int = 4) -> DataFrame:
+def dedup_lines(documents: DataFrame, min_documents: int = 10, batches: int = 3) -> DataFrame:
     """Drop, wherever it occurs, each line that is found in ``min_documents`` or more documents.
 
     The corpus is loaded into a new `LineIndex` in ``batches`` parts, which bounds the size of each

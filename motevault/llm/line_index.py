@@ -4,7 +4,7 @@ Every batch adds a *run* on level 0: its line hashes in order, each with its cou
 has ``fanout`` runs they are merged into one on the next level. After n batches there are O(log n)
 runs, and each hash has been rewritten O(log n) times.
 
-All runs are bucketed alike, so Spark merges them bucket by bucket and never shuffles them.
+All runs are bucketed alike, so Spark merges two of them bucket by bucket, without a shuffle.
 """
 
 import re
@@ -15,7 +15,6 @@ from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from motevault.session import task_count
 from motevault.sources.storage import Location
@@ -44,7 +43,7 @@ class LineIndex:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, fanout: int = 3, buckets: int | None = None
+        self, spark: SparkSession, path: str, fanout: int = 2, buckets: int | None = None
     ) -> None:
         if fanout < 2:
             raise ValueError("It takes at least two runs to merge.")
@@ -99,8 +98,8 @@ class LineIndex:
             yield Run(*map(int, _RUN_NAME.search(path).groups()), path)
 
     def _merged(self, runs: Sequence[Run]) -> DataFrame:
-        entries = reduce(lambda older, newer: older.union(newer), map(self._read, runs))
-        return entries.groupBy("line_hash").agg(F.sum("n_documents").alias("n_documents"))
+        """Newest first, so that only the small runs move when there are more than two."""
+        return reduce(_merge_two, map(self._read, reversed(runs)))
 
     def _write(self, counts: DataFrame, level: int, first: int, end: int) -> None:
         attempt = uuid.uuid4().hex[:8]
@@ -127,3 +126,11 @@ class LineIndex:
             yield name
         finally:
             self._spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def _merge_two(newer: DataFrame, older: DataFrame) -> DataFrame:
+    # A join, because Spark 4.1 takes a union of bucketed scans for grouped when it is not.
+    both = newer.alias("newer").join(older.alias("older").hint("merge"), "line_hash", "full")
+    return both.selectExpr(
+        "line_hash", "zeroifnull(newer.n_documents) + zeroifnull(older.n_documents) AS n_documents"
+    )
