@@ -15,18 +15,21 @@ BATCH_BYTES = 2 << 20
 
 
 def map_texts(
-    rows: DataFrame, function: Callable[[pa.RecordBatch], Sequence], schema: str
+    rows: DataFrame,
+    function: Callable[[pa.RecordBatch], Sequence],
+    schema: str,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """The columns that ``function`` returns for batches of ``rows``, which have a ``text``.
 
-    A batch holds at least one row, and at most `BATCH_BYTES` of text before its last row.
+    A batch holds at least one row, and at most ``batch_bytes`` of text before its last row.
     """
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = pc.binary_length(batch["text"]).to_numpy()
-            firsts = np.flatnonzero(np.diff(bounds(sizes)[:-1] // BATCH_BYTES, prepend=-1))
+            firsts = np.flatnonzero(np.diff(bounds(sizes)[:-1] // batch_bytes, prepend=-1))
             for first, end in pairwise([*firsts, len(batch)]):
                 yield pa.record_batch(list(function(batch[first:end])), schema=fields)
 

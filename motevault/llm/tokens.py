@@ -1,6 +1,7 @@
 """Turn texts into token ids, and cut those into pieces that fit a training sequence."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -13,11 +14,16 @@ from motevault.llm.batches import bounds, flatten, map_texts, owners, raw_bytes
 from motevault.llm.text import document_text
 
 TOKEN_ID = np.dtype("<u4")
+_ID_BYTES = TOKEN_ID.itemsize
 
-# What a worker remembers is bounded by the number and the length of the words.
-_REMEMBERED_WORDS = 400_000
+# These bound what a worker remembers, to about 150 MB for ordinary text.
+_REMEMBERED_WORDS = 1_000_000
 _REMEMBERED_WORD_LENGTH = 40
-_TEXTS_PER_CALL = 4096
+
+# A word is looked up once per batch, so larger batches than usual pay off.
+_BATCH_BYTES = 8 << 20
+_WORDS_PER_TEXT = 200
+_MARK = "~"
 
 
 class Encoder:
@@ -48,7 +54,7 @@ class Encoder:
             edges = edges[bounds(sizes)]
         else:
             data, edges = raw_bytes(pa.array(self._ids(texts.to_pylist()), pa.large_binary()))
-        edges = edges // TOKEN_ID.itemsize
+        edges = edges // _ID_BYTES
         return np.insert(data.view(TOKEN_ID), edges[1:], self._end_id), np.diff(edges) + 1
 
     def _recall(self, distinct_words: pa.Array) -> pa.Array:
@@ -58,20 +64,24 @@ class Encoder:
         words = distinct_words.to_numpy(zero_copy_only=False)
         found = list(map(remembered.get, words))
         new = [at for at, ids in enumerate(found) if ids is None]
-        for at, ids in zip(new, self._ids(words[new].tolist()), strict=True):
+        for at, ids in zip(new, self._ids_of_words(words[new]), strict=True):
             found[at] = ids
             if len(words[at]) <= _REMEMBERED_WORD_LENGTH:
                 remembered[words[at]] = ids
         return pa.array(found, pa.large_binary())
 
+    def _ids_of_words(self, words: Sequence[str]) -> Iterator[bytes]:
+        """Encode many words as one text with marks between them, which halves the cost of each."""
+        (mark,) = self._ids([_MARK])
+        for group in batched(words, _WORDS_PER_TEXT):
+            parts = self._ids([f" {_MARK} ".join(group)])[0].split(mark) if mark else []
+            # The mark's bytes may also stand within a word's ids, or across two of them.
+            sound = len(parts) == len(group) and not any(len(ids) % _ID_BYTES for ids in parts)
+            yield from parts if sound else self._ids(group)
+
     def _ids(self, texts: Sequence[str]) -> list[bytes]:
-        return [
-            np.array(encoding.ids, TOKEN_ID).tobytes()
-            for first in range(0, len(texts), _TEXTS_PER_CALL)
-            for encoding in self._tokenizer.value.encode_batch_fast(
-                texts[first : first + _TEXTS_PER_CALL], add_special_tokens=False
-            )
-        ]
+        encodings = self._tokenizer.value.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(encoding.ids, TOKEN_ID).tobytes() for encoding in encodings]
 
 
 def cut_into_pieces(documents: DataFrame, encoder: Encoder, capacity: int) -> DataFrame:
@@ -89,9 +99,10 @@ def cut_into_pieces(documents: DataFrame, encoder: Encoder, capacity: int) -> Da
         document = owners(piece_counts)
         piece = np.arange(len(document)) - bounds(piece_counts)[document]
         lengths = np.minimum(sizes[document] - piece * capacity, capacity)
-        buffers = [None, pa.py_buffer(bounds(lengths) * TOKEN_ID.itemsize), pa.py_buffer(ids)]
+        buffers = [None, pa.py_buffer(bounds(lengths) * _ID_BYTES), pa.py_buffer(ids)]
         pieces = pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers)
         return batch["doc_id"].take(document), piece, piece * capacity, lengths, pieces
 
     texts = documents.select(F.col("doc_id").cast("long"), document_text().alias("text"))
-    return map_texts(texts, cut, "doc_id long, piece int, start long, length long, ids binary")
+    schema = "doc_id long, piece int, start long, length long, ids binary"
+    return map_texts(texts, cut, schema, _BATCH_BYTES)

@@ -21,6 +21,7 @@ from tests.support import frame
 
 TRICKY = (
     "it's  <|endoftext|>WE'LL\x1c12,5 é ́x ΟΔΟΣ ΟΔΟΣ. a　b 's",
+    "a ~ b~ ~~ c",
     "x" * 300 + " " + "y" * 50,
 )
 
