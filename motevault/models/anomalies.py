@@ -6,14 +6,17 @@ measures that it has. Smoke raises all particle measures together and scores low
 leaves the others scores high, even while each value is plausible on its own.
 
 The fit is expectation maximization. In each pass the tasks reduce their rows to one set of moments.
+Most of the way is covered beforehand on a small sample, which leaves few passes over all readings.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from motevault.schema import MEASURES, READING_COLUMNS, READING_KEYS
 
@@ -61,33 +64,38 @@ class ReadingModel:
             open_covariance[np.ix_(gaps, gaps)] += len(rows) * covariance
         return deviations, open_covariance
 
-    def weighted_moments(self, values: np.ndarray) -> np.ndarray:
-        """The rows' total weight, sums and products in one matrix; unusual rows weigh little."""
-        deviations, open_covariance = self.complete(values)
-        squared = (deviations @ self.precision * deviations).sum(axis=1)
-        counts = (~np.isnan(values)).sum(axis=1)
-        weights = (_DEGREES_OF_FREEDOM + counts) / (_DEGREES_OF_FREEDOM + squared)
-        extended = np.column_stack([np.ones(len(values)), deviations])
-        moments = (extended.T * weights) @ extended
-        moments[1:, 1:] += open_covariance
-        return moments
+    def scores(self, values: np.ndarray, deviations: np.ndarray) -> np.ndarray:
+        """The distance per measure of rows whose ``deviations`` come from `complete`."""
+        squared = np.abs((deviations @ self.precision * deviations).sum(axis=1))
+        return np.sqrt(squared / np.maximum((~np.isnan(values)).sum(axis=1), 1))
 
+    def improved(self, moments: np.ndarray) -> "ReadingModel":
+        """The model that best fits the weighted moments of the deviations from this one."""
+        moments = moments / moments[0, 0]
+        shift = moments[0, 1:]
+        return self.from_scatter(self.centre + shift, moments[1:, 1:] - np.outer(shift, shift))
+
+
+def fit_reading_model(
+    readings: DataFrame, tolerance: float = 1e-3, start_rows: int = 10_000
+) -> ReadingModel:
+    """Fit the model to all readings, until a pass moves their scores by less than ``tolerance``.
 
-def fit_reading_model(readings: DataFrame, passes: int = 3) -> ReadingModel:
-    """Fit the model to all readings, starting from measures that are independent."""
+    That is a share, as a root mean square. The fit starts from one to at most ``start_rows``
+    readings, which affects how long it takes but not where it ends.
+    """
     measures = readings.selectExpr(*MEASURES)
     counts, sums, squares = _sum_over_rows(measures, _marginal_moments, (3, _WIDTH))
     centre = sums / np.maximum(counts, 1)
     variances = np.where(counts > 0, np.abs(squares / np.maximum(counts, 1) - centre**2), 1)
-    model = ReadingModel.from_scatter(centre, np.diag(variances))
+    independent = ReadingModel.from_scatter(centre, np.diag(variances))
+    if not counts.any():
+        return independent
 
-    for _ in range(passes if counts.any() else 0):
-        moments = _sum_over_rows(measures, model.weighted_moments, (_WIDTH + 1, _WIDTH + 1))
-        moments /= moments[0, 0]
-        shift = moments[0, 1:]
-        scatter = moments[1:, 1:] - np.outer(shift, shift)
-        model = ReadingModel.from_scatter(model.centre + shift, scatter)
-    return model
+    sample = _logarithms(readings.orderBy(F.xxhash64(*READING_KEYS)).limit(start_rows).toArrow())
+    start = _converge(independent, lambda summarize: summarize(sample), tolerance / 4)
+    over_all_rows = partial(_sum_over_rows, measures, shape=(_WIDTH + 2, _WIDTH + 1))
+    return _converge(start, over_all_rows, tolerance)
 
 
 def score_readings(readings: DataFrame, model: ReadingModel) -> DataFrame:
@@ -104,7 +112,7 @@ def score_readings(readings: DataFrame, model: ReadingModel) -> DataFrame:
             counts = present.sum(axis=1, dtype=np.int32)
             deviations, _ = model.complete(values)
             pull = deviations @ model.precision
-            distance = np.sqrt(np.abs((pull * deviations).sum(axis=1)) / np.maximum(counts, 1))
+            distance = model.scores(values, deviations)
             surprise = np.where(present, np.abs(pull) / np.sqrt(np.diag(model.precision)), -1)
             top = pa.array(MEASURES).take(pa.array(surprise.argmax(axis=1), mask=counts == 0))
             yield (
@@ -117,7 +125,37 @@ def score_readings(readings: DataFrame, model: ReadingModel) -> DataFrame:
     return readings.selectExpr(*READING_COLUMNS).mapInArrow(score, _SCORES)
 
 
-def _logarithms(batch: pa.RecordBatch) -> np.ndarray:
+def _converge(model: ReadingModel, add_up: Callable, tolerance: float) -> ReadingModel:
+    """Improve ``model`` in passes; ``add_up`` sums a function's results over batches of rows."""
+    previous = None
+    while True:
+        sums = add_up(partial(_pass_sums, model, previous))
+        rows, squared_change = sums[-1, :2]
+        if previous and squared_change <= rows * tolerance**2:
+            return model.improved(sums[:-1])
+        previous, model = model, model.improved(sums[:-1])
+
+
+def _pass_sums(
+    model: ReadingModel, previous: ReadingModel | None, values: np.ndarray
+) -> np.ndarray:
+    """The rows' total weight, sums and products in one matrix; unusual rows weigh little.
+
+    A last row counts the rows, and sums the squared changes of their scores since ``previous``.
+    """
+    deviations, open_covariance = model.complete(values)
+    scores, counts = model.scores(values, deviations), (~np.isnan(values)).sum(axis=1)
+    weights = (_DEGREES_OF_FREEDOM + counts) / (_DEGREES_OF_FREEDOM + counts * scores**2)
+    extended = np.column_stack([np.ones(len(values)), deviations])
+    sums = np.vstack([(extended.T * weights) @ extended, np.zeros(_WIDTH + 1)])
+    sums[1:-1, 1:] += open_covariance
+    if previous:
+        before = previous.scores(values, previous.complete(values)[0])
+        sums[-1, :2] = len(values), np.sum(((scores - before) / np.maximum(before, 1)) ** 2)
+    return sums
+
+
+def _logarithms(batch: pa.RecordBatch | pa.Table) -> np.ndarray:
     values = np.column_stack([batch[name].to_numpy(zero_copy_only=False) for name in MEASURES])
     return np.sign(values) * np.log1p(np.abs(values))
 

@@ -5,14 +5,14 @@ can hold, and a pass over them for every step of the optimization would be slow.
 its pairs by a and by their residual from the current line, and the line is refitted on the bins'
 centres, whose number is bounded.
 
-The loss is convex, so for any line it is no greater on the centres than on the pairs. The best loss
-on the centres is thus a lower bound for the true minimum, and a sensor is finished when the exact
-loss of its line is within the tolerance of that bound. Usually that takes two passes.
+Either way, a line is returned only once its exact loss is within the tolerance of a proven lower
+bound, which comes from the dual problem. The loss is convex, so a bound for the centres also holds
+for the pairs. The bins get finer until the proof succeeds, which usually takes two passes.
 """
 
-import logging
 from collections.abc import Callable
 from functools import reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -23,16 +23,12 @@ from motevault.functions.measures import PM25_RANGE, in_range_sql
 from motevault.scratch import materialize, materialize_counted
 from motevault.session import task_count
 
-logger = logging.getLogger(__name__)
-
 RELATIVE_TOLERANCE = 5e-4
 ABSOLUTE_TOLERANCE = 5e-7
 MAX_UNBINNED_PAIRS = 50_000
 
 # Bins are about 3% of their value wide at first, and get finer with every pass.
 _BINS_PER_LOG_UNIT = 32
-_MAX_PASSES = 12
-_MAX_STEPS = 500
 
 # How much curvature the pairs outside the quadratic zone lend to a step. At 1 the step is that of
 # reweighted least squares, which never fails; near 0 it is Newton's, which finishes at once.
@@ -69,7 +65,7 @@ def fit_channels(
 
 def _fit_in_passes(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     results = []
-    for number in range(1, _MAX_PASSES + 1):
+    for number in count(1):
         refitted = _refit(pairs.join(lines, "sensor"), _BINS_PER_LOG_UNIT * number)
         fits, unfinished = materialize_counted(refitted, where=~F.col("finished"))
         if not unfinished:
@@ -77,8 +73,6 @@ def _fit_in_passes(pairs: DataFrame, lines: DataFrame) -> DataFrame:
         results.append(fits.where("finished"))
         fits = fits.where("NOT finished")
         lines = fits.selectExpr("sensor", "next_slope AS slope", "next_intercept AS intercept")
-    else:
-        logger.warning("The lines of %d sensor(s) are not proven to be the best", unfinished)
     return reduce(DataFrame.union, results, fits).drop("finished", "next_slope", "next_intercept")
 
 
@@ -108,46 +102,54 @@ def _per_sensor(points: DataFrame, fit: Callable[[pa.Table], dict], schema: str)
 
 
 def _fit_pairs(points: pa.Table) -> dict:
-    a, b, copies = (points[name].to_numpy() for name in ("a", "b", "copies"))
-    start = points["slope"][0].as_py(), points["intercept"][0].as_py()
-    slope, intercept, loss = _minimize(a, b, copies / copies.sum(), *start)
-    return {
-        "sensor": points["sensor"][0].as_py(),
-        "pair_count": int(copies.sum()),
-        "slope": slope,
-        "intercept": intercept,
-        "mean_loss": loss,
-    }
+    return _best_line(points)[0]
 
 
 def _fit_bins(bins: pa.Table) -> dict:
     """The current line with its exact loss, whether that will do, and the line to try next."""
-    best = _fit_pairs(bins)
+    best, bound = _best_line(bins)
     loss = float(bins["loss"].to_numpy().sum()) / best["pair_count"]
     return best | {
         "slope": bins["slope"][0].as_py(),
         "intercept": bins["intercept"][0].as_py(),
         "mean_loss": loss,
-        "finished": loss <= best["mean_loss"] * (1 + RELATIVE_TOLERANCE) + ABSOLUTE_TOLERANCE,
+        "finished": _is_proven(loss, bound),
         "next_slope": best["slope"],
         "next_intercept": best["intercept"],
     }
 
 
-def _minimize(
-    a: np.ndarray, b: np.ndarray, share: np.ndarray, slope: float, intercept: float
-) -> tuple[float, float, float]:
-    """The slope, intercept and loss of the best line through weighted points, from a start."""
+def _is_proven(loss: float, lower_bound: float) -> bool:
+    return loss <= lower_bound * (1 + RELATIVE_TOLERANCE) + ABSOLUTE_TOLERANCE
+
+
+def _best_line(points: pa.Table) -> tuple[dict, float]:
+    """The proven best line through weighted points, and the bound that proves it."""
+    a, b, copies = (points[name].to_numpy() for name in ("a", "b", "copies"))
+    sensor, slope, intercept = (points[key][0].as_py() for key in ("sensor", "slope", "intercept"))
+    share = copies / copies.sum()
     centre = share @ a
     design = np.stack([a - centre, np.ones_like(a)])
-    line = np.array([slope, intercept + slope * centre])
+    line, loss = _minimize(design, b, share, np.array([slope, intercept + slope * centre]))
+
+    bound = _lower_bound(design, b - line @ design, share)
+    if not _is_proven(loss, bound):
+        raise ArithmeticError(f"No line can be proven to be the best for sensor {sensor}")
+    fit = {"slope": float(line[0]), "intercept": float(line[1] - line[0] * centre)}
+    return {"sensor": sensor, "pair_count": int(copies.sum()), **fit, "mean_loss": loss}, bound
+
+
+def _minimize(
+    design: np.ndarray, b: np.ndarray, share: np.ndarray, line: np.ndarray
+) -> tuple[np.ndarray, float]:
+    """Improve ``line`` for as long as any step lowers its loss."""
 
     def losses(lines: np.ndarray) -> np.ndarray:
         size = np.abs(b - lines @ design)
         return np.where(size <= 1, size * size / 2, size - 0.5) @ share
 
     loss = losses(line)
-    for _ in range(_MAX_STEPS):
+    while True:
         residual = b - line @ design
         inside = np.abs(residual) <= 1
         weight = share / np.maximum(np.abs(residual), 1)
@@ -157,7 +159,19 @@ def _minimize(
         trials = line + np.linalg.pinv(curvatures, hermitian=True) @ (design @ (weight * residual))
         trial_losses = losses(trials)
         best = trial_losses.argmin()
-        if trial_losses[best] >= loss * (1 - 1e-12):
-            break
+        if trial_losses[best] >= loss * (1 - 1e-14):
+            return line, float(loss)
         line, loss = trials[best], trial_losses[best]
-    return float(line[0]), float(line[1] - line[0] * centre), float(loss)
+
+
+def _lower_bound(design: np.ndarray, residual: np.ndarray, share: np.ndarray) -> float:
+    """A loss that no line can beat.
+
+    A residual r costs at least p * r - p * p / 2 for any pull p from -1 to 1. If the pulls are in
+    balance, the sum of those terms is the same for every line.
+    """
+    pull = np.clip(residual, -1, 1)
+    weighted = design * share
+    pull -= np.linalg.pinv(weighted @ design.T, hermitian=True) @ (weighted @ pull) @ design
+    pull /= max(np.abs(pull).max(), 1)
+    return float(share @ (pull * residual - pull * pull / 2))

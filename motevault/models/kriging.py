@@ -2,12 +2,11 @@
 
 Log PM2.5 is modelled as a trend in elevation plus a field whose correlation fades exponentially
 with distance. Stations are first averaged per map cell, so every station contributes while the
-grid, and not the density of the network, bounds the size of each kriging system. The map is then
-solved in tiles, each from the cells in and around it.
+grid, and not the density of the network, bounds the size of each kriging system. Each cell is then
+estimated from all occupied cells within one search radius. Tiles only share out that work.
 """
 
 from dataclasses import dataclass
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -23,20 +22,26 @@ from motevault.operators.spatial import (
     SITE,
     grid_cells_within,
     inverse_distance_mean,
+    join_within,
 )
-from motevault.scratch import materialize
+from motevault.scratch import materialize, release
 from motevault.session import task_count
 
-# A tile is 5 by 5 cells for one week, and draws on a margin of 3 cells on every side.
-_TILE_CELLS = 5
-_MARGIN_CELLS = 3
+# The search radius is the distance at which the correlation has faded to 5%, within these limits.
+# The lower one reaches the occupied cell of any station that puts a cell on the map.
+SEARCH_LIMITS_KM = (35.0, 50.0)
+_RANGES_TO_FADE = 3
+
 _TILE_HOURS = 168
 _TILE = ["tile_row", "tile_column", "week"]
 _CELLS_AROUND_EARTH = 360 * CELLS_PER_DEGREE
+# Spark picks a tile's cells generously, so that rounding cannot hide one from the exact test.
+_TILE_SLACK_KM = 0.01
 
 _LAG_BIN_KM = 3
 _CANDIDATE_RANGES_KM = np.geomspace(2, 200, 25)
 _LEAST_VARIANCE = 1e-4
+_VARIOGRAM_PARAMETERS = 3
 
 # The interval from pm25_low to pm25_high is meant to hold 90% of what a station there would read.
 _INTERVAL_DEVIATIONS = 1.645
@@ -50,13 +55,15 @@ _ESTIMATES = (
 class SpatialModel:
     """The trend of log PM2.5 per metre of elevation, and the variogram of what remains.
 
-    The defaults stand in for a network too sparse to estimate them.
+    ``lag_bins`` is the number of different distances at which the network shows that variogram.
     """
 
-    elevation_slope: float = 0.0
-    nugget: float = 0.05
-    sill: float = 0.2
-    range_km: float = 30.0
+    elevation_slope: float
+    nugget: float
+    sill: float
+    range_km: float
+    search_km: float
+    lag_bins: int
 
     def covariance(self, distances_km: np.ndarray) -> np.ndarray:
         return self.sill * np.exp(-distances_km / self.range_km)
@@ -64,14 +71,8 @@ class SpatialModel:
 
 def cell_levels(hourly: DataFrame, positions: DataFrame) -> DataFrame:
     """The mean log PM2.5 (``level``) per occupied cell and hour, at the mean of its stations."""
-    scale = CELLS_PER_DEGREE
-    placed = positions.selectExpr(
-        "*",
-        f"int(least(floor(lat * {scale}), {90 * scale - 1})) AS lat_index",
-        f"int({_wrapped(f'floor(lon * {scale})')}) AS lon_index",
-    )
     return (
-        hourly.join(placed, "station")
+        hourly.join(_with_cell(positions), "station")
         .groupBy(*GRID_CELL, hour_number("hour_start").alias("hour"))
         .agg(
             F.expr("count(*) AS stations"),
@@ -81,38 +82,15 @@ def cell_levels(hourly: DataFrame, positions: DataFrame) -> DataFrame:
     )
 
 
-def fit_spatial_model(levels: DataFrame) -> SpatialModel:
-    """Estimate trend and variogram from the differences between nearby cells in the same hour."""
-    steps = range(-_MARGIN_CELLS, _MARGIN_CELLS + 1)
-    offsets = ", ".join(f"struct{step}" for step in product(steps, steps) if step > (0, 0))
-    shifted = levels.selectExpr("*", f"inline(array({offsets})) AS (north, east)").selectExpr(
-        "lat_index + north AS lat_index",
-        f"{_wrapped('lon_index + east')} AS lon_index",
-        "hour",
-        *(f"{name} AS near_{name}" for name in (*SITE, "elevation", "level")),
-    )
-    lags = (
-        # The optimizer does not see that the offsets multiply a side, and might broadcast it.
-        levels.hint("shuffle_hash")
-        .join(shifted, [*GRID_CELL, "hour"])
-        .select(
-            distance_km().alias("distance"),
-            F.expr("level - near_level AS change"),
-            F.expr("coalesce(elevation - near_elevation, 0) AS climb"),
-        )
-        .groupBy(F.expr(f"floor(distance / {_LAG_BIN_KM})"))
-        .agg(
-            F.count("*"),
-            *map(F.expr, ("avg(distance)", "avg(change * change)", "avg(change * climb)")),
-            F.expr("avg(climb * climb)"),
-        )
-        # The margin is under 70 km across, which makes two dozen bins at most.
-        .collect()
-    )
-    if len(lags) < 3:
-        return SpatialModel()
+def fit_spatial_model(
+    levels: DataFrame, search_limits_km: tuple[float, float] = SEARCH_LIMITS_KM
+) -> SpatialModel:
+    """Estimate trend and variogram from the differences between cells in the same hour.
 
-    _, pairs, distance, change_squared, change_by_climb, climb_squared = np.array(lags, float).T
+    All pairs that could meet in one kriging system count: those within twice the widest radius.
+    """
+    lags = _lags(levels, 2 * search_limits_km[1])
+    pairs, distance, change_squared, change_by_climb, climb_squared = lags.T
     slope = pairs @ change_by_climb / (pairs @ climb_squared) if climb_squared.any() else 0.0
     semivariance = (change_squared - 2 * slope * change_by_climb + slope**2 * climb_squared) / 2
 
@@ -122,65 +100,111 @@ def fit_spatial_model(levels: DataFrame) -> SpatialModel:
         parts = np.linalg.lstsq(shape * weight[:, None], semivariance * weight)[0]
         parts = np.maximum(parts, _LEAST_VARIANCE)
         misfit = pairs @ (shape @ parts - semivariance) ** 2
-        return misfit, SpatialModel(float(slope), *parts.tolist(), float(range_km))
+        search_km = float(np.clip(_RANGES_TO_FADE * range_km, *search_limits_km))
+        return misfit, SpatialModel(float(slope), *parts.tolist(), range_km, search_km, len(lags))
 
-    return min(map(fit, _CANDIDATE_RANGES_KM), key=lambda candidate: candidate[0])[1]
+    return min(map(fit, _CANDIDATE_RANGES_KM.tolist()), key=lambda candidate: candidate[0])[1]
 
 
-def terrain_grid(positions: DataFrame, radius_km: float = NEIGHBOUR_KM) -> DataFrame:
-    """The map cells near any station, with an ``elevation`` interpolated from the stations' own."""
+def terrain_grid(
+    positions: DataFrame, terrain_cells: DataFrame, radius_km: float = NEIGHBOUR_KM
+) -> DataFrame:
+    """The map cells near any station, with their ``elevation``.
+
+    Where ``terrain_cells`` has none, it is interpolated from the stations' own.
+    """
     sites = positions.groupBy(*SITE).agg(
         F.expr("nullif(count(elevation), 0) AS stations"), F.expr("avg(elevation) AS elevation")
     )
+    ground = terrain_cells.selectExpr("latitude AS lat", "longitude AS lon", "elevation")
+    surveyed = _with_cell(ground.where("abs(lat) <= 90 AND abs(lon) <= 180")).groupBy(*GRID_CELL)
     return (
         grid_cells_within(sites, radius_km)
         .groupBy(*GRID_CELL)
-        .agg(inverse_distance_mean("elevation").alias("elevation"))
+        .agg(inverse_distance_mean("elevation").alias("interpolated"))
+        .join(surveyed.agg(F.expr("avg(elevation) AS known")), GRID_CELL, "left")
+        .selectExpr(*GRID_CELL, "coalesce(known, interpolated) AS elevation")
     )
 
 
-def krige(levels: DataFrame, terrain: DataFrame, model: SpatialModel) -> DataFrame:
-    """The estimate and its 90% interval for every ``terrain`` cell and hour with data nearby."""
-
-    def tiles_reached(index: str) -> str:
-        first, last = (f"floor(({index} {sign} {_MARGIN_CELLS}) / {_TILE_CELLS})" for sign in "-+")
-        return f"explode(sequence({first}, {last}))"
+def krige(
+    levels: DataFrame, terrain: DataFrame, model: SpatialModel, tile_cells: int = 5
+) -> DataFrame:
+    """The estimate and its 90% interval for every ``terrain`` cell and hour with data in reach.
 
-    sources = (
-        levels.selectExpr("*", f"{tiles_reached('lat_index')} AS tile_row")
-        .selectExpr("*", f"{tiles_reached('lon_index')} AS tile")
-        .selectExpr(
-            "* EXCEPT (tile)",
-            f"{_wrapped('tile', _CELLS_AROUND_EARTH // _TILE_CELLS)} AS tile_column",
-            f"floor(hour / {_TILE_HOURS}) AS week",
-        )
-    )
+    The interval is null if the network shows too few distances to determine a variogram. A task
+    solves a week of ``tile_cells`` by ``tile_cells`` cells at a time, which affects no result.
+    """
+    tile = [f"floor({index} / {tile_cells}) AS {name}" for index, name in zip(GRID_CELL, _TILE)]
+    reach = grid_cells_within(_occupied_cells(levels), model.search_km + _TILE_SLACK_KM)
+    tiles = materialize(reach.selectExpr("cell.*", *tile).distinct())
+    sources = levels.join(tiles, GRID_CELL).selectExpr("*", f"floor(hour / {_TILE_HOURS}) AS week")
     targets = materialize(
-        terrain.selectExpr(
-            "*",
-            f"floor(lat_index / {_TILE_CELLS}) AS tile_row",
-            f"floor(lon_index / {_TILE_CELLS}) AS tile_column",
-        ).join(sources.select(*_TILE).distinct(), _TILE[:2])
+        terrain.selectExpr("*", *tile).join(sources.select(*_TILE).distinct(), _TILE[:2])
     )
     tasks = task_count(levels.sparkSession)
     by_tile = [side.repartition(tasks, *_TILE).groupBy(*_TILE) for side in (sources, targets)]
     estimates = by_tile[0].cogroup(by_tile[1]).applyInArrow(
         lambda known, wanted: _solve_tile(known, wanted, model), _ESTIMATES
     )
+    uncertainty = {
+        "pm25_low": f"greatest(expm1(level - {_INTERVAL_DEVIATIONS} * error), 0)",
+        "pm25_high": f"greatest(expm1(level + {_INTERVAL_DEVIATIONS} * error), 0)",
+        "log_standard_error": "error",
+    }
+    determined = model.lag_bins >= _VARIOGRAM_PARAMETERS
     return estimates.selectExpr(
         f"timestamp_seconds(hour * {SECONDS_PER_HOUR}) AS hour_start",
         *GRID_CELL,
         "station_count",
         "greatest(expm1(level), 0) AS pm25",
-        f"greatest(expm1(level - {_INTERVAL_DEVIATIONS} * error), 0) AS pm25_low",
-        f"greatest(expm1(level + {_INTERVAL_DEVIATIONS} * error), 0) AS pm25_high",
-        "error AS log_standard_error",
+        *(f"if({determined}, {value}, NULL) AS {name}" for name, value in uncertainty.items()),
+    )
+
+
+def _with_cell(points: DataFrame) -> DataFrame:
+    scale, half = CELLS_PER_DEGREE, _CELLS_AROUND_EARTH // 2
+    return points.selectExpr(
+        "*",
+        f"int(least(floor(lat * {scale}), {90 * scale - 1})) AS lat_index",
+        f"int(pmod(floor(lon * {scale}) + {half}, {2 * half}) - {half}) AS lon_index",
     )
 
 
-def _wrapped(index: str, period: int = _CELLS_AROUND_EARTH) -> str:
-    """An east-west index brought back into its range after crossing the date line."""
-    return f"pmod({index} + {period // 2}, {period}) - {period // 2}"
+def _occupied_cells(levels: DataFrame) -> DataFrame:
+    """Each ``cell`` that ever has a level, at the position of its centre."""
+    centre = (f"({i} + 0.5D) / {CELLS_PER_DEGREE} AS {axis}" for i, axis in zip(GRID_CELL, SITE))
+    return levels.select(*GRID_CELL).distinct().selectExpr("struct(*) AS cell", *centre)
+
+
+def _lags(levels: DataFrame, reach_km: float) -> np.ndarray:
+    """The number of pairs and their mean differences, in one row per few km up to ``reach_km``."""
+    cells = materialize(_occupied_cells(levels))
+    pairs = materialize(
+        join_within(cells, cells.withColumnRenamed("cell", "near_cell"), reach_km)
+        .where("cell < near_cell")
+        .select("cell.*", "near_cell")
+    )
+    near = levels.selectExpr(
+        "struct(lat_index, lon_index) AS near_cell",
+        "hour",
+        *(f"{name} AS near_{name}" for name in (*SITE, "elevation", "level")),
+    )
+    means = ("distance", "change * change", "change * climb", "climb * climb")
+    bins = (
+        levels.join(pairs, GRID_CELL)
+        .join(near, ["near_cell", "hour"])
+        .select(
+            distance_km().alias("distance"),
+            F.expr("level - near_level AS change"),
+            F.expr("coalesce(elevation - near_elevation, 0) AS climb"),
+        )
+        .groupBy(F.expr(f"floor(distance / {_LAG_BIN_KM})"))
+        .agg(F.count("*"), *(F.expr(f"avg({value})") for value in means))
+        .collect()
+    )
+    release(cells, pairs)
+    return np.array([row[1:] for row in bins], float).reshape(-1, 1 + len(means))
 
 
 def _points_km(lat: np.ndarray, lon: np.ndarray) -> np.ndarray:
@@ -189,60 +213,67 @@ def _points_km(lat: np.ndarray, lon: np.ndarray) -> np.ndarray:
     return EARTH_RADIUS_KM * np.stack(unit, axis=-1)
 
 
+def _centres_km(cells: pa.Table) -> np.ndarray:
+    return _points_km(*((cells[index].to_numpy() + 0.5) / CELLS_PER_DEGREE for index in GRID_CELL))
+
+
 def _chords_km(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     squared = 2 * (EARTH_RADIUS_KM**2 - points @ np.swapaxes(others, -1, -2))
     return np.sqrt(np.maximum(squared, 0))
 
 
 def _solve_tile(known: pa.Table, wanted: pa.Table, model: SpatialModel) -> pa.Table:
-    """Ordinary kriging of the detrended levels, for all hours of a tile in one batch.
-
-    Every hour's system has a slot for each of the tile's cells. A cell without a value in that hour
-    is coupled to nothing, and so gets no weight.
-    """
+    """Lay the known levels out by hour and cell, and estimate each wanted cell from its own."""
     hours, hour_slot = np.unique(known["hour"].to_numpy(), return_inverse=True)
     cell_ids = known["lat_index"].to_numpy() * _CELLS_AROUND_EARTH + known["lon_index"].to_numpy()
-    cells, cell_slot = np.unique(cell_ids, return_inverse=True)
+    _, firsts, cell_slot = np.unique(cell_ids, return_index=True, return_inverse=True)
 
-    def slots(values: np.ndarray | float) -> np.ndarray:
-        filled = np.zeros((len(hours), len(cells)))
-        filled[hour_slot, cell_slot] = values
+    def slots(name: str) -> np.ndarray:
+        filled = np.zeros((len(hours), len(firsts)))
+        filled[hour_slot, cell_slot] = known[name].to_numpy()
         return filled
 
-    # Whatever lacks an elevation is placed at the tile's mean, where the trend adds nothing.
-    heights = known["elevation"].to_numpy()
-    base = np.nanmean(heights) if not np.isnan(heights).all() else np.nan
-    known_trend, wanted_trend = (
-        model.elevation_slope * np.nan_to_num(side["elevation"].to_numpy() - base)
-        for side in (known, wanted)
-    )
-    rows, columns = (wanted[name].to_numpy() for name in GRID_CELL)
-    centres = _points_km((rows + 0.5) / CELLS_PER_DEGREE, (columns + 0.5) / CELLS_PER_DEGREE)
-    points = _points_km(*(slots(known[name].to_numpy()) for name in SITE))
-    present = slots(1.0)[:, :, None]
+    stations, levels, heights = map(slots, ("stations", "level", "elevation"))
+    points, occupied = _points_km(*map(slots, SITE)), _centres_km(known.take(firsts))
+
+    def estimate(cell: dict, centre: np.ndarray) -> pa.Table:
+        near = np.linalg.norm(occupied - centre, axis=1) <= model.search_km
+        covered = stations[:, near].any(axis=1)
+        used = np.ix_(covered, near)
+        weights, variance = _weights(points[used], stations[used] > 0, centre, model)
+        # A level is carried to the cell's height; where either height is unknown it stays as it is.
+        climbs = np.nan_to_num(np.array(cell["elevation"], float) - heights[used])
+        return pa.table(
+            {
+                "hour": hours[covered],
+                **{index: np.full(covered.sum(), cell[index], np.int32) for index in GRID_CELL},
+                "station_count": stations[used].sum(axis=1).astype(np.int64),
+                "level": (weights * (levels[used] + model.elevation_slope * climbs)).sum(axis=1),
+                "error": np.sqrt(variance),
+            }
+        )
+
+    estimates = list(map(estimate, wanted.to_pylist(), _centres_km(wanted)))
+    return pa.concat_tables(estimates) if estimates else pa.table({})
+
 
-    among = model.covariance(_chords_km(points, points)) * present * np.swapaxes(present, 1, 2)
-    towards = model.covariance(_chords_km(points, centres)) * present
+def _weights(
+    points: np.ndarray, present: np.ndarray, target: np.ndarray, model: SpatialModel
+) -> tuple[np.ndarray, np.ndarray]:
+    """The weights and the variance of ordinary kriging at ``target``, for all hours in one batch.
+
+    A point that is not ``present`` in an hour is coupled to nothing, and so gets no weight.
+    """
+    among = model.covariance(_chords_km(points, points)) * present[:, None] * present[:, :, None]
+    towards = model.covariance(np.linalg.norm(points - target, axis=2)) * present
     solved = np.linalg.solve(
-        among + model.nugget * np.eye(len(cells)), np.concatenate([present, towards], axis=2)
+        among + model.nugget * np.eye(present.shape[1]), np.stack([present, towards], axis=2)
     )
     # Whatever weight the covariances leave over goes to the hour's estimated mean.
-    to_mean, simple = solved[:, :, :1], solved[:, :, 1:]
-    left_over = 1 - simple.sum(axis=1)
-    mean_precision = to_mean.sum(axis=1)
-    weights = simple + to_mean * (left_over / mean_precision)[:, None, :]
-    residuals = slots(known["level"].to_numpy() - known_trend)
+    to_mean, simple = solved[:, :, 0], solved[:, :, 1]
+    left_over, mean_precision = 1 - simple.sum(axis=1), to_mean.sum(axis=1)
     variance = model.sill + model.nugget - (simple * towards).sum(axis=1)
-    variance += left_over**2 / mean_precision
-
-    stations = slots(known["stations"].to_numpy()).sum(axis=1).astype(np.int64)
-    return pa.table(
-        {
-            "hour": np.repeat(hours, len(rows)),
-            "lat_index": np.tile(rows, len(hours)),
-            "lon_index": np.tile(columns, len(hours)),
-            "station_count": np.repeat(stations, len(rows)),
-            "level": (np.einsum("hc,hct->ht", residuals, weights) + wanted_trend).ravel(),
-            "error": np.sqrt(variance).ravel(),
-        }
+    return (
+        simple + to_mean * (left_over / mean_precision)[:, None],
+        variance + left_over**2 / mean_precision,
     )

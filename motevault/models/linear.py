@@ -1,31 +1,24 @@
-"""Linear regression whose result is an ordinary column expression."""
+"""Ridge regression whose result is an ordinary column expression."""
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Keeps the fit well defined when features are constant or repeat each other.
-_RIDGE_PENALTY = 1e-3
-_MIN_ROWS_PER_FEATURE = 5
+# The prior that all weights are zero counts as much as this many rows.
+_PRIOR_ROWS = 1.0
 
 
 def fit_linear(training: DataFrame, features: Sequence[str], label: str) -> Column:
-    """The least-squares prediction of ``label`` from the ``features`` columns.
+    """The prediction of ``label`` from the ``features`` columns, fitted in one pass.
 
-    With too few rows to learn from it predicts zero, so labels should be phrased as corrections.
-    ``training`` is read more than once and should be a stored table.
+    It starts at zero and approaches least squares as the rows grow in number, so labels should be
+    phrased as corrections, and features should vary by about one.
     """
-    spread, rows = training.selectExpr(f"stddev_pop({label})", "count(*)").first()
-    if rows < _MIN_ROWS_PER_FEATURE * len(features):
-        return F.lit(0.0)
-    if not spread:
-        return F.lit(training.first()[label])
-
-    assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(training)
-    regression = LinearRegression(labelCol=label, regParam=_RIDGE_PENALTY, solver="normal")
-    model = regression.fit(assembled.select("features", label))
-    terms = zip(model.coefficients.toArray().tolist(), features, strict=True)
-    return F.expr(" + ".join([f"{model.intercept!r}D", *(f"{w!r}D * {name}" for w, name in terms)]))
+    terms = ["1D", *features]
+    products = (f"coalesce(sum({a} * {b}), 0)" for a in terms for b in [*terms, label])
+    sums = np.reshape(training.selectExpr(*products).first(), (len(terms), -1))
+    weights = np.linalg.solve(sums[:, :-1] + _PRIOR_ROWS * np.eye(len(terms)), sums[:, -1])
+    weighted = zip(weights.tolist(), terms, strict=True)
+    return F.expr(" + ".join(f"{weight!r}D * {term}" for weight, term in weighted))

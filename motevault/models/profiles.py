@@ -10,6 +10,8 @@ from motevault.scratch import materialize
 
 # One start of k-means often ends with an outlier as a cluster of its own.
 _STARTS = 5
+# K-means always comes to rest, so nothing but that ends a start.
+_UNLIMITED = 2**31 - 1
 
 
 def station_profiles(hourly: DataFrame) -> DataFrame:
@@ -48,7 +50,7 @@ def _assign(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
         return profiles.withColumn("cluster_id", F.lit(0))
 
     points = profiles.withColumn("features", array_to_vector("profile"))
-    means = KMeans(k=clusters, initSteps=clusters, maxIter=100, predictionCol="cluster_id")
+    means = KMeans(k=clusters, initSteps=clusters, maxIter=_UNLIMITED, predictionCol="cluster_id")
     models = [means.setSeed(seed + start).fit(points) for start in range(_STARTS)]
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")

@@ -12,9 +12,11 @@ from motevault.operators.spatial import station_positions
 from motevault.schema import INPUT_TABLES
 from motevault.scratch import scratch_folder
 from motevault.session import configure
+from motevault.sources.tables import read_or_empty
 
 RUN_DATE = date(2025, 10, 15)
-BUCKET_BASE = "https://archive.example/air-quality"
+KEY_PREFIX = "air-quality"
+BUCKET_BASE = f"https://archive.example/{KEY_PREFIX}"
 
 # The day that range reads look at. Models learn from the days before it and are applied from it on.
 STUDY_DAY = date(2025, 10, 7)
@@ -33,6 +35,10 @@ class Inputs:
         """One of `motevault.schema.INPUT_TABLES`, read with its declared schema."""
         return self._spark.read.schema(INPUT_TABLES[name]).parquet(f"{self._folder}/{name}.parquet")
 
+    def optional_table(self, name: str) -> DataFrame:
+        """Like `table`, but without rows if the folder lacks it."""
+        return read_or_empty(self._spark, f"{self._folder}/{name}.parquet", INPUT_TABLES[name])
+
     def readings(self) -> DataFrame:
         return self.table("readings")
 

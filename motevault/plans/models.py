@@ -58,5 +58,5 @@ def kriged_pm25_surface(spark: SparkSession, tables: str) -> DataFrame:
     inputs = Inputs(spark, tables)
     positions = materialize(inputs.positions())
     levels = materialize(kriging.cell_levels(inputs.hourly_pm25(), positions))
-    terrain = materialize(kriging.terrain_grid(positions))
+    terrain = materialize(kriging.terrain_grid(positions, inputs.optional_table("terrain_cells")))
     return kriging.krige(levels, terrain, kriging.fit_spatial_model(levels))

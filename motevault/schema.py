@@ -75,6 +75,7 @@ INPUT_TABLES = {
     ),
     "monitor_hours": MONITOR_HOURS,
     "field_checks": "check_id bigint, sensor string, date date, verdict string",
+    "terrain_cells": "cell_id bigint, latitude double, longitude double, elevation double",
     "variable_catalog": (
         "variable_name string, label string, charted boolean, min_valid double, max_valid double"
     ),

@@ -5,6 +5,7 @@ from datetime import timedelta
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,6 +18,7 @@ from motevault.models import (
     kriging,
     profiles,
 )
+from motevault.models.linear import fit_linear
 from motevault.plans import models
 from motevault.plans.inputs import STUDY_DAY, STUDY_START, Inputs
 from tests import planted
@@ -64,6 +66,16 @@ def test_calibration_ignores_later_references_and_needs_none(spark, awkward_tabl
     assert_same_rows(calibrated(monitors.limit(0)), rows_of(later_hours))
 
 
+def test_a_linear_fit_trusts_its_rows_a_little_more_with_each_one(spark):
+    def predicted(rows: int) -> float:
+        training = spark.range(rows).selectExpr("1D AS feature", "3D AS label")
+        prediction = fit_linear(training, ["feature"], "label")
+        return spark.range(1).selectExpr("1D AS feature").select(prediction).first()[0]
+
+    sizes = [0, 1, 4, 5, 1000]
+    assert list(map(predicted, sizes)) == pytest.approx([3 * n / (n + 0.5) for n in sizes])
+
+
 def test_the_forecast_beats_repeating_the_current_value(spark, healthy_tables):
     result = models.forecast_pm25(spark, healthy_tables).toPandas()
     assert (result.forecast_pm25 >= 0).all()
@@ -186,6 +198,19 @@ def test_robust_lines_reach_the_true_minimum(spark, max_unbinned):
         assert fit.mean_loss <= least_huber_loss(*pairs) * 1.001 + 1e-6, fit.sensor
 
 
+def test_the_bound_holds_for_any_line_and_an_unproven_line_is_refused(monkeypatch):
+    chance = np.random.default_rng(6)
+    a, b = chance.uniform(0, 50, (2, 80))
+    design, least = np.stack([a, np.ones(80)]), least_huber_loss(a, b)
+    for line in chance.normal(0, 3, (20, 2)):
+        assert channel_fit._lower_bound(design, b - line @ design, np.full(80, 1 / 80)) <= least
+
+    monkeypatch.setattr(channel_fit, "_minimize", lambda *problem: (problem[-1], 1.01 * least))
+    points = pd.DataFrame({"a": a, "b": b, "copies": 1, "sensor": "s", "slope": 1, "intercept": 0})
+    with pytest.raises(ArithmeticError):
+        channel_fit._fit_pairs(pa.table(points))
+
+
 def test_every_sensor_with_enough_pairs_gets_its_best_line(spark, awkward_tables):
     rows = pd.read_parquet(f"{awkward_tables}/readings.parquet")
     pairs = rows[rows.pm2_5_atm_a.between(0, 1000) & rows.pm2_5_atm_b.between(0, 1000)]
@@ -212,6 +237,18 @@ def test_a_plausible_value_that_contradicts_the_others_scores_high(spark, health
     assert (unusual.top_measure == "pm10_0_atm_a").mean() > 0.95
 
 
+def test_further_passes_and_another_start_leave_the_most_unusual_readings_the_same(spark):
+    readings = Inputs(spark, sample_tables("sf0.01")).readings()
+
+    def top_percent(**settings) -> set[int]:
+        model = anomalies.fit_reading_model(readings, **settings)
+        scores = anomalies.score_readings(readings, model).toPandas().anomaly_score
+        return set(scores.nlargest(len(scores) // 100).index)
+
+    usual = top_percent()
+    assert len(usual & top_percent(tolerance=2e-4, start_rows=15_000)) >= 0.99 * len(usual)
+
+
 def test_every_reading_is_scored_unless_it_has_no_values(spark, awkward_tables):
     scores = models.score_reading_anomalies(spark, awkward_tables).toPandas()
     assert len(scores) == Inputs(spark, awkward_tables).readings().count()
@@ -255,6 +292,26 @@ def test_kriging_predicts_held_out_places_across_the_date_line(spark):
     assert (np.log1p(checked.pm25) - checked.level).std() < 0.25 * checked.level.std()
     assert np.expm1(checked.level).between(checked.pm25_low, checked.pm25_high).mean() > 0.85
 
+    tiled = (rows_of(kriging.krige(levels, terrain, model, tile_cells=size)) for size in (2, 7))
+    assert_same_rows(*tiled)
+
+
+def test_a_lone_station_gives_a_surface_but_no_interval(spark, tmp_path):
+    tables = {
+        "readings": [reading("a", at("01 00:00"), 12)],
+        "station_meta": [{"ord": 0, "station": "a", "latitude": 45.0, "longitude": 7.0}],
+    }
+    surface = models.kriged_pm25_surface(spark, write_tables(tmp_path, tables))
+    assert set(rows_of(surface.selectExpr("round(pm25, 6)", "pm25_high"))) == {(12.0, None)}
+
+
+def test_surveyed_heights_go_before_those_of_the_stations(spark):
+    station = [{"lat": 45.0, "lon": 7.0, "elevation": 300.0}]
+    positions = frame(spark, station, "lat double, lon double, elevation double")
+    cells = [{"latitude": 45.05, "longitude": 7.15, "elevation": 2000.0}, {"latitude": 45.05}]
+    grid = kriging.terrain_grid(positions, frame(spark, cells, "terrain_cells"))
+    assert rows_of(grid.where("round(elevation) != 300")) == [(450, 71, 2000.0)]
+
 
 def test_the_surface_is_least_certain_far_from_the_stations(spark, awkward_tables):
     surface = models.kriged_pm25_surface(spark, awkward_tables).where("lat_index < 800").toPandas()
