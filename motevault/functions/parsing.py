@@ -1,5 +1,7 @@
 """Strict parsing of JSON documents and ISO dates."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,6 +10,8 @@ _STANDARD_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "broken",
 }
+# A name that no text can know, so that none can imitate or reopen the wrapper around it.
+_MARKER = f"end_{secrets.token_hex(16)}"
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
@@ -15,21 +19,27 @@ def parse_json_object(text: Column | str, members: str) -> Column:
     """A struct of the declared ``members``; null unless ``text`` is exactly one such JSON object.
 
     On its own, ``from_json`` ignores whatever follows the first value and returns what it could
-    read of a damaged one. Inside a wrapper, both faults show: the wrapper's last member is reached
-    only if the text ends where its object does.
+    read of a damaged one. Inside a wrapper, both faults show: a marker is the second item of the
+    wrapper's list only if the text ends where its object does.
     """
     wrapper = F.from_json(
-        F.concat(F.lit('{"items": ['), text, F.lit('], "closed": true}')),
-        f"items array<struct<{members}>>, closed boolean, broken string",
+        F.concat(F.lit(f'{{"{_MARKER}": ['), text, F.lit(f', {{"{_MARKER}": true}}]}}')),
+        f"{_MARKER} array<struct<{members}, {_MARKER} boolean>>, broken string",
         _STANDARD_JSON,
     )
 
-    def only_item(parsed: Column) -> Column:
-        intact = parsed["closed"] & parsed["broken"].isNull() & (F.size(parsed["items"]) == 1)
-        return F.when(intact, parsed["items"][0])
+    def first_item(parsed: Column) -> Column:
+        items = parsed[_MARKER]
+        intact = parsed["broken"].isNull() & F.get(items, 1)[_MARKER]
+        return F.when(intact, items[0].dropFields(_MARKER))
 
     # A lambda's argument is evaluated once, however often the lambda refers to it.
-    return F.transform(F.array(wrapper), only_item)[0]
+    return F.transform(F.array(wrapper), first_item)[0]
+
+
+def is_json_object(text: Column | str) -> Column:
+    """Whether ``text`` is exactly one JSON object, whatever its members."""
+    return parse_json_object(text, f"no_{_MARKER} boolean").isNotNull()
 
 
 def iso_date(text: Column) -> Column:

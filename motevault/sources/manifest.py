@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motevault.functions.parsing import parse_json_object
-from motevault.scratch import scratch_folder
+from motevault.scratch import materialize_observed, scratch_folder
 from motevault.sources.storage import Location
 
 STATION_COLUMNS = ["id", "name", "lat", "lon", "elevation", "deployment_date", "dates"]
@@ -68,14 +68,31 @@ def read_manifest(spark: SparkSession, path: str) -> Manifest:
     if not file.exists():
         raise ManifestError(f"There is no manifest at {path}")
     envelope = _line_layout_envelope(file)
-    if envelope is None:
+    stations = None if envelope is None else _stations_by_line(spark, path)
+    if stations is None:
         return _read_any_layout(spark, path)
+    return Manifest(envelope.get("generated_at"), envelope.get("bucket_base"), stations)
+
 
-    entry = F.from_json(F.regexp_replace("value", "^,", ""), _STATION, {"mode": "FAILFAST"})
+def _stations_by_line(spark: SparkSession, path: str) -> DataFrame | None:
+    """The stored stations, if each line between the first and the last is exactly one of them."""
     line = F.col("value")
     is_frame = line.endswith(_LIST_START.decode().rstrip()) | (line == _LIST_END.decode().rstrip())
-    stations = spark.read.text(path).where(~is_frame).select(F.inline(F.array(entry)))
-    return Manifest(envelope.get("generated_at"), envelope.get("bucket_base"), stations)
+    lines, found = materialize_observed(
+        spark.read.text(path).select(
+            is_frame.alias("is_frame"),
+            line.startswith(",").alias("has_comma"),
+            parse_json_object(F.regexp_replace(line, "^,", ""), _STATION).alias("station"),
+        ),
+        frames=F.expr("count_if(is_frame)"),
+        commas=F.expr("count_if(has_comma)"),
+        stations=F.expr("count(station)"),
+        lines=F.expr("count(*)"),
+    )
+    framed = found["frames"] == found["lines"] - found["stations"] == 2
+    if not framed or found["commas"] != max(found["stations"] - 1, 0):
+        return None
+    return lines.where("NOT is_frame").select("station.*")
 
 
 def _line_layout_envelope(file: Location) -> dict | None:

@@ -46,7 +46,11 @@ DAMAGED_BODIES = {
     '{"fields": ["time_stamp"]}, {}': "bad_json",
     '[{"fields": ["time_stamp"]}]': "bad_json",
     "{'fields': ['time_stamp']}": "bad_json",
+    '{"fields": ["time_stamp"], "data": [[1]]}], "x": [1': "bad_json",
+    '{"fields": ["time_stamp"], "data": [[1]]}], "closed": true} junk': "bad_json",
+    '{"fields": ["time_stamp"], "data": [[1]]}, {}]}': "bad_json",
     "{}": "bad_header",
+    '{"fields": {"a": 1, "a": 2}}': "bad_header",
     '{"fields": "time_stamp"}': "bad_header",
     '{"fields": ["Time_Stamp"], "data": []}': "bad_header",
     '{"fields": ["time_stamp", 7], "data": []}': "bad_header",

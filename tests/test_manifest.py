@@ -65,6 +65,21 @@ def test_a_missing_or_cut_manifest_is_an_error(spark, manifest, tmp_path):
             read_manifest(spark, str(cut))
 
 
+def test_no_line_of_a_manifest_is_read_only_in_part(spark, manifest, tmp_path):
+    write_manifest(manifest, f"{tmp_path}/whole.json", "base")
+    text = (tmp_path / "whole.json").read_text()
+
+    def read_with(name: str, joint: str):
+        (tmp_path / name).write_text(text.replace("}\n,{", joint, 1))
+        return read_manifest(spark, str(tmp_path / name)).stations
+
+    assert_same_rows(rows_of(read_with("two on a line", "},{")), rows_of(manifest))
+    # The damage is made up for the test.
+    for name, joint in {"junk": "} junk\n,{", "no comma": "}\n{"}.items():
+        with pytest.raises(ManifestError):
+            read_with(name, joint)
+
+
 def test_without_any_data_the_first_id_opens(manifest):
     opened = default_station(manifest.where("size(dates) = 0"))
     assert rows_of(opened) == [("late", False, None, None)]

@@ -28,10 +28,10 @@ def test_a_later_record_gets_only_the_days_before_an_earlier_one_starts(spark):
 
 def test_a_page_of_another_form_is_unreadable_but_an_empty_one_is_not(spark):
     # The damaged pages are made up for the test.
-    bodies = ["{}", '{"records": []}', '{"records": {}}', '{"records": [']
+    bodies = ["{}", '{"records": []}', '{"records": {}}', '{"records": [', '{}], "more": [1']
     rows = [{"page_no": number, "body": text} for number, text in enumerate(bodies)]
     pages = frame(spark, rows, "registry_pages")
-    assert_same_rows(rows_of(registry.unreadable_pages(pages), "page_no"), [(2,), (3,)])
+    assert_same_rows(rows_of(registry.unreadable_pages(pages), "page_no"), [(2,), (3,), (4,)])
     assert registry.read_deployments(pages).isEmpty()
 
 
