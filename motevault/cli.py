@@ -14,7 +14,7 @@ from motevault.jobs import migration
 from motevault.jobs.backfill import Backfill, RegistryError, load_registry
 from motevault.jobs.fetch import HistoryError
 from motevault.jobs.nightly import Publication, run_nightly
-from motevault.operators.explorer import explore, explore_files
+from motevault.operators.explorer import explored_days, project_display_time, sort_readings
 from motevault.operators.inventory import archived_days
 from motevault.operators.manifest import manifest_inventory
 from motevault.plans.catalog import PLANS, summary
@@ -25,13 +25,10 @@ from motevault.schema import (
     MEASURES,
     STATION_META,
 )
+from motevault.scratch import materialize
 from motevault.session import build_session
-from motevault.sources.archive import (
-    list_partitions,
-    read_archive_files,
-    scan_archive,
-    station_folder,
-)
+from motevault.sources.archive import archive_files, list_partitions, scan_days, station_folder
+from motevault.sources.daily_files import daily_files
 from motevault.sources.exports import metadata_or_empty, read_registry_export, read_station_export
 from motevault.sources.history import HttpTransport, LiveHistory, RateLimit, RecordedHistory
 from motevault.sources.manifest import ManifestError, read_manifest
@@ -44,6 +41,16 @@ class UsageError(Exception):
     """The arguments are well formed but cannot be used."""
 
 
+_EXPECTED_ERRORS = (
+    FileExistsError,
+    HistoryError,
+    ManifestError,
+    RegistryError,
+    UsageError,
+    migration.UnreadableFileError,
+)
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command, and return the exit status."""
     options = _parser().parse_args(arguments)
@@ -55,7 +62,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
     try:
         options.run(build_session(f"motevault {options.command}"), options)
-    except (HistoryError, ManifestError, RegistryError, UsageError) as error:
+    except _EXPECTED_ERRORS as error:
         logger.error("%s", error)
         return 1
     return 0
@@ -80,30 +87,30 @@ def _run_nightly(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _run_explore(spark: SparkSession, options: argparse.Namespace) -> None:
-    view = (options.station, options.start, options.end)
-    inventory = None
+    root, view = options.archive, (options.station, options.start, options.end)
     if options.manifest:
         inventory = manifest_inventory(read_manifest(spark, options.manifest).stations)
+    else:
+        inventory = list_partitions(spark, station_folder(root, options.station))
+    days = explored_days(inventory, *view)
 
-    if options.drifted:
-        files = read_archive_files(spark, options.archive)
-        inventory = archived_days(files) if inventory is None else inventory
-        shown = explore_files(files, inventory, *view, options.source_names)
+    if options.drifted or options.source_names != MEASURES:
+        files = daily_files(days, root) if options.manifest else archive_files(spark, root, days)
+        shown = migration.show_files(files, options.source_names, strict=options.strict)
     else:
-        if inventory is None:
-            inventory = list_partitions(spark, station_folder(options.archive, options.station))
-        shown = explore(scan_archive(spark, options.archive, options.station), inventory, *view)
+        readings = scan_days(materialize(list_partitions(spark, root, days)), root)
+        shown = project_display_time(sort_readings(readings))
     _deliver(shown, options)
 
 
 def _run_read(spark: SparkSession, options: argparse.Namespace) -> None:
-    files = read_archive_files(spark, options.archive)
-    view = (options.start, options.end, options.station)
-    _deliver(migration.scan_repaired(files, *view, source_names=options.source_names), options)
+    view = (archive_files(spark, options.archive), options.start, options.end, options.station)
+    rows = migration.scan_repaired(*view, source_names=options.source_names, strict=options.strict)
+    _deliver(rows, options)
 
 
 def _run_migrate(spark: SparkSession, options: argparse.Namespace) -> None:
-    files = read_archive_files(spark, options.archive)
+    files = archive_files(spark, options.archive)
     migration.migrate_archive(files, options.target, options.quarantine, options.source_names)
 
 
@@ -243,13 +250,16 @@ def _parser() -> argparse.ArgumentParser:
     view.add_argument("--station")
     view.add_argument("--start", type=date.fromisoformat, help="default: the seventh latest day")
     view.add_argument("--end", type=date.fromisoformat, help="default: the latest day")
-    view.add_argument("--drifted", action="store_true", help="the files disagree in schema")
+    view.add_argument("--drifted", action="store_true", help="daily files of any schema")
 
     read = command("read", _run_read, "read a time range from drifted files", *reading)
     read.add_argument("--station")
     read.add_argument("--start", type=_instant, help="included")
     read.add_argument("--end", type=_instant, help="not included")
 
+    for reader in (view, read):
+        reader.add_argument("--strict", action="store_true", help="fail on an unreadable file")
+
     migrate = command("migrate", _run_migrate, "rewrite drifted files", _archive_options())
     migrate.add_argument("--target", required=True, help="folder of the rewritten archive")
     migrate.add_argument("--quarantine", required=True, help="table for unreadable files")

@@ -6,10 +6,10 @@ that brought no readings is simply asked for again by the next night's run.
 
 import logging
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
+from itertools import islice, repeat
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from motevault.jobs.fetch import (
     HistoryError,
     chunks_needed,
     fetch_with_retries,
+    landed_responses,
     split_requests,
 )
 from motevault.jobs.reporting import examples
@@ -32,10 +33,16 @@ from motevault.operators.responses import (
     rejected_responses,
 )
 from motevault.schema import INVENTORY, MEASURES, STATION_DAY
-from motevault.scratch import materialize_counted, materialize_observed
+from motevault.scratch import (
+    materialize_counted,
+    materialize_observed,
+    scratch_folder,
+    scratch_scope,
+)
 from motevault.sources.archive import list_partitions, write_archive
 from motevault.sources.history import HistoryService
-from motevault.sources.tables import append_new, empty_table
+from motevault.sources.storage import Location
+from motevault.sources.tables import append_new, read_or_empty
 
 logger = logging.getLogger(__name__)
 
@@ -142,13 +149,15 @@ class Backfill:
             registry.plan_requests(registry.missing_partitions(claims, archived), self.source_names)
         )
 
-        totals = Counter()
-        answered = [empty_table(spark, f"{INVENTORY}, row_count bigint")]
-        shares = split_requests(requests, chunks or chunks_needed(missing, self.service))
-        for share in shares[:max_chunks]:
-            days, figures = self._archive(share, run_date)
-            answered.append(days)
-            totals.update(figures)
+        totals, answered = Counter(), scratch_folder(spark, "answered-days")
+        landing = f"{self.work_folder}/responses/{run_date}"
+        chunks = chunks or chunks_needed(missing, self.service)
+        for share, earlier in islice(_chunks_of(requests, landing, chunks), max_chunks):
+            with scratch_scope(spark):
+                responses = fetch_with_retries(
+                    share, self.service, landing, earlier, stop_on_error=self.strict
+                )
+                totals.update(self._archive(responses, answered))
             if self.strict and totals["failed_requests"]:
                 raise HistoryError(
                     f"{totals['failed_requests']} request(s) failed; see {self.quarantine}"
@@ -158,16 +167,15 @@ class Backfill:
             self.registry.unreadable_pages, self.registry.unusable_records, missing, **totals
         )
         _log(run_date, counts)
-        return BackfillReport(counts, archived, reduce(DataFrame.union, answered))
+        days = read_or_empty(spark, answered, f"{INVENTORY}, row_count bigint")
+        return BackfillReport(counts, archived, days)
 
     @property
     def quarantine(self) -> str:
         return f"{self.work_folder}/quarantine"
 
-    def _archive(self, requests: DataFrame, run_date: date) -> tuple[DataFrame, dict[str, int]]:
-        """Fetch, check and write one chunk. Returns its sound answers and its counts."""
-        landing = f"{self.work_folder}/responses/{run_date}"
-        responses = fetch_with_retries(requests, self.service, landing, stop_on_error=self.strict)
+    def _archive(self, responses: DataFrame, answered: str) -> dict[str, int]:
+        """Check and write one chunk, add its sound days to ``answered``, and return its counts."""
         parsed, figures = materialize_observed(
             # A sound body is in the matrix now, and need not be stored a second time.
             parse_responses(responses).withColumn("body", F.expr(f"if({IS_SOUND}, NULL, body)")),
@@ -181,7 +189,18 @@ class Backfill:
         if figures["days_written"]:
             write_archive(normalize_readings(parsed, self.source_names), self.root)
         days = parsed.where(IS_SOUND).selectExpr(*STATION_DAY, f"{_ROW_COUNT} AS row_count")
-        return days, figures
+        days.write.mode("append").parquet(answered)
+        return figures
+
+
+def _chunks_of(
+    requests: DataFrame, landing: str, chunks: int
+) -> Iterator[tuple[DataFrame, DataFrame | None]]:
+    """Each chunk of requests, with what has landed for it if this run is not the night's first."""
+    earlier = repeat(None, chunks)
+    if Location(requests.sparkSession, landing).exists():
+        earlier = split_requests(landed_responses(requests, landing), chunks)
+    return zip(split_requests(requests, chunks), earlier, strict=True)
 
 
 def _log(run_date: date, counts: BackfillCounts) -> None:

@@ -53,10 +53,10 @@ def compact_monthly(
 
 def scan_compacted(spark: SparkSession, root: str) -> DataFrame:
     """The newest checked version: the readings with their ``month_start`` and ``file``."""
-    versions = VersionedFolder(spark, root).versions()
-    if not versions:
+    version = VersionedFolder(spark, root).latest()
+    if not version:
         raise FileNotFoundError(f"There is no compacted archive at {root}")
-    return _open(spark, versions[-1].path)
+    return _open(spark, version.path)
 
 
 def _open(spark: SparkSession, path: str) -> DataFrame:

@@ -1,6 +1,12 @@
-"""Fetching raw history and landing it, so that no request has to be made twice."""
+"""Fetching raw history and landing it, so that no request has to be made twice.
+
+Every chunk of requests lands in a new subfolder and reads no other. What has landed in earlier
+runs is looked up once, for all chunks together.
+"""
 
 import math
+import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,9 +14,8 @@ from pyspark.sql import functions as F
 from motevault.operators.ranking import first_per_key
 from motevault.operators.responses import IS_SOUND, parse_responses
 from motevault.schema import HISTORY_RESPONSES, RESPONSE_COLUMNS, STATION_DAY
-from motevault.scratch import materialize_counted
+from motevault.scratch import materialize_counted, scratch_folder, scratch_scope
 from motevault.sources.history import HistoryService
-from motevault.sources.storage import Location
 from motevault.sources.tables import read_or_empty
 
 REQUEST_KEY = ["station", "date", "sensor"]
@@ -34,37 +39,39 @@ def fetch_history(
     landed = read_or_empty(requests.sparkSession, landing, HISTORY_RESPONSES)
     pending, count = materialize_counted(requests.join(landed, REQUEST_KEY, "left_anti"))
     for chunk in split_requests(pending, chunks_needed(count, service)):
-        service.answer(chunk, stop_on_error=strict).write.mode("append").parquet(landing)
-        if strict:
-            failure = landed_responses(chunk, landing).where("NOT status <=> 200").first()
-            if failure:
-                raise HistoryError(
-                    f"Sensor {failure.sensor} on {failure.date} got status {failure.status}"
-                )
+        with scratch_scope(requests.sparkSession):
+            received = _land(service.answer(chunk, stop_on_error=strict), landing)
+        if strict and (failure := received.where("NOT status <=> 200").first()):
+            raise HistoryError(
+                f"Sensor {failure.sensor} on {failure.date} got status {failure.status}"
+            )
     return landed_responses(requests, landing)
 
 
 def fetch_with_retries(
-    requests: DataFrame, service: HistoryService, landing: str, *, stop_on_error: bool = False
+    requests: DataFrame,
+    service: HistoryService,
+    landing: str,
+    earlier: DataFrame | None = None,
+    *,
+    stop_on_error: bool = False,
 ) -> DataFrame:
-    """Fetch one chunk like `fetch_history`, but ask again where what has landed is unsound."""
-    spark = requests.sparkSession
-    pending = requests
-    if Location(spark, landing).exists():
-        sound = parse_responses(landed_responses(requests, landing)).where(IS_SOUND)
-        pending = requests.join(sound, REQUEST_KEY, "left_anti")
+    """Fetch and land one chunk, and return the newest response of each of its requests.
+
+    ``earlier`` holds the chunk's `landed_responses`. Those that are sound are not asked for again.
+    """
+    if earlier is None:
+        return _land(service.answer(requests, stop_on_error=stop_on_error), landing)
+    pending = requests.join(parse_responses(earlier).where(IS_SOUND), REQUEST_KEY, "left_anti")
     answers = service.answer(pending, stop_on_error=stop_on_error)
-    landed = read_or_empty(spark, landing, HISTORY_RESPONSES)
-    new = answers.join(landed, ["response_id", *REQUEST_KEY], "left_anti")
-    new.write.mode("append").parquet(landing)
-    return landed_responses(requests, landing)
+    received = _land(answers.join(earlier, ["response_id", *REQUEST_KEY], "left_anti"), landing)
+    return _newest(earlier.unionByName(received))
 
 
 def landed_responses(requests: DataFrame, landing: str) -> DataFrame:
     """The newest landed response of each request that has one."""
     landed = read_or_empty(requests.sparkSession, landing, HISTORY_RESPONSES)
-    matching = landed.join(requests, REQUEST_KEY, "left_semi").select(*RESPONSE_COLUMNS)
-    return first_per_key(matching, REQUEST_KEY, [F.desc("response_id")])
+    return _newest(landed.join(requests, REQUEST_KEY, "left_semi").select(*RESPONSE_COLUMNS))
 
 
 def fetch_outcomes(requests: DataFrame, responses: DataFrame) -> DataFrame:
@@ -88,9 +95,26 @@ def chunks_needed(request_count: int, service: HistoryService) -> int:
     return math.ceil(request_count / (service.limit.per_second * COMMIT_INTERVAL_SECONDS))
 
 
-def split_requests(requests: DataFrame, chunks: int) -> list[DataFrame]:
-    """Deal the requests into chunks of similar size; each request is in exactly one."""
+def split_requests(rows: DataFrame, chunks: int) -> Iterator[DataFrame]:
+    """Deal requests, or their responses, into chunks of similar size by their station-day.
+
+    The rows are read once, however many chunks there are.
+    """
     if chunks <= 1:
-        return [requests] * chunks
-    chunk = F.pmod(F.xxhash64(*STATION_DAY), F.lit(chunks))
-    return [requests.where(chunk == number) for number in range(chunks)]
+        yield from [rows] * chunks
+        return
+    folder = scratch_folder(rows.sparkSession, "chunks")
+    dealt = rows.withColumn("chunk", F.pmod(F.xxhash64(*STATION_DAY), F.lit(chunks)))
+    dealt.hint("rebalance", "chunk").write.partitionBy("chunk").parquet(folder)
+    for number in range(chunks):
+        yield read_or_empty(rows.sparkSession, f"{folder}/chunk={number}", rows.schema.toDDL())
+
+
+def _land(responses: DataFrame, landing: str) -> DataFrame:
+    folder = f"{landing}/part={uuid.uuid4()}"
+    responses.write.parquet(folder)
+    return responses.sparkSession.read.schema(HISTORY_RESPONSES).parquet(folder)
+
+
+def _newest(responses: DataFrame) -> DataFrame:
+    return first_per_key(responses, REQUEST_KEY, [F.desc("response_id")])

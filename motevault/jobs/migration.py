@@ -1,23 +1,33 @@
-"""Reading and migrating an archive whose files were each written with a schema of their own."""
+"""Reading and migrating an archive whose files were each written with a schema of their own.
+
+These jobs take a table of files, as `motevault.sources.listing` describes it. None passes over an
+unreadable file in silence: they name it in a warning or, if told to be ``strict``, raise an error.
+"""
 
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motevault.jobs.reporting import examples
 from motevault.operators import drift
-from motevault.schema import MEASURES
-from motevault.scratch import materialize_counted
+from motevault.operators.explorer import explored_days, project_display_time, sort_readings
+from motevault.schema import MEASURES, STATION_DAY
+from motevault.scratch import materialize, materialize_counted, release
 from motevault.sources.archive import write_archive
+from motevault.sources.listing import with_content
 from motevault.sources.tables import append_new
 
 logger = logging.getLogger(__name__)
 
 
+class UnreadableFileError(Exception):
+    """A file was unreadable in a job that was told to be strict."""
+
+
 @dataclass(frozen=True)
 class MigrationReport:
     """The files that could not be read, and the columns for which the archive has no place."""
@@ -26,15 +36,16 @@ class MigrationReport:
     left_out_columns: DataFrame
 
 
-def inspect_archive(files: DataFrame) -> DataFrame:
-    """Run `drift.inspect_files` once, and report how many files are unreadable."""
-    inspected, unreadable = materialize_counted(
-        drift.inspect_files(files), where=F.col("problem").isNotNull()
-    )
+def store_and_report(findings: DataFrame, *, strict: bool = False) -> DataFrame:
+    """Run `drift.inspect_files` or `drift.decode_files` once, and report the unreadable files."""
+    stored, unreadable = materialize_counted(findings, where=F.col("problem").isNotNull())
     if unreadable:
-        keys = examples(drift.unreadable_files(inspected), "object_key")
-        logger.warning("%d file(s) are unreadable, among them %s", unreadable, keys)
-    return inspected
+        keys = examples(drift.unreadable_files(stored), "object_key")
+        problem = f"{unreadable} file(s) are unreadable, among them {keys}"
+        if strict:
+            raise UnreadableFileError(problem)
+        logger.warning(problem)
+    return stored
 
 
 def scan_repaired(
@@ -45,17 +56,44 @@ def scan_repaired(
     *,
     null_as: str = "string",
     source_names: Sequence[str] = MEASURES,
+    strict: bool = False,
 ) -> DataFrame:
     """Read drifted files as one table, from ``start`` up to but not including ``end``.
 
     A measure that no file gives a type has no evidence of being a number, and is returned as an
-    empty column of type ``null_as``. All files decide that, whatever the range and station.
+    empty column of type ``null_as``. All files decide that, but those of another ``station`` are
+    opened only for their footers.
     """
-    untyped = drift.untyped_measures(inspect_archive(files), source_names)
+    decoded = drift.decode_files(files, start, end, station, source_names)
+    decoded = store_and_report(decoded, strict=strict)
+    untyped = drift.untyped_measures(drift.file_findings(decoded), source_names)
     if untyped:
         logger.warning("No file gives a type to %s; reading as %s", ", ".join(untyped), null_as)
-    readings = drift.scan_union_by_name(files, start, end, station, source_names)
-    return readings.withColumns({name: F.lit(None).cast(null_as) for name in untyped})
+    empty_columns = {name: F.lit(None).cast(null_as) for name in untyped}
+    return drift.decoded_readings(decoded).withColumns(empty_columns)
+
+
+def explore_files(
+    files: DataFrame,
+    station: str | None = None,
+    start: date | None = None,
+    end: date | None = None,
+    *,
+    source_names: Sequence[str] = MEASURES,
+    strict: bool = False,
+) -> DataFrame:
+    """The explorer's view of drifted files. Only those of the shown days are opened."""
+    located = drift.locate_files(files).where("date IS NOT NULL")
+    days = explored_days(located.select(*STATION_DAY), station, start, end)
+    return show_files(located.join(days, STATION_DAY, "left_semi"), source_names, strict=strict)
+
+
+def show_files(
+    files: DataFrame, source_names: Sequence[str] = MEASURES, *, strict: bool = False
+) -> DataFrame:
+    """All readings of ``files``, in display order and with display times."""
+    decoded = store_and_report(drift.decode_files(files, source_names=source_names), strict=strict)
+    return project_display_time(sort_readings(drift.decoded_readings(decoded)))
 
 
 def migrate_archive(
@@ -65,12 +103,15 @@ def migrate_archive(
 
     Unreadable files are kept in ``quarantine`` with their key, content and ``problem``.
     """
-    inspected = inspect_archive(files)
-    unreadable = drift.unreadable_files(inspected)
-    append_new(files.join(unreadable, "object_key"), quarantine, ["object_key"])
-    write_archive(drift.scan_union_by_name(files, source_names=source_names), root)
-
-    left_out = drift.foreign_columns(inspected, source_names)
+    decoded = store_and_report(drift.decode_files(files, source_names=source_names))
+    findings = materialize(drift.file_findings(decoded))
+    unreadable = materialize(drift.unreadable_files(findings))
+    rejected = with_content(files.join(unreadable, "object_key"))
+    append_new(rejected.select("object_key", "content", "problem"), quarantine, ["object_key"])
+    write_archive(drift.decoded_readings(decoded), root)
+    release(decoded)
+
+    left_out = drift.foreign_columns(findings, source_names)
     if names := examples(left_out, "column_name"):
         logger.warning("Columns left out of the archive include %s", names)
     return MigrationReport(unreadable, left_out)

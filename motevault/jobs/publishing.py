@@ -1,26 +1,28 @@
 """Jobs that write checked or derived copies of the raw data and leave the raw data alone.
 
-Tables with a folder per day replace just the days that a run has rows for. The others take one of
-Spark's save modes, and by default refuse to touch an existing folder.
+Publishing refuses to touch an existing table, unless it is given one of Spark's save modes. Tables
+with a folder per day are kept current by refreshing: the samples of one day may be filed under many
+stations and dates, so each day that new rows touch is computed anew from the whole raw archive.
 """
 
 import logging
 from collections.abc import Mapping, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from motevault.functions.clock import utc_day
+from motevault.functions.clock import midnight, utc_day
 from motevault.functions.measures import Range
 from motevault.operators import cleaning
 from motevault.operators.averages import hourly_means
 from motevault.operators.explorer import format_table
-from motevault.operators.layout import join_by_day
 from motevault.operators.responses import IS_SOUND, describe_responses, parse_responses
 from motevault.schema import MEASURES, STATION_DAY
 from motevault.scratch import materialize, materialize_counted
-from motevault.sources.archive import list_partition_times, scan_archive
+from motevault.sources.archive import list_partition_times, scan_archive, scan_days
 from motevault.sources.daily_files import write_daily_files
+from motevault.sources.storage import Location
 from motevault.sources.tables import append_new, write_daily_table
 
 logger = logging.getLogger(__name__)
@@ -46,10 +48,13 @@ def publish_deduplicated(readings: DataFrame, clean: str, quarantine: str) -> Da
 
     Rows without a time cannot be refiled and go to ``quarantine``.
     """
-    write_daily_table(readings.where("time_stamp IS NULL"), quarantine, "date", ["station"])
-    return write_daily_table(
-        cleaning.dedupe_and_refile(readings), clean, "date", ["station", "time_stamp"]
-    )
+    _refuse_existing(readings.sparkSession, clean, quarantine)
+    return _write_deduplicated(readings, clean, quarantine)
+
+
+def refresh_deduplicated(changed: DataFrame, root: str, clean: str, quarantine: str) -> DataFrame:
+    """Bring the clean copy up to date with the rows that were ``changed`` in the raw archive."""
+    return _write_deduplicated(_whole_days_of(changed, root), clean, quarantine)
 
 
 def publish_plausible(
@@ -76,9 +81,15 @@ def publish_plausible(
 
 def publish_hourly_means(readings: DataFrame, limits: Mapping[str, Range], path: str) -> DataFrame:
     """Write the hourly means in one folder per UTC day, and return the stored table."""
-    hours = hourly_means(readings, limits).withColumn("sample_day", utc_day("hour_start"))
-    stored = write_daily_table(hours, path, "sample_day", ["station", "hour_start"])
-    return stored.drop("sample_day")
+    _refuse_existing(readings.sparkSession, path)
+    return _write_hourly_means(readings, limits, path)
+
+
+def refresh_hourly_means(
+    changed: DataFrame, root: str, limits: Mapping[str, Range], path: str
+) -> DataFrame:
+    """Bring the hourly table up to date with the rows that were ``changed`` in the raw archive."""
+    return _write_hourly_means(_whole_days_of(changed, root), limits, path)
 
 
 def mirror_daily_files(
@@ -91,8 +102,7 @@ def mirror_daily_files(
         .join(copies, STATION_DAY, "left")
         .where("copied IS NULL OR copied < last_modified")
     )
-    readings = join_by_day(scan_archive(spark, root), materialize(due), "left_semi")
-    return write_daily_files(readings, public, measure_names)
+    return write_daily_files(scan_days(materialize(due), root), public, measure_names)
 
 
 def export_table(readings: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
@@ -108,3 +118,35 @@ def export_table(readings: DataFrame, path: str, mode: str = "errorifexists") ->
         ignoreTrailingWhiteSpace=False,
     )
     return cells
+
+
+def _refuse_existing(spark: SparkSession, *paths: str) -> None:
+    for path in paths:
+        if Location(spark, path).glob("*=*"):
+            raise FileExistsError(f"{path} holds a table already; refresh it, or publish elsewhere")
+
+
+def _whole_days_of(changed: DataFrame, root: str) -> DataFrame:
+    """All archived rows from the days of ``changed``. A row without a time goes by its folder."""
+    day = F.coalesce(utc_day("time_stamp"), "date")
+    days = sorted(changed.select(F.collect_set(day)).first()[0])
+    archive = scan_archive(changed.sparkSession, root).where(day.isin(days))
+    if not days:
+        return archive
+    # Plain bounds let Parquet's statistics skip the files of all other days.
+    moment = F.col("time_stamp")
+    in_range = moment.between(midnight(days[0]), midnight(days[-1]) + timedelta(days=1))
+    return archive.where(moment.isNull() | in_range)
+
+
+def _write_deduplicated(readings: DataFrame, clean: str, quarantine: str) -> DataFrame:
+    write_daily_table(readings.where("time_stamp IS NULL"), quarantine, "date", ["station"])
+    return write_daily_table(
+        cleaning.dedupe_and_refile(readings), clean, "date", ["station", "time_stamp"]
+    )
+
+
+def _write_hourly_means(readings: DataFrame, limits: Mapping[str, Range], path: str) -> DataFrame:
+    hours = hourly_means(readings, limits).withColumn("sample_day", utc_day("hour_start"))
+    stored = write_daily_table(hours, path, "sample_day", ["station", "hour_start"])
+    return stored.drop("sample_day")

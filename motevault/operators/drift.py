@@ -1,11 +1,11 @@
 """Parquet files that disagree in column set, column order and types.
 
 Spark's reader cannot unite such files: it neither merges integers or the null type with doubles,
-nor reads nanosecond times. Here Spark distributes the files as ``object_key`` and ``content``, and
-each task aligns its files with Arrow. The plan is the same however many schemas there are.
+nor reads nanosecond times. Here Spark distributes a table of files (`motevault.sources.listing`),
+and each task aligns its files with Arrow. The plan is the same however many schemas there are.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from datetime import datetime
 
 import pandas as pd
@@ -15,8 +15,9 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from motevault.operators.inventory import data_objects, locate_objects
-from motevault.schema import MEASURES, READING_KEYS, READINGS
+from motevault.operators.inventory import locate_objects
+from motevault.schema import MEASURES, READING_COLUMNS, READINGS, STATION_DAY
+from motevault.sources.listing import FileOpener
 
 _INSTANT = pa.timestamp("us", "UTC")
 _READINGS = pa.schema(
@@ -28,28 +29,66 @@ _READINGS = pa.schema(
         **dict.fromkeys(MEASURES, pa.float64()),
     }
 )
-_INSPECTION = (
-    "object_key string, station string, date date, problem string, "
-    "stored_types map<string, string>"
+_FINDINGS = pa.schema(
+    {
+        "object_key": pa.string(),
+        "problem": pa.string(),
+        "stored_types": pa.map_(pa.string(), pa.string()),
+    }
 )
+_DECODED_BATCH = pa.unify_schemas([_READINGS, _FINDINGS])
+_DECODED = f"{READINGS}, object_key string, problem string, stored_types map<string, string>"
 _DAMAGE = (ValueError, OSError, NotImplementedError)
 
 
-def inspect_files(files: DataFrame) -> DataFrame:
-    """Each file's ``station``, ``date`` and ``stored_types`` by column, or else its ``problem``.
+def locate_files(files: DataFrame) -> DataFrame:
+    """The files with their ``station`` and ``date``, from their keys unless they have both."""
+    return files if set(STATION_DAY) <= set(files.columns) else locate_objects(files)
+
+
+def decode_files(
+    files: DataFrame,
+    start: datetime | None = None,
+    end: datetime | None = None,
+    station: str | None = None,
+    source_names: Sequence[str] = MEASURES,
+) -> DataFrame:
+    """Open each file once, for both its `decoded_readings` and its `file_findings`.
 
-    Files are read in full, because an intact footer says nothing about the pages before it.
+    A measure is found under its name in ``source_names`` or else under its own. Of another
+    ``station``'s files only the footer is read, and rows outside ``start <= time_stamp < end``
+    never leave the task.
     """
 
-    def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            findings = list(map(_inspect, batch["date"], batch["content"]))
-            problems = pa.array([problem for problem, _ in findings], pa.string())
-            types = pa.array([found for _, found in findings], pa.map_(pa.string(), pa.string()))
-            described = batch.select(["object_key", "station", "date"])
-            yield described.append_column("problem", problems).append_column("stored_types", types)
+    def readings_of(file: dict, stored: pq.ParquetFile) -> pa.Table | None:
+        if station is not None and file["station"] != station:
+            return None
+        rows = _align(stored.read(use_threads=False), file, source_names)
+        for compare, bound in ((pc.greater_equal, start), (pc.less, end)):
+            if bound is not None:
+                rows = rows.filter(compare(rows["time_stamp"], pa.scalar(bound, _INSTANT)))
+        return rows
+
+    return _visit(files, readings_of)
+
+
+def inspect_files(files: DataFrame) -> DataFrame:
+    """The `file_findings` alone. Files are read in full, as a sound footer proves little."""
 
-    return locate_objects(files).mapInArrow(inspect, _INSPECTION)
+    def read_through(_file: dict, stored: pq.ParquetFile) -> None:
+        stored.read(use_threads=False)
+
+    return file_findings(_visit(files, read_through))
+
+
+def decoded_readings(decoded: DataFrame) -> DataFrame:
+    """The rows of all readable files in the archive's schema, their columns matched by name."""
+    return decoded.where("object_key IS NULL").selectExpr(*READING_COLUMNS)
+
+
+def file_findings(decoded: DataFrame) -> DataFrame:
+    """Each file's ``station``, ``date`` and ``stored_types`` by column, or else its ``problem``."""
+    return decoded.where("object_key IS NOT NULL").select(*STATION_DAY, *_FINDINGS.names)
 
 
 def unreadable_files(inspected: DataFrame) -> DataFrame:
@@ -59,9 +98,11 @@ def unreadable_files(inspected: DataFrame) -> DataFrame:
 
 def untyped_measures(inspected: DataFrame, source_names: Sequence[str] = MEASURES) -> list[str]:
     """The measures that every readable file either lacks or declares with the null type."""
-    typed = inspected.selectExpr(
-        *(f"bool_or(stored_types['{name}'] != 'null')" for name in source_names)
-    ).first()
+    stored_types = (
+        f"coalesce(stored_types['{source}'], stored_types['{measure}'])"
+        for source, measure in zip(source_names, MEASURES, strict=True)
+    )
+    typed = inspected.selectExpr(*(f"bool_or({kind} != 'null')" for kind in stored_types)).first()
     return [measure for measure, has_type in zip(MEASURES, typed, strict=True) if not has_type]
 
 
@@ -69,7 +110,7 @@ def foreign_columns(inspected: DataFrame, source_names: Sequence[str] = MEASURES
     """The stored columns that are no part of a reading, with the number of files that have them."""
     return (
         inspected.selectExpr("explode(map_keys(stored_types)) AS column_name")
-        .where(~F.col("column_name").isin(*READING_KEYS, *source_names))
+        .where(~F.col("column_name").isin(*READING_COLUMNS, *source_names))
         .groupBy("column_name")
         .agg(F.count("*").alias("file_count"))
     )
@@ -112,49 +153,37 @@ def audit_schema(inspected: DataFrame) -> DataFrame:
     )
 
 
-def scan_union_by_name(
-    files: DataFrame,
-    start: datetime | None = None,
-    end: datetime | None = None,
-    station: str | None = None,
-    source_names: Sequence[str] = MEASURES,
+def _visit(
+    files: DataFrame, readings_of: Callable[[dict, pq.ParquetFile], pa.Table | None]
 ) -> DataFrame:
-    """The rows of all readable files in the archive's schema, their columns matched by name.
-
-    Station and date come from each file's key. Other stations' files are not decoded, and rows
-    outside ``start <= time_stamp < end`` never leave the task.
-    """
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row of findings for each file, and the rows that ``readings_of`` takes from it."""
+
+    def examine(file: dict, opener: FileOpener) -> tuple[dict, pa.Table | None]:
+        if file["date"] is None:
+            return {"problem": "The key names no station-day"}, None
+        try:
+            with opener.open(file) as source:
+                stored = pq.ParquetFile(source)
+                types = {field.name: _type_name(field.type) for field in stored.schema_arrow}
+                return {"stored_types": types}, readings_of(file, stored)
+        except _DAMAGE as error:
+            return {"problem": str(error)}, None
+
+    def visit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        opener = FileOpener()
         for batch in batches:
-            for file_station, day, content in zip(*batch.columns, strict=True):
-                try:
-                    stored = _read(content)
-                except _DAMAGE:
-                    continue
-                rows = _align(stored, file_station, day, source_names)
-                for compare, bound in ((pc.greater_equal, start), (pc.less, end)):
-                    if bound is not None:
-                        rows = rows.filter(compare(rows["time_stamp"], pa.scalar(bound, _INSTANT)))
-                yield from rows.to_batches()
-
-    located = data_objects(files).select("station", "date", "content")
-    if station is not None:
-        located = located.where(F.col("station") == station)
-    return located.mapInArrow(decode, READINGS)
-
-
-def _read(content: pa.Scalar) -> pa.Table:
-    return pq.ParquetFile(pa.BufferReader(content.as_buffer())).read(use_threads=False)
-
-
-def _inspect(day: pa.Scalar, content: pa.Scalar) -> tuple[str | None, dict[str, str] | None]:
-    if not day.is_valid:
-        return "The key names no station-day", None
-    try:
-        return None, {field.name: _type_name(field.type) for field in _read(content).schema}
-    except _DAMAGE as error:
-        return str(error), None
+            findings = []
+            for file in batch.to_pylist():
+                found, rows = examine(file, opener)
+                findings.append(file | found)
+                for part in rows.to_batches() if rows else ():
+                    blanks = (pa.nulls(len(part), kind) for kind in _FINDINGS.types)
+                    yield pa.record_batch([*part.columns, *blanks], schema=_DECODED_BATCH)
+            yield pa.RecordBatch.from_pylist(findings, _DECODED_BATCH)
+
+    access = "content" if "content" in files.columns else "store"
+    located = locate_files(files).select("object_key", *STATION_DAY, access)
+    return located.mapInArrow(visit, _DECODED)
 
 
 def _type_name(kind: pa.DataType) -> str:
@@ -173,15 +202,13 @@ def _type_name(kind: pa.DataType) -> str:
     return "other"
 
 
-def _align(
-    stored: pa.Table, station: pa.Scalar, day: pa.Scalar, source_names: Sequence[str]
-) -> pa.Table:
+def _align(stored: pa.Table, file: dict, source_names: Sequence[str]) -> pa.Table:
     by_name = dict(zip(stored.column_names, stored.columns, strict=True))
     absent = pa.nulls(stored.num_rows)
+    names = zip(("sensor", "time_stamp", *source_names), READING_COLUMNS[2:], strict=True)
     columns = [
-        pa.repeat(station, stored.num_rows),
-        pa.repeat(day, stored.num_rows),
-        *(by_name.get(name, absent) for name in ("sensor", "time_stamp", *source_names)),
+        *(pa.repeat(file[name], stored.num_rows) for name in STATION_DAY),
+        *(by_name.get(source, by_name.get(own, absent)) for source, own in names),
     ]
     return pa.Table.from_arrays(list(map(_convert, columns, _READINGS.types)), schema=_READINGS)
 

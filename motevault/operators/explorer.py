@@ -1,6 +1,5 @@
 """Views of the readings: by time range, as chart series and as a formatted table."""
 
-from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -9,10 +8,9 @@ from pyspark.sql import functions as F
 from motevault.functions.display import number_text, time_text
 from motevault.functions.measures import cells_sql
 from motevault.operators.catalog import measures_named_in
-from motevault.operators.drift import scan_union_by_name
-from motevault.operators.inventory import data_objects, dates_by_station, recent_window
+from motevault.operators.inventory import dates_by_station, recent_window
 from motevault.operators.layout import join_by_day
-from motevault.schema import MEASURES, STATION_DAY
+from motevault.schema import MEASURES
 from motevault.scratch import materialize
 
 
@@ -69,24 +67,20 @@ def explore(
     """
     if station is not None:
         readings = readings.where(F.col("station") == station)
-    days = _explored_days(inventory, station, start, end)
+    days = explored_days(inventory, station, start, end)
     return project_display_time(sort_readings(join_by_day(readings, days, "left_semi")))
 
 
-def explore_files(
-    files: DataFrame,
-    inventory: DataFrame,
-    station: str | None = None,
-    start: date | None = None,
-    end: date | None = None,
-    source_names: Sequence[str] = MEASURES,
+def explored_days(
+    inventory: DataFrame, station: str | None, start: date | None, end: date | None
 ) -> DataFrame:
-    """`explore` for files that disagree in schema. Only those of the shown days are decoded."""
-    days = _explored_days(inventory, station, start, end)
-    shown = data_objects(files).join(days, STATION_DAY, "left_semi").select(*files.columns)
-    # Sorting reads its input twice, and decoding is the expensive part.
-    readings = materialize(scan_union_by_name(shown, source_names=source_names))
-    return project_display_time(sort_readings(readings))
+    """The station-days that `explore` shows."""
+    if station is not None:
+        inventory = inventory.where(F.col("station") == station)
+    ranges = dates_by_station(inventory).withColumns(
+        {"start_date": F.lit(start).cast("date"), "end_date": F.lit(end).cast("date")}
+    )
+    return materialize(narrow_dates(ranges).selectExpr("station", "explode(dates) AS date"))
 
 
 def variable_series(readings: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -119,14 +113,3 @@ def format_table(readings: DataFrame) -> DataFrame:
     return readings.selectExpr(
         *(f"coalesce({text}, '') AS {name}" for name, text in displayed_cells().items())
     )
-
-
-def _explored_days(
-    inventory: DataFrame, station: str | None, start: date | None, end: date | None
-) -> DataFrame:
-    if station is not None:
-        inventory = inventory.where(F.col("station") == station)
-    ranges = dates_by_station(inventory).withColumns(
-        {"start_date": F.lit(start).cast("date"), "end_date": F.lit(end).cast("date")}
-    )
-    return materialize(narrow_dates(ranges).selectExpr("station", "explode(dates) AS date"))

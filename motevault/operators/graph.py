@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from motevault.scratch import materialize, materialize_counted
+from motevault.scratch import materialize, materialize_counted, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -23,10 +23,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .agg(F.expr(f"min_by(choice, xxhash64(choice, {len(steps)})) AS component"))
         )
         steps.append(merges)
+        used = links
         for end in ("source", "target"):
             merged = merges.selectExpr(f"node AS {end}", "component")
             links = links.join(merged, end).drop(end).withColumnRenamed("component", end)
         links, remaining = materialize_counted(links.where("source != target").distinct())
+        release(used)
 
     if not steps:
         return links.selectExpr("source AS node", "target AS component")

@@ -3,15 +3,27 @@
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from motevault.jobs.migration import explore_files
 from motevault.jobs.publishing import export_table
+from motevault.jobs.serving import serve_loads
 from motevault.operators import explorer, selections
-from motevault.operators.inventory import archived_days
-from motevault.operators.manifest import manifest_inventory
-from motevault.plans.inputs import BUCKET_BASE, STUDY_END, STUDY_START, Inputs, output_folder
-from motevault.schema import READING_KEYS
-from motevault.sources.daily_files import write_daily_files
-from motevault.sources.manifest import read_manifest
+from motevault.operators.inventory import data_objects
+from motevault.operators.manifest import build_manifest, manifest_inventory
+from motevault.operators.registry import read_deployments
+from motevault.plans.inputs import (
+    BUCKET_BASE,
+    KEY_PREFIX,
+    STUDY_END,
+    STUDY_START,
+    Inputs,
+    output_folder,
+)
+from motevault.schema import DOTTED_MEASURES, INPUT_TABLES, READING_KEYS, STATION_DAY
+from motevault.sources.daily_files import DAILY_KEY, copy_daily_files, write_daily_files
+from motevault.sources.manifest import read_manifest, write_manifest
+from motevault.sources.tables import empty_table
 
 
 def explore_recent_readings(
@@ -40,10 +52,14 @@ def explore_legacy_readings(
     station: str | None = None,
     start: date | None = None,
     end: date | None = None,
+    strict: bool = False,
 ) -> DataFrame:
-    """Show the same view for the stations whose files drift in schema, aligned by column name."""
+    """Show the same view for the stations whose files drift in schema, aligned by column name.
+
+    Unreadable files among those shown are named in a warning, or with ``strict`` in an error.
+    """
     files = Inputs(spark, tables).table("legacy_files")
-    return explorer.explore_files(files, archived_days(files), station, start, end)
+    return explore_files(files, station, start, end, strict=strict)
 
 
 def publish_daily_files(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -52,6 +68,30 @@ def publish_daily_files(spark: SparkSession, tables: str, output: str | None = N
     return write_daily_files(Inputs(spark, tables).readings(), root)
 
 
+def serve_published_archive(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
+    """Publish daily files and a manifest, then serve all requests and default views from those.
+
+    A day's file is its legacy file if that has the conventional key, and else is written from its
+    readings, with dotted names. The result says for each load whether it loaded, and how much.
+    """
+    inputs, output = Inputs(spark, tables), output_folder(spark, output)
+    root, manifest = f"{output}/{KEY_PREFIX}", f"{output}/manifest.json"
+    legacy = data_objects(inputs.table("legacy_files"))
+    key = F.format_string(f"{KEY_PREFIX}/{DAILY_KEY}", "station", F.col("date").cast("string"))
+    copied = copy_daily_files(legacy.where(F.col("object_key") == key), root)
+    others = inputs.readings().join(copied, STATION_DAY, "left_anti")
+    write_daily_files(others, root, DOTTED_MEASURES)
+
+    no_pages, no_metadata = (
+        empty_table(spark, INPUT_TABLES[name]) for name in ("registry_pages", "station_meta")
+    )
+    stations = build_manifest(read_deployments(no_pages), inputs.inventory(), no_metadata)
+    write_manifest(stations, manifest, root)
+    return serve_loads(manifest, inputs.table("explorer_requests"), f"{output}/served").loads
+
+
 def station_time_range(
     spark: SparkSession,
     tables: str,

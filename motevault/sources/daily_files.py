@@ -8,6 +8,7 @@ that is retried writes the same files again.
 
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 from itertools import groupby, pairwise
 
@@ -16,16 +17,32 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from motevault.schema import MEASURES, READING_COLUMNS, READING_KEYS, STATION_DAY
+from motevault.schema import INVENTORY, MEASURES, READING_COLUMNS, READING_KEYS, STATION_DAY
 from motevault.scratch import materialize
+from motevault.session import task_count
 from motevault.sources.archive import cluster_by_day
+from motevault.sources.listing import address_files
 from motevault.sources.storage import Location
 
 _WRITTEN = "station string, date date, object_key string, row_count bigint"
 
 # Only what would change the meaning of a path is escaped, in the way that folder readers undo.
-_PATH_ESCAPES = str.maketrans({"%": "%25", "/": "%2F"})
+_PATH_ESCAPES = {"%": "%25", "/": "%2F"}
+_KEY = "station={0}/date={1}/{0}_{1}.parquet"
+# The same for Spark's format_string, with the station and the date as its arguments.
+DAILY_KEY = _KEY.format("%1$s", "%2$s")
+
+
+def daily_files(days: DataFrame, root: str) -> DataFrame:
+    """A table of the files that station-days have below ``root``, by their names alone."""
+    name = F.col("station")
+    for character, escape in _PATH_ESCAPES.items():
+        name = F.replace(name, F.lit(character), F.lit(escape))
+    key = F.format_string(DAILY_KEY, name, F.col("date").cast("string"))
+    shares = days.repartition(task_count(days.sparkSession), *STATION_DAY)
+    return address_files(shares.withColumn("object_key", key), root)
 
 
 def write_daily_files(
@@ -36,14 +53,13 @@ def write_daily_files(
     ``root`` is a folder that all executors have mounted, or one in a store that Arrow can open.
     Each file has all columns, with the measures under ``measure_names``. Returns a row per file.
     """
-    address = Location(readings.sparkSession, root).uri().replace("s3a://", "s3://", 1)
+    address = Location(readings.sparkSession, root).arrow_uri()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, folder = FileSystem.from_uri(address)
         renamed = (batch.rename_columns([*READING_KEYS, *measure_names]) for batch in batches)
         for (station, day), pieces in groupby(_cut_at_new_days(renamed), _station_day):
-            name = station.translate(_PATH_ESCAPES)
-            key = f"station={name}/date={day}/{name}_{day}.parquet"
+            key = _KEY.format(station.translate(str.maketrans(_PATH_ESCAPES)), day)
             rows = _write_file(system, f"{folder}/{key}", pieces)
             written = {"station": station, "date": day, "object_key": key, "row_count": rows}
             yield pa.RecordBatch.from_pylist([written])
@@ -52,6 +68,21 @@ def write_daily_files(
     return materialize(days.mapInArrow(write, _WRITTEN))
 
 
+def copy_daily_files(files: DataFrame, root: str) -> DataFrame:
+    """Publish the ``content`` of one file per station-day as it is, and return those days."""
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            system, _ = FileSystem.from_uri(batch["store"][0].as_py())
+            for path, content in zip(batch["object_key"].to_pylist(), batch["content"]):
+                with _new_file(system, path) as output:
+                    output.write(content.as_buffer())
+            yield batch.select(STATION_DAY)
+
+    placed = daily_files(files.select(*STATION_DAY, "content"), root)
+    return materialize(placed.mapInArrow(copy, INVENTORY))
+
+
 def _cut_at_new_days(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         stations, days = (batch[name].to_numpy(zero_copy_only=False) for name in STATION_DAY)
@@ -65,15 +96,21 @@ def _station_day(piece: pa.RecordBatch) -> tuple[str, date]:
 
 
 def _write_file(system: FileSystem, path: str, pieces: Iterator[pa.RecordBatch]) -> int:
-    folder = path.rpartition("/")[0]
-    draft = f"{folder}/.{uuid.uuid4().hex}.draft"
-    system.create_dir(folder)
     first = next(pieces)
     rows = first.num_rows
-    with pq.ParquetWriter(draft, first.schema, filesystem=system) as writer:
+    with _new_file(system, path) as output, pq.ParquetWriter(output, first.schema) as writer:
         writer.write_batch(first)
         for piece in pieces:
             writer.write_batch(piece)
             rows += piece.num_rows
-    system.move(draft, path)
     return rows
+
+
+@contextmanager
+def _new_file(system: FileSystem, path: str) -> Iterator[pa.NativeFile]:
+    folder = path.rpartition("/")[0]
+    draft = f"{folder}/.{uuid.uuid4().hex}.draft"
+    system.create_dir(folder)
+    with system.open_output_stream(draft) as output:
+        yield output
+    system.move(draft, path)

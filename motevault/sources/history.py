@@ -19,10 +19,16 @@ from urllib.request import Request, urlopen
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from motevault.operators.responses import latest_answers
 from motevault.schema import HISTORY_RESPONSES, RESPONSE_COLUMNS
+from motevault.scratch import materialize_counted
 
+# Up to this many answers, of about 100 bytes each, go to the bodies; for more, the bodies move.
+MAX_BROADCAST_ANSWERS = 500_000
+
+_SENSOR_DAY = ["sensor", "date"]
 _REQUEST_PARAMETERS = ("start_timestamp", "end_timestamp", "average", "fields")
 _RESPONSES_PER_BATCH = 256
 _RESPONSE_BATCH = pa.schema(
@@ -103,11 +109,16 @@ class RecordedHistory:
     limit: RateLimit | None = None
 
     def answer(self, requests: DataFrame, *, stop_on_error: bool = False) -> DataFrame:
-        answers = latest_answers(self.responses).drop("station")
-        answered = requests.join(answers, ["sensor", "date"]).select(*RESPONSE_COLUMNS)
-        if self.limit is None:
-            return answered
-        return _call_paced(answered, _play_back, self.limit, stop_on_error)
+        """Answers are picked and paced by their ids; only then are their bodies read."""
+        asked = self.responses.join(requests, _SENSOR_DAY, "left_semi")
+        answers = latest_answers(asked.drop("station", "body"))
+        calls = requests.select("station", *_SENSOR_DAY).join(answers, _SENSOR_DAY, "left")
+        if self.limit is not None:
+            calls = _call_paced(calls, _play_back, self.limit, stop_on_error)
+        answered, count = materialize_counted(calls.where("response_id IS NOT NULL").drop("body"))
+        answered = F.broadcast(answered) if count <= MAX_BROADCAST_ANSWERS else answered
+        bodies = self.responses.select("response_id", "body")
+        return bodies.join(answered, "response_id").select(*RESPONSE_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -134,8 +145,8 @@ class HttpTransport:
             return Reply(None, None)
 
 
-def _play_back(recorded: Mapping[str, Any]) -> Reply:
-    return Reply(*(recorded[name] for name in Reply._fields))
+def _play_back(call: Mapping[str, Any]) -> Reply | None:
+    return None if call["response_id"] is None else Reply(*map(call.get, Reply._fields))
 
 
 def _call_paced(

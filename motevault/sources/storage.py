@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Iterable
 from contextlib import closing
 
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import SparkSession
 
 _COPY_BUFFER_BYTES = 1 << 20
@@ -27,6 +28,18 @@ class Location:
         """The absolute address, with its scheme."""
         return self._system.makeQualified(self._handle).toUri().toASCIIString()
 
+    def arrow_uri(self) -> str:
+        """The address under which a Python task reaches this folder."""
+        return self.uri().replace("s3a://", "s3://", 1)
+
+    def is_open_to_arrow(self) -> bool:
+        """Whether Arrow has a client for this existing folder's store, and sees the folder."""
+        try:
+            system, path = FileSystem.from_uri(self.arrow_uri())
+            return system.get_file_info(path).type == FileType.Directory
+        except (OSError, ValueError, NotImplementedError):
+            return False
+
     def exists(self) -> bool:
         return self._system.exists(self._handle)
 

@@ -40,7 +40,7 @@ def stream_archive(
     """Archive the first response with samples that arrives after its day has ended.
 
     Days that the archive at ``root`` holds, or that are among ``listed_days``, are skipped. That
-    also makes it harmless to process a batch twice.
+    also makes it harmless to process a batch twice. A batch lists only its own days' folders.
     """
 
     def archive(batch: DataFrame, _batch_id: int) -> None:
@@ -48,9 +48,9 @@ def stream_archive(
         if unsound:
             append_new(rejected_responses(parsed), quarantine, ["response_id"])
         new = parsed.where(HAS_SAMPLES).where(utc_day("received_at") > F.col("date"))
-        for archived in (listed_days, list_partitions(batch.sparkSession, root)):
-            if archived is not None:
-                new = new.join(archived, STATION_DAY, "left_anti")
+        if listed_days is not None:
+            new = new.join(listed_days, STATION_DAY, "left_anti")
+        new = new.join(list_partitions(batch.sparkSession, root, new), STATION_DAY, "left_anti")
         first = first_per_key(new, STATION_DAY, ["response_id"])
         write_archive(normalize_readings(first, source_names), root)
 

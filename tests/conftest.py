@@ -1,9 +1,11 @@
+from pathlib import Path
+
 import pytest
 from pyspark.sql import SparkSession
 
 from motevault.session import build_session
 from tests import awkward
-from tests.support import write_tables
+from tests.support import rows_of, write_tables
 
 # Without its native library, Hadoop starts a process for every file that it creates.
 _JVM_OPTIONS = "-Djdk.lang.Process.launchMechanism=VFORK -XX:+UseParallelGC"
@@ -42,6 +44,19 @@ def settings(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def shared_folder(tmp_path, monkeypatch) -> Path:
+    """A folder of its own for one test's intermediate tables."""
+    monkeypatch.setattr("motevault.scratch._shared_folder", lambda _: f"{tmp_path}/shared")
+    return tmp_path / "shared"
+
+
+@pytest.fixture
+def run_plan(spark, tmp_path):
+    """Run a plan over the tables that are given by name, and return its rows."""
+    return lambda plan, **tables: rows_of(plan(spark, write_tables(tmp_path, tables)))
+
+
 @pytest.fixture(scope="session")
 def awkward_tables(spark, tmp_path_factory) -> str:
     """A folder with all input tables for a small network that is full of special cases."""

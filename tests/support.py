@@ -4,7 +4,7 @@ import json
 import math
 import os
 from collections.abc import Iterable, Mapping, Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 import duckdb
@@ -32,6 +32,11 @@ def day(number: int) -> date:
     return date(2025, 10, number)
 
 
+def hour(number: int) -> datetime:
+    """The start of an hour, counted from the start of October 2025."""
+    return at("01 00:00") + timedelta(hours=number)
+
+
 def seconds(text: str) -> int:
     return int(at(text).timestamp())
 
@@ -66,6 +71,18 @@ def reading(station: str, moment: datetime | None, pm25: float | None = None, **
     } | more
 
 
+def hourly_series(station: str, values: Iterable, first: int = 0, **more) -> list[dict]:
+    """A reading for each value that is not None, hour by hour from the `hour` ``first``."""
+    numbered = enumerate(values, first)
+    return [reading(station, hour(n), value, **more) for n, value in numbered if value is not None]
+
+
+def whole_days(station: str, values: Iterable[float]) -> list[dict]:
+    """One day for each value from October 1 on, with just enough hours to count."""
+    days = (hourly_series(station, [value] * 18, 24 * n) for n, value in enumerate(values))
+    return [row for rows in days for row in rows]
+
+
 def body(samples: Sequence[Sequence], fields: Sequence = ("time_stamp", "pm2_5_atm_a")) -> str:
     return json.dumps({"fields": fields, "data": samples})
 
@@ -134,9 +151,20 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
 
 
 def assert_matches_sql(result: DataFrame, sql: str, tables: str) -> None:
-    expected = run_sql(sql, tables)
-    assert result.columns == expected.column_names
-    assert_same_rows(rows_of(result), rows_of(expected))
+    """Both have the same columns, of the same types, and the same rows, of which there are some."""
+    found, expected = result.toArrow(), run_sql(sql, tables)
+    assert _typed_columns(found) == _typed_columns(expected)
+    assert expected.num_rows, "Two empty results prove nothing"
+    assert_same_rows(rows_of(found), rows_of(expected))
+
+
+def _typed_columns(table: pa.Table) -> list[tuple[str, str]]:
+    def plain(kind: pa.DataType) -> str:
+        if pa.types.is_list(kind):
+            return f"list of {plain(kind.value_type)}"
+        return "timestamp" if pa.types.is_timestamp(kind) else str(kind)
+
+    return [(field.name, plain(field.type)) for field in table.schema]
 
 
 def _sort_key(row: tuple) -> tuple:

@@ -6,9 +6,10 @@ import pytest
 from motevault.jobs import compaction
 from motevault.plans import archive, archive_sql
 from motevault.plans.inputs import Inputs
-from motevault.schema import DOTTED_MEASURES
-from motevault.sources.archive import list_partitions, scan_archive, write_archive
+from motevault.schema import DOTTED_MEASURES, INVENTORY
+from motevault.sources.archive import list_partitions, scan_archive, scan_days, write_archive
 from motevault.sources.daily_files import write_daily_files
+from motevault.sources.storage import Location
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
@@ -43,6 +44,21 @@ def test_a_round_trip_is_exact_with_one_sorted_file_per_day(spark, awkward_table
         assert_sorted(file)
 
 
+@pytest.mark.parametrize("open_to_arrow", [True, False])
+def test_single_days_are_found_by_their_folders(spark, tmp_path, monkeypatch, open_to_arrow):
+    monkeypatch.setattr(Location, "is_open_to_arrow", lambda _: open_to_arrow)
+    names = ["Ünï=50%", "a/b", "{x}, [y]*", " pad+ded ", ""]
+    rows = [reading(name, at(f"0{n} 01:00")) for name in names for n in (1, 2)]
+    write_archive(frame(spark, rows, "readings"), str(tmp_path))
+
+    asked = [{"station": name, "date": day(n)} for name in names for n in (2, 3)]
+    held = list_partitions(spark, str(tmp_path), frame(spark, asked, INVENTORY))
+    assert_same_rows(rows_of(held), [(name, day(2)) for name in names])
+    assert_same_rows(rows_of(scan_days(held, str(tmp_path)), "station", "date"), rows_of(held))
+    monkeypatch.setattr("motevault.sources.archive.MAX_NAMED_DAYS", 1)
+    assert_same_rows(rows_of(scan_days(held, str(tmp_path)), "station", "date"), rows_of(held))
+
+
 def test_a_write_replaces_only_the_days_it_has_rows_for(spark, tmp_path):
     def write(*rows):
         write_archive(frame(spark, rows, "readings"), str(tmp_path))

@@ -4,8 +4,22 @@ import pyarrow.parquet as pq
 import pytest
 
 from motevault.cli import main
+from motevault.schema import DOTTED_MEASURES
+from motevault.sources.daily_files import write_daily_files
 from tests.awkward import legacy_files
-from tests.support import arrow_table, body, data_files, day, page, record, response, seconds
+from tests.support import (
+    arrow_table,
+    at,
+    body,
+    data_files,
+    day,
+    frame,
+    page,
+    reading,
+    record,
+    response,
+    seconds,
+)
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -47,12 +61,28 @@ def test_drifted_files_can_be_read_explored_and_migrated(tmp_path, capsys):
 
     assert not run("read", archive=old, start=day(7), end=day(8), save=tmp_path / "range")
     assert pq.read_table(tmp_path / "range").num_rows == 4
-    assert not run("explore", "--drifted", archive=old, station="old")
+    assert not run("explore", "--drifted", archive=old / "air-quality", station="old")
     assert "2025-10-07 23:59:59" in capsys.readouterr().out
     assert not run("migrate", archive=old, target=tmp_path / "new", quarantine=tmp_path / "bad")
     assert len(data_files(tmp_path / "new")) == 3
 
 
+def test_dotted_daily_files_are_explored_by_their_names_alone(spark, tmp_path, monkeypatch):
+    public, manifest = tmp_path / "public", tmp_path / "manifest.json"
+    readings = frame(spark, [reading("a", at("01 08:00"), 4.5)], "readings")
+    write_daily_files(readings, str(public), DOTTED_MEASURES)
+    assert not run("explore", "--dotted-names", archive=public, save=tmp_path / "listed")
+
+    monkeypatch.delattr("motevault.sources.archive.list_files")
+    dates = ["2025-10-01", "2025-10-02"]
+    manifest.write_text(json.dumps({"stations": [{"id": "a", "dates": dates}]}))
+    places = {"archive": public, "manifest": manifest}
+    assert not run("explore", "--dotted-names", **places, save=tmp_path / "named")
+    for result in ("listed", "named"):
+        assert pq.read_table(tmp_path / result)["pm2_5_atm_a"].to_pylist() == [4.5]
+    assert run("explore", "--dotted-names", "--strict", **places) == 1
+
+
 def test_a_plan_takes_typed_parameters(awkward_tables, tmp_path):
     settings = ("--set=station=zero", "--set=start=2025-10-05", "--set=end=2025-10-05T03:00")
     places = {"tables": awkward_tables, "save": tmp_path / "r"}

@@ -4,12 +4,13 @@ from datetime import date
 
 import pandas as pd
 import pyarrow as pa
+import pytest
 
 from motevault.jobs import migration
 from motevault.operators import drift
 from motevault.plans import archive, explorer
 from motevault.schema import DOTTED_MEASURES, MEASURES
-from motevault.sources.archive import read_archive_files, scan_archive
+from motevault.sources.archive import archive_files, scan_archive
 from tests.awkward import legacy_files, parquet_bytes
 from tests.support import assert_same_rows, at, day, frame, object_key, rows_of, sample_tables
 
@@ -81,12 +82,46 @@ def test_drifted_files_are_explored_in_time_order(spark, awkward_tables):
     ]
 
 
+def test_an_unreadable_day_in_the_view_is_reported(spark, caplog):
+    # The damaged file is made up for the test.
+    contents = {1: parquet_bytes({"voc_a": [1.0]}), 2: b"cut"}
+    rows = [{"object_key": object_key("a", day(n)), "content": c} for n, c in contents.items()]
+    files = frame(spark, rows, "legacy_files")
+    assert rows_of(migration.explore_files(files), "voc_a") == [(1.0,)]
+    assert object_key("a", day(2)) in caplog.text
+    with pytest.raises(migration.UnreadableFileError):
+        migration.explore_files(files, strict=True)
+
+
+def test_only_the_footers_of_unwanted_files_are_read(spark, tmp_path):
+    sound = parquet_bytes({"voc_a": [1.0]})
+    other = parquet_bytes({"voc_b": [2.0]})
+    # Its pages are wiped for the test, and its footer is intact.
+    footer_only = other[:4] + bytes(40) + other[44:]
+    contents = {("a", n): sound for n in range(2, 9)} | {("b", 1): footer_only}
+    for (station, number), content in contents.items():
+        (path := tmp_path / object_key(station, day(number))).parent.mkdir(parents=True)
+        path.write_bytes(content)
+
+    files = archive_files(spark, str(tmp_path))
+    assert "content" not in files.columns
+    repaired = migration.scan_repaired(files, station="a", strict=True)
+    assert repaired.count() == 7 and ("voc_b", "double") in repaired.dtypes
+    with pytest.raises(migration.UnreadableFileError):
+        migration.scan_repaired(files, station="b", strict=True)
+
+    (eighth_latest := tmp_path / object_key("a", day(1))).parent.mkdir()
+    eighth_latest.write_text("opening this would fail")
+    files = archive_files(spark, str(tmp_path))
+    assert migration.explore_files(files, "a", strict=True).count() == 7
+
+
 def test_files_on_disk_may_have_dotted_names_and_numbers_as_text(spark, tmp_path):
     path = tmp_path / object_key("a b+ü", day(1))
     path.parent.mkdir(parents=True)
     path.write_bytes(parquet_bytes({"pm2.5_atm_a": ["4.5", "n/a"], "voc_a": [[1], [2]]}))
-    files = read_archive_files(spark, str(tmp_path))
-    readings = drift.scan_union_by_name(files, source_names=DOTTED_MEASURES)
+    files = archive_files(spark, str(tmp_path))
+    readings = drift.decoded_readings(drift.decode_files(files, source_names=DOTTED_MEASURES))
     found = rows_of(readings, "station", "pm2_5_atm_a", "voc_a")
     assert found == [("a b+ü", 4.5, None), ("a b+ü", None, None)]
 

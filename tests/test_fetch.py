@@ -1,4 +1,5 @@
 import io
+import re
 import time
 from itertools import pairwise
 from pathlib import Path
@@ -10,7 +11,7 @@ from pyspark import TaskContext
 from motevault.jobs import fetch
 from motevault.sources import history
 from motevault.sources.history import HttpTransport, LiveHistory, RateLimit, Reply
-from tests.support import body, day, frame, rows_of
+from tests.support import body, data_files, day, frame, response, rows_of
 
 
 def requests_for(spark, *days: int):
@@ -60,7 +61,9 @@ def test_a_retry_asks_again_only_for_unsound_answers(spark, tmp_path):
     first = {1: Reply(200, body([])), 2: Reply(200, "{"), 3: Reply(None, None)}
     requests, landing = requests_for(spark, *first), f"{tmp_path}/landing"
     for transport in (lambda request: first[request["date"].day], lambda _: Reply(200, "again")):
-        landed = fetch.fetch_with_retries(requests, LiveHistory(transport, RateLimit(999)), landing)
+        service = LiveHistory(transport, RateLimit(999))
+        earlier = fetch.landed_responses(requests, landing)
+        landed = fetch.fetch_with_retries(requests, service, landing, earlier)
     assert [text for _, text in sorted(rows_of(landed, "date", "body"))] == [
         body([]),
         "again",
@@ -80,6 +83,26 @@ def test_a_task_that_dies_midway_lands_nothing_twice(spark, tmp_path):
     assert sorted(rows_of(landed, "date")) == [(day(number),) for number in (1, 2, 3, 4)]
 
 
+def test_a_chunk_reads_nothing_that_another_has_landed(spark, tmp_path):
+    service = LiveHistory(lambda _: Reply(200, ""), RateLimit(999))
+    fetch.fetch_with_retries(requests_for(spark, 1), service, str(tmp_path))
+    for file in data_files(tmp_path):
+        Path(file).write_text("reading this would fail")
+    landed = fetch.fetch_with_retries(requests_for(spark, 2), service, str(tmp_path))
+    assert rows_of(landed, "date") == [(day(2),)]
+
+
+@pytest.mark.parametrize("limit", [None, RateLimit(999)])
+def test_recorded_bodies_go_through_neither_a_shuffle_nor_python(spark, settings, capsys, limit):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    recorded = [response(n, "elsewhere", day(1 + n // 2), f"body {n}") for n in range(4)]
+    service = history.RecordedHistory(frame(spark, recorded, "history_responses"), limit)
+    answers = service.answer(requests_for(spark, 1, 9))
+    assert rows_of(answers, "response_id", "station", "body") == [(1, "a", "body 1")]
+    answers.explain()
+    assert not re.search("hashpartitioning|Arrow", capsys.readouterr().out)
+
+
 def test_chunks_hold_every_request_once(spark):
     requests = requests_for(spark, *range(1, 31))
     chunks = [rows_of(chunk) for chunk in fetch.split_requests(requests, 3)]

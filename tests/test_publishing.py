@@ -1,11 +1,14 @@
 import csv
+from functools import partial
+
+import pytest
 
 from motevault.functions.measures import UNLIMITED
 from motevault.jobs import publishing
 from motevault.operators.cleaning import dedupe_and_refile
 from motevault.plans.inputs import Inputs
 from motevault.schema import MEASURES, READING_COLUMNS
-from motevault.sources.archive import write_archive
+from motevault.sources.archive import scan_archive, write_archive
 from tests.awkward import DAMAGED_BODIES
 from tests.support import assert_same_rows, at, data_files, day, frame, reading, rows_of
 
@@ -28,6 +31,36 @@ def test_the_clean_copy_accounts_for_every_row_and_is_stable(spark, awkward_tabl
     assert_same_rows(rows_of(again, *READING_COLUMNS), rows_of(clean, *READING_COLUMNS))
 
 
+@pytest.mark.parametrize("table", ["clean", "hourly"])
+def test_a_part_of_the_archive_is_refused_or_leaves_all_other_rows_intact(spark, tmp_path, table):
+    root, limits = f"{tmp_path}/archive", dict.fromkeys(MEASURES, UNLIMITED)
+
+    def jobs(folder: str) -> tuple:
+        if table == "hourly":
+            pair = publishing.publish_hourly_means, publishing.refresh_hourly_means
+            return tuple(partial(job, limits=limits, path=folder) for job in pair)
+        pair = publishing.publish_deduplicated, publishing.refresh_deduplicated
+        return tuple(partial(job, clean=folder, quarantine=f"{folder}-aside") for job in pair)
+
+    def archived(*rows):
+        write_archive(readings := frame(spark, rows, "readings"), root)
+        return readings
+
+    publish, refresh = jobs(f"{tmp_path}/table")
+    publish(archived(*(reading(name, at(f"0{n} 00:30"), n) for name in "ab" for n in (1, 2, 3))))
+    third_day = {path: time for path, time in data_files(tmp_path).items() if "10-03" in path}
+    midnight_sample = reading("a", at("02 00:00"), 9, date=day(1))
+    one_date = [reading(name, at("01 00:30"), 1) for name in "ab"] + [midnight_sample]
+    one_station = [reading("b", at("02 00:30"), 2), reading("b", at("02 05:00"), 7)]
+    for number, rows in enumerate([one_date, one_station]):
+        changed = archived(*rows)
+        with pytest.raises(FileExistsError):
+            publish(changed)
+        from_scratch = jobs(f"{tmp_path}/whole-{number}")[0](scan_archive(spark, root))
+        assert_same_rows(rows_of(refresh(changed, root)), rows_of(from_scratch))
+    assert third_day.items() <= data_files(tmp_path).items()
+
+
 def test_only_the_implausible_cells_are_blanked(spark, tmp_path):
     limits = dict.fromkeys(MEASURES, UNLIMITED) | {"voc_a": (0.0, 5.0), "voc_b": (0.0, 5.0)}
     rows = [

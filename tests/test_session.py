@@ -2,7 +2,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from motevault.scratch import materialize, scratch_folder, scratch_scope
+from motevault.scratch import materialize, materialize_step, release, scratch_folder, scratch_scope
 from motevault.session import configure
 from motevault.sources.storage import Location
 
@@ -31,3 +31,10 @@ def test_a_scope_removes_only_its_own_tables(spark):
         assert Location(spark, inside).exists()
     assert not Location(spark, inside).exists()
     assert outside.count() == 1
+
+
+def test_a_step_keeps_only_its_result_until_that_is_released(spark, shared_folder):
+    result = materialize_step(spark, materialize, spark.range(3))
+    assert result.count() == 3 and len(list(shared_folder.glob("*/*"))) == 1
+    release(result)
+    assert not list(shared_folder.glob("*/*"))

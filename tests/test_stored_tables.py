@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from motevault.jobs.incremental import DailySummary, StationDirectory, refresh_inventory
 from motevault.sources import versioned
+from motevault.sources.storage import Location
 from motevault.sources.versioned import KeyedTable
 from tests.support import at, data_files, day, frame, object_key, reading, rows_of
 
@@ -39,6 +40,22 @@ def test_a_failed_upsert_leaves_the_table_as_it_was(spark, tmp_path):
     assert table.has_load("first load/1") and not table.has_load("second")
 
 
+def test_the_latest_version_is_found_without_listing_the_history(spark, tmp_path, monkeypatch):
+    folder = versioned.VersionedFolder(spark, str(tmp_path))
+    for number in range(37):
+        with folder.new_version() as version:
+            assert version.number == number
+    seen, glob = [], Location.glob
+
+    def watched_glob(location, pattern):
+        seen.extend(found := glob(location, pattern))
+        return found
+
+    monkeypatch.setattr(Location, "glob", watched_glob)
+    assert folder.latest() == version
+    assert len(seen) < 12
+
+
 def test_the_directory_does_not_depend_on_the_order_or_repetition_of_loads(spark, tmp_path):
     old = [{"ord": 1, "station": "a", "name": "Old", "latitude": 1.0, "longitude": 2.0}]
     new = [{"ord": 2, "station": "a", "latitude": 1.0, "longitude": 3.0}]
