@@ -2,22 +2,23 @@
 
 Either side may come first, by any delay, so neither can ever be forgotten. A stream-to-stream join
 would keep the whole archive in the executors' state. Here each batch is filed as Parquet instead,
-and its new rows are joined with only those hours of the other side that they can match.
+and its new rows are joined with the other side's rows of the same days.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from motevault.functions.clock import hour_number
+from motevault.functions.clock import HOURS_PER_DAY, hour_number
 from motevault.operators.averages import plausible_references, pm25_samples
 from motevault.schema import MONITOR_HOURS, READINGS
 from motevault.sources.tables import read_or_empty, replace_partitions
+from motevault.streaming.arrivals import Arrivals
 from motevault.streaming.runner import StreamRunner
 
 _PAIRS = (
     "station string, sensor string, time_stamp timestamp, pm25 double, hour_start timestamp, "
-    "reference_pm25 double, batch bigint"
+    "reference_pm25 double"
 )
 _ARRIVALS = f"{_PAIRS}, hour bigint, side string"
 _KEY = ["station", "hour"]
@@ -29,7 +30,7 @@ class MonitorPairs:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
-        self._arrivals = f"{path}/arrivals"
+        self._arrivals = Arrivals(spark, f"{path}/arrivals", _ARRIVALS)
         self._pairs = f"{path}/pairs"
 
     def follow(
@@ -55,16 +56,12 @@ class MonitorPairs:
         return read_or_empty(self._spark, self._pairs, _PAIRS).drop("batch")
 
     def _pair(self, batch: DataFrame, batch_id: int) -> None:
-        numbered = batch.withColumn("batch", F.lit(batch_id))
-        replace_partitions(numbered, self._arrivals, "batch", "side")
-        arrivals = read_or_empty(self._spark, self._arrivals, _ARRIVALS)
+        dated = batch.withColumn("day", F.expr(f"floor(hour / {HOURS_PER_DAY})"))
+        arrivals = self._arrivals.of_days(self._arrivals.file(dated, batch_id))
 
         def completed_by(side: str, other: str, other_batches: str) -> DataFrame:
             new = arrivals.where(f"side = '{side}' AND batch = {batch_id}")
-            first, last = new.selectExpr("min(hour)", "max(hour)").first()
-            partners = arrivals.where(f"side = '{other}' AND {other_batches}").where(
-                F.col("hour").between(first, last)
-            )
+            partners = arrivals.where(f"side = '{other}' AND {other_batches}")
             return new.select(*_KEY, *_SIDES[side], "batch").join(
                 partners.select(*_KEY, *_SIDES[other]), _KEY
             )

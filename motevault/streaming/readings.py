@@ -9,19 +9,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from motevault.functions.clock import SECONDS_PER_DAY
+from motevault.functions.clock import SECONDS_PER_DAY, period_number, utc_hour
 from motevault.functions.measures import settled
 from motevault.operators.air_quality import UNHEALTHY_PM25
 from motevault.operators.averages import STATION_HOUR, pm25_samples
 from motevault.schema import READINGS
 from motevault.scratch import materialize
 from motevault.sources.versioned import KeyedTable
+from motevault.streaming.arrivals import Arrivals
 from motevault.streaming.runner import StreamRunner
 
 # A spell of smoke ends after a pause of this length, and is an alert from this many moments on.
 SPELL_PAUSE_MINUTES = 90
 ALERT_MOMENTS = 3
 
+_PAUSE = f"INTERVAL {SPELL_PAUSE_MINUTES} MINUTES"
+_MOMENT = ["station", "time_stamp"]
+_HIGH_MOMENT = "station string, time_stamp timestamp, pm25 double"
 _HOURLY = (
     "station string, hour_start timestamp, sample_count bigint, mean_pm25 double, "
     "min_pm25 double, max_pm25 double"
@@ -84,52 +88,72 @@ class LatestConditions:
 class SmokeAlerts:
     """One alert per spell of unhealthy PM2.5 at a station.
 
-    No pause that ends a spell fits into an hour, so the stream reduces the high samples to one row
-    per station-hour. Spells are rebuilt from those rows for the stations that a batch touches,
-    which lets a late sample extend one spell or join two.
+    This job has no state in Spark. It files the moments of high samples by day, to count each
+    once, and stores all spells, also those too short for an alert. A batch is merged with just the
+    spells that it adjoins, which lets a late sample extend one spell or join two.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        hours = f"{_SPELL}, hour_start timestamp"
-        self._hours = KeyedTable(spark, f"{path}/high_hours", hours, STATION_HOUR)
-        self._alerts = KeyedTable(spark, f"{path}/alerts", _SPELL, ["station", "first_time"])
+        self._moments = Arrivals(spark, f"{path}/high_moments", _HIGH_MOMENT)
+        self._spells = KeyedTable(spark, f"{path}/spells", _SPELL, ["station", "first_time"])
 
     def follow(self, runner: StreamRunner, landing: str) -> StreamingQuery:
-        hours = (
-            pm25_samples(runner.follow(landing, READINGS))
-            # The plain comparison spares most rows the rounding.
-            .where((F.col("pm25") > UNHEALTHY_PM25) & (settled("pm25") > UNHEALTHY_PM25))
-            .groupBy(*STATION_HOUR)
+        samples = pm25_samples(runner.follow(landing, READINGS))
+        # The plain comparison spares most rows the rounding.
+        high = samples.where((F.col("pm25") > UNHEALTHY_PM25) & (settled("pm25") > UNHEALTHY_PM25))
+        return runner.for_each_batch(high.select(*_MOMENT, "pm25"), self._revise)
+
+    def read(self) -> DataFrame:
+        return self._spells.read().where(f"time_count >= {ALERT_MOMENTS}")
+
+    def _revise(self, batch: DataFrame, batch_id: int) -> None:
+        load = f"batch-{batch_id}"
+        if self._spells.has_load(load):
+            return
+        hours = materialize(self._high_hours(batch, batch_id))
+        adjoins = F.expr(
+            f"spell.station = hours.station AND hours.first_time < spell.last_time + {_PAUSE} "
+            f"AND spell.first_time < hours.last_time + {_PAUSE}"
+        )
+        stored = self._spells.read(hours.select("station")).alias("spell")
+        adjoining = materialize(stored.join(hours.alias("hours"), adjoins, "left_semi"))
+        merged = materialize(_merge_spells(adjoining.unionByName(hours)))
+        superseded = adjoining.join(merged, self._spells.keys, "left_anti")
+        self._spells.upsert(merged, remove=superseded, load=load)
+
+    def _high_hours(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The batch as spells of an hour at most, in which only moments not seen before count."""
+        moments = batch.groupBy(*_MOMENT).agg(F.expr("max(pm25) AS pm25"))
+        dated = moments.withColumn("day", period_number("time_stamp", SECONDS_PER_DAY))
+        filed = self._moments.of_days(self._moments.file(dated, batch_id))
+        return (
+            filed.groupBy(*_MOMENT)
+            .agg(
+                F.expr("max(pm25) AS pm25"),
+                F.expr(f"bool_or(batch = {batch_id}) AS arrived"),
+                F.expr(f"min(batch) = {batch_id} AS is_new"),
+            )
+            .where("arrived")
+            .groupBy("station", utc_hour("time_stamp").alias("hour_start"))
             .agg(
                 F.expr("min(time_stamp) AS first_time"),
                 F.expr("max(time_stamp) AS last_time"),
-                F.expr("bigint(size(collect_set(time_stamp))) AS time_count"),
+                F.expr("count_if(is_new) AS time_count"),
                 F.expr("max(pm25) AS peak_pm25"),
             )
-        )
-        return runner.for_each_batch(hours, self._revise)
-
-    def read(self) -> DataFrame:
-        return self._alerts.read()
-
-    def _revise(self, batch: DataFrame, _batch_id: int) -> None:
-        changed = materialize(batch)
-        self._hours.upsert(changed)
-        stations = changed.select("station")
-        current = materialize(_alerts_of(self._hours.read(stations)))
-        stored = self._alerts.read(stations)
-        self._alerts.upsert(
-            current.join(stored, current.columns, "left_anti"),
-            remove=stored.join(current, self._alerts.keys, "left_anti"),
+            .drop("hour_start")
         )
 
 
-def _alerts_of(hours: DataFrame) -> DataFrame:
-    in_order = "OVER (PARTITION BY station ORDER BY hour_start)"
-    pause = f"INTERVAL {SPELL_PAUSE_MINUTES} MINUTES"
+def _merge_spells(spells: DataFrame) -> DataFrame:
+    """Unite the spells that overlap or have less than a full pause between them."""
+    so_far = "PARTITION BY station ORDER BY first_time ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    earlier_end = f"max(last_time) OVER ({so_far} 1 PRECEDING)"
     return (
-        hours.selectExpr("*", f"first_time >= lag(last_time) {in_order} + {pause} AS after_pause")
-        .selectExpr("*", f"count_if(after_pause) {in_order} AS spell")
+        spells.selectExpr("*", f"first_time >= {earlier_end} + {_PAUSE} AS after_pause")
+        .selectExpr(
+            "*", "count_if(after_pause) OVER (PARTITION BY station ORDER BY first_time) AS spell"
+        )
         .groupBy("station", "spell")
         .agg(
             F.expr("min(first_time) AS first_time"),
@@ -137,6 +161,5 @@ def _alerts_of(hours: DataFrame) -> DataFrame:
             F.expr("sum(time_count) AS time_count"),
             F.expr("max(peak_pm25) AS peak_pm25"),
         )
-        .where(f"time_count >= {ALERT_MOMENTS}")
         .drop("spell")
     )
