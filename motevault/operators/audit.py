@@ -203,8 +203,9 @@ def sensor_tenures(readings: DataFrame) -> DataFrame:
     """Each stay of a sensor at a station, as the readings show it; the registry records no ends.
 
     Silence does not end a stay, but a day on which the sensor reports only from elsewhere does.
-    Its ``ending`` is then ``moved``. It is ``replaced`` if the station goes on without the sensor,
-    and otherwise ``open``.
+    Its ``ending`` is then ``moved``. Otherwise it is ``replaced`` if another sensor arrived on its
+    last day or later and outlasted it, ``silent`` if the station merely goes on without it, and
+    else ``open``.
     """
     days = _sensor_days(readings)
     calendar = (
@@ -213,7 +214,7 @@ def sensor_tenures(readings: DataFrame) -> DataFrame:
         .selectExpr("*", "row_number() OVER (PARTITION BY sensor ORDER BY date DESC) AS age")
     )
     stay = "age - row_number() OVER (PARTITION BY sensor, station ORDER BY date DESC)"
-    return (
+    stays = materialize(
         days.join(calendar, ["sensor", "date"])
         .withColumn("stay", F.expr(stay))
         .groupBy("sensor", "station", "stay")
@@ -224,15 +225,19 @@ def sensor_tenures(readings: DataFrame) -> DataFrame:
             F.expr("sum(row_count) AS row_count"),
             F.expr("min(age) > 1 AS moved"),
         )
-        .join(days.groupBy("station").agg(F.expr("max(date) AS station_end")), "station")
-        .selectExpr(
-            "* EXCEPT (stay, moved, station_end)",
-            """CASE
-                WHEN moved THEN 'moved'
-                WHEN last_date < station_end THEN 'replaced'
-                ELSE 'open'
-            END AS ending""",
-        )
+    )
+    stations = stays.groupBy("station").agg(
+        F.expr("max(last_date) AS station_end"),
+        F.expr("max(array(first_date, last_date)) AS latest_stay"),
+    )
+    return stays.join(stations, "station").selectExpr(
+        "* EXCEPT (stay, moved, station_end, latest_stay)",
+        """CASE
+            WHEN moved THEN 'moved'
+            WHEN latest_stay > array(last_date, last_date) THEN 'replaced'
+            WHEN last_date < station_end THEN 'silent'
+            ELSE 'open'
+        END AS ending""",
     )
 
 

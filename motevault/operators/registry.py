@@ -7,7 +7,7 @@ the records decides every tie: by page, then by position on the page.
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from motevault.functions.clock import SECONDS_PER_DAY, day_start_seconds
@@ -128,17 +128,19 @@ def missing_partitions(claims: DataFrame, inventory: DataFrame) -> DataFrame:
 
 
 def plan_requests(days: DataFrame, source_names: Sequence[str] = MEASURES) -> DataFrame:
-    """The history request for each claimed day: all measures of one UTC day, unaveraged."""
+    """The history request for each claimed day."""
+    return days.select(*STATION_DAY, "sensor", "deployment_id", *request_parameters(source_names))
+
+
+def request_parameters(source_names: Sequence[str] = MEASURES) -> list[Column]:
+    """What to ask the history service for a ``date``: all measures of that UTC day, unaveraged."""
     start = day_start_seconds("date")
-    return days.select(
-        *STATION_DAY,
-        "sensor",
-        "deployment_id",
+    return [
         start.alias("start_timestamp"),
         (start + SECONDS_PER_DAY).alias("end_timestamp"),
         F.lit(0).alias("average"),
         F.lit(",".join(source_names)).alias("fields"),
-    )
+    ]
 
 
 def _by_start() -> WindowSpec:

@@ -10,8 +10,9 @@ from motevault.jobs.fetch import fetch_history, fetch_outcomes
 from motevault.jobs.nightly import Publication, run_nightly
 from motevault.jobs.publishing import quarantine_responses
 from motevault.operators import registry
-from motevault.operators.health import daily_completeness
+from motevault.operators.inventory import archived_days
 from motevault.operators.layout import join_by_day, spread
+from motevault.operators.refetch import refetch_requests
 from motevault.operators.responses import decode_samples, parse_responses, service_report
 from motevault.plans.inputs import BUCKET_BASE, RUN_DATE, Inputs, output_folder
 from motevault.schema import STATION_DAY
@@ -92,10 +93,11 @@ def plan_missing_requests(spark: SparkSession, tables: str, run_date: date = RUN
 def plan_refetch_requests(spark: SparkSession, tables: str, run_date: date = RUN_DATE) -> DataFrame:
     """List the requests that would fetch again the days that were archived with too few hours."""
     inputs = Inputs(spark, tables)
-    short = daily_completeness(inputs.readings()).where("NOT complete")
     claims = materialize(registry.claim_station_days(inputs.deployments(), run_date))
-    hours = short.select(*STATION_DAY, "hours_covered")
-    return registry.plan_requests(claims).join(hours, STATION_DAY)
+    # Days in the old layout have their rows elsewhere, and are judged once they are migrated.
+    old_layout = archived_days(inputs.optional_table("legacy_files"))
+    inventory = inputs.inventory().join(old_layout, STATION_DAY, "left_anti")
+    return refetch_requests(inputs.readings(), inventory, claims)
 
 
 def throttled_history_fetch(

@@ -2,11 +2,13 @@
 
 from motevault.plans.inputs import RUN_DATE
 from motevault.plans.shared_sql import (
+    INVENTORY,
     MEASURE_LIST,
     MISSING,
     REGISTRY,
     RESPONSES,
     ROWS,
+    data_objects_of,
     manifest_of,
     query,
     utc,
@@ -71,15 +73,29 @@ PLAN_MISSING_REQUESTS = query(MISSING, f"SELECT {_REQUEST} FROM missing")
 
 PLAN_REFETCH_REQUESTS = query(
     REGISTRY,
+    INVENTORY,
     ROWS,
     f"""
-    SELECT {_REQUEST}, hours_covered FROM claims JOIN (
-        SELECT station, date,
+    days AS (
+        (FROM archived EXCEPT SELECT station, date FROM ({data_objects_of("legacy_files")}))
+        UNION SELECT station, date FROM archive_rows
+    ),
+    short AS (
+        SELECT station, date, unnest(list(DISTINCT sensor)) AS stored,
                (count(DISTINCT hour(time_stamp)) FILTER (time_stamp::DATE = date))::INTEGER
                    AS hours_covered
-        FROM archive_rows GROUP BY station, date
-    ) USING (station, date)
-    WHERE hours_covered < 18""",
+        FROM days LEFT JOIN archive_rows USING (station, date)
+        GROUP BY station, date HAVING hours_covered < 18
+    )""",
+    f"""
+    SELECT {_REQUEST}, hours_covered, basis FROM (
+        SELECT station, date, hours_covered, coalesce(stored, claims.sensor) AS sensor,
+               if(stored IS NULL OR stored = claims.sensor, deployment_id, NULL) AS deployment_id,
+               CASE WHEN stored IS NOT NULL THEN 'stored_sensor'
+                    WHEN claims.sensor IS NOT NULL THEN 'claiming_sensor'
+                    ELSE 'no_sensor' END AS basis
+        FROM short LEFT JOIN claims USING (station, date)
+    )""",
 )
 
 THROTTLED_HISTORY_FETCH = query(

@@ -172,7 +172,12 @@ SENSOR_TENURES = query(
     """
     SELECT *, CASE
         WHEN EXISTS (FROM days WHERE sensor = stays.sensor AND date > last_date) THEN 'moved'
-        WHEN EXISTS (FROM days WHERE station = stays.station AND date > last_date) THEN 'replaced'
+        WHEN EXISTS (
+            FROM stays AS successor
+            WHERE successor.station = stays.station AND successor.first_date >= stays.last_date
+                AND successor.last_date > stays.last_date
+        ) THEN 'replaced'
+        WHEN EXISTS (FROM days WHERE station = stays.station AND date > last_date) THEN 'silent'
         ELSE 'open'
     END AS ending
     FROM stays""",
