@@ -3,7 +3,8 @@
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from motevault.functions.measures import Range, cells_sql, slot_limits_sql, slot_name_sql
@@ -122,23 +123,23 @@ def frequent_values(readings: DataFrame, min_percent: int = 1) -> DataFrame:
 def preview_sample(readings: DataFrame, size: int = 100, seed: int = 0) -> DataFrame:
     """``size`` rows of each station, drawn uniformly, with the number of rows that each stands for.
 
-    Every row waits for an exponentially distributed time and the first to finish are drawn. The
-    times come from a hash of the row, so neither partitioning nor a retry changes the draw. Equal
-    rows are counted first, and only as many of them as could be drawn are given a time: of ``n``
-    that are waiting, the next finishes after a further wait that is ``n`` times shorter.
+    The rows with the lowest hashes are drawn, and each task passes on only its own lowest. A hash
+    covers the row's place in its file, so equal rows are separate candidates, and neither
+    partitioning nor a retry changes the draw. Rows that come from no file go by their order.
     """
-    shown = [*READING_KEYS, "pm25_a", "pm25_b"]
-    distinct = (
-        readings.selectExpr(*READING_KEYS, "pm2_5_atm_a AS pm25_a", "pm2_5_atm_b AS pm25_b")
-        .groupBy(*shown)
-        .agg(F.expr("count(*) AS copies"))
-    )
-    row_hash = f"xxhash64({seed}L, copy_no, {', '.join(shown)}, isnull(pm25_a))"
-    wait = f"-ln((shiftrightunsigned({row_hash}, 11) + 1) / {2**53}) / (copies - copy_no)"
-    all_waits = f"aggregate(sequence(0L, copy_no), 0D, (so_far, copy_no) -> so_far + {wait})"
-    timed = distinct.selectExpr(
-        "*", f"explode(sequence(0L, least(copies, {size}) - 1)) AS copy_no"
-    ).selectExpr(*shown, f"if(copy_no = 0, {wait}, {all_waits}) AS finish")
+    values = [*READING_KEYS, "pm2_5_atm_a", "pm2_5_atm_b"]
+    lot = F.xxhash64(F.lit(seed), *values, *_place(readings)).alias("lot")
     weights = readings.groupBy("station").agg(F.expr(f"greatest(count(*) / {size}, 1) AS weight"))
-    drawn = top_per_key(timed, ["station"], ["finish"], size)
-    return drawn.join(weights, "station").select(*shown, "weight")
+    return (
+        top_per_key(readings.select(*values, lot), ["station"], ["lot"], size)
+        .join(weights, "station")
+        .selectExpr(*READING_KEYS, "pm2_5_atm_a AS pm25_a", "pm2_5_atm_b AS pm25_b", "weight")
+    )
+
+
+def _place(rows: DataFrame) -> list[Column]:
+    try:
+        file = rows.metadataColumn("_metadata")
+    except AnalysisException:
+        return [F.monotonically_increasing_id()]
+    return [file["file_name"], file["row_index"]]

@@ -18,13 +18,14 @@ from motevault.operators.layout import join_by_day
 from motevault.operators.ranking import top_per_key
 from motevault.schema import READING_COLUMNS, READING_KEYS, STATION_DAY
 from motevault.scratch import materialize, materialize_observed
-from motevault.session import task_count
+from motevault.session import EARLY_RANK_LIMIT, task_count
 
 DEFAULT_VARIABLE = "pm2_5_atm_a"
 PAGE_SIZE = 50
 CHART_BUCKETS = 100
 
 _SERIES_DAY = [*STATION_DAY, "variable_name"]
+_SORTING = ["sort_column", "sort_desc"]
 _ASCII_SPACE = r"[ \t\n\x0B\f\r]+"
 _PART_OF_A_NUMBER = r"^-?[0-9]*\.?[0-9]*$"
 
@@ -154,8 +155,8 @@ def page_rows(selections: DataFrame, readings: DataFrame, page_size: int = PAGE_
     Nulls come last in either direction, and time, sensor and date break ties. Each day is ranked
     once per sort order, and only as many of its first rows as the deepest page can reach go on to
     the selections, which keeps a busy and popular station from being sorted for every request.
+    Pages too deep for Spark to limit before the shuffle are ranked apart, and slow no other down.
     """
-    sorting = ["sort_column", "sort_desc"]
     normalized = selections.withColumns(
         {
             "sort_column": F.when(names_a_measure("sort_column"), F.col("sort_column")),
@@ -163,29 +164,25 @@ def page_rows(selections: DataFrame, readings: DataFrame, page_size: int = PAGE_
             "page_end": F.expr(f"(greatest(page_index, 0) + 1L) * {page_size}"),
         }
     ).fillna({"sort_column": "time_stamp"})
-    requests, views = _shared_views(normalized, [*sorting, "page_end"])
+    requests, views = _shared_views(normalized, [*_SORTING, "page_end"])
+    is_shallow = f"page_end <= {readings.sparkSession.conf.get(EARLY_RANK_LIMIT)}"
     pages, reach = materialize_observed(
-        views.selectExpr("view_id", "page_end", *sorting, "station", "explode(dates) AS date")
+        views.selectExpr("view_id", "page_end", *_SORTING, "station", "explode(dates) AS date")
         .join(readings.groupBy(*STATION_DAY).count(), STATION_DAY, "left")
-        .withColumn("total_rows", F.expr("sum(count) OVER (PARTITION BY view_id)"))
-        .where(f"total_rows > page_end - {page_size}"),
-        deepest=F.expr("coalesce(max(page_end), 1)"),
+        .withColumn("size", F.expr("sum(count) OVER (PARTITION BY view_id)"))
+        .where(f"size > page_end - {page_size}"),
+        shallow=F.expr(f"coalesce(max(if({is_shallow}, page_end, NULL)), 1)"),
+        deep=F.expr(f"max(if({is_shallow}, NULL, page_end))"),
     )
 
-    sorted_day = [*STATION_DAY, *sorting]
-    value = measure_named_by("sort_column", measures_named_in(pages, "sort_column"))
-    day_rows = join_by_day(readings, pages.select(*sorted_day).distinct()).select(
-        *sorted_day, "sensor", "time_stamp", value.alias("sort_value")
-    )
-    candidates = (
-        top_per_key(day_rows, sorted_day, _table_order(), reach["deepest"])
-        .join(pages.withColumnRenamed("total_rows", "size"), sorted_day)
-        .where("place <= page_end")
-        .drop("place")
-    )
+    shallow = pages.where(is_shallow)
+    ranked = _rank_pages(shallow, _sortable_rows(readings, shallow), reach["shallow"])
+    if reach["deep"]:
+        deep = pages.where(f"NOT {is_shallow}")
+        rows = materialize(_sortable_rows(readings, deep))
+        ranked = ranked.unionByName(_rank_pages(deep, rows, reach["deep"]))
     return (
-        top_per_key(candidates, ["view_id"], _table_order(), reach["deepest"])
-        .where(f"place > page_end - {page_size} AND place <= page_end")
+        ranked.where(f"place > page_end - {page_size} AND place <= page_end")
         .join(requests.select("view_id", "request_id"), "view_id")
         .selectExpr(
             "request_id",
@@ -197,6 +194,26 @@ def page_rows(selections: DataFrame, readings: DataFrame, page_size: int = PAGE_
     )
 
 
+def _sortable_rows(readings: DataFrame, pages: DataFrame) -> DataFrame:
+    """The rows of the pages' days, once for each order in which they are wanted."""
+    value = measure_named_by("sort_column", measures_named_in(pages, "sort_column"))
+    return join_by_day(readings, pages.select(*STATION_DAY, *_SORTING).distinct()).select(
+        *READING_KEYS, *_SORTING, value.alias("sort_value")
+    )
+
+
+def _rank_pages(pages: DataFrame, rows: DataFrame, deepest: int) -> DataFrame:
+    """The first ``deepest`` rows of each view, with their ``place``."""
+    sorted_day = [*STATION_DAY, *_SORTING]
+    candidates = (
+        top_per_key(rows, sorted_day, _table_order(), deepest)
+        .join(pages, sorted_day)
+        .where("place <= page_end")
+        .drop("place")
+    )
+    return top_per_key(candidates, ["view_id"], _table_order(), deepest)
+
+
 def _points(readings: DataFrame, days: DataFrame) -> DataFrame:
     """The points of every day and variable in ``days``, once however many requests share them."""
     value = measure_named_by("variable_name", measures_named_in(days, "variable_name"))

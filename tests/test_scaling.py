@@ -4,12 +4,14 @@ import re
 
 import pytest
 
+from motevault.operators import selections
 from motevault.operators.explorer import filter_time_range
 from motevault.operators.layout import join_by_day
 from motevault.plans import air_quality, explorer, ingest, quality
 from motevault.plans.inputs import Inputs
 from motevault.schema import INVENTORY
 from motevault.scratch import materialize
+from motevault.session import EARLY_RANK_LIMIT
 from motevault.sources.archive import scan_archive, write_archive
 from tests.support import at, data_files, day, frame, reading, rows_of
 
@@ -89,3 +91,20 @@ def test_the_first_window_over_raw_samples_is_cut_into_days(spark, awkward_table
 def test_paging_limits_both_of_its_rankings_before_the_shuffle(spark, awkward_tables, plan_of):
     plan = plan_of(explorer.page_selections(spark, awkward_tables))
     assert len(re.findall(r"WindowGroupLimit .* Partial", plan)) == 2
+
+
+def test_a_deep_page_leaves_the_early_limit_of_the_others_alone(spark, settings, plan_of):
+    settings({EARLY_RANK_LIMIT: "100"})
+    readings = frame(spark, [reading("a", at("01 00:00"), n) for n in range(200)], "readings")
+    requests = [{"request_id": n, "station": "a", "page_index": n} for n in (0, 3)]
+    selected = selections.resolve_requests(frame(spark, requests, "explorer_requests"), readings)
+    pages = selections.page_rows(selected, readings)
+    assert len(re.findall(r"WindowGroupLimit .*, 50, Partial", plan_of(pages))) == 2
+    assert sorted(rows_of(pages, "row_no")) == [(n,) for n in [*range(1, 51), *range(151, 201)]]
+
+
+def test_the_preview_shuffles_only_candidates_and_counts(spark, awkward_tables, plan_of):
+    plan = plan_of(quality.station_preview_sample(spark, awkward_tables))
+    below_shuffles = re.findall(r"Exchange hashpartitioning.*\n(.*)", plan)
+    assert len(below_shuffles) == 2
+    assert all(re.search(r"100, Partial|keys=\[station#\d+\], f", step) for step in below_shuffles)
