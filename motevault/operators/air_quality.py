@@ -44,6 +44,7 @@ DAILY_STANDARD_PM25 = 35.0
 
 # The customary correction of optical PM2.5 sensors for relative humidity.
 _HUMIDITY_CORRECTION = "0.524D * pm25 - 0.0862D * humidity + 5.75D"
+CORRECTED_PM25 = f"if(humidity IS NULL, NULL, greatest({_HUMIDITY_CORRECTION}, 0))"
 
 _NOWCAST_HOURS = 12
 _NOWCAST_LEAST_WEIGHT = 0.5
@@ -125,10 +126,7 @@ def humidity_corrected(readings: DataFrame) -> DataFrame:
             F.avg("pm25").alias("pm25"),
             F.avg(channel_mean("humidity", HUMIDITY_RANGE)).alias("humidity"),
         )
-        .selectExpr(
-            "*",
-            f"if(humidity IS NULL, NULL, greatest({_HUMIDITY_CORRECTION}, 0)) AS corrected_pm25",
-        )
+        .selectExpr("*", f"{CORRECTED_PM25} AS corrected_pm25")
     )
 
 

@@ -81,16 +81,21 @@ def reporting_outages(readings: DataFrame, tolerance_seconds: int = 7200) -> Dat
     )
 
 
-def channel_agreement(readings: DataFrame) -> DataFrame:
-    """How well the two PM2.5 channels agree per sensor-day; suspect if over a tenth disagree."""
-    a, b = F.col("pm2_5_atm_a"), F.col("pm2_5_atm_b")
+def channels_disagree(a: Column, b: Column) -> Column:
+    """Whether two PM2.5 values are too far apart, both in µg/m³ and for their size."""
     difference = F.abs(a - b)
-    disagrees = (
+    return (
         # The plain comparison spares most rows the rounding.
         (difference > _DISAGREEMENT_ABSOLUTE)
         & (settled(difference) > _DISAGREEMENT_ABSOLUTE)
         & (settled(difference) > settled((a + b) / 2 * _DISAGREEMENT_RELATIVE))
     )
+
+
+def channel_agreement(readings: DataFrame) -> DataFrame:
+    """How well the two PM2.5 channels agree per sensor-day; suspect if over a tenth disagree."""
+    a, b = F.col("pm2_5_atm_a"), F.col("pm2_5_atm_b")
+    difference = F.abs(a - b)
     return (
         readings.groupBy("station", "sensor", "date")
         .agg(
@@ -99,7 +104,7 @@ def channel_agreement(readings: DataFrame) -> DataFrame:
             F.avg(F.when(b.isNotNull(), a)).alias("mean_a"),
             F.avg(F.when(a.isNotNull(), b)).alias("mean_b"),
             F.avg(difference).alias("mean_abs_diff"),
-            F.count(F.when(disagrees, True)).alias("disagree_count"),
+            F.count(F.when(channels_disagree(a, b), True)).alias("disagree_count"),
         )
         .withColumn("suspect", F.expr("10 * disagree_count > pair_count"))
     )

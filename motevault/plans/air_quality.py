@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from motevault.jobs.publishing import publish_hourly_means
+from motevault.jobs.release import publish_release
 from motevault.operators import air_quality
 from motevault.operators.averages import daily_pm25
 from motevault.operators.catalog import plausible_ranges
@@ -31,6 +32,14 @@ def humidity_corrected_pm25(spark: SparkSession, tables: str) -> DataFrame:
     return air_quality.humidity_corrected(Inputs(spark, tables).readings())
 
 
+def publish_validated_pm25(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
+    """Publish screened and corrected PM2.5 from both layouts, and return the daily table."""
+    inputs, root = Inputs(spark, tables), f"{output_folder(spark, output)}/releases"
+    return publish_release(inputs.readings(), inputs.table("legacy_files"), root).daily
+
+
 def rolling_24h_pm25(spark: SparkSession, tables: str) -> DataFrame:
     """Give the trailing 24-hour PM2.5 mean and peak at every moment at which a station reported."""
     return air_quality.rolling_day(Inputs(spark, tables).readings())
