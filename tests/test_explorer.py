@@ -8,7 +8,7 @@ from motevault.operators.explorer import project_display_time
 from motevault.plans import explorer, explorer_sql
 from motevault.session import EARLY_RANK_LIMIT
 from tests.awkward import HARD_NUMBERS
-from tests.support import assert_matches_sql, at, day, frame, reading, rows_of
+from tests.support import assert_matches_sql, at, day, frame, object_key, reading, rows_of
 
 
 def test_numbers_are_rounded_from_their_exact_binary_value(spark):
@@ -64,3 +64,30 @@ def test_pages_beyond_the_early_limit_are_the_same(spark, settings, awkward_tabl
     settings({EARLY_RANK_LIMIT: "10"})
     pages = explorer.page_selections(spark, awkward_tables)
     assert_matches_sql(pages, explorer_sql.PAGE_SELECTIONS, awkward_tables)
+
+
+def test_search_words_are_literal_and_may_match_different_cells(run_plan):
+    searches = {"HILL 12.35": [12.345], "12.345": [], "1.": [], "%": [], " ": [100, 12.345]}
+    found = run_plan(
+        explorer.search_selections,
+        archive_objects=[{"object_key": object_key("Hill", day(1))}],
+        readings=[reading("Hill", at("01 08:00"), value) for value in (12.345, 100)],
+        explorer_requests=[
+            {"request_id": number, "station": "Hill", "search_text": text}
+            for number, text in enumerate(searches)
+        ],
+    )
+    expected = {(n, value) for n, values in enumerate(searches.values()) for value in values}
+    assert {(row[0], row[-1]) for row in found} == expected
+
+
+def test_a_charts_last_point_falls_into_its_last_bucket(run_plan):
+    points = {"00:00:00": 1, "00:00:01": None, "00:00:01.001": 5, "00:01:40": 9}
+    found = run_plan(
+        explorer.chart_downsample,
+        archive_objects=[{"object_key": object_key("a", day(1))}],
+        readings=[reading("a", at(f"01 {time}"), value) for time, value in points.items()],
+        explorer_requests=[{"request_id": 1, "station": "a"}],
+    )
+    expected = [(0, 2, 1, 1, 1), (1, 1, 0, 5, 5), (99, 1, 0, 9, 9)]
+    assert sorted((*row[1:4], *row[6:]) for row in found) == expected
