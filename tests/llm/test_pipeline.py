@@ -10,8 +10,7 @@ from tests.llm.test_packing import assert_gapless
 from tests.support import frame, rows_of
 
 
-def test_every_stage_takes_effect_on_what_the_one_before_it_kept(spark, settings, tmp_path):
-    settings({"spark.checkpoint.dir": str(tmp_path / "shared")})
+def test_every_stage_takes_effect_on_what_the_one_before_it_kept(spark, shared_folder, tmp_path):
     # The first footer is common; the second would be only if the rejected documents counted.
     common, rare = prose(100, 40), prose(101, 10)
     clean = [prose(seed) for seed in range(10)] + [f"{prose(10)}\n{rare}", prose(11, 20_000)]
@@ -22,7 +21,7 @@ def test_every_stage_takes_effect_on_what_the_one_before_it_kept(spark, settings
     rows = corpus_pipeline.run(spark, corpus.write_table(tmp_path, corpus.document_rows(texts)))
     pieces = ["doc_id", "piece", "length", "ids_crc32"]
     copies = Counter(rows_of(rows, *pieces))
-    assert len(list((tmp_path / "shared").glob("*/*"))) == 1
+    assert len(list(shared_folder.glob("*/*"))) == 1
     expected = recipe.packing_index(corpus.documents(spark, clean))
     assert set(copies) == set(rows_of(expected, *pieces))
     assert set(copies.values()) == {1, 2}
