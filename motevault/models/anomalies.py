@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from motevault.operators.sampling import bounded_sample
 from motevault.schema import MEASURES, READING_COLUMNS, READING_KEYS
 
 _WIDTH = len(MEASURES)
@@ -81,7 +82,7 @@ def fit_reading_model(
 ) -> ReadingModel:
     """Fit the model to all readings, until a pass moves their scores by less than ``tolerance``.
 
-    That is a share, as a root mean square. The fit starts from one to at most ``start_rows``
+    That is a share, as a root mean square. The fit starts from a model of at most ``start_rows``
     readings, which affects how long it takes but not where it ends.
     """
     measures = readings.selectExpr(*MEASURES)
@@ -92,8 +93,11 @@ def fit_reading_model(
     if not counts.any():
         return independent
 
-    sample = _logarithms(readings.orderBy(F.xxhash64(*READING_KEYS)).limit(start_rows).toArrow())
-    start = _converge(independent, lambda summarize: summarize(sample), tolerance / 4)
+    drawn = bounded_sample(measures, F.xxhash64(*MEASURES), start_rows, int(counts.max()))
+    sample = _logarithms(drawn.toArrow())
+    start = independent
+    if len(sample):
+        start = _converge(start, lambda summarize: summarize(sample), tolerance / 4)
     over_all_rows = partial(_sum_over_rows, measures, shape=(_WIDTH + 2, _WIDTH + 1))
     return _converge(start, over_all_rows, tolerance)
 
