@@ -29,6 +29,8 @@ _ENDED_BY = {
     "tr": ("td", "th", "tr"),
     "tbody": ("td", "th", "tr", "thead", "tbody"),
 }
+# No character has such a number, and Python refuses to read one of thousands of digits.
+_ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # As in has-sidebar, which says what stands near an element and not what it is.
@@ -56,7 +58,7 @@ class Block(NamedTuple):
 def read_blocks(html: str) -> tuple[list[TagPath], list[Block]]:
     """A page's paths, each after its parent, and its non-empty blocks in page order."""
     reader = _BlockReader()
-    reader.feed(html)
+    reader.feed(_ENDLESS_REFERENCE.sub("\ufffd", html))
     reader.close()
     reader.end_block()
     return [reader.root, *reader.paths.values()], reader.blocks

@@ -12,6 +12,7 @@ from motevault.llm.batches import bounds, flatten, map_texts, owners
 from motevault.llm.licence_model import LicenceModel
 from motevault.llm.licence_templates import TEMPLATES
 from motevault.llm.text import document_text, let
+from motevault.operators.sampling import bounded_sample
 
 _NOTICE = "struct<family string, start long, end long, probability double, overlap double>"
 
@@ -34,7 +35,7 @@ def fit_licence_model(
     )
     lines = documents.select(F.explode(F.array(line)).alias("line"))
     usable = lines.where(F.octet_length("line").between(1, max_paragraph_bytes))
-    sample = usable.orderBy(F.xxhash64("line")).limit(max_paragraphs)
+    sample = bounded_sample(usable, F.xxhash64("line"), max_paragraphs, documents.count())
     return LicenceModel(templates, sorted({row.line for row in sample.collect()}))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from motevault.llm.line_index import LineIndex
 from motevault.llm.text import WHITE_SPACE, ascii_lower, document_key, document_text, let
-from motevault.scratch import materialize, scratch_folder
+from motevault.scratch import materialize, release, scratch_folder
 
 
 def dedup_lines(documents: DataFrame, min_documents: int = 10, batches: int = 3) -> DataFrame:
@@ -90,6 +90,8 @@ def _drop_lines(
         .groupBy("key")
         .agg(F.sort_array(F.collect_set("line_no")).alias("kept"))
     )
+    release(hashed, common)
+
     keyed = documents.select(F.struct("*").alias("document"), document_key().alias("key"))
     kept = F.coalesce("kept", F.array())
 

@@ -14,7 +14,8 @@ from motevault.llm.batches import bounds, flatten, map_texts, owners
 from motevault.llm.chain_crf import ChainCrf, fit_chain_crf
 from motevault.llm.line_features import MEASURE_COUNT, describe_lines, with_neighbours
 from motevault.llm.text import document_text
-from motevault.scratch import materialize, release
+from motevault.operators.sampling import bounded_sample
+from motevault.scratch import materialize, materialize_counted, release
 
 _CHAINED_DOCUMENTS = 8
 
@@ -28,22 +29,21 @@ def fit_quality_model(
     at most ``max_lines`` lines in all. Repeated rows count once, and ids that are null or have
     both labels are left out. Without any label, the model rates every line 0.5.
     """
-    verdicts = (
+    verdicts, labelled = materialize_counted(
         labels.where("doc_id IS NOT NULL AND quality IN (0, 1)")
         .groupBy("doc_id")
         .agg(F.avg("quality").alias("quality"))
         .where("quality IN (0, 1)")
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_documents)
     )
-    sampled = documents.select("doc_id", "text").join(F.broadcast(verdicts), "doc_id")
+    drawn = bounded_sample(verdicts, F.xxhash64("doc_id"), max_documents, labelled)
+    sampled = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     texts = sampled.select(
         F.xxhash64("doc_id", "text").alias("pick"), "quality", document_text().alias("text")
     )
     schema = "pick long, quality double, n_lines long, measures array<double>"
     described = materialize(map_texts(texts, _describe_examples, schema))
     examples = _bounded_examples(described, max_documents, max_lines)
-    release(described)
+    release(verdicts, described)
 
     sizes = examples["n_lines"].to_numpy()
     values, _ = flatten(examples["measures"].combine_chunks())

@@ -51,6 +51,7 @@ def test_only_the_article_is_extracted(layout):
         ("<p>a<span hidden>b</span><button><div>c</div></button>d<p style='display:none'>e", "ad"),
         ("</div></p>1 < 2 <![odd[ x ]]> holds", "1 < 2 holds"),
         ("<article><p>Hi</article><footer>A far longer text, with marks.</footer>", "Hi"),
+        pytest.param(f"a&#{'9' * 5000};b", "a\ufffdb", id="endless reference"),
         (f"<nav>{LINKS}</nav><script>let a", ""),
     ],
 )

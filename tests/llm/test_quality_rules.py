@@ -2,6 +2,7 @@ import re
 from collections import Counter
 
 from motevault.llm import queries
+from motevault.llm.__main__ import main
 from motevault.llm.quality_rules import Rule, apply_rules, filter_by_rules
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, by_id, prose, words
@@ -73,6 +74,12 @@ def test_the_rules_agree_with_the_labels_of_the_samples(spark):
     assert set(rows_of(labelled, "quality", "kept")) == {(0, False), (1, True)}
 
 
+def test_the_report_can_be_saved_from_the_command_line(spark, tmp_path):
+    folder = corpus.write_table(tmp_path, corpus.document_rows([prose(1)]))
+    main(["quality_rules", f"--tables={folder}", f"--save={folder}/report"])
+    assert rows_of(spark.read.parquet(f"{folder}/report"), "kept") == [(True,)]
+
+
 def test_the_filter_reads_each_text_once_without_python_or_a_shuffle(spark, tmp_path):
     folder = corpus.write_table(tmp_path, corpus.document_rows(["a"]))
     plan = corpus.physical_plan(filter_by_rules(spark.read.parquet(folder)))
