@@ -6,6 +6,8 @@ define what happens to null values, empty and very long texts and repeated rows;
 an empty table into an empty one, and no further column disturbs it, whatever its name.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from motevault.llm import recipe
@@ -14,7 +16,7 @@ from motevault.llm.mixing import mix_documents
 from motevault.llm.quality_rules import filter_by_rules
 from motevault.llm.simhash import drop_near_duplicates
 from motevault.scratch import materialize_step, release
-from motevault.session import configure
+from motevault.session import build_session, configure
 
 
 def reject_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,3 +70,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         if given is not original:
             release(given)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("--tables", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--save", required=True, help="where to write the pieces' places")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.tables).write.parquet(options.save)
