@@ -28,6 +28,9 @@ _DEGREES_OF_FREEDOM = 5
 _RELATIVE_FLOOR = 1e-3
 _ABSOLUTE_FLOOR = 1e-6
 
+# Measures that most sensors lack take hundreds of passes to settle. On a sample those are cheap.
+_START_TOLERANCE = 5e-5
+
 _SCORES = (
     "station string, date date, sensor string, time_stamp timestamp, measure_count int, "
     "anomaly_score double, top_measure string"
@@ -78,7 +81,7 @@ class ReadingModel:
 
 
 def fit_reading_model(
-    readings: DataFrame, tolerance: float = 1e-3, start_rows: int = 10_000
+    readings: DataFrame, tolerance: float = 1e-3, start_rows: int = 4000
 ) -> ReadingModel:
     """Fit the model to all readings, until a pass moves their scores by less than ``tolerance``.
 
@@ -97,7 +100,7 @@ def fit_reading_model(
     sample = _logarithms(drawn.toArrow())
     start = independent
     if len(sample):
-        start = _converge(start, lambda summarize: summarize(sample), tolerance / 4)
+        start = _converge(start, lambda summarize: summarize(sample), _START_TOLERANCE)
     over_all_rows = partial(_sum_over_rows, measures, shape=(_WIDTH + 2, _WIDTH + 1))
     return _converge(start, over_all_rows, tolerance)
 
@@ -135,6 +138,8 @@ def _converge(model: ReadingModel, add_up: Callable, tolerance: float) -> Readin
     while True:
         sums = add_up(partial(_pass_sums, model, previous))
         rows, squared_change = sums[-1, :2]
+        if not np.isfinite(sums).all():
+            raise ArithmeticError("The model of the readings does not converge")
         if previous and squared_change <= rows * tolerance**2:
             return model.improved(sums[:-1])
         previous, model = model, model.improved(sums[:-1])

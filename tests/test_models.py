@@ -246,7 +246,7 @@ def test_further_passes_and_another_start_leave_the_most_unusual_readings_the_sa
         return set(scores.nlargest(len(scores) // 100).index)
 
     usual = top_percent()
-    assert len(usual & top_percent(tolerance=2e-4, start_rows=15_000)) >= 0.99 * len(usual)
+    assert len(usual & top_percent(tolerance=2e-4, start_rows=6000)) >= 0.99 * len(usual)
 
 
 def test_every_reading_is_scored_unless_it_has_no_values(spark, awkward_tables):
