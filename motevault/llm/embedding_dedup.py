@@ -6,11 +6,13 @@ that share a bucket are compared by one matrix product. A crowded bucket is cut
 each pair of blocks is compared on its own, so no task holds much more than two blocks.
 
 Pairs never leave their task. It reports how many links each vector gained, and a spanning forest
-of those links for the connected components. Equal vectors are merged beforehand.
+of those links for the connected components. Equal vectors are merged beforehand. In a crowd, all
+vectors within half the allowed angle of its centre are certain to be linked. They form a *clique*,
+whose links are counted without comparing them, so a huge group of near copies costs linear time.
 """
 
 from dataclasses import dataclass
-from math import acos, ceil, log, log2, pi
+from math import acos, ceil, cos, log, log2, pi
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +20,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motevault.llm.components import name_components, spanning_stars
-from motevault.scratch import materialize, materialize_counted, release
+from motevault.llm.text import let, total
+from motevault.operators.ranking import first_per_key
+from motevault.scratch import materialize, materialize_counted, materialize_step, release
+from motevault.sources.tables import empty_table
 
 # Comparing a vector with this many others costs about as much as moving it to their bucket.
 _BUCKET_ROWS = 512
 _MIN_BITS = 8
+# Keeps rounding from admitting a vector to a clique.
+_COSINE_MARGIN = 1e-9
 _FINDINGS = pa.schema([("node", pa.int64()), ("other", pa.int64()), ("links", pa.int64())])
 
 
@@ -74,7 +81,8 @@ def near_duplicate_vectors(
         .withColumn("node", F.monotonically_increasing_id())
     )
     hashing = SignHash.for_recall(recall, min_cosine, count)
-    findings = _compare_in_buckets(distinct, hashing, min_cosine, block_rows)
+    search = (distinct, hashing, min_cosine, block_rows)
+    findings = materialize_step(embeddings.sparkSession, _find_links, *search)
 
     gained = findings.groupBy("node").agg(F.sum("links").alias("links"))
     nodes = distinct.join(gained, "node", "left").selectExpr(
@@ -100,51 +108,125 @@ def _digest(vector: Column) -> Column:
     return F.when(finite & nonzero, F.struct(F.xxhash64(vector), F.xxhash64(F.lit(1), vector)))
 
 
-def _compare_in_buckets(
+def _find_links(
     distinct: DataFrame, hashing: SignHash, min_cosine: float, block_rows: int
 ) -> DataFrame:
-    """Stored rows that give a ``node`` more ``links`` and connect it to an ``other``."""
+    """Rows that give a ``node`` more ``links`` and connect it to an ``other``."""
+
+    def compare(cell: pa.Table) -> pa.Table:
+        return _compare_cell(cell, hashing, min_cosine)
+
+    schema = "node long, other long, links long"
+    vectors = distinct.select("node", "copies", "embedding")
+    sizes = _in_buckets(vectors, hashing).groupBy("bucket").count()
+    crowded, any_crowded = materialize_counted(sizes.where(F.col("count") > block_rows))
+    cliques = empty_table(distinct.sparkSession, schema)
+    if any_crowded:
+        cliques = _cliques(_in_buckets(vectors, hashing).join(crowded, "bucket"), min_cosine)
+
+    marked = vectors.join(cliques.selectExpr("node", "other AS clique"), "node", "left")
+    cells = _in_buckets(marked, hashing).withColumns({"block": F.lit(0), "partner": F.lit(0)})
+    if any_crowded:
+        cells = _cut_into_blocks(cells, block_rows)
+    cell = {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
+    cells = cells.withColumns(cell | {"clique": F.coalesce("clique", "node")}).drop("partner")
+    return cells.groupBy("bucket", *cell).applyInArrow(compare, schema).unionByName(cliques)
+
+
+def _in_buckets(vectors: DataFrame, hashing: SignHash) -> DataFrame:
+    """Each row once for every table, with its ``bucket`` there."""
 
     @F.arrow_udf("array<long>")
-    def buckets(vectors: pa.Array) -> pa.Array:
-        lengths = vectors.value_lengths().to_numpy()
-        result = np.empty((len(vectors), hashing.tables), np.int64)
+    def signs(embeddings: pa.Array) -> pa.Array:
+        lengths = embeddings.value_lengths().to_numpy()
+        result = np.empty((len(embeddings), hashing.tables), np.int64)
         for length in np.unique(lengths):
             alike = lengths == length
-            result[alike] = hashing.buckets(_directions(vectors.filter(alike)))
+            result[alike] = hashing.buckets(_directions(embeddings.filter(alike)))
         return pa.array(list(result), pa.list_(pa.int64()))
 
-    def compare(cell: pa.Table) -> pa.Table:
-        return _compare_cell(cell, hashing, min_cosine)
+    placed = vectors.select("*", F.posexplode_outer(signs("embedding")).alias("table", "signs"))
+    return placed.selectExpr(*vectors.columns, "struct(table, signs, size(embedding)) AS bucket")
+
 
-    bucket = ["table", "bucket", "length"]
-    placed = distinct.select(
-        "node",
-        "copies",
-        "embedding",
-        F.size("embedding").alias("length"),
-        F.posexplode_outer(buckets("embedding")).alias("table", "bucket"),
+def _cliques(in_crowds: DataFrame, min_cosine: float) -> DataFrame:
+    """The stored links among the vectors near the centre of their most crowded bucket."""
+    crowds = materialize(
+        first_per_key(in_crowds, ["node"], [F.desc("count"), "bucket"]).select(
+            "node", "copies", "bucket", _unit(F.col("embedding")).alias("direction")
+        )
+    )
+    centres = materialize(
+        crowds.selectExpr("bucket", "posexplode(direction) AS (axis, part)")
+        .groupBy("bucket", "axis")
+        .agg(F.expr("sum(part) AS part"))
+        .groupBy("bucket")
+        .agg(F.expr("sort_array(collect_list(struct(axis, part))).part AS centre"))
+        .withColumn("centre", _unit(F.col("centre")))
     )
-    blocks = placed.groupBy(*bucket).agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
-    crowded = materialize(blocks.where("blocks > 1"))
-    cells = (
-        placed.join(crowded, bucket, "left")
-        .fillna({"blocks": 1})
-        .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-        .withColumn("partner", F.expr("explode(sequence(0, blocks - 1))"))
-        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .drop("blocks", "partner")
+    cosine = total(F.zip_with("direction", "centre", lambda own, central: own * central))
+    is_near = cosine > cos(acos(min_cosine) / 2) + _COSINE_MARGIN
+    members = materialize(crowds.join(centres, "bucket").where(is_near).drop("direction", "centre"))
+    cliques = materialize(
+        members.groupBy("bucket").agg(F.expr("min(node) AS other"), F.expr("sum(copies) AS size"))
+    )
+    linked = members.join(cliques, "bucket").selectExpr("node", "other", "size - copies AS links")
+    return materialize(linked)
+
+
+def _unit(vector: Column) -> Column:
+    """`_directions` as an expression; a zero vector gives nulls."""
+
+    def divided(values: Column, divisor: Column) -> Column:
+        return let(divisor, lambda by: F.transform(values, lambda value: F.try_divide(value, by)))
+
+    largest = F.greatest(F.array_max(vector), -F.array_min(vector))
+    return let(
+        divided(vector, largest),
+        lambda scaled: divided(scaled, F.sqrt(total(F.transform(scaled, lambda x: x * x)))),
+    )
+
+
+def _cut_into_blocks(placed: DataFrame, block_rows: int) -> DataFrame:
+    """Each row with its ``block``, once for every ``partner`` block that it has to meet.
+
+    The blocks of a bucket's largest clique are numbered below zero, and do not meet each other.
+    """
+    layouts = materialize(
+        placed.groupBy("bucket", "clique")
+        .count()
+        .groupBy("bucket")
+        .agg(
+            F.expr("sum(count) AS rows"),
+            F.expr("max(if(clique IS NULL, NULL, struct(count, clique))) AS largest"),
+        )
+        .where(f"rows > {block_rows}")
+        .selectExpr(
+            "bucket",
+            "largest.clique AS largest_clique",
+            f"ceil(zeroifnull(largest.count) / {block_rows}) AS clique_blocks",
+            f"ceil((rows - zeroifnull(largest.count)) / {block_rows}) AS blocks",
+        )
+    )
+    apart, lot = "clique = largest_clique", "xxhash64(node)"
+    block = f"if({apart}, -1 - pmod({lot}, clique_blocks), pmod({lot}, blocks))"
+    partners = f"sequence(if({apart}, 0, -clique_blocks), blocks - 1)"
+    return (
+        placed.join(layouts, "bucket", "left")
+        .fillna({"clique_blocks": 0, "blocks": 1})
+        .where("blocks > 0")
+        .withColumn("block", F.expr(block))
+        .withColumn("partner", F.explode(F.expr(partners)))
+        .select(*placed.columns)
     )
-    compared = cells.groupBy(*bucket, "low", "high")
-    findings = materialize(compared.applyInArrow(compare, "node long, other long, links long"))
-    release(crowded)
-    return findings
 
 
 def _compare_cell(cell: pa.Table, hashing: SignHash, min_cosine: float) -> pa.Table:
-    """Compare a block with itself or another. A pair counts in the first table that it shares."""
-    table, low, high = (cell[name][0].as_py() for name in ("table", "low", "high"))
-    nodes, copies, block = (cell[name].to_numpy() for name in ("node", "copies", "block"))
+    """Compare a block with itself or another. Pairs of a clique or an earlier table are done."""
+    bucket, low, high = (cell[name][0].as_py() for name in ("bucket", "low", "high"))
+    nodes, copies, clique, block = (
+        cell[name].to_numpy() for name in ("node", "copies", "clique", "block")
+    )
     directions = _directions(cell["embedding"].combine_chunks())
     left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
 
@@ -153,8 +235,8 @@ def _compare_cell(cell: pa.Table, hashing: SignHash, min_cosine: float) -> pa.Ta
         linked = np.triu(linked, 1)
     if not linked.any():
         return _FINDINGS.empty_table()
-    for earlier in hashing.buckets(directions).T[:table]:
-        linked &= earlier[left, None] != earlier[right]
+    for counted_in in (clique, *hashing.buckets(directions).T[: bucket["table"]]):
+        linked &= counted_in[left, None] != counted_in[right]
 
     rows, columns = np.nonzero(linked)
     pairs = np.stack([left[rows], right[columns]])

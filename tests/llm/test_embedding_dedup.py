@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from motevault.llm import queries
@@ -17,7 +18,7 @@ def unit(vectors: np.ndarray) -> np.ndarray:
 def test_links_and_components_match_brute_force(spark, block_rows):
     chance = np.random.default_rng(1)
     unrelated = chance.normal(size=(120, 32))
-    crowd = unrelated[0] + chance.normal(0, 0.1, (80, 32))
+    crowd = unrelated[0] + chance.normal(0, chance.uniform(0.05, 0.25, (80, 1)), (80, 32))
     angles = np.arange(8) * 0.2
     chain = np.column_stack([np.cos(angles), np.sin(angles), np.zeros((8, 30))])
     vectors = np.vstack([unrelated, crowd, crowd[:9], chain, 3 * chain[:2]]).astype(np.float32)
@@ -27,10 +28,23 @@ def test_links_and_components_match_brute_force(spark, block_rows):
     names = corpus.smallest_reachable(len(vectors), np.argwhere(linked).tolist())
     expected = [(n, linked[n].sum() - 1, name, n == name) for n, name in enumerate(names)]
     rows = [{"vec_id": n, "embedding": vector, "label": n % 3} for n, vector in enumerate(vectors)]
-    result = near_duplicate_vectors(frame(spark, rows, EMBEDDINGS), block_rows=block_rows)
+    embeddings = frame(spark, rows, EMBEDDINGS)
+    result = near_duplicate_vectors(embeddings, recall=0.999999, block_rows=block_rows)
     assert sorted(rows_of(result)) == expected
 
 
+def test_a_tight_crowd_is_counted_without_comparing_its_members(spark, monkeypatch):
+    def only_uncut_buckets(cell, *_settings):
+        assert cell.num_rows <= 16
+        return pa.table({})
+
+    monkeypatch.setattr("motevault.llm.embedding_dedup._compare_cell", only_uncut_buckets)
+    vectors = 1 + np.random.default_rng(2).normal(0, 0.05, (3000, 16))
+    rows = [{"vec_id": n, "embedding": vector.tolist()} for n, vector in enumerate(vectors)]
+    result = near_duplicate_vectors(frame(spark, rows, EMBEDDINGS), block_rows=16)
+    assert set(rows_of(result, "n_links", "component_id")) == {(2999, 0)}
+
+
 def test_unusable_vectors_link_with_nothing_and_the_limit_is_exact(spark, tmp_path):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, np.nan], [np.inf, 1.0], [-np.inf, 1.0]]
     just_over, just_under = ([0.9501, (1 - 0.9501**2) ** 0.5], [0.9499, -((1 - 0.9499**2) ** 0.5)])
