@@ -6,7 +6,7 @@ measures that it has. Smoke raises all particle measures together and scores low
 leaves the others scores high, even while each value is plausible on its own.
 
 The fit is expectation maximization. In each pass the tasks reduce their rows to one set of moments.
-Most of the way is covered beforehand on a small sample, which leaves few passes over all readings.
+Most steps are taken on a small sample, before and between those passes, so few of them are needed.
 """
 
 from collections.abc import Callable, Iterator
@@ -30,6 +30,7 @@ _ABSOLUTE_FLOOR = 1e-6
 
 # Measures that most sensors lack take hundreds of passes to settle. On a sample those are cheap.
 _START_TOLERANCE = 5e-5
+_STEPS_BETWEEN_PASSES = 10
 
 _SCORES = (
     "station string, date date, sensor string, time_stamp timestamp, measure_count int, "
@@ -98,11 +99,7 @@ def fit_reading_model(
 
     drawn = bounded_sample(measures, F.xxhash64(*MEASURES), start_rows, int(counts.max()))
     sample = _logarithms(drawn.toArrow())
-    start = independent
-    if len(sample):
-        start = _converge(start, lambda summarize: summarize(sample), _START_TOLERANCE)
-    over_all_rows = partial(_sum_over_rows, measures, shape=(_WIDTH + 2, _WIDTH + 1))
-    return _converge(start, over_all_rows, tolerance)
+    return _converge(_fit_sample(independent, sample), measures, sample, tolerance)
 
 
 def score_readings(readings: DataFrame, model: ReadingModel) -> DataFrame:
@@ -132,17 +129,53 @@ def score_readings(readings: DataFrame, model: ReadingModel) -> DataFrame:
     return readings.selectExpr(*READING_COLUMNS).mapInArrow(score, _SCORES)
 
 
-def _converge(model: ReadingModel, add_up: Callable, tolerance: float) -> ReadingModel:
-    """Improve ``model`` in passes; ``add_up`` sums a function's results over batches of rows."""
-    previous = None
+def _fit_sample(model: ReadingModel, sample: np.ndarray) -> ReadingModel:
+    previous, change = None, np.inf
+    while len(sample) and change > _START_TOLERANCE:
+        sums = _pass_sums(model, previous, sample)
+        change = _score_change(sums) if previous else np.inf
+        previous, model = model, model.improved(sums[:-1])
+    return model
+
+
+def _converge(
+    model: ReadingModel, measures: DataFrame, sample: np.ndarray, tolerance: float
+) -> ReadingModel:
+    """Improve ``model`` in passes over all rows, with further steps on the sample in between."""
+    previous, change, steps = None, np.inf, _STEPS_BETWEEN_PASSES
     while True:
-        sums = add_up(partial(_pass_sums, model, previous))
-        rows, squared_change = sums[-1, :2]
-        if not np.isfinite(sums).all():
-            raise ArithmeticError("The model of the readings does not converge")
-        if previous and squared_change <= rows * tolerance**2:
+        summarize = partial(_pass_sums, model, previous)
+        sums = _sum_over_rows(measures, summarize, (_WIDTH + 2, _WIDTH + 1))
+        before, change = change, _score_change(sums) if previous else np.inf
+        if change <= tolerance:
             return model.improved(sums[:-1])
-        previous, model = model, model.improved(sums[:-1])
+        # Plain passes always converge, so a sample that misleads is trusted less and less.
+        steps = steps // 2 if previous and change >= before else steps
+        previous, model = model, _step_ahead(model, sums, sample, steps)
+
+
+def _step_ahead(
+    model: ReadingModel, sums: np.ndarray, sample: np.ndarray, steps: int
+) -> ReadingModel:
+    """Take the exact step, then ``steps`` more by the sample's moments less their known error."""
+
+    def estimated(at: ReadingModel) -> np.ndarray:
+        return _pass_sums(at, None, sample)[:-1] * sums[-1, 0] / max(len(sample), 1)
+
+    error, ahead = estimated(model) - sums[:-1], model.improved(sums[:-1])
+    for _ in range(steps if len(sample) else 0):
+        further = ahead.improved(estimated(ahead) - error)
+        if np.linalg.eigvalsh(further.precision).min() <= 0:
+            break
+        ahead = further
+    return ahead
+
+
+def _score_change(sums: np.ndarray) -> float:
+    if not np.isfinite(sums).all():
+        raise ArithmeticError("The model of the readings does not converge")
+    rows, squared_change = sums[-1, :2]
+    return np.sqrt(squared_change / rows)
 
 
 def _pass_sums(
