@@ -52,8 +52,8 @@ def rewritten_documents(deduplicated: DataFrame) -> DataFrame:
     that lost every line stay with an empty text.
     """
     changed = F.col("document").withField("text", F.col("kept_text"))
-    if "n_chars" in deduplicated.schema["document"].dataType.names:
-        changed = changed.withField("n_chars", F.length("kept_text"))
+    if length_type := dict(deduplicated.select("document.*").dtypes).get("n_chars"):
+        changed = changed.withField("n_chars", F.length("kept_text").cast(length_type))
     document = F.when(F.col("n_dropped") > 0, changed).otherwise(F.col("document"))
     return deduplicated.select(document.alias("document")).select("document.*")
 
