@@ -32,7 +32,8 @@ _SURROUNDING_NAMES = frozenset(
 )
 _CONTAINER_TAGS = _ARTICLE_TAGS | {"div", "section", "td", "center", "details"}
 
-# The share of a ratio that passes through a container's edge, and through an article's.
+# The share of a ratio that passes through a container's edge, and through an article's. Text
+# outside a marked article counts by the latter, so only a much better path overrules the mark.
 _ACROSS_CONTAINER = 0.45
 _ACROSS_ARTICLE = 0.1
 
@@ -110,8 +111,8 @@ def _structure(paths: Sequence[TagPath], blocks: Sequence[Block]) -> tuple[Ratio
             passing[path] = _ACROSS_ARTICLE
         else:
             passing[path] = _ACROSS_CONTAINER if path.tag in _CONTAINER_TAGS else 1.0
-    trusted = inside or set(paths) - cut
-    return {path: float(path in trusted) for path in paths}, passing
+    trust = dict.fromkeys(paths, _ACROSS_ARTICLE) | dict.fromkeys(inside, 1.0)
+    return trust | dict.fromkeys(cut, 0.0), passing
 
 
 def _surroundings(

@@ -59,6 +59,11 @@ def test_markup_and_white_space_are_read_as_a_browser_would(page, expected):
     assert main_text(page) == expected
 
 
+def test_a_long_text_outweighs_a_teaser_that_is_marked_as_the_article():
+    page = f"<div>{f'<p>{FIRST} {SECOND}' * 30}</div><div><article>Read on.</article></div>"
+    assert main_text(page) == "\n\n".join([f"{FIRST} {SECOND}"] * 30)
+
+
 def test_very_deep_and_very_long_pages_are_read_whole():
     assert main_text("<div><span>" * 20_000 + "Deep.") == "Deep."
     assert main_text("<p><b>Again." * 20_000) == "\n\n".join(["Again."] * 20_000)

@@ -84,7 +84,7 @@ def test_no_score_depends_on_held_out_labels_or_on_anything_but_the_text(spark,
 
 
 def test_unusable_labels_and_documents_beyond_the_bound_teach_nothing(spark):
-    documents = corpus.documents(spark, TEXTS)
+    documents = corpus.documents(spark, [f"{text}\nTwo more\nlines." for text in TEXTS])
     unusable = [(None, 1), (1, None), (2, 7), (3, 0), (3, 1), (1000, 1)]
     labels = frame(spark, [{"doc_id": n, "quality": value} for n, value in unusable], LABELS)
     assert not fit_quality_model(documents, labels).weights.any()
