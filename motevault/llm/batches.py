@@ -1,6 +1,6 @@
 """Run vectorised Python over texts, a bounded number of bytes at a time."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Buffer, Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -57,3 +57,9 @@ def raw_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     _, offsets, data = strings.buffers()
     edges = np.frombuffer(offsets, np.int64, len(strings) + 1, 8 * strings.offset)
     return np.frombuffer(data or b"", np.uint8)[edges[0] : edges[-1]], edges - edges[0]
+
+
+def from_bytes(data: Buffer, edges: np.ndarray, kind: pa.DataType) -> pa.Array:
+    """The reverse of `raw_bytes`, as large strings or large binary values."""
+    buffers = [None, pa.py_buffer(edges), pa.py_buffer(data)]
+    return pa.Array.from_buffers(kind, len(edges) - 1, buffers)

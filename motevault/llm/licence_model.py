@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from motevault.llm.batches import bounds, flatten, owners, raw_bytes
+from motevault.llm.batches import bounds, flatten, from_bytes, owners, raw_bytes
 from motevault.llm.licence_templates import LOOKALIKES
 from motevault.llm.solvers import minimize
 
@@ -137,8 +137,7 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     for character in ascii_letters + digits:
         plain[ord(character)] = ord("0" if character in digits else character.lower())
     data, edges = raw_bytes(texts)
-    buffers = [None, pa.py_buffer(edges), pa.py_buffer(data.tobytes().translate(plain))]
-    spaced = pa.Array.from_buffers(pa.large_string(), len(texts), buffers)
+    spaced = from_bytes(data.tobytes().translate(plain), edges, pa.large_string())
     return flatten(pc.ascii_split_whitespace(pc.ascii_trim_whitespace(spaced)))
 
 

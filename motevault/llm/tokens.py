@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from itertools import batched
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from motevault.llm.batches import bounds, flatten, map_texts, owners, raw_bytes
+from motevault.llm.batches import bounds, flatten, from_bytes, map_texts, owners, raw_bytes
 from motevault.llm.text import document_text
 
 TOKEN_ID = np.dtype("<u4")
@@ -29,8 +30,9 @@ _MARK = "~"
 class Encoder:
     """The tokenizer in the `tokenizers` file at ``path``, which only this process has to read.
 
-    Set ``word_by_word`` for a tokenizer that splits at white space and drops it. It then gives the
-    same ids many times faster, because a worker encodes each word once and remembers the result.
+    Set ``word_by_word`` for a tokenizer that drops white space, and splits there and between a
+    letter and a punctuation mark. It then gives the same ids many times faster, because a worker
+    encodes each word once and remembers the result.
     """
 
     def __init__(
@@ -42,13 +44,15 @@ class Encoder:
         self._tokenizer = spark.sparkContext.broadcast(tokenizer)
         # A worker keeps its copy of a broadcast value from one task to the next.
         self._remembered = spark.sparkContext.broadcast({})
+        special = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+        self._detachable = set(punctuation) - set(special)
         self._end_id = end_id
         self._word_by_word = word_by_word
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, each closed by the end id, and how many each has."""
         if self._word_by_word:
-            words, sizes = flatten(pc.ascii_split_whitespace(texts))
+            words, sizes = flatten(pc.ascii_split_whitespace(_detach(self._detachable, texts)))
             coded = words.dictionary_encode()
             data, edges = raw_bytes(self._recall(coded.dictionary).take(coded.indices))
             edges = edges[bounds(sizes)]
@@ -99,10 +103,19 @@ def cut_into_pieces(documents: DataFrame, encoder: Encoder, capacity: int) -> Da
         document = owners(piece_counts)
         piece = np.arange(len(document)) - bounds(piece_counts)[document]
         lengths = np.minimum(sizes[document] - piece * capacity, capacity)
-        buffers = [None, pa.py_buffer(bounds(lengths) * _ID_BYTES), pa.py_buffer(ids)]
-        pieces = pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers)
+        pieces = from_bytes(ids, bounds(lengths) * _ID_BYTES, pa.large_binary())
         return batch["doc_id"].take(document), piece, piece * capacity, lengths, pieces
 
     texts = documents.select(F.col("doc_id").cast("long"), document_text().alias("text"))
     schema = "doc_id long, piece int, start long, length long, ids binary"
     return map_texts(texts, cut, schema, _BATCH_BYTES)
+
+
+def _detach(marks: set[str], texts: pa.Array) -> pa.Array:
+    """Put a space between a letter and any of ``marks``, which leaves fewer distinct words."""
+    data, edges = raw_bytes(texts)
+    is_mark = bytes(chr(code) in marks for code in range(256))
+    before = np.flatnonzero(np.frombuffer(data[1:].tobytes().translate(is_mark), bool))
+    cuts = before[np.isin(data[before], list(ascii_letters.encode()))] + 1
+    spaced = np.insert(data, cuts, ord(" "))
+    return from_bytes(spaced, edges + np.searchsorted(cuts, edges), pa.large_string())

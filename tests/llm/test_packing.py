@@ -22,6 +22,7 @@ from tests.support import frame
 TRICKY = (
     "it's  <|endoftext|>WE'LL\x1c12,5 é ́x ΟΔΟΣ ΟΔΟΣ. a　b 's",
     "a ~ b~ ~~ c",
+    ".so?! e.g., 3.5 it's. don.'t a.\u0301 é. x-.",
     "x" * 300 + " " + "y" * 50,
 )
 
