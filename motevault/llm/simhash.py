@@ -27,6 +27,7 @@ from motevault.llm.components import name_components
 from motevault.llm.text import ascii_lower, document_key, document_text, let, shingles, words_of
 from motevault.operators.ranking import first_per_key
 from motevault.scratch import materialize
+from motevault.session import task_count
 
 _BITS = 64
 _COVERING_RADIUS = 1
@@ -49,7 +50,9 @@ def fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
 def close_fingerprints(nodes: DataFrame, max_distance: int, parity_bits: int = 5) -> DataFrame:
     """Each pair ``node`` < ``other`` of these distinct fingerprints within ``max_distance``."""
     length = 2**parity_bits - 1
-    folded = nodes.select("node", _fold(F.col("node"), length).alias("word"))
+    # A small file of fingerprints turns into a great many copies.
+    shares = nodes.select("node").repartition(task_count(nodes.sparkSession), "node")
+    folded = shares.select("node", _fold(F.col("node"), length).alias("word"))
     placed = folded.withColumn("syndrome", _syndrome(F.col("word"), parity_bits))
 
     def at_anchors_within(radius: int) -> DataFrame:
