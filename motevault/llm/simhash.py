@@ -98,10 +98,11 @@ def drop_near_duplicates(
     precedence = F.struct(F.isnull("key.doc_id").alias("unnamed"), "key")
     groups = _groups(_members(documents, shingle_words), precedence, max_distance, parity_bits)
     keepers = groups.where("first_id = component_id").select("component_id.key")
-    keyed = documents.select(F.struct("*").alias("document"), document_key().alias("key"))
+    # With exactly the keepers' type, the key's one shuffle serves both the join and the ranking.
+    key = document_key().cast(keepers.schema["key"].dataType)
+    keyed = documents.select(F.struct("*").alias("document"), key.alias("key"))
     other_columns = F.to_json(F.col("document").dropFields("text"))
-    kept = first_per_key(keyed.join(keepers, "key", "left_semi"), ["key"], [other_columns])
-    return kept.select("document.*")
+    return first_per_key(keyed.join(keepers, "key"), ["key"], [other_columns]).select("document.*")
 
 
 def _members(documents: DataFrame, shingle_words: int) -> DataFrame:

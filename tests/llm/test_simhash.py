@@ -55,7 +55,8 @@ def test_the_anchors_find_every_close_pair_exactly_once(spark, max_distance, par
     assert sorted(rows_of(close_fingerprints(nodes, max_distance, parity_bits))) == expected
 
 
-def test_exactly_one_row_of_each_group_stays(spark):
+def test_exactly_one_row_of_each_group_stays_after_one_shuffle(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     rows = [
         {"doc_id": doc_id, "text": prose(seed), "source": source}
         for doc_id, seed, source in [
@@ -72,3 +73,4 @@ def test_exactly_one_row_of_each_group_stays(spark):
     kept = drop_near_duplicates(frame(spark, rows, DOCUMENTS).repartition(3))
     expected = [(prose(1), 3, "a"), (prose(2), 3, "a"), (prose(3), None, "a")]
     assert sorted(rows_of(kept, "text", "doc_id", "source")) == sorted(expected)
+    assert "Exchange" not in corpus.physical_plan(kept).partition("Join")[0]
