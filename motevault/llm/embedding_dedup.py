@@ -1,9 +1,11 @@
 """Find near-duplicate vectors by random-hyperplane hashing and their exact cosine.
 
 In each of several tables, a vector's bucket is the pattern of its signs against some random
-hyperplanes (Charikar, "Similarity Estimation Techniques from Rounding Algorithms", 2002). Vectors
-that share a bucket are compared by one matrix product. A crowded bucket is cut into blocks, and
-each pair of blocks is compared on its own, so no task holds much more than two blocks.
+hyperplanes (Charikar, "Similarity Estimation Techniques from Rounding Algorithms", 2002). All its
+signs together are its *sketch*, and only that goes to every table. The vector follows to a bucket
+only if another sketch there is close to its own and met it in no earlier table. Those vectors are
+compared by one matrix product. A crowded bucket is cut into blocks instead, and each pair of blocks
+is compared on its own, so no task holds much more than two blocks.
 
 Pairs never leave their task. It reports how many links each vector gained, and a spanning forest
 of those links for the connected components. Equal vectors are merged beforehand. In a crowd, all
@@ -12,6 +14,7 @@ whose links are counted without comparing them, so a huge group of near copies c
 """
 
 from dataclasses import dataclass
+from functools import reduce
 from math import acos, ceil, cos, log, log2, pi
 
 import numpy as np
@@ -19,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from motevault.llm.batches import from_bytes, raw_bytes
 from motevault.llm.components import name_components, spanning_stars
 from motevault.llm.text import let, total
 from motevault.operators.ranking import first_per_key
@@ -28,6 +32,10 @@ from motevault.sources.tables import empty_table
 # Comparing a vector with this many others costs about as much as moving it to their bucket.
 _BUCKET_ROWS = 512
 _MIN_BITS = 8
+_MIN_SKETCH_WORDS = 4
+_WORD_BITS = 64
+# The share of the allowed misses that is left to the sketches; the tables get the rest.
+_SKETCH_MISSES = 0.001
 # Keeps rounding from admitting a vector to a clique.
 _COSINE_MARGIN = 1e-9
 _FINDINGS = pa.schema([("node", pa.int64()), ("other", pa.int64()), ("links", pa.int64())])
@@ -35,25 +43,47 @@ _FINDINGS = pa.schema([("node", pa.int64()), ("other", pa.int64()), ("links", pa
 
 @dataclass(frozen=True)
 class SignHash:
-    """``tables`` independent sets of ``bits`` hyperplanes, drawn from ``seed``."""
+    """``tables`` independent sets of ``bits`` hyperplanes, drawn from ``seed``.
+
+    A sketch has ``words`` times 64 signs: those of the tables, then those of further hyperplanes.
+    Two sketches are close if at most ``max_differing`` of their signs differ.
+    """
 
     tables: int
     bits: int
+    words: int
+    max_differing: int
     seed: int = 0
 
     @classmethod
     def for_recall(cls, recall: float, min_cosine: float, vectors: int) -> "SignHash":
         """Enough bits to keep the buckets small, and enough tables to find a pair at the limit."""
         bits = max(_MIN_BITS, ceil(log2(max(vectors, 1) / _BUCKET_ROWS)))
-        missed_by_one = 1 - (1 - acos(min_cosine) / pi) ** bits
-        return cls(ceil(log(1 - recall, missed_by_one)) if missed_by_one else 1, bits)
-
-    def buckets(self, vectors: np.ndarray) -> np.ndarray:
-        """For each row of ``vectors``, its bucket in each table."""
-        shape = (vectors.shape[1], self.tables * self.bits)
+        parted = acos(min_cosine) / pi
+        missed_by_one, missed_by_sketch = 1 - (1 - parted) ** bits, (1 - recall) * _SKETCH_MISSES
+        tables = ceil(log(1 - recall - missed_by_sketch, missed_by_one)) if missed_by_one else 1
+        words = max(_MIN_SKETCH_WORDS, ceil(tables * bits / _WORD_BITS))
+        max_differing = _binomial_bound(words * _WORD_BITS, parted, missed_by_sketch)
+        return cls(tables, bits, words, max_differing)
+
+    def sketches(self, vectors: np.ndarray) -> np.ndarray:
+        """For each row of ``vectors``, its signs packed into bytes."""
+        shape = (vectors.shape[1], self.words * _WORD_BITS)
         above = vectors @ np.random.RandomState(self.seed).standard_normal(shape) > 0
+        return np.packbits(above, axis=1)
+
+    def buckets(self, sketches: np.ndarray) -> np.ndarray:
+        """For each row of ``sketches``, its bucket in each table."""
+        above = np.unpackbits(sketches, axis=1, count=self.tables * self.bits)
         return above.reshape(-1, self.tables, self.bits) @ (1 << np.arange(self.bits))
 
+    def close(self, sketches: np.ndarray) -> np.ndarray:
+        """For each two rows of ``sketches``, whether they are close."""
+        differing = np.zeros((len(sketches), len(sketches)), np.int32)
+        for word in sketches.view(np.uint64).T.copy():
+            differing += np.bitwise_count(word[:, None] ^ word)
+        return differing <= self.max_differing
+
 
 def near_duplicate_vectors(
     embeddings: DataFrame, min_cosine: float = 0.95, recall: float = 0.999, block_rows: int = 1024
@@ -113,48 +143,74 @@ def _find_links(
 ) -> DataFrame:
     """Rows that give a ``node`` more ``links`` and connect it to an ``other``."""
 
+    def screen(bucket: pa.Table) -> pa.Table:
+        return _screen_bucket(bucket, hashing)
+
     def compare(cell: pa.Table) -> pa.Table:
         return _compare_cell(cell, hashing, min_cosine)
 
     schema = "node long, other long, links long"
     vectors = distinct.select("node", "copies", "embedding")
-    sizes = _in_buckets(vectors, hashing).groupBy("bucket").count()
+    placed = _sketches_in_buckets(vectors, hashing)
+    sizes = placed.groupBy("bucket").count()
     crowded, any_crowded = materialize_counted(sizes.where(F.col("count") > block_rows))
     cliques = empty_table(distinct.sparkSession, schema)
     if any_crowded:
-        cliques = _cliques(_in_buckets(vectors, hashing).join(crowded, "bucket"), min_cosine)
+        cliques = _cliques(placed.join(crowded, "bucket"), vectors, min_cosine)
 
-    marked = vectors.join(cliques.selectExpr("node", "other AS clique"), "node", "left")
-    cells = _in_buckets(marked, hashing).withColumns({"block": F.lit(0), "partner": F.lit(0)})
+    marked = placed.join(cliques.selectExpr("node", "other AS clique"), "node", "left")
+    roomy = marked.join(crowded, "bucket", "left_anti")
+    suspects = roomy.groupBy("bucket").applyInArrow(screen, roomy.schema)
+    cells = suspects.withColumns({"block": F.lit(0), "partner": F.lit(0)})
     if any_crowded:
-        cells = _cut_into_blocks(cells, block_rows)
+        in_crowds = marked.join(crowded, "bucket", "left_semi")
+        cells = cells.unionByName(_cut_into_blocks(in_crowds, block_rows))
+
     cell = {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
     cells = cells.withColumns(cell | {"clique": F.coalesce("clique", "node")}).drop("partner")
-    return cells.groupBy("bucket", *cell).applyInArrow(compare, schema).unionByName(cliques)
+    # Dealt anew, because Spark would leave cells that are already grouped by bucket in one task.
+    dealt = cells.join(vectors, "node").repartition("bucket", *cell)
+    return dealt.groupBy("bucket", *cell).applyInArrow(compare, schema).unionByName(cliques)
 
 
-def _in_buckets(vectors: DataFrame, hashing: SignHash) -> DataFrame:
-    """Each row once for every table, with its ``bucket`` there."""
+def _sketches_in_buckets(vectors: DataFrame, hashing: SignHash) -> DataFrame:
+    """Each ``node`` and its ``sketch`` once for every table, with its ``bucket`` there."""
 
-    @F.arrow_udf("array<long>")
-    def signs(embeddings: pa.Array) -> pa.Array:
+    @F.arrow_udf("struct<sketch binary, signs array<long>>")
+    def hashed(embeddings: pa.Array) -> pa.Array:
         lengths = embeddings.value_lengths().to_numpy()
-        result = np.empty((len(embeddings), hashing.tables), np.int64)
+        sketches = np.empty((len(embeddings), hashing.words), np.uint64).view(np.uint8)
         for length in np.unique(lengths):
             alike = lengths == length
-            result[alike] = hashing.buckets(_directions(embeddings.filter(alike)))
-        return pa.array(list(result), pa.list_(pa.int64()))
+            sketches[alike] = hashing.sketches(_directions(embeddings.filter(alike)))
+        edges = np.arange(len(sketches) + 1) * sketches.shape[1]
+        packed = from_bytes(sketches.ravel(), edges, pa.large_binary()).cast(pa.binary())
+        signs = pa.array(list(hashing.buckets(sketches)), pa.list_(pa.int64()))
+        return pa.StructArray.from_arrays([packed, signs], ["sketch", "signs"])
+
+    length = F.size("embedding").alias("length")
+    return (
+        materialize(vectors.select("node", length, hashed("embedding").alias("hashed")))
+        .selectExpr("node", "length", "hashed.sketch", "posexplode(hashed.signs) AS (table, signs)")
+        .selectExpr("node", "sketch", "struct(table, signs, length) AS bucket")
+    )
 
-    placed = vectors.select("*", F.posexplode_outer(signs("embedding")).alias("table", "signs"))
-    return placed.selectExpr(*vectors.columns, "struct(table, signs, size(embedding)) AS bucket")
 
+def _screen_bucket(bucket: pa.Table, hashing: SignHash) -> pa.Table:
+    """The rows whose sketch is close to another one that it met in no earlier table."""
+    sketches = _sketch_rows(bucket)
+    pairs = np.stack(np.nonzero(np.triu(hashing.close(sketches), 1)))
+    for earlier in hashing.buckets(sketches).T[: bucket["bucket"][0].as_py()["table"]]:
+        pairs = pairs[:, earlier[pairs[0]] != earlier[pairs[1]]]
+    return bucket.take(np.unique(pairs))
 
-def _cliques(in_crowds: DataFrame, min_cosine: float) -> DataFrame:
+
+def _cliques(in_crowds: DataFrame, vectors: DataFrame, min_cosine: float) -> DataFrame:
     """The stored links among the vectors near the centre of their most crowded bucket."""
     crowds = materialize(
-        first_per_key(in_crowds, ["node"], [F.desc("count"), "bucket"]).select(
-            "node", "copies", "bucket", _unit(F.col("embedding")).alias("direction")
-        )
+        first_per_key(in_crowds.drop("sketch"), ["node"], [F.desc("count"), "bucket"])
+        .join(vectors, "node")
+        .select("node", "copies", "bucket", _unit(F.col("embedding")).alias("direction"))
     )
     centres = materialize(
         crowds.selectExpr("bucket", "posexplode(direction) AS (axis, part)")
@@ -200,7 +256,6 @@ def _cut_into_blocks(placed: DataFrame, block_rows: int) -> DataFrame:
             F.expr("sum(count) AS rows"),
             F.expr("max(if(clique IS NULL, NULL, struct(count, clique))) AS largest"),
         )
-        .where(f"rows > {block_rows}")
         .selectExpr(
             "bucket",
             "largest.clique AS largest_clique",
@@ -212,12 +267,9 @@ def _cut_into_blocks(placed: DataFrame, block_rows: int) -> DataFrame:
     block = f"if({apart}, -1 - pmod({lot}, clique_blocks), pmod({lot}, blocks))"
     partners = f"sequence(if({apart}, 0, -clique_blocks), blocks - 1)"
     return (
-        placed.join(layouts, "bucket", "left")
-        .fillna({"clique_blocks": 0, "blocks": 1})
+        placed.join(layouts, "bucket")
         .where("blocks > 0")
-        .withColumn("block", F.expr(block))
-        .withColumn("partner", F.explode(F.expr(partners)))
-        .select(*placed.columns)
+        .selectExpr(*placed.columns, f"{block} AS block", f"explode({partners}) AS partner")
     )
 
 
@@ -235,7 +287,7 @@ def _compare_cell(cell: pa.Table, hashing: SignHash, min_cosine: float) -> pa.Ta
         linked = np.triu(linked, 1)
     if not linked.any():
         return _FINDINGS.empty_table()
-    for counted_in in (clique, *hashing.buckets(directions).T[: bucket["table"]]):
+    for counted_in in (clique, *hashing.buckets(_sketch_rows(cell)).T[: bucket["table"]]):
         linked &= counted_in[left, None] != counted_in[right]
 
     rows, columns = np.nonzero(linked)
@@ -252,3 +304,13 @@ def _directions(vectors: pa.Array) -> np.ndarray:
     rows = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
     rows /= np.abs(rows).max(axis=1, keepdims=True)
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+
+def _sketch_rows(rows: pa.Table) -> np.ndarray:
+    return raw_bytes(rows["sketch"].combine_chunks())[0].reshape(len(rows), -1)
+
+
+def _binomial_bound(trials: int, chance: float, risk: float) -> int:
+    """The fewest successes that are exceeded with a probability of at most ``risk``."""
+    exactly = reduce(np.convolve, [[1 - chance, chance]] * trials)
+    return int(np.count_nonzero(np.cumsum(exactly[::-1]) > risk)) - 1

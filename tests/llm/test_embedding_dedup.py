@@ -68,10 +68,27 @@ def test_null_ids_repeated_rows_and_clashing_columns(spark):
 
 
 @pytest.mark.parametrize("corpus_size", [10**3, 10**7])
-def test_pairs_on_the_limit_share_a_bucket_as_often_as_promised(corpus_size):
+def test_pairs_on_the_limit_are_compared_as_often_as_promised(corpus_size):
     chance = np.random.default_rng(3)
     first, sideways = unit(chance.normal(size=(4000, 64))), chance.normal(size=(4000, 64))
     sideways = unit(sideways - first * (sideways * first).sum(axis=1, keepdims=True))
     second = 0.95 * first + (1 - 0.95**2) ** 0.5 * sideways
     hashing = SignHash.for_recall(0.99, 0.95, corpus_size)
-    assert (hashing.buckets(first) == hashing.buckets(second)).any(axis=1).mean() > 0.985
+    first, second = hashing.sketches(first), hashing.sketches(second)
+    meet = (hashing.buckets(first) == hashing.buckets(second)).any(axis=1)
+    close = [hashing.close(pair)[0, 1] for pair in np.stack([first, second], axis=1)]
+    assert (meet & close).mean() > 0.985
+
+
+def test_only_vectors_with_a_close_sketch_are_moved_and_each_pair_once(spark, monkeypatch):
+    def count_arrivals(cell, *_settings):
+        return pa.table({"node": cell["node"], "other": cell["node"], "links": [1] * len(cell)})
+
+    monkeypatch.setattr("motevault.llm.embedding_dedup._compare_cell", count_arrivals)
+    chance = np.random.default_rng(4)
+    unrelated = chance.normal(size=(500, 128))
+    vectors = np.vstack([unrelated, unrelated[:3] + chance.normal(0, 0.05, (3, 128))])
+    rows = [{"vec_id": n, "embedding": vector.tolist()} for n, vector in enumerate(vectors)]
+    arrivals = near_duplicate_vectors(frame(spark, rows, EMBEDDINGS)).where("n_links > 0")
+    twins = [0, 1, 2, 500, 501, 502]
+    assert dict(rows_of(arrivals, "vec_id", "n_links")) == dict.fromkeys(twins, 1)
