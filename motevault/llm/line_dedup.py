@@ -25,24 +25,22 @@ def dedup_lines(documents: DataFrame, min_documents: int = 10, batches: int = 3)
     empty table gives none.
     """
     spark = documents.sparkSession
-    index = LineIndex(spark, scratch_folder(spark, "line-index"))
+    index = LineIndex(spark, scratch_folder(spark, "line-index"), min_documents)
     hashed = _hash_lines(documents)
     for batch in range(batches):
         index.add(batch, _count_documents(hashed.where(F.pmod(F.hash("key"), batches) == batch)))
-    return _drop_lines(documents, hashed, index.counts(), min_documents)
+    return _drop_lines(documents, hashed, index.common())
 
 
-def dedup_batch(
-    documents: DataFrame, index: LineIndex, batch: int, min_documents: int = 10
-) -> DataFrame:
+def dedup_batch(documents: DataFrame, index: LineIndex, batch: int) -> DataFrame:
     """`dedup_lines` for the next batch of a growing corpus, numbered from 0.
 
-    The batch joins ``index`` and loses the lines that have reached ``min_documents`` by then.
+    The batch joins ``index`` and loses the lines that have become common by then.
     Earlier batches are not revised. Repeating the latest batch gives the same result again.
     """
     hashed = _hash_lines(documents)
     index.add(batch, _count_documents(hashed))
-    return _drop_lines(documents, hashed, index.counts(through_batch=batch), min_documents)
+    return _drop_lines(documents, hashed, index.common(through_batch=batch))
 
 
 def rewritten_documents(deduplicated: DataFrame) -> DataFrame:
@@ -79,11 +77,9 @@ def _count_documents(hashed: DataFrame) -> DataFrame:
     )
 
 
-def _drop_lines(
-    documents: DataFrame, hashed: DataFrame, counts: DataFrame, min_documents: int
-) -> DataFrame:
+def _drop_lines(documents: DataFrame, hashed: DataFrame, common: DataFrame) -> DataFrame:
     # Stored without buckets, so that Spark is free to split the join for a very common line.
-    common = materialize(counts.where(F.col("n_documents") >= min_documents).select("line_hash"))
+    common = materialize(common)
     survivors = materialize(
         hashed.select("key", F.posexplode("hashes").alias("line_no", "line_hash"))
         .join(common.hint("merge"), "line_hash", "left_anti")

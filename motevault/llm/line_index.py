@@ -1,8 +1,9 @@
 """A stored count of the documents that each line occurs in, as levelled sorted runs.
 
-Every batch adds a *run* on level 0: its line hashes in order, each with its count. Whenever a level
-has ``fanout`` runs they are merged into one on the next level. After n batches there are O(log n)
-runs, and each hash has been rewritten O(log n) times.
+Every batch is merged against the *runs* so far, which takes out the lines that one of them already
+knows as common. The rest becomes a run on level 0: line hashes in order, each with its count.
+Whenever a level has ``fanout`` runs they are merged into one on the next level. After n batches
+there are O(log n) runs, and each hash has been rewritten O(log n) times.
 
 All runs are bucketed alike, so Spark merges two of them bucket by bucket, without a shuffle.
 """
@@ -22,7 +23,7 @@ from motevault.sources.tables import empty_table
 
 _SCHEMA = "line_hash binary, n_documents bigint"
 _COMMIT_MARKER = "_COMMITTED"
-_RUN_NAME = re.compile(r"/level(\d+)-from(\d+)-to(\d+)-buckets(\d+)-\w+$")
+_RUN_NAME = re.compile(r"/level(\d+)-from(\d+)-to(\d+)-buckets(\d+)-min(\d+)-\w+$")
 
 
 class Run(NamedTuple):
@@ -32,25 +33,36 @@ class Run(NamedTuple):
     first: int
     end: int
     buckets: int
+    min_documents: int
     path: str
 
 
 class LineIndex:
     """The runs below ``path``, for one writer at a time.
 
-    A run counts only once it is complete, so a job that fails can simply be repeated. ``buckets``
-    is the number of tasks that merge runs; the first batch fixes it for the life of the index.
+    A run counts only once it is complete, so a job that fails can simply be repeated. A line is
+    common from ``min_documents`` on, and ``buckets`` is the number of tasks that merge runs. The
+    first batch fixes both for the life of the index.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, fanout: int = 2, buckets: int | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        min_documents: int = 10,
+        fanout: int = 2,
+        buckets: int | None = None,
     ) -> None:
         if fanout < 2:
             raise ValueError("It takes at least two runs to merge.")
         self._spark = spark
         self._folder = Location(spark, path)
+        self._min_documents = min_documents
         self._fanout = fanout
-        self._buckets = next((run.buckets for run in self.runs()), buckets or task_count(spark))
+        runs = self.runs()
+        if runs and runs[0].min_documents != min_documents:
+            raise ValueError(f"{path} counts lines up to {runs[0].min_documents} documents.")
+        self._buckets = runs[0].buckets if runs else buckets or task_count(spark)
 
     def runs(self) -> list[Run]:
         """The runs in use, oldest first. Together they cover each batch once."""
@@ -73,12 +85,23 @@ class LineIndex:
         if batch > expected:
             raise ValueError(f"Batch {expected} must be added before batch {batch}.")
         if batch == expected:
-            self._write(counts.repartition(self._buckets, "line_hash"), 0, batch, batch + 1)
+            self._write(self.undecided(counts), 0, batch, batch + 1)
         while full := self._full_level():
             self._write(self._merged(full), full[0].level + 1, full[0].first, full[-1].end)
 
+    def undecided(self, lines: DataFrame) -> DataFrame:
+        """The rows whose ``line_hash`` no run knows as common. The runs are not shuffled."""
+        lines = lines.repartition(self._buckets, "line_hash")
+        for run in self.runs():
+            lines = lines.join(self._common(self._read(run)).hint("merge"), "line_hash", "anti")
+        return lines
+
+    def common(self, through_batch: int | None = None) -> DataFrame:
+        """The ``line_hash`` of every line whose `counts` have reached ``min_documents``."""
+        return self._common(self.counts(through_batch))
+
     def counts(self, through_batch: int | None = None) -> DataFrame:
-        """``n_documents`` by ``line_hash`` over all batches.
+        """``n_documents`` by ``line_hash`` over all batches, exact up to ``min_documents``.
 
         ``through_batch`` guards against reading counts of later batches than the one meant.
         """
@@ -87,6 +110,9 @@ class LineIndex:
             raise ValueError(f"The index already holds batches after batch {through_batch}.")
         return self._merged(runs) if runs else empty_table(self._spark, _SCHEMA)
 
+    def _common(self, counts: DataFrame) -> DataFrame:
+        return counts.where(f"n_documents >= {self._min_documents}").select("line_hash")
+
     def _full_level(self) -> list[Run]:
         runs = self.runs()
         levels = ([run for run in runs if run.level == level] for level in {r.level for r in runs})
@@ -102,8 +128,8 @@ class LineIndex:
         return reduce(_merge_two, map(self._read, reversed(runs)))
 
     def _write(self, counts: DataFrame, level: int, first: int, end: int) -> None:
-        attempt = uuid.uuid4().hex[:8]
-        run = self._folder / f"level{level}-from{first}-to{end}-buckets{self._buckets}-{attempt}"
+        settings, attempt = f"buckets{self._buckets}-min{self._min_documents}", uuid.uuid4().hex[:8]
+        run = self._folder / f"level{level}-from{first}-to{end}-{settings}-{attempt}"
         with self._table_name() as table:
             writer = counts.write.bucketBy(self._buckets, "line_hash").sortBy("line_hash")
             writer.saveAsTable(table, format="parquet", path=run.path)

@@ -41,9 +41,9 @@ def test_a_common_line_goes_everywhere_and_the_rest_stays_as_it_was(spark):
 
 def test_a_growing_corpus_drops_a_line_from_the_batch_in_which_it_becomes_common(spark, tmp_path):
     def kept(batch: int) -> list[tuple]:
-        reopened = LineIndex(spark, str(tmp_path / "it's here"), fanout=2, buckets=2 + batch)
+        reopened = LineIndex(spark, str(tmp_path / "it's here"), 3, fanout=2, buckets=2 + batch)
         documents = corpus.documents(spark, [f"footer\nown {batch}"])
-        return rows_of(dedup_batch(documents, reopened, batch, min_documents=3), "kept_text")
+        return rows_of(dedup_batch(documents, reopened, batch), "kept_text")
 
     assert kept(0) == [("footer\nown 0",)]
     assert kept(1) == kept(1) == [("footer\nown 1",)]
@@ -71,3 +71,20 @@ def test_runs_are_sorted_and_merged_level_by_level_without_a_shuffle(spark, tmp_
             hashes = pq.read_table(file)["line_hash"].to_pylist()
             assert hashes == sorted(hashes)
     assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
+
+
+def test_a_batch_adds_only_the_lines_that_no_run_knows_as_common(spark, tmp_path):
+    def counts(**lines: int):
+        rows = [{"line_hash": line.encode(), "n_documents": n} for line, n in lines.items()]
+        return frame(spark, rows, COUNTS)
+
+    index = LineIndex(spark, str(tmp_path), min_documents=3, fanout=3, buckets=2)
+    index.add(0, counts(menu=3, footer=2))
+    index.add(1, counts(menu=5, footer=1, own=2))
+
+    assert dict(rows_of(index.counts())) == {b"menu": 3, b"footer": 3, b"own": 2}
+    assert sorted(rows_of(index.common())) == [(b"footer",), (b"menu",)]
+    plan = corpus.physical_plan(index.undecided(counts(menu=1, own=1)))
+    assert (plan.count("Exchange"), plan.count("SortMergeJoin")) == (1, 2)
+    with pytest.raises(ValueError, match="up to 3 documents"):
+        LineIndex(spark, str(tmp_path), min_documents=4)
