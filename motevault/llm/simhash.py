@@ -8,12 +8,14 @@ Using MapReduce", 2012). No link is missed and none is found twice.
 The 64 bits are first folded to the code's length by exclusive or, which never increases a distance.
 The length trades copies against comparisons. At distance 2, five parity bits give 2**26 anchors
 and about 156 copies of a fingerprint; six give 2**57 anchors, each home to at most 128
-fingerprints, and 652 copies. Equal fingerprints are merged beforehand and cost nothing.
+fingerprints, and 652 copies. Both find the same links, and the cheaper one is chosen from the
+number of fingerprints. Equal fingerprints are merged beforehand and cost nothing.
 """
 
 from collections.abc import Iterable, Iterator
 from functools import reduce
 from itertools import combinations
+from math import comb
 from operator import xor
 
 import numpy as np
@@ -26,11 +28,14 @@ from motevault.llm.batches import bounds, flatten
 from motevault.llm.components import name_components
 from motevault.llm.text import ascii_lower, document_key, document_text, let, shingles, words_of
 from motevault.operators.ranking import first_per_key
-from motevault.scratch import materialize
+from motevault.scratch import materialize, materialize_counted, release
 from motevault.session import task_count
 
 _BITS = 64
 _COVERING_RADIUS = 1
+_PARITY_BITS = (5, 6)
+# A rough exchange rate between sending a fingerprint to an anchor and comparing it there.
+_COMPARISONS_PER_COPY = 50
 
 
 def fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
@@ -47,6 +52,18 @@ def fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
     return hashed.mapInArrow(_vote, StructType([hashed.schema["key"]]).add("fingerprint", "long"))
 
 
+def cheapest_code(nodes: int, max_distance: int) -> int:
+    """The parity bits that cost this many distinct fingerprints least in copies and comparisons."""
+
+    def cost(parity_bits: int) -> float:
+        length = 2**parity_bits - 1
+        within_reach = sum(comb(length, n) for n in range(_COVERING_RADIUS + max_distance + 1))
+        copies, residents = within_reach / 2**parity_bits, nodes / 2 ** (length - parity_bits)
+        return copies * (_COMPARISONS_PER_COPY + residents)
+
+    return min(_PARITY_BITS, key=cost)
+
+
 def close_fingerprints(nodes: DataFrame, max_distance: int, parity_bits: int = 5) -> DataFrame:
     """Each pair ``node`` < ``other`` of these distinct fingerprints within ``max_distance``."""
     length = 2**parity_bits - 1
@@ -71,7 +88,7 @@ def close_fingerprints(nodes: DataFrame, max_distance: int, parity_bits: int = 5
 
 
 def near_duplicate_groups(
-    documents: DataFrame, shingle_words: int = 3, max_distance: int = 2, parity_bits: int = 5
+    documents: DataFrame, shingle_words: int = 3, max_distance: int = 2
 ) -> DataFrame:
     """Each document's ``doc_id``, ``fingerprint`` and ``component_id``.
 
@@ -82,21 +99,21 @@ def near_duplicate_groups(
     are ignored.
     """
     members = _members(documents, shingle_words)
-    groups = _groups(members, F.col("key.doc_id"), max_distance, parity_bits)
+    groups = _groups(members, F.col("key.doc_id"), max_distance)
     return members.join(groups, "node").select(
         "key.doc_id", F.col("node").alias("fingerprint"), "component_id"
     )
 
 
 def drop_near_duplicates(
-    documents: DataFrame, shingle_words: int = 3, max_distance: int = 2, parity_bits: int = 5
+    documents: DataFrame, shingle_words: int = 3, max_distance: int = 2
 ) -> DataFrame:
     """Exactly one row of each of the `near_duplicate_groups`, with all its columns unchanged.
 
     It is the one with the smallest id, null last. Among rows with that id the content decides.
     """
     precedence = F.struct(F.isnull("key.doc_id").alias("unnamed"), "key")
-    groups = _groups(_members(documents, shingle_words), precedence, max_distance, parity_bits)
+    groups = _groups(_members(documents, shingle_words), precedence, max_distance)
     keepers = groups.where("first_id = component_id").select("component_id.key")
     # With exactly the keepers' type, the key's one shuffle serves both the join and the ranking.
     key = document_key().cast(keepers.schema["key"].dataType)
@@ -109,9 +126,12 @@ def _members(documents: DataFrame, shingle_words: int) -> DataFrame:
     return materialize(fingerprints(documents, shingle_words).toDF("key", "node"))
 
 
-def _groups(members: DataFrame, name: Column, max_distance: int, parity_bits: int) -> DataFrame:
-    nodes = materialize(members.groupBy("node").agg(F.min(name).alias("first_id")))
-    return name_components(nodes, close_fingerprints(nodes, max_distance, parity_bits))
+def _groups(members: DataFrame, name: Column, max_distance: int) -> DataFrame:
+    nodes, count = materialize_counted(members.groupBy("node").agg(F.min(name).alias("first_id")))
+    links = close_fingerprints(nodes, max_distance, cheapest_code(count, max_distance))
+    groups = name_components(nodes, links)
+    release(nodes)
+    return groups
 
 
 def _vote(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

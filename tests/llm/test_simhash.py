@@ -5,7 +5,7 @@ import pytest
 import xxhash
 
 from motevault.llm import queries
-from motevault.llm.simhash import close_fingerprints, drop_near_duplicates
+from motevault.llm.simhash import cheapest_code, close_fingerprints, drop_near_duplicates
 from tests.llm import corpus
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, prose
 from tests.support import frame, rows_of
@@ -55,6 +55,10 @@ def test_the_anchors_find_every_close_pair_exactly_once(spark, max_distance, par
     assert sorted(rows_of(close_fingerprints(nodes, max_distance, parity_bits))) == expected
 
 
+def test_a_longer_code_takes_over_before_the_anchors_get_crowded():
+    assert [cheapest_code(nodes, 2) for nodes in (0, 10**9, 10**11, 10**13)] == [5, 5, 6, 6]
+
+
 def test_exactly_one_row_of_each_group_stays_after_one_shuffle(spark, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     rows = [
