@@ -3,6 +3,8 @@
 Neighbours are different stations with valid positions at most ``radius_km`` apart.
 """
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +18,9 @@ from motevault.operators.graph import connected_components
 from motevault.operators.manifest import enrich_stations
 from motevault.operators.ranking import first_per_key, order_statistics, top_per_key
 from motevault.operators.spatial import GRID_CELL, NEAR_SITE, SITE, as_near, join_within
-from motevault.scratch import materialize, materialize_counted
+from motevault.scratch import materialize, materialize_counted, scratch_folder
 from motevault.session import task_count
+from motevault.sources.tables import empty_table
 
 NEIGHBOUR_KM = 25.0
 
@@ -29,6 +32,7 @@ _SUSPECT_RELATIVE = 0.5
 MAX_PACKED_POOL = 5000
 
 _SITE_HOUR = [*SITE, "hour_start"]
+_REACHED_SITES = "lat double, lon double, anchor string, hops int"
 _MIDDLE_RANKS = {
     "lower": "total_rows div 2",
     "after_lower": "total_rows div 2 + 1",
@@ -204,8 +208,9 @@ def calibration_chain(
     """For each archived station, the fewest ``hops`` between neighbours to a reference instrument.
 
     A breadth-first search from all instruments at once. Each hop joins the sites reached last with
-    those still waiting, so the network's neighbour pairs are never stored.
+    those still waiting and stores only the sites that it reaches, never the neighbour pairs.
     """
+    spark = inventory.sparkSession
     anchors = plausible_references(monitor_hours).selectExpr("station", "station AS own_anchor")
     stations = materialize(
         inventory.select("station")
@@ -219,28 +224,19 @@ def calibration_chain(
         .groupBy(*SITE)
         .agg(F.expr("min(own_anchor) AS anchor"))
     )
-    sites = (
-        located.where("own_anchor IS NULL")
-        .selectExpr(*SITE, "int(NULL) AS hops", "string(NULL) AS anchor")
-        .distinct()
-    )
-
-    hops, reached = 0, True
-    while reached:
-        hops += 1
-        offers = (
-            join_within(frontier, sites.where("hops IS NULL").select(*SITE), radius_km)
-            .groupBy(*NEAR_SITE)
-            .agg(F.min("anchor"))
-            .toDF(*SITE, "offer")
-        )
-        updated = sites.join(offers, SITE, "left").selectExpr(
-            *SITE, f"if(offer IS NULL, hops, {hops}) AS hops", "coalesce(offer, anchor) AS anchor"
-        )
-        sites, reached = materialize_counted(updated, where=F.col("hops") == hops)
-        frontier = sites.where(F.col("hops") == hops)
-
-    return stations.join(sites, SITE, "left").selectExpr(
+    sites = materialize(located.where("own_anchor IS NULL").select(*SITE).distinct())
+
+    folder, reached = scratch_folder(spark, "reached"), empty_table(spark, _REACHED_SITES)
+    for hops in itertools.count(1):
+        waiting = sites.join(reached, SITE, "left_anti")
+        offers = join_within(frontier, waiting, radius_km).groupBy(*NEAR_SITE).agg(F.min("anchor"))
+        offers.toDF(*SITE, "anchor").write.parquet(f"{folder}/hops={hops}")
+        reached = spark.read.schema(_REACHED_SITES).parquet(folder)
+        frontier = reached.where(F.col("hops") == hops)
+        if frontier.isEmpty():
+            break
+
+    return stations.join(reached, SITE, "left").selectExpr(
         "station",
         "if(own_anchor IS NULL, hops, 0) AS hops",
         "coalesce(own_anchor, anchor) AS anchor",
