@@ -66,14 +66,15 @@ def publish_plausible(
 ) -> DataFrame:
     """Write the readings without their implausible values, and return the stored violations."""
     spark = readings.sparkSession
-    kept, rejected = Observation(), Observation()
-    plausible = cleaning.blank_implausible(readings, limits)
-    plausible.observe(kept, F.expr("count(*) AS rows")).write.parquet(cleaned, mode)
+    given, kept, rejected = Observation(), Observation(), Observation()
+    rows = F.expr("count(*) AS rows")
+    plausible = cleaning.blank_implausible(readings.observe(given, rows), limits)
+    plausible.observe(kept, rows).write.parquet(cleaned, mode)
     violations = cleaning.find_violations(readings, limits)
     whole_readings = F.expr("count_if(variable_name IS NULL) AS rows")
     violations.observe(rejected, whole_readings).write.parquet(quarantine, mode)
 
-    read, written = readings.count(), kept.get["rows"] + rejected.get["rows"]
+    read, written = given.get["rows"], kept.get["rows"] + rejected.get["rows"]
     if read != written:
         raise ReconciliationError(f"Read {read} readings, but kept or rejected {written}")
     return spark.read.schema(violations.schema).parquet(quarantine)
