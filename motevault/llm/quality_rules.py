@@ -4,18 +4,19 @@ The table is compiled into built-in expressions: one pass over the texts, no shu
 The defaults follow Rae et al., "Scaling Language Models" (2021), loosened for several languages.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from math import inf
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from motevault.llm.text import STOP_WORDS, WORD, document_text, let, shingles, words_of
+from motevault.llm.text import STOP_WORDS, WORD, document_text, let, words_of
 
 _SYMBOL = "[#*$%&|<>]"
 _BULLET_START = r"\A\s*[-*•]\s"
 _REPEAT_WINDOW = 3
+_START_BITS = 32
 
 
 class Rule(NamedTuple):
@@ -126,20 +127,38 @@ def _trails_off(line: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sorting brings equal windows together, which keeps a long text's cost at n log n."""
-
-    def covered(ordered: Column) -> Column:
-        def has_twin(window: Column, at: Column) -> Column:
-            return window.text.isin(F.get(ordered, at - 1).text, F.get(ordered, at + 1).text)
-
-        positions = F.transform(
-            F.filter(ordered, has_twin),
-            lambda window: F.array(*(window.start + n for n in range(_REPEAT_WINDOW))),
-        )
-        return F.size(F.array_distinct(F.flatten(positions)))
-
-    windows = F.transform(
-        shingles(words, _REPEAT_WINDOW),
-        lambda text, start: F.struct(text.alias("text"), start.alias("start")),
-    )
-    return let(F.sort_array(windows), covered)
+    """Sorting brings equal windows together, which keeps a long text's cost at n log n.
+
+    Numbers sort much faster than texts, so only windows with equal hashes are compared as text.
+    Those that the text's end cuts short equal no other.
+    """
+
+    def places(start: Column) -> list[Column]:
+        return [start + n for n in range(_REPEAT_WINDOW)]
+
+    def window(start: Column) -> list[Column]:
+        return [F.get(words, place) for place in places(start)]
+
+    def hash_and_start(_: Column, start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(start)), _START_BITS).bitwiseOR(start)
+
+    def text_and_start(packed: Column) -> Column:
+        start = packed.bitwiseAND(2**_START_BITS - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("text"), start.alias("start"))
+
+    alike = _with_twin(F.transform(words, hash_and_start), lambda n: F.shiftright(n, _START_BITS))
+    repeated = _with_twin(F.transform(alike, text_and_start), lambda one: one.text)
+    covered = F.transform(repeated, lambda one: F.array(*places(one.start)))
+    return F.size(F.array_distinct(F.flatten(covered)))
+
+
+def _with_twin(values: Column, key: Callable[[Column], Column]) -> Column:
+    """Those of ``values`` that share their ``key``, the part by which they sort first."""
+
+    def twins(ordered: Column) -> Column:
+        def has_twin(value: Column, at: Column) -> Column:
+            return key(value).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(values), twins)

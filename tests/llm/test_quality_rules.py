@@ -1,5 +1,6 @@
 import re
 from collections import Counter
+from itertools import product
 
 from motevault.llm import queries
 from motevault.llm.__main__ import main
@@ -34,6 +35,19 @@ def test_the_counts_match_a_plain_count(spark, tmp_path):
     assert [row.kept for row in by_id(result)] == [text is long_text for text in texts]
 
 
+def test_windows_that_share_only_a_hash_are_no_repeats(spark):
+    # Among this many windows, some twenty pairs have the same 32-bit hash.
+    distinct = " ".join(map(str, range(400_000)))
+    result = by_id(apply_rules(corpus.documents(spark, [distinct, f"{distinct} 7 8 9 10"])))
+    assert [row.n_repeat_words for row in result] == [0, 8]
+
+
+def test_repeats_are_counted_in_every_short_text_of_two_words(spark):
+    texts = [" ".join(text) for length in range(9) for text in product(("a", "aa"), repeat=length)]
+    result = by_id(apply_rules(corpus.documents(spark, texts)))
+    assert [row.n_repeat_words for row in result] == [counted_by_hand(text)[4] for text in texts]
+
+
 def test_a_value_on_a_threshold_passes(spark):
     half_repeated = f"{prose(1, 25)} {prose(2, 50)} {prose(1, 25)}"
     over_half = f"{prose(1, 25)} {prose(2, 49)} {prose(1, 25)}"
@@ -84,4 +98,4 @@ def test_the_filter_reads_each_text_once_without_python_or_a_shuffle(spark, tmp_
     folder = corpus.write_table(tmp_path, corpus.document_rows(["a"]))
     plan = corpus.physical_plan(filter_by_rules(spark.read.parquet(folder)))
     assert not re.search("Exchange|Python|Arrow", plan)
-    assert plan.count("sort_array(") == 1
+    assert plan.count("xxhash64(") == 1 and plan.count("sort_array(") == 2
