@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from motevault.jobs.backfill import Backfill, load_registry
 from motevault.jobs.fetch import fetch_history, fetch_outcomes
+from motevault.jobs.migration import store_and_report
 from motevault.jobs.nightly import Publication, run_nightly
 from motevault.jobs.publishing import quarantine_responses
-from motevault.operators import registry
-from motevault.operators.inventory import archived_days
+from motevault.operators import drift, registry
+from motevault.operators.inventory import archived_days, merge_inventory
 from motevault.operators.layout import join_by_day, spread
 from motevault.operators.refetch import refetch_requests
 from motevault.operators.responses import decode_samples, parse_responses, service_report
@@ -94,10 +95,12 @@ def plan_refetch_requests(spark: SparkSession, tables: str, run_date: date = RUN
     """List the requests that would fetch again the days that were archived with too few hours."""
     inputs = Inputs(spark, tables)
     claims = materialize(registry.claim_station_days(inputs.deployments(), run_date))
-    # Days in the old layout have their rows elsewhere, and are judged once they are migrated.
-    old_layout = archived_days(inputs.optional_table("legacy_files"))
-    inventory = inputs.inventory().join(old_layout, STATION_DAY, "left_anti")
-    return refetch_requests(inputs.readings(), inventory, claims)
+    legacy_files = inputs.optional_table("legacy_files")
+    decoded = store_and_report(drift.decode_files(legacy_files))
+    readings = inputs.readings().unionByName(drift.decoded_readings(decoded))
+    # A file without rows is an archived day even if the listing lacks it.
+    inventory = merge_inventory(inputs.inventory(), archived_days(legacy_files))
+    return refetch_requests(readings, inventory, claims)
 
 
 def throttled_history_fetch(

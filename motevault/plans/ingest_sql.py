@@ -71,13 +71,15 @@ _REQUEST = f"""
 
 PLAN_MISSING_REQUESTS = query(MISSING, f"SELECT {_REQUEST} FROM missing")
 
-PLAN_REFETCH_REQUESTS = query(
+# SQL cannot open the files that `legacy_files` holds as bytes. This states `plan_refetch_requests`
+# for a `readings` table to which the rows of those files have been added.
+REFETCH_REQUESTS_OF_ALL_ROWS = query(
     REGISTRY,
     INVENTORY,
     ROWS,
     f"""
     days AS (
-        (FROM archived EXCEPT SELECT station, date FROM ({data_objects_of("legacy_files")}))
+        FROM archived UNION SELECT station, date FROM ({data_objects_of("legacy_files")})
         UNION SELECT station, date FROM archive_rows
     ),
     short AS (
