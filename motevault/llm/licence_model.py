@@ -5,6 +5,7 @@ amid ordinary text, and from ordinary text alone as the class *unknown*. A held-
 examples then calibrates the probabilities and the margin that a family needs over *unknown*.
 """
 
+import math
 import random
 from collections.abc import Iterator, Mapping, Sequence
 from itertools import compress
@@ -23,6 +24,10 @@ UNKNOWN = 0
 _EXAMPLES_PER_FAMILY = 150
 _DAMAGED_SHARE = 0.08
 _RIDGE = 0.3
+# Pairs on different lines count as one notice within so many times the longest template's length.
+# Were there no such bound, the common pairs of any long text would add up to a notice.
+_PASSAGE_STRETCH = 2
+_GAP_COST = 0.25
 
 
 class Features(NamedTuple):
@@ -48,6 +53,15 @@ class Features(NamedTuple):
         return Features(wanted.sum(), (np.cumsum(wanted) - 1)[self.row[kept]], self.gram[kept])
 
 
+class Passage(NamedTuple):
+    """A run of ``words`` that holds so many ``pairs`` of a template, and its ``lines``."""
+
+    family: str
+    pairs: int
+    words: range
+    lines: range
+
+
 class Vocabulary:
     """The words and adjacent pairs of some texts, in lower case and with all digits alike."""
 
@@ -71,6 +85,20 @@ class Vocabulary:
         distinct = cells[np.diff(cells, prepend=-1) > 0]
         return Features(len(paragraphs), *np.divmod(distinct, self.size))
 
+    def running_pairs(self, lines: pa.Array, text: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The known pairs met in reading on through the ``lines`` that have the same ``text``.
+
+        Each has its place among all words, its gram, and the lines of its first and second word.
+        """
+        words, sizes = _words(lines)
+        codes = pc.index_in(words, self.words).fill_null(-1).to_numpy()
+        at = np.flatnonzero(codes >= 0)
+        line = np.searchsorted(bounds(sizes), at, "right") - 1
+        pairs = self._pair_codes(codes[at].astype(np.int64))
+        known = (np.diff(at) == 1) & (np.diff(text[line]) == 0) & np.isin(pairs, self._pairs)
+        grams = len(self.words) + np.searchsorted(self._pairs, pairs[known])
+        return at[:-1][known], grams, line[:-1][known], line[1:][known]
+
     def _pair_codes(self, codes: np.ndarray) -> np.ndarray:
         return codes[:-1] * len(self.words) + codes[1:]
 
@@ -98,6 +126,7 @@ class LicenceModel:
         pairs = np.zeros((self._vocabulary.size, len(notices)))
         pairs[held.gram, held.row] = held.gram >= len(self._vocabulary.words)
         self._template_shares = pairs / np.maximum(pairs.sum(axis=0), 1)
+        self._passage_words = _PASSAGE_STRETCH * _words(notices)[1].max()
 
         overlaps = self._features(background).times(self._template_shares).max(axis=1)
         ordinary = list(compress(background, overlaps < min_overlap))
@@ -117,6 +146,26 @@ class LicenceModel:
         found = np.flatnonzero(suspected), self.families[family], probabilities.max(axis=1), overlap
         return tuple(column[overlap >= self._min_overlap] for column in found)
 
+    def passages(self, lines: pa.Array, text: np.ndarray) -> Iterator[Passage]:
+        """Where enough of a template stands together to confirm it, wherever the lines break.
+
+        ``text`` numbers the text that each of the ``lines`` belongs to.
+        """
+        place, gram, first_line, last_line = self._vocabulary.running_pairs(lines, text)
+        # Texts are moved apart, so that no passage reaches from one into the next.
+        place = place + text[first_line] * self._passage_words
+        for family, shares in zip(self._template_family, self._template_shares.T, strict=True):
+            needed = max(1, math.ceil(round(self._min_overlap * np.count_nonzero(shares), 9)))
+            hits = np.flatnonzero(shares[gram])
+            runs = _densest(place[hits], gram[hits], needed, self._passage_words)
+            for pairs, first, last in runs:
+                yield Passage(
+                    self.families[family],
+                    pairs,
+                    range(place[hits[first]], place[hits[last]] + 2),
+                    range(first_line[hits[first]], last_line[hits[last]] + 1),
+                )
+
     def _features(self, texts: Sequence[str]) -> Features:
         return self._vocabulary.features(pa.array(texts, pa.string()))
 
@@ -141,6 +190,32 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return flatten(pc.ascii_split_whitespace(pc.ascii_trim_whitespace(spaced)))
 
 
+def _densest(
+    places: np.ndarray, grams: np.ndarray, needed: int, reach: int
+) -> Iterator[tuple[int, int, int]]:
+    """Disjoint runs with ``needed`` distinct grams within ``reach``: their count, first and last.
+
+    Other words count against a run, so that stray grams nearby do not extend it.
+    """
+    ends = np.searchsorted(places, places + reach)
+    runs = []
+    for first in np.flatnonzero(ends - np.arange(len(places)) >= needed).tolist():
+        seen, ahead = set(), slice(first, ends[first])
+        lengths = (places[ahead] - places[first] + 1).tolist()
+        for step, gram in enumerate(grams[ahead].tolist()):
+            if gram not in seen:
+                seen.add(gram)
+                if len(seen) >= needed:
+                    score = len(seen) - _GAP_COST * (lengths[step] - len(seen))
+                    runs.append((-score, first, first + step, len(seen)))
+
+    taken = set()
+    for _, first, last, count in sorted(runs):
+        if taken.isdisjoint(range(first, last + 1)):
+            taken.update(range(first, last + 1))
+            yield count, first, last
+
+
 def _examples(
     templates: Mapping[str, Sequence[str]], ordinary: Sequence[str]
 ) -> Iterator[tuple[str, int]]:

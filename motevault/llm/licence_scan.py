@@ -1,6 +1,7 @@
 """Find the paragraphs in which documents state a licence, and name its family."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,23 @@ from motevault.llm.text import document_text, let
 from motevault.operators.sampling import bounded_sample
 
 _NOTICE = "struct<family string, start long, end long, probability double, overlap double>"
+_LINE_NOTICE = pa.struct(
+    {
+        "family": pa.string(),
+        "first": pa.int64(),
+        "stop": pa.int64(),
+        "probability": pa.float64(),
+        "overlap": pa.float64(),
+    }
+)
+
+
+class _LineNotice(NamedTuple):
+    family: str
+    first: int
+    stop: int
+    probability: float
+    overlap: float
 
 
 def fit_licence_model(
@@ -42,23 +60,26 @@ def fit_licence_model(
 def scan_licences(documents: DataFrame, model: LicenceModel, separator: str = "\n") -> DataFrame:
     """Each document's ``doc_id`` and its ``notices``, in the order of the text.
 
-    Every paragraph is classified; pass a blank line as ``separator`` if lines are wrapped. A
-    notice has the paragraph's ``start`` and ``end`` in code points, its likeliest ``family``, that
-    family's ``probability``, and its ``overlap`` with the template that confirmed it. A tie goes
-    to *unknown*, and then to the family listed first.
+    The text is cut into lines at ``separator``. Every line is classified, and so is every window
+    of adjacent lines over which a template may be wrapped. A notice has the ``start`` and ``end``
+    of its lines in code points, its likeliest ``family``, that family's ``probability``, and its
+    ``overlap`` with the template that confirmed it. A tie goes to *unknown*, and then to the family
+    listed first. Notices of one family that share a line are merged.
 
     A null or empty text has no notices, and a long one is scanned whole. Every row gives one row,
     also with a null or repeated id, and an empty table gives none. Other columns are ignored.
     """
 
     def scan(batch: pa.RecordBatch) -> tuple:
-        paragraphs, sizes = flatten(pc.split_pattern(batch["text"], separator))
-        at, family, probability, overlap = model.notices(paragraphs)
-        document, lengths = owners(sizes)[at], pc.utf8_length(paragraphs).to_numpy()
-        places = bounds(lengths + len(separator))
-        start = places[at] - places[bounds(sizes)[document]]
+        lines, sizes = flatten(pc.split_pattern(batch["text"], separator))
+        found = _merged(_line_notices(lines, owners(sizes), model))
+        family, first, stop, probability, overlap = pa.array(found, _LINE_NOTICE).flatten()
+        document = owners(sizes)[first.to_numpy()]
+        places = bounds(pc.utf8_length(lines).to_numpy() + len(separator))
+        origin = places[bounds(sizes)[document]]
+        start, end = places[first.to_numpy()], places[stop.to_numpy()] - len(separator)
         notices = pa.StructArray.from_arrays(
-            [pa.array(family, pa.string()), start, start + lengths[at], probability, overlap],
+            [family, start - origin, end - origin, probability, overlap],
             ["family", "start", "end", "probability", "overlap"],
         )
         per_document = np.bincount(document, minlength=len(batch))
@@ -66,3 +87,50 @@ def scan_licences(documents: DataFrame, model: LicenceModel, separator: str = "\
 
     texts = documents.select(F.col("doc_id").cast("long"), document_text().alias("text"))
     return map_texts(texts, scan, f"doc_id long, notices array<{_NOTICE}>")
+
+
+def _line_notices(lines: pa.Array, document: np.ndarray, model: LicenceModel) -> list[_LineNotice]:
+    """The confirmed lines and windows of lines.
+
+    Where two families claim the same words, the longer and closer match has them. So the line
+    "Licensed under the GNU" is no GPL notice if "Lesser General Public License" follows.
+    """
+    passages = list(model.passages(lines, document))
+    windows = list(dict.fromkeys(one.lines for one in passages if len(one.lines) > 1))
+    unwrapped = [" ".join(lines[window.start : window.stop].to_pylist()) for window in windows]
+    alone = {
+        at: _LineNotice(family, at, at + 1, *figures)
+        for at, family, *figures in _classified(lines, model)
+    }
+    found = {range(at, at + 1): notice for at, notice in alone.items()}
+    for at, family, probability, overlap in _classified(pa.array(unwrapped, pa.string()), model):
+        window = windows[at]
+        # Lines that are each confirmed just as well without the others are separate notices.
+        if not all(line in alone and alone[line].overlap >= overlap for line in window):
+            found[window] = _LineNotice(family, window.start, window.stop, probability, overlap)
+
+    families = {window: notice.family for window, notice in found.items()}
+    confirmed = [one for one in passages if families.get(one.lines) == one.family]
+    kept = {window for window in found if len(window) == 1} - {one.lines for one in confirmed}
+    claims = {}
+    for one in sorted(confirmed, key=lambda one: (len(one.words) - 2 * one.pairs, len(one.lines))):
+        if all(claims.get(word, one.family) == one.family for word in one.words):
+            claims.update(dict.fromkeys(one.words, one.family))
+            kept.add(one.lines)
+    return [found[window] for window in kept]
+
+
+def _classified(texts: pa.Array, model: LicenceModel) -> Iterator[tuple]:
+    return zip(*(column.tolist() for column in model.notices(texts)), strict=True)
+
+
+def _merged(notices: list[_LineNotice]) -> list[_LineNotice]:
+    """Join a family's notices that share a line, keeping the figures of the best confirmed."""
+    merged = []
+    for notice in sorted(notices):
+        if merged and merged[-1].family == notice.family and notice.first < merged[-1].stop:
+            earlier = merged.pop()
+            best = max(earlier, notice, key=lambda one: (one.overlap, one.probability))
+            notice = best._replace(first=earlier.first, stop=max(earlier.stop, notice.stop))
+        merged.append(notice)
+    return sorted(merged, key=lambda one: (one.first, one.stop))

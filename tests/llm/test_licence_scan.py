@@ -1,3 +1,5 @@
+import textwrap
+
 import pyarrow as pa
 import pytest
 
@@ -64,6 +66,54 @@ def test_a_wrapped_notice_is_one_paragraph_if_blank_lines_separate_them(spark, m
     assert [notice[:3] for notice in row.notices] == [("lgpl", 8, len(text) - 6)]
 
 
+def spans_in(spark, model, texts: list[str]) -> list[list[tuple]]:
+    rows = by_id(scan_licences(corpus.documents(spark, texts), model))
+    return [[notice[:3] for notice in row.notices] for row in rows]
+
+
+def test_the_report_finds_wrapped_notices_without_a_title(spark, tmp_path):
+    mit = (
+        "Permission is hereby granted, free of charge, to any person obtaining a copy\n"
+        'of this software and associated documentation files (the "Software"), to deal\n'
+        "in the Software without restriction, including without limitation the rights"
+    )
+    bsd = (
+        " * Redistribution and use in source and binary forms, with or without\r\n"
+        " * modification, are permitted provided that the following conditions\r\n"
+        " * are met:"
+    )
+    rows = corpus.document_rows([f"é😀\n{mit}\nEnd.", bsd, *map(prose, range(50))])
+    found = by_id(queries.licence_scan(spark, corpus.write_table(tmp_path, rows)))
+    assert [row.spans for row in found[:2]] == [f"mit:3:{3 + len(mit)}", f"bsd:0:{len(bsd)}"]
+    assert not any(row.n_notices for row in found[2:])
+
+
+def test_every_template_is_one_notice_at_any_width(spark, model):
+    wrapped = [
+        (family, textwrap.fill(notice, width, break_long_words=False))
+        for family, notices in TEMPLATES.items()
+        for notice in notices
+        for width in (1, 12, 25, 40, 72)
+    ]
+    found = spans_in(spark, model, [text for _, text in wrapped])
+    assert found == [[(family, 0, len(text))] for family, text in wrapped]
+
+
+def test_whole_notices_on_adjacent_lines_stay_apart(spark, model):
+    notices = [(family, notice) for family in TEMPLATES for notice in TEMPLATES[family]]
+    expected = {
+        f"{upper}\n{lower}": [(one, 0, len(upper)), (other, len(upper) + 1, len(upper + lower) + 1)]
+        for one, upper in notices
+        for other, lower in notices
+    }
+    assert dict(zip(expected, spans_in(spark, model, list(expected)), strict=True)) == expected
+
+
+def test_pieces_in_different_documents_or_far_apart_are_no_notice(spark, model):
+    scattered = f"This work has been\n{prose(1, 200)}\ndedicated to the public domain."
+    assert spans_in(spark, model, [*["All rights", "reserved."] * 20, scattered]) == [[]] * 41
+
+
 def test_the_report_covers_odd_texts_and_the_end_of_a_long_one(spark, tmp_path):
     long_text = f"All rights reserved.\n{prose(1, 400_000)}\nLicensed under CC BY-NC 4.0."
     rows = corpus.document_rows([long_text, *ODD_TEXTS])
