@@ -27,9 +27,9 @@ from motevault.operators.spatial import (
 from motevault.scratch import materialize, release
 from motevault.session import task_count
 
-# The search radius is the distance at which the correlation has faded to 5%, within these limits.
-# The lower one reaches the occupied cell of any station that puts a cell on the map.
-SEARCH_LIMITS_KM = (35.0, 50.0)
+# The search radius is the distance at which the correlation has faded to 5%. At the least, it
+# reaches the occupied cell of any station that puts a cell on the map.
+LEAST_SEARCH_KM = 35.0
 _RANGES_TO_FADE = 3
 
 _TILE_HOURS = 168
@@ -37,7 +37,10 @@ _TILE = ["tile_row", "tile_column", "week"]
 _CELLS_AROUND_EARTH = 360 * CELLS_PER_DEGREE
 # Spark picks a tile's cells generously, so that rounding cannot hide one from the exact test.
 _TILE_SLACK_KM = 0.01
+# Hours are solved together until their matrices have so many entries.
+_BATCH_ENTRIES = 250_000
 
+_FIRST_REACH_KM = 100.0
 _LAG_BIN_KM = 3
 _CANDIDATE_RANGES_KM = np.geomspace(2, 200, 25)
 _LEAST_VARIANCE = 1e-4
@@ -82,14 +85,19 @@ def cell_levels(hourly: DataFrame, positions: DataFrame) -> DataFrame:
     )
 
 
-def fit_spatial_model(
-    levels: DataFrame, search_limits_km: tuple[float, float] = SEARCH_LIMITS_KM
-) -> SpatialModel:
+def fit_spatial_model(levels: DataFrame) -> SpatialModel:
     """Estimate trend and variogram from the differences between cells in the same hour.
 
-    All pairs that could meet in one kriging system count: those within twice the widest radius.
+    All pairs that could meet in one kriging system count: those within twice the search radius.
+    As that radius follows from the fit, the fit reaches further until it covers them.
     """
-    lags = _lags(levels, 2 * search_limits_km[1])
+    reach_km = _FIRST_REACH_KM
+    while 2 * (model := _fit_lags(_lags(levels, reach_km))).search_km > reach_km:
+        reach_km *= 2
+    return model
+
+
+def _fit_lags(lags: np.ndarray) -> SpatialModel:
     pairs, distance, change_squared, change_by_climb, climb_squared = lags.T
     slope = pairs @ change_by_climb / (pairs @ climb_squared) if climb_squared.any() else 0.0
     semivariance = (change_squared - 2 * slope * change_by_climb + slope**2 * climb_squared) / 2
@@ -100,7 +108,7 @@ def fit_spatial_model(
         parts = np.linalg.lstsq(shape * weight[:, None], semivariance * weight)[0]
         parts = np.maximum(parts, _LEAST_VARIANCE)
         misfit = pairs @ (shape @ parts - semivariance) ** 2
-        search_km = float(np.clip(_RANGES_TO_FADE * range_km, *search_limits_km))
+        search_km = max(_RANGES_TO_FADE * range_km, LEAST_SEARCH_KM)
         return misfit, SpatialModel(float(slope), *parts.tolist(), range_km, search_km, len(lags))
 
     return min(map(fit, _CANDIDATE_RANGES_KM.tolist()), key=lambda candidate: candidate[0])[1]
@@ -137,7 +145,8 @@ def krige(
     """
     tile = [f"floor({index} / {tile_cells}) AS {name}" for index, name in zip(GRID_CELL, _TILE)]
     reach = grid_cells_within(_occupied_cells(levels), model.search_km + _TILE_SLACK_KM)
-    tiles = materialize(reach.selectExpr("cell.*", *tile).distinct())
+    in_reach = reach.selectExpr("cell.*", *tile).distinct()
+    tiles = materialize(in_reach.join(terrain.selectExpr(*tile), _TILE[:2], "left_semi"))
     sources = levels.join(tiles, GRID_CELL).selectExpr("*", f"floor(hour / {_TILE_HOURS}) AS week")
     targets = materialize(
         terrain.selectExpr("*", *tile).join(sources.select(*_TILE).distinct(), _TILE[:2])
@@ -260,10 +269,21 @@ def _solve_tile(known: pa.Table, wanted: pa.Table, model: SpatialModel) -> pa.Ta
 def _weights(
     points: np.ndarray, present: np.ndarray, target: np.ndarray, model: SpatialModel
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The weights and the variance of ordinary kriging at ``target``, for all hours in one batch.
+    """The weights and the variance of ordinary kriging at ``target``, for each hour.
 
     A point that is not ``present`` in an hour is coupled to nothing, and so gets no weight.
     """
+    weights, variance = np.empty(present.shape), np.empty(len(present))
+    step = 1 + _BATCH_ENTRIES // max(present.shape[1], 1) ** 2
+    for first in range(0, len(present), step):
+        hours = slice(first, first + step)
+        weights[hours], variance[hours] = _solve_hours(points[hours], present[hours], target, model)
+    return weights, variance
+
+
+def _solve_hours(
+    points: np.ndarray, present: np.ndarray, target: np.ndarray, model: SpatialModel
+) -> tuple[np.ndarray, np.ndarray]:
     among = model.covariance(_chords_km(points, points)) * present[:, None] * present[:, :, None]
     towards = model.covariance(np.linalg.norm(points - target, axis=2)) * present
     solved = np.linalg.solve(

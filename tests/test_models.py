@@ -296,6 +296,37 @@ def test_kriging_predicts_held_out_places_across_the_date_line(spark):
     assert_same_rows(*tiled)
 
 
+def test_the_search_radius_follows_a_long_range(spark, monkeypatch):
+    chance, columns = np.random.default_rng(7), np.arange(0, 80, 2)
+    apart_km = 11.1195 * abs(columns[:, None] - columns)
+    field = chance.multivariate_normal(np.full(40, 4), 0.25 * np.exp(-apart_km / 90), 200)
+    rows = [
+        {"lon_index": column, "lon": (column + 0.5) / 10, "hour": hour, "level": level}
+        for hour, values in enumerate(field)
+        for column, level in zip(columns.tolist(), values, strict=True)
+        if hour or column in (0, 2)
+    ]
+    levels = frame(spark, rows, "lon_index int, lon double, hour long, level double").selectExpr(
+        "*", "0 AS lat_index", "0.05D AS lat", "0D AS elevation", "1L AS stations"
+    )
+    model = kriging.fit_spatial_model(levels)
+    assert model.range_km == pytest.approx(90, rel=0.3)
+    assert model.search_km == pytest.approx(3 * model.range_km)
+    assert model.lag_bins >= (apart_km[0, 1:] <= 2 * model.search_km).sum()
+
+    # In the first hour only two stations report, 133 and 111 km from this cell.
+    terrain = spark.sql("SELECT 0 AS lat_index, 12 AS lon_index, 0D AS elevation")
+    surface = rows_of(kriging.krige(levels, terrain, model))
+    system = np.ones((3, 3)) - np.diag([0, 0, 1])
+    system[:2, :2] = model.covariance(apart_km[:2, :2]) + model.nugget * np.eye(2)
+    weights = np.linalg.solve(system, [*model.covariance(apart_km[6, :2]), 1])[:2]
+    assert len(surface) == len(field)
+    assert min(surface)[3:5] == (2, pytest.approx(np.expm1(weights @ field[0, :2]), rel=1e-4))
+
+    monkeypatch.setattr(kriging, "_BATCH_ENTRIES", 1)
+    assert_same_rows(rows_of(kriging.krige(levels, terrain, model)), surface)
+
+
 def test_a_lone_station_gives_a_surface_but_no_interval(spark, tmp_path):
     tables = {
         "readings": [reading("a", at("01 00:00"), 12)],
