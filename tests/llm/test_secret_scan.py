@@ -32,7 +32,7 @@ def random_token(chance: random.Random, alphabet: str, length: int) -> str:
 
 def known_by_hand(text: str) -> tuple:
     kinds = {
-        "assign": [m.span(2) for m in re.finditer(ASSIGNMENT, text, re.I | re.A) if len(m[2]) >= 6],
+        "assign": [m.span() for m in re.finditer(ASSIGNMENT, text, re.I | re.A) if len(m[2]) >= 6],
         "access": [m.span() for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20],
         "hex": [m.span() for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24],
     }
@@ -57,6 +57,12 @@ def test_known_forms_match_plain_regular_expressions(spark, tmp_path):
         assert (*row[1:5], known) == known_by_hand(text or "")
 
 
+def test_an_assignment_spans_its_name_but_only_its_value_must_be_long(spark):
+    text = f"😀 token = 'abcdef' password=abcde secret:{'0' * 24}"
+    (row,) = scan_secrets(corpus.documents(spark, [text])).collect()
+    assert list(map(tuple, row.spans)) == [("assign", 2, 17), ("assign", 34, 65), ("hex", 41, 65)]
+
+
 def test_random_tokens_are_added_and_ordinary_ones_are_not(spark):
     chance = random.Random(2)
     planted = [
