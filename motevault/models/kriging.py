@@ -4,17 +4,20 @@ Log PM2.5 is modelled as a trend in elevation plus a field whose correlation fad
 with distance. Stations are first averaged per map cell, so every station contributes while the
 grid, and not the density of the network, bounds the size of each kriging system. Each cell is then
 estimated from all occupied cells within one search radius. Tiles only share out that work.
+
+Levels travel to their tiles as one row per cell and week. Pairs of levels exist only inside tasks.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motevault.functions.clock import SECONDS_PER_HOUR, hour_number
-from motevault.functions.geo import EARTH_RADIUS_KM, distance_km
+from motevault.functions.geo import EARTH_RADIUS_KM
 from motevault.operators.network import NEIGHBOUR_KM
 from motevault.operators.spatial import (
     CELLS_PER_DEGREE,
@@ -34,6 +37,7 @@ _RANGES_TO_FADE = 3
 
 _TILE_HOURS = 168
 _TILE = ["tile_row", "tile_column", "week"]
+_HOURLY = ("stations", "level", "elevation", *SITE)
 _CELLS_AROUND_EARTH = 360 * CELLS_PER_DEGREE
 # Spark picks a tile's cells generously, so that rounding cannot hide one from the exact test.
 _TILE_SLACK_KM = 0.01
@@ -42,6 +46,9 @@ _BATCH_ENTRIES = 250_000
 
 _FIRST_REACH_KM = 100.0
 _LAG_BIN_KM = 3
+# A task compares a week of two blocks, each of at most so many by so many cells.
+_LAG_BLOCK_CELLS = 40
+_LAG_SUMS = ("pairs", "distance", "change_squared", "change_by_climb", "climb_squared")
 _CANDIDATE_RANGES_KM = np.geomspace(2, 200, 25)
 _LEAST_VARIANCE = 1e-4
 _VARIOGRAM_PARAMETERS = 3
@@ -91,9 +98,10 @@ def fit_spatial_model(levels: DataFrame) -> SpatialModel:
     All pairs that could meet in one kriging system count: those within twice the search radius.
     As that radius follows from the fit, the fit reaches further until it covers them.
     """
-    reach_km = _FIRST_REACH_KM
-    while 2 * (model := _fit_lags(_lags(levels, reach_km))).search_km > reach_km:
+    weeks, reach_km = materialize(_pack_weeks(levels)), _FIRST_REACH_KM
+    while 2 * (model := _fit_lags(_lags(weeks, reach_km))).search_km > reach_km:
         reach_km *= 2
+    release(weeks)
     return model
 
 
@@ -144,10 +152,11 @@ def krige(
     solves a week of ``tile_cells`` by ``tile_cells`` cells at a time, which affects no result.
     """
     tile = [f"floor({index} / {tile_cells}) AS {name}" for index, name in zip(GRID_CELL, _TILE)]
-    reach = grid_cells_within(_occupied_cells(levels), model.search_km + _TILE_SLACK_KM)
+    weeks = materialize(_pack_weeks(levels))
+    reach = grid_cells_within(_occupied_cells(weeks), model.search_km + _TILE_SLACK_KM)
     in_reach = reach.selectExpr("cell.*", *tile).distinct()
     tiles = materialize(in_reach.join(terrain.selectExpr(*tile), _TILE[:2], "left_semi"))
-    sources = levels.join(tiles, GRID_CELL).selectExpr("*", f"floor(hour / {_TILE_HOURS}) AS week")
+    sources = weeks.join(tiles, GRID_CELL)
     targets = materialize(
         terrain.selectExpr("*", *tile).join(sources.select(*_TILE).distinct(), _TILE[:2])
     )
@@ -186,34 +195,94 @@ def _occupied_cells(levels: DataFrame) -> DataFrame:
     return levels.select(*GRID_CELL).distinct().selectExpr("struct(*) AS cell", *centre)
 
 
-def _lags(levels: DataFrame, reach_km: float) -> np.ndarray:
-    """The number of pairs and their mean differences, in one row per few km up to ``reach_km``."""
-    cells = materialize(_occupied_cells(levels))
-    pairs = materialize(
-        join_within(cells, cells.withColumnRenamed("cell", "near_cell"), reach_km)
-        .where("cell < near_cell")
-        .select("cell.*", "near_cell")
+def _pack_weeks(levels: DataFrame) -> DataFrame:
+    """One row per cell and ``week``, with its hours and their values as parallel arrays."""
+    names = ("hour", *_HOURLY)
+    return (
+        levels.groupBy(*GRID_CELL, F.expr(f"floor(hour / {_TILE_HOURS}) AS week"))
+        .agg(F.sort_array(F.collect_list(F.struct(*names))).alias("hours"))
+        .selectExpr(*GRID_CELL, "week", *(f"hours.{name} AS {name}" for name in names))
     )
-    near = levels.selectExpr(
-        "struct(lat_index, lon_index) AS near_cell",
-        "hour",
-        *(f"{name} AS near_{name}" for name in (*SITE, "elevation", "level")),
+
+
+def _unpack_week(cells: pa.Table) -> tuple[np.ndarray, ...]:
+    """The hours of packed cells, then their stations, levels, heights and points by hour and cell.
+
+    A cell has no stations in an hour for which it has no level.
+    """
+    hours, hour_slot = np.unique(pc.list_flatten(cells["hour"]).to_numpy(), return_inverse=True)
+    cell_slot = np.repeat(np.arange(len(cells)), pc.list_value_length(cells["hour"]).to_numpy())
+
+    def slots(name: str) -> np.ndarray:
+        filled = np.zeros((len(hours), len(cells)))
+        filled[hour_slot, cell_slot] = pc.list_flatten(cells[name]).to_numpy()
+        return filled
+
+    stations, levels, heights, lat, lon = map(slots, _HOURLY)
+    return hours, stations, levels, heights, _points_km(lat, lon)
+
+
+def _lags(weeks: DataFrame, reach_km: float) -> np.ndarray:
+    """The number of pairs and their mean differences, in one row per few km up to ``reach_km``.
+
+    A cell is sent once to each block that holds a cell within its reach, and only sums come back.
+    """
+    block = F.concat_ws(":", *(F.expr(f"floor(cell.{i} / {_LAG_BLOCK_CELLS})") for i in GRID_CELL))
+    cells = materialize(_occupied_cells(weeks).withColumn("block", block))
+    others = cells.selectExpr(*SITE, "block AS near_block")
+    meetings = (
+        join_within(cells, others, reach_km + _TILE_SLACK_KM)
+        .selectExpr(
+            "cell.*",
+            "least(block, near_block) AS first_block",
+            "greatest(block, near_block) AS second_block",
+            "block <= near_block AS in_first",
+            "block >= near_block AS in_second",
+        )
+        .distinct()
     )
-    means = ("distance", "change * change", "change * climb", "climb * climb")
+    meeting = ["first_block", "second_block", "week"]
+    sums = ", ".join(f"{name} double" for name in _LAG_SUMS)
     bins = (
-        levels.join(pairs, GRID_CELL)
-        .join(near, ["near_cell", "hour"])
-        .select(
-            distance_km().alias("distance"),
-            F.expr("level - near_level AS change"),
-            F.expr("coalesce(elevation - near_elevation, 0) AS climb"),
-        )
-        .groupBy(F.expr(f"floor(distance / {_LAG_BIN_KM})"))
-        .agg(F.count("*"), *(F.expr(f"avg({value})") for value in means))
+        weeks.join(meetings, GRID_CELL)
+        .repartition(task_count(weeks.sparkSession), *meeting)
+        .groupBy(*meeting)
+        .applyInArrow(lambda met: _sum_lags(met, reach_km), f"lag bigint, {sums}")
+        .groupBy("lag")
+        .agg(F.sum("pairs"), *(F.sum(name) / F.sum("pairs") for name in _LAG_SUMS[1:]))
         .collect()
     )
-    release(cells, pairs)
-    return np.array([row[1:] for row in bins], float).reshape(-1, 1 + len(means))
+    release(cells)
+    return np.array([row[1:] for row in sorted(bins)], float).reshape(-1, len(_LAG_SUMS))
+
+
+def _sum_lags(cells: pa.Table, reach_km: float) -> pa.Table:
+    """The sums per ``lag`` over all hours of the pairs with one cell in each of two blocks."""
+    stations, levels, heights, points = (
+        np.ascontiguousarray(np.swapaxes(values, 0, 1)) for values in _unpack_week(cells)[1:]
+    )
+    centres, present = _centres_km(cells), stations > 0
+    unpaired = cells["in_second"].to_numpy().copy()
+    sums = np.zeros((len(_LAG_SUMS), int(np.pi * EARTH_RADIUS_KM / _LAG_BIN_KM) + 1))
+    for cell in np.flatnonzero(cells["in_first"].to_numpy()):
+        unpaired[cell] = False
+        near = np.flatnonzero(unpaired & (_arcs_km(centres - centres[cell]) <= reach_km))
+        both = present[near] & present[cell]
+        distance = _arcs_km(points[near] - points[cell])[both]
+        change = (levels[near] - levels[cell])[both]
+        climb = np.nan_to_num((heights[near] - heights[cell])[both])
+        lag = (distance / _LAG_BIN_KM).astype(np.int64)
+        for total, terms in zip(sums, (None, distance, change**2, change * climb, climb**2)):
+            added = np.bincount(lag, terms)
+            total[: len(added)] += added
+    lags = np.flatnonzero(sums[0])
+    return pa.table({"lag": lags, **dict(zip(_LAG_SUMS, sums[:, lags], strict=True))})
+
+
+def _arcs_km(offsets: np.ndarray) -> np.ndarray:
+    """The distances along the ground between points that are ``offsets`` apart in space."""
+    chords = np.sqrt(np.einsum("...i,...i", offsets, offsets))
+    return 2 * EARTH_RADIUS_KM * np.arcsin(np.minimum(chords / (2 * EARTH_RADIUS_KM), 1))
 
 
 def _points_km(lat: np.ndarray, lon: np.ndarray) -> np.ndarray:
@@ -233,23 +302,22 @@ def _chords_km(points: np.ndarray, others: np.ndarray) -> np.ndarray:
 
 def _solve_tile(known: pa.Table, wanted: pa.Table, model: SpatialModel) -> pa.Table:
     """Lay the known levels out by hour and cell, and estimate each wanted cell from its own."""
-    hours, hour_slot = np.unique(known["hour"].to_numpy(), return_inverse=True)
-    cell_ids = known["lat_index"].to_numpy() * _CELLS_AROUND_EARTH + known["lon_index"].to_numpy()
-    _, firsts, cell_slot = np.unique(cell_ids, return_index=True, return_inverse=True)
-
-    def slots(name: str) -> np.ndarray:
-        filled = np.zeros((len(hours), len(firsts)))
-        filled[hour_slot, cell_slot] = known[name].to_numpy()
-        return filled
-
-    stations, levels, heights = map(slots, ("stations", "level", "elevation"))
-    points, occupied = _points_km(*map(slots, SITE)), _centres_km(known.take(firsts))
+    if not len(wanted):
+        return pa.table({})
+    known = known.sort_by([(index, "ascending") for index in GRID_CELL])
+    hours, stations, levels, heights, points = _unpack_week(known)
+    occupied, present = _centres_km(known), stations > 0
+    moved = np.ones_like(present)
+    moved[1:] = (present[1:] != present[:-1]) | (points[1:] != points[:-1]).any(axis=2)
 
     def estimate(cell: dict, centre: np.ndarray) -> pa.Table:
         near = np.linalg.norm(occupied - centre, axis=1) <= model.search_km
-        covered = stations[:, near].any(axis=1)
-        used = np.ix_(covered, near)
-        weights, variance = _weights(points[used], stations[used] > 0, centre, model)
+        covered = present[:, near].any(axis=1)
+        # Weights depend on the positions alone, so they hold until one of those changes.
+        renewed = covered & moved[:, near].any(axis=1)
+        used, systems = np.ix_(covered, near), np.ix_(renewed, near)
+        solved = _weights(points[systems], present[systems], centre, model)
+        weights, variance = (part[np.cumsum(renewed[covered]) - 1] for part in solved)
         # A level is carried to the cell's height; where either height is unknown it stays as it is.
         climbs = np.nan_to_num(np.array(cell["elevation"], float) - heights[used])
         return pa.table(
@@ -262,8 +330,7 @@ def _solve_tile(known: pa.Table, wanted: pa.Table, model: SpatialModel) -> pa.Ta
             }
         )
 
-    estimates = list(map(estimate, wanted.to_pylist(), _centres_km(wanted)))
-    return pa.concat_tables(estimates) if estimates else pa.table({})
+    return pa.concat_tables(map(estimate, wanted.to_pylist(), _centres_km(wanted)))
 
 
 def _weights(

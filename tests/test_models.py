@@ -327,6 +327,56 @@ def test_the_search_radius_follows_a_long_range(spark, monkeypatch):
     assert_same_rows(rows_of(kriging.krige(levels, terrain, model)), surface)
 
 
+def wandering_levels() -> pd.DataFrame:
+    """Levels in four blocks and two weeks, with gaps, moving positions and unknown heights."""
+    chance = np.random.default_rng(11)
+    places = [(row, column) for row in range(-6, 6, 2) for column in range(-9, 9, 3)]
+    keys = [(*place, hour) for place in places for hour in range(160, 180)]
+    levels = pd.DataFrame(keys, columns=["lat_index", "lon_index", "hour"])
+    return levels.assign(
+        stations=1,
+        level=chance.normal(3, 0.5, len(levels)),
+        elevation=[None if row == 2 else 90.0 * row for row in levels.lat_index],
+        lat=(levels.lat_index + np.where(chance.random(len(levels)) < 0.02, 0.9, 0.3)) / 10,
+        lon=(levels.lon_index + 0.4) / 10,
+    )[chance.random(len(levels)) < 0.97]
+
+
+def stored_levels(spark, levels: pd.DataFrame):
+    rows = spark.createDataFrame(pa.Table.from_pandas(levels, preserve_index=False))
+    return rows.withColumns({index: F.col(index).cast("int") for index in kriging.GRID_CELL})
+
+
+def test_lags_summed_by_block_count_every_pair_of_levels_once(spark):
+    def apart_km(*degrees):
+        lat, lon, near_lat, near_lon = map(np.radians, degrees)
+        across = np.cos(lat) * np.cos(near_lat) * np.sin((near_lon - lon) / 2) ** 2
+        return 2 * 6371 * np.arcsin(np.sqrt(np.sin((near_lat - lat) / 2) ** 2 + across))
+
+    levels = wandering_levels()
+    numbered = levels.reset_index()
+    pairs = numbered.merge(numbered, on="hour").query("index_x < index_y")
+    centres = ((pairs[f"{i}_{side}"] + 0.5) / 10 for side in "xy" for i in kriging.GRID_CELL)
+    pairs = pairs[apart_km(*centres) <= 100]
+    distance = apart_km(pairs.lat_x, pairs.lon_x, pairs.lat_y, pairs.lon_y)
+    change, climb = pairs.level_x - pairs.level_y, (pairs.elevation_x - pairs.elevation_y).fillna(0)
+    bins = pd.concat([distance, change**2, change * climb, climb**2], axis=1).groupby(distance // 3)
+
+    weeks = kriging._pack_weeks(stored_levels(spark, levels))
+    assert weeks.count() == 2 * 36
+    assert kriging._lags(weeks, 100.0) == pytest.approx(np.column_stack([bins.size(), bins.mean()]))
+
+
+def test_hours_that_share_their_weights_are_estimated_as_if_alone(spark, monkeypatch):
+    levels = stored_levels(spark, wandering_levels())
+    terrain = spark.sql("SELECT 0 AS lat_index, explode(array(0, 7)) AS lon_index, 9D AS elevation")
+    model = kriging.SpatialModel(-0.001, 0.01, 0.3, 15.0, 45.0, lag_bins=9)
+    together = rows_of(kriging.krige(levels, terrain, model))
+    monkeypatch.setattr(kriging, "_TILE_HOURS", 1)
+    assert len(together) == 2 * 20
+    assert_same_rows(rows_of(kriging.krige(levels, terrain, model)), together)
+
+
 def test_a_lone_station_gives_a_surface_but_no_interval(spark, tmp_path):
     tables = {
         "readings": [reading("a", at("01 00:00"), 12)],
