@@ -1,5 +1,6 @@
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -72,6 +73,42 @@ def test_a_write_replaces_only_the_days_it_has_rows_for(spark, tmp_path):
     assert_same_rows(rows_of(scan_archive(spark, str(tmp_path)), "pm2_5_atm_a"), [(1.0,), (3.0,)])
 
 
+def test_a_failed_write_adds_no_day_and_leaves_no_draft(spark, tmp_path, monkeypatch):
+    def fail(*_arguments):
+        raise ConnectionError("storage went away")
+
+    rows = [reading("a", at("01 01:00")), reading("b", at("01 01:00"))]
+    write_archive(frame(spark, rows[:1], "readings"), str(tmp_path))
+    before = set(tmp_path.rglob("*"))
+    monkeypatch.setattr("motevault.sources.archive.replace_partitions", fail)
+    with pytest.raises(ConnectionError):
+        write_archive(frame(spark, rows, "readings"), str(tmp_path))
+    assert set(tmp_path.rglob("*")) == before
+
+    write_archive(frame(spark, rows[1:], "readings"), str(tmp_path))
+    assert len(data_files(tmp_path)) == 2
+
+
+@pytest.mark.parametrize("written_in_tasks", [True, False])
+def test_tasks_read_the_same_rows_as_spark(
+    spark, settings, awkward_tables, tmp_path, monkeypatch, written_in_tasks
+):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "17"})
+    readings, root = Inputs(spark, awkward_tables).readings(), f"{tmp_path}/my archive"
+    with monkeypatch.context() as patch:
+        patch.setattr(Location, "is_open_to_arrow", lambda _: written_in_tasks)
+        write_archive(readings, root)
+    foreign = Path(root, "station=foreign/date=2025-10-01/few-columns.parquet")
+    foreign.parent.mkdir(parents=True)
+    pq.write_table(pa.table({"unknown": [1], "VOC_A": [2.0]}), foreign)
+
+    in_tasks = rows_of(scan_archive(spark, root, in_tasks=True))
+    assert len(in_tasks) == readings.count() + 1
+    assert_same_rows(in_tasks, rows_of(scan_archive(spark, root)))
+    keys_only = scan_archive(spark, root, "foreign", measures=[], in_tasks=True)
+    assert rows_of(keys_only) == [("foreign", day(1), None, None)]
+
+
 def test_missing_and_integer_measures_are_stored_in_the_fixed_schema(spark, tmp_path):
     rows = [{"station": "a", "date": day(1), "voc_a": 3}]
     write_archive(frame(spark, rows, "station string, date date, voc_a int"), str(tmp_path))
