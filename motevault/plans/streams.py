@@ -22,7 +22,7 @@ def stream_archive(spark: SparkSession, tables: str, output: str | None = None)
         {landing: in_order_of(inputs.table("history_responses"), "response_id")},
         lambda: responses.stream_archive(runner, landing, root, f"{output}/quarantine", listed),
     )
-    return scan_archive(spark, root)
+    return scan_archive(spark, root, in_tasks=True)
 
 
 def stream_distinct_samples(
