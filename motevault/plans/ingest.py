@@ -61,7 +61,7 @@ def backfill_resume(
     if backfill.run(run_date).counts.days_written:
         raise RuntimeError("The restarted backfill had left days unwritten")
     return (
-        scan_archive(spark, backfill.root, with_file=True)
+        scan_archive(spark, backfill.root, with_file=True, measures=[], in_tasks=True)
         .groupBy("station", "date", "sensor")
         .agg(
             F.expr("count(*) AS row_count"),
