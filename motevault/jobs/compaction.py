@@ -1,12 +1,23 @@
 """A second layout of the archive for scans: a few large files per month."""
 
 import math
+from contextlib import closing
 from datetime import date
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from motevault.schema import READING_COLUMNS, READINGS
+from motevault.scratch import scratch_scope
+from motevault.session import task_count
+from motevault.sources.daily_files import new_file
+from motevault.sources.listing import FileOpener, list_files
+from motevault.sources.small_files import parquet_writer, read_batches
+from motevault.sources.storage import Location, TemporaryFolder
 from motevault.sources.versioned import VersionedFolder
 
 TARGET_FILE_BYTES = 256 << 20
@@ -17,6 +28,9 @@ STORED_BYTES_PER_ROW = 40
 # Even a small archive is written by a few tasks side by side.
 _MIN_WRITERS = 8
 
+# A reading takes ten times as much room in a sort as in a file, so large files are sorted in runs.
+_ROWS_PER_RUN = 250_000
+
 
 class CompactionError(Exception):
     """The compacted files do not hold as many rows as their source."""
@@ -30,23 +44,27 @@ def compact_monthly(
     Every run writes a new version below ``root``, which readers get to see only after its row
     counts have been checked against the source. A busy station is spread over as many files as its
     size calls for.
+
+    A large file is joined from sorted runs, so a task's memory depends neither on the archive nor
+    on the target size. In a store that Arrow cannot open, one task sorts each file and may spill.
     """
     rows = readings.selectExpr(*READING_COLUMNS, "trunc(date, 'month') AS month_start")
     expected = _rows_per_month(rows)
-    files = math.ceil(sum(expected.values()) * STORED_BYTES_PER_ROW / target_file_bytes)
-
-    order = ["month_start", "station", F.asc_nulls_last("time_stamp")]
-    with VersionedFolder(readings.sparkSession, root).new_version() as version:
-        (
-            # The input partition breaks ties, so that a mass of rows with one time is split too.
-            rows.withColumn("_origin", F.spark_partition_id())
-            .repartitionByRange(max(files, _MIN_WRITERS), *order, "_origin")
-            .drop("_origin")
-            .sortWithinPartitions(*order)
-            .write.partitionBy("month_start")
-            .parquet(version.path)
-        )
-        found = _rows_per_month(_open(readings.sparkSession, version.path))
+    total = sum(expected.values())
+    files = max(math.ceil(total * STORED_BYTES_PER_ROW / target_file_bytes), _MIN_WRITERS)
+    runs_per_file = math.ceil(total / (files * _ROWS_PER_RUN))
+
+    spark = readings.sparkSession
+    folder = Location(spark, root)
+    folder.make_folder()
+    with VersionedFolder(spark, root).new_version() as version:
+        if runs_per_file > 1 and folder.is_open_to_arrow():
+            with scratch_scope(spark), closing(TemporaryFolder(spark, root)) as runs:
+                _write_sorted(rows, f"{runs.path}/sorted", files * runs_per_file)
+                _join_runs(list_files(spark, f"{runs.path}/sorted"), version.path, runs_per_file)
+        else:
+            _write_sorted(rows, version.path, files)
+        found = _rows_per_month(_open(spark, version.path))
         if found != expected:
             raise CompactionError(f"Expected the row counts {expected}, but wrote {found}")
 
@@ -59,6 +77,43 @@ def scan_compacted(spark: SparkSession, root: str) -> DataFrame:
     return _open(spark, version.path)
 
 
+def _write_sorted(rows: DataFrame, path: str, ranges: int) -> None:
+    """Write a sorted file for each month of each range. Files are numbered in order of range."""
+    order = ["month_start", "station", F.asc_nulls_last("time_stamp")]
+    (
+        # The input partition breaks ties, so that a mass of rows with one time is split too.
+        rows.withColumn("_origin", F.spark_partition_id())
+        .repartitionByRange(ranges, *order, "_origin")
+        .drop("_origin")
+        .sortWithinPartitions(*order)
+        .write.partitionBy("month_start")
+        .parquet(path)
+    )
+
+
+def _join_runs(runs: DataFrame, path: str, runs_per_file: int) -> None:
+    """Copy consecutive runs of one month into one file, in which each becomes a row group."""
+    store = Location(runs.sparkSession, path).arrow_uri()
+    schema = to_arrow_schema(StructType.fromDDL(READINGS))
+
+    def join(parts: pa.Table) -> pa.Table:
+        (system, top), opener = FileSystem.from_uri(store), FileOpener()
+        target = f"{top}/{parts['target'][0].as_py()}"
+        with new_file(system, target) as output, parquet_writer(output, schema) as writer:
+            for run in parts.sort_by("run").to_pylist():
+                writer.write_table(pa.Table.from_batches(read_batches(opener, run, schema), schema))
+        return parts.select(["target"])[:1]
+
+    numbered = runs.selectExpr(
+        "store",
+        "object_key",
+        "int(regexp_extract(object_key, '/part-([0-9]+)[^/]*$')) AS run",
+        f"format_string('%s/part-%05d.parquet', folder, run div {runs_per_file}) AS target",
+    )
+    by_file = numbered.repartition(task_count(runs.sparkSession), "target").groupBy("target")
+    by_file.applyInArrow(join, "target string").write.format("noop").mode("append").save()
+
+
 def _open(spark: SparkSession, path: str) -> DataFrame:
     files = spark.read.schema(f"{READINGS}, month_start date").parquet(path)
     return files.selectExpr("*", "_metadata.file_path AS file")

@@ -75,7 +75,7 @@ def copy_daily_files(files: DataFrame, root: str) -> DataFrame:
         for batch in batches:
             system, _ = FileSystem.from_uri(batch["store"][0].as_py())
             for path, content in zip(batch["object_key"].to_pylist(), batch["content"]):
-                with _new_file(system, path) as output:
+                with new_file(system, path) as output:
                     output.write(content.as_buffer())
             yield batch.select(STATION_DAY)
 
@@ -98,7 +98,7 @@ def _station_day(piece: pa.RecordBatch) -> tuple[str, date]:
 def _write_file(system: FileSystem, path: str, pieces: Iterator[pa.RecordBatch]) -> int:
     first = next(pieces)
     rows = first.num_rows
-    with _new_file(system, path) as output, pq.ParquetWriter(output, first.schema) as writer:
+    with new_file(system, path) as output, pq.ParquetWriter(output, first.schema) as writer:
         writer.write_batch(first)
         for piece in pieces:
             writer.write_batch(piece)
@@ -107,7 +107,8 @@ def _write_file(system: FileSystem, path: str, pieces: Iterator[pa.RecordBatch])
 
 
 @contextmanager
-def _new_file(system: FileSystem, path: str) -> Iterator[pa.NativeFile]:
+def new_file(system: FileSystem, path: str) -> Iterator[pa.NativeFile]:
+    """A stream into a file that appears at ``path`` only when it is complete."""
     folder = path.rpartition("/")[0]
     draft = f"{folder}/.{uuid.uuid4().hex}.draft"
     system.create_dir(folder)

@@ -3,6 +3,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from motevault.jobs import compaction
 from motevault.plans import archive, archive_sql
@@ -175,6 +176,27 @@ def test_compaction_keeps_every_row_also_on_a_rerun(spark, awkward_tables, tmp_p
         assert_sorted(file, "station")
 
 
+def test_large_files_are_joined_from_sorted_runs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(compaction, "_ROWS_PER_RUN", 50)
+    rows = [reading(f"s{n % 7}", at(f"01 {n % 24:02}:{n % 59:02}"), n) for n in range(1200)]
+    readings = frame(spark, rows, "readings").withColumns(
+        {
+            "date": F.expr("date - int(pm2_5_atm_a % 2)"),
+            "time_stamp": F.expr("if(pm2_5_atm_a % 50 = 0, NULL, time_stamp)"),
+        }
+    )
+    compaction.compact_monthly(readings, str(tmp_path))
+
+    stored = compaction.scan_compacted(spark, str(tmp_path))
+    assert_same_rows(rows_of(stored, *readings.columns), rows_of(readings))
+    assert stored.where("month_start != trunc(date, 'month')").isEmpty()
+    assert len(data_files(tmp_path)) in (8, 9)
+    for file in data_files(tmp_path):
+        assert_sorted(file, "station")
+        footer = pq.read_metadata(file)
+        assert all(footer.row_group(n).num_rows <= 75 for n in range(footer.num_row_groups))
+
+
 def test_a_compaction_that_loses_rows_is_never_used(spark, tmp_path, monkeypatch):
     readings = frame(spark, [reading("a", at("01 01:00"), 1)] * 2, "readings")
     intact = compaction._open
