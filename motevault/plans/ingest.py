@@ -47,7 +47,8 @@ def backfill_archive(
     """Fetch and write every station-day that the archive lacks, and return the written readings."""
     backfill = _backfill(Inputs(spark, tables), output_folder(spark, output))
     answered = backfill.run(run_date).answered_days
-    return join_by_day(scan_archive(spark, backfill.root), answered, "left_semi")
+    stored = scan_archive(spark, backfill.root, in_tasks=True, days=answered)
+    return join_by_day(stored, answered, "left_semi")
 
 
 def backfill_resume(
