@@ -34,6 +34,7 @@ from motevault.operators.responses import (
 )
 from motevault.schema import INVENTORY, MEASURES, STATION_DAY
 from motevault.scratch import (
+    cached,
     materialize_counted,
     materialize_observed,
     scratch_folder,
@@ -176,19 +177,24 @@ class Backfill:
 
     def _archive(self, responses: DataFrame, answered: str) -> dict[str, int]:
         """Check and write one chunk, add its sound days to ``answered``, and return its counts."""
-        parsed, figures = materialize_observed(
-            # A sound body is in the matrix now, and need not be stored a second time.
-            parse_responses(responses).withColumn("body", F.expr(f"if({IS_SOUND}, NULL, body)")),
-            days_written=F.expr(f"count_if({HAS_SAMPLES})"),
-            rows_written=F.expr(f"coalesce(sum({_ROW_COUNT}), 0)"),
-            empty_days=F.expr("count_if(verdict = 'empty')"),
-            failed_requests=F.expr(f"count_if(NOT {IS_SOUND})"),
+        # A sound body is in the matrix now, and need not be kept a second time.
+        checked = parse_responses(responses).withColumns(
+            {"body": F.expr(f"if({IS_SOUND}, NULL, body)"), "row_count": F.expr(_ROW_COUNT)}
         )
-        if figures["failed_requests"]:
-            append_new(rejected_responses(parsed), self.quarantine, ["response_id", *REQUEST_KEY])
-        if figures["days_written"]:
-            write_archive(normalize_readings(parsed, self.source_names), self.root)
-        days = parsed.where(IS_SOUND).selectExpr(*STATION_DAY, f"{_ROW_COUNT} AS row_count")
+        with cached(checked) as parsed:
+            outcomes, figures = materialize_observed(
+                parsed.drop("header", "time_slot", "matrix"),
+                days_written=F.expr(f"count_if({HAS_SAMPLES})"),
+                rows_written=F.expr("coalesce(sum(row_count), 0)"),
+                empty_days=F.expr("count_if(verdict = 'empty')"),
+                failed_requests=F.expr(f"count_if(NOT {IS_SOUND})"),
+            )
+            if figures["failed_requests"]:
+                rejected = rejected_responses(outcomes)
+                append_new(rejected, self.quarantine, ["response_id", *REQUEST_KEY])
+            if figures["days_written"]:
+                write_archive(normalize_readings(parsed, self.source_names), self.root)
+        days = outcomes.where(IS_SOUND).select(*STATION_DAY, "row_count")
         days.write.mode("append").parquet(answered)
         return figures
 

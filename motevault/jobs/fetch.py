@@ -23,6 +23,9 @@ REQUEST_KEY = ["station", "date", "sensor"]
 # A rate-limited fetch commits about this often, which is the most work that a crash can cost.
 COMMIT_INTERVAL_SECONDS = 900
 
+# Parsing costs far more than landing. Small files let all cores share it, however few tasks land.
+_RESPONSES_PER_FILE = 1_000
+
 
 class HistoryError(Exception):
     """A request failed in a run that was told to be strict."""
@@ -112,7 +115,7 @@ def split_requests(rows: DataFrame, chunks: int) -> Iterator[DataFrame]:
 
 def _land(responses: DataFrame, landing: str) -> DataFrame:
     folder = f"{landing}/part={uuid.uuid4()}"
-    responses.write.parquet(folder)
+    responses.write.option("maxRecordsPerFile", _RESPONSES_PER_FILE).parquet(folder)
     return responses.sparkSession.read.schema(HISTORY_RESPONSES).parquet(folder)
 
 

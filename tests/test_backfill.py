@@ -1,6 +1,8 @@
 import json
 from dataclasses import replace
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from motevault.jobs import backfill as backfill_module
@@ -86,6 +88,44 @@ def test_a_crash_costs_neither_finished_days_nor_responses(spark, job, tmp_path,
     assert sorted(log.read_text()) == list("12345")
 
 
+def test_samples_reach_the_archive_without_a_stored_copy_or_a_second_parse(
+    spark, job, shared_folder, monkeypatch
+):
+    stored, write_archive = set(), backfill_module.write_archive
+
+    def watched(readings, root):
+        for file in data_files(shared_folder):
+            stored.update(column.physical_type for column in pq.read_metadata(file).schema)
+        for file in data_files(f"{job.work_folder}/responses"):
+            Path(file).write_text("made up for the test: reading this would fail")
+        write_archive(readings, root)
+
+    monkeypatch.setattr(backfill_module, "write_archive", watched)
+    report = job.run(RUN_DATE)
+
+    assert stored and "DOUBLE" not in stored
+    archived = rows_of(scan_archive(spark, job.root), "date", "pm2_5_atm_a")
+    assert sorted(archived) == [(day(1), 1.0), (day(1), 2.0), (day(2), 3.0)]
+    answered = rows_of(report.answered_days, "date", "row_count")
+    assert sorted(answered) == [(day(1), 2), (day(2), 1), (day(3), 0)]
+
+
+def test_neither_a_failed_nor_a_finished_run_leaves_anything_cached(spark, job, monkeypatch):
+    def cached_ids():
+        return set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    def fail(readings, root):
+        raise ConnectionError("storage went away")
+
+    before = cached_ids()
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(backfill_module, "write_archive", fail)
+        job.run(RUN_DATE)
+    assert cached_ids() <= before
+    assert job.run(RUN_DATE).counts.days_written == 2
+    assert cached_ids() <= before
+
+
 def test_a_strict_run_refuses_an_unreadable_registry(spark):
     with pytest.raises(RegistryError, match=r"\[1\]"):
         load_registry(frame(spark, PAGES, "registry_pages"), strict=True)

@@ -92,6 +92,16 @@ def test_a_chunk_reads_nothing_that_another_has_landed(spark, tmp_path):
     assert rows_of(landed, "date") == [(day(2),)]
 
 
+def test_what_one_worker_has_landed_is_shared_by_several_tasks(spark, tmp_path):
+    requests = spark.range(2_500).selectExpr(
+        "string(id) AS station", f"DATE '{day(1)}' AS date", "string(id) AS sensor"
+    )
+    service = LiveHistory(lambda call: Reply(200, call["sensor"]), RateLimit(99_999, workers=1))
+    landed = fetch.fetch_with_retries(requests, service, str(tmp_path))
+    assert sorted(rows_of(landed, "body")) == sorted(rows_of(requests, "sensor"))
+    assert landed.rdd.getNumPartitions() >= min(3, spark.sparkContext.defaultParallelism)
+
+
 @pytest.mark.parametrize("limit", [None, RateLimit(999)])
 def test_recorded_bodies_go_through_neither_a_shuffle_nor_python(spark, settings, capsys, limit):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
