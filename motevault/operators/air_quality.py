rolling_24h_pm25: shuffle a station's samples once, by week

Symptom: rolling_24h_pm25 wrote and read 188 MB of shuffle for 0.08 GB of readings.
Evidence: Grouping by station and time moved 43 MB and merged almost nothing; every moment was then doubled, widened and shuffled again, 145 MB in 4.3 million rows.
Fix: Send each sample once to its station's week, together with the day before that week, and merge and copy moments inside the task. Weeks are counted first; a station too busy for one task is still reduced to moments and cut into days, so groups stay bounded.
Effect: at 1 GB of input CPU 412 -> 469 s, shuffle 2.05 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.48 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 537 -> 84 MB; at 6 GB of input CPU 1760 -> 1098 s, shuffle 12.13 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 2.90 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 470 -> 302 MB; with hot keys, at 1 GB of input CPU 444 -> 414 s, shuffle 1.89 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.52 GB, longest task 14 -> 4 s, peak JVM execution memory of a task 537 -> 84 MB.

@@ -3,7 +3,7 @@
 from itertools import pairwise
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from motevault.functions.clock import (
@@ -11,12 +11,14 @@ from motevault.functions.clock import (
     SECONDS_PER_HOUR,
     hour_number,
     hour_of_day,
+    period_number,
     utc_day,
 )
 from motevault.functions.measures import HUMIDITY_RANGE, channel_mean, settled
 from motevault.operators.averages import STATION_HOUR, pm25_samples
 from motevault.operators.ranking import number_rows
-from motevault.scratch import materialize
+from motevault.scratch import materialize, materialize_observed
+from motevault.session import task_count
 
 
 class IndexBand(NamedTuple):
@@ -49,6 +51,15 @@ CORRECTED_PM25 = f"if(humidity IS NULL, NULL, greatest({_HUMIDITY_CORRECTION}, 0
 _NOWCAST_HOURS = 12
 _NOWCAST_LEAST_WEIGHT = 0.5
 
+# Trailing windows are worked out in blocks of days, each of which repeats the day before it. The
+# limit is a few MB, and lets in a station with four sensors that report every two minutes.
+_BLOCK_DAYS = 7
+MAX_BLOCK_SAMPLES = 25_000
+_MICROS_PER_DAY = SECONDS_PER_DAY * 1_000_000
+
+# What is kept of the samples that a station reported at one moment.
+_MOMENT = {"samples": "count(*)", "total": "sum(pm25)", "peak": "max(pm25)"}
+
 # The size classes in µm, and channel a's count of particles of that size or larger.
 SIZE_CLASSES = {
     "0.3": "count_0_3_um_a",
@@ -130,55 +141,27 @@ def humidity_corrected(readings: DataFrame) -> DataFrame:
     )
 
 
-def rolling_day(readings: DataFrame) -> DataFrame:
+def rolling_day(readings: DataFrame, max_block_samples: int = MAX_BLOCK_SAMPLES) -> DataFrame:
     """Count, mean and peak of PM2.5 over the 24 hours up to each moment that a station reported.
 
-    Such a window is the end of the previous day plus the start of the current one. Each moment is
-    therefore also copied to the same time on the next day, where a running total from the evening
-    backwards covers the copies, and one from midnight forwards covers the day's own moments. The
-    work is linear in the moments, and no task needs more than two days of one station.
+    An ordinary station's samples are shuffled once, in blocks of a week. The blocks are counted
+    first. A station is busy if one has more than ``max_block_samples``, or twice a task's share of
+    all rows. It is then reduced to its moments and cut into days, which many tasks can share.
     """
-    micros_per_day = SECONDS_PER_DAY * 1_000_000
-    moments = (
-        pm25_samples(readings)
-        .groupBy("station", "time_stamp")
-        .agg(
-            F.expr("count(*) AS samples"), F.expr("sum(pm25) AS total"), F.expr("max(pm25) AS peak")
-        )
-        .selectExpr(
-            "*",
-            f"pmod(unix_micros(time_stamp), {micros_per_day}) AS time_of_day",
-            "explode(array(0, 1)) AS age",
-        )
-        .withColumn("day", utc_day("time_stamp") + F.col("age"))
+    block = period_number("time_stamp", _BLOCK_DAYS * SECONDS_PER_DAY).alias("block")
+    sizes, rows = materialize_observed(
+        readings.groupBy("station", block).count(),
+        total=F.expr("coalesce(sum(count), 0)"),
+        largest=F.expr("coalesce(max(count), 0)"),
     )
-    # At equal times a moment precedes the copy, which is exactly 24 hours old and so outside.
-    frame = "OVER (PARTITION BY station, day ORDER BY time_of_day {}, age ROWS UNBOUNDED PRECEDING)"
-    forwards, backwards = frame.format("ASC"), frame.format("DESC")
-
-    def both_days(function: str, value: str) -> tuple[str, str]:
-        return (
-            f"{function}(if(age = 0, {value}, 0)) {forwards}",
-            f"{function}(if(age = 1, {value}, 0)) {backwards}",
-        )
-
-    return (
-        moments.selectExpr(
-            "station",
-            "time_stamp",
-            "age",
-            f"{' + '.join(both_days('sum', 'samples'))} AS sample_count",
-            f"{' + '.join(both_days('sum', 'total'))} AS sum_pm25",
-            f"greatest({', '.join(both_days('max', 'peak'))}) AS max_pm25",
-        )
-        .where("age = 0")
-        .selectExpr(
-            "station",
-            "time_stamp",
-            "sample_count",
-            "sum_pm25 / sample_count AS mean_pm25",
-            "max_pm25",
-        )
+    limit = min(max_block_samples, 2 * rows["total"] // task_count(readings.sparkSession))
+    samples = pm25_samples(readings).select("station", "time_stamp", "pm25")
+    if rows["largest"] <= limit:
+        return _roll_by_block(samples)
+
+    busy = materialize(sizes.where(f"count > {limit}").select("station").distinct())
+    return _roll_by_block(samples.join(busy, "station", "left_anti")).unionByName(
+        _roll_by_day(samples.join(busy, "station", "left_semi"))
     )
 
 
@@ -315,3 +298,83 @@ def haze_summary(readings: DataFrame) -> DataFrame:
         F.expr("avg(if(place > days - ceil(days / 5), haze, NULL)) AS haziest_deciviews"),
         F.expr("min(visual_range) AS min_visual_range"),
     )
+
+
+def _roll_by_block(samples: DataFrame) -> DataFrame:
+    # Merging equal times by a window reuses the sort that the running totals need anyway.
+    same_time = _through_the_day().rangeBetween(Window.currentRow, Window.currentRow)
+    moments = (
+        _into_blocks(samples, _BLOCK_DAYS)
+        .select(
+            "*",
+            *(F.expr(figure).over(same_time).alias(name) for name, figure in _MOMENT.items()),
+            F.lag("time_of_day").over(_through_the_day()).alias("previous"),
+        )
+        .where("previous IS DISTINCT FROM time_of_day")
+    )
+    return _trailing_figures(moments, _BLOCK_DAYS)
+
+
+def _roll_by_day(samples: DataFrame) -> DataFrame:
+    moments = samples.groupBy("station", "time_stamp").agg(
+        *(F.expr(figure).alias(name) for name, figure in _MOMENT.items())
+    )
+    return _trailing_figures(_into_blocks(moments, 1), 1)
+
+
+def _into_blocks(rows: DataFrame, block_days: int) -> DataFrame:
+    """Bring together each station's rows of a ``block`` of days and of the day before it."""
+    day = period_number("time_stamp", SECONDS_PER_DAY)
+    blocks = F.sequence(F.floor(day / block_days), F.floor((day + 1) / block_days))
+    return (
+        rows.withColumn("block", F.explode(blocks))
+        # Rows widen and double after the shuffle, so Spark must not merge tasks by their bytes.
+        .repartition(task_count(rows.sparkSession), "station", "block")
+        .withColumn("day", day)
+        .withColumn("time_of_day", F.expr(f"pmod(unix_micros(time_stamp), {_MICROS_PER_DAY})"))
+    )
+
+
+def _trailing_figures(moments: DataFrame, block_days: int) -> DataFrame:
+    """`rolling_day` for moments that are already in blocks, without another shuffle.
+
+    A window is the start of the current day plus the end of the previous one. A running total from
+    midnight forwards covers the first. Each moment is then copied to the same time on the next day,
+    where a running total from the evening backwards covers the second. The work is linear.
+    """
+    forwards = _through_the_day().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # At equal times a moment precedes the copy, which is exactly 24 hours old and so outside.
+    backwards = forwards.orderBy(F.desc("time_of_day"), "age")
+
+    def yesterday(function: str, value: str) -> Column:
+        return F.expr(f"{function}(if(age = 1, {value}, 0))").over(backwards)
+
+    return (
+        moments.select(
+            "*",
+            F.sum("samples").over(forwards).alias("samples_today"),
+            F.sum("total").over(forwards).alias("total_today"),
+            F.max("peak").over(forwards).alias("peak_today"),
+        )
+        .withColumn("age", F.expr("explode(array(0, 1))"))
+        .withColumn("day", F.expr("day + age"))
+        .where(f"floor(day / {block_days}) = block")
+        .select(
+            "*",
+            (F.col("samples_today") + yesterday("sum", "samples")).alias("sample_count"),
+            (F.col("total_today") + yesterday("sum", "total")).alias("sum_pm25"),
+            F.greatest("peak_today", yesterday("max", "peak")).alias("max_pm25"),
+        )
+        .where("age = 0")
+        .selectExpr(
+            "station",
+            f"timestamp_micros(day * {_MICROS_PER_DAY} + time_of_day) AS time_stamp",
+            "sample_count",
+            "sum_pm25 / sample_count AS mean_pm25",
+            "max_pm25",
+        )
+    )
+
+
+def _through_the_day() -> WindowSpec:
+    return Window.partitionBy("station", "block", "day").orderBy("time_of_day")

@@ -1,9 +1,22 @@
 """The reports on the air, on series whose results are worked out by hand."""
 
-from datetime import date, timedelta
-
-from motevault.plans import air_quality, network
-from tests.support import assert_same_rows, day, hour, hourly_series, reading, whole_days
+from datetime import UTC, date, datetime, timedelta
+
+import pytest
+
+from motevault.operators.air_quality import rolling_day
+from motevault.plans import air_quality, air_quality_sql, network
+from motevault.plans.inputs import Inputs
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    day,
+    hour,
+    hourly_series,
+    reading,
+    whole_days,
+    write_tables,
+)
 
 SIZES = ("0_3", "0_5", "1_0", "2_5", "5_0", "10_0")
 
@@ -52,6 +65,27 @@ def test_a_row_exactly_a_day_old_has_left_the_rolling_window(run_plan):
     ]
 
 
+@pytest.mark.parametrize("max_block_samples", [0, 20, 1000])
+def test_rolling_windows_reach_across_blocks_at_quiet_and_busy_stations(
+    spark, tmp_path, max_block_samples
+):
+    start = datetime(1969, 12, 20, tzinfo=UTC)
+    rows = [
+        reading(station, start + timedelta(hours=n), (37 * n + repeat) % 101 / 10)
+        for station, step in {"busy": 1, None: 2, "quiet": 8, "rare": 25}.items()
+        for n in range(0, 24 * 24, step)
+        for repeat in ([0, 0, 1] if n % 5 == 0 else [0])
+    ]
+    rows += [reading("quiet", None, 5), reading("quiet", start), reading("unsound", start, -225)]
+    tables = write_tables(tmp_path, {"readings": rows})
+    found = rolling_day(Inputs(spark, tables).readings(), max_block_samples)
+    assert_matches_sql(found, air_quality_sql.ROLLING_24H_PM25, tables)
+
+
+def test_no_readings_give_no_rolling_windows(run_plan):
+    assert run_plan(air_quality.rolling_24h_pm25) == []
+
+
 def test_an_episode_needs_three_high_hours_in_a_row(run_plan):
     rows = hourly_series("a", [50, 50, 35.4, 50, 50, None, 40, 70, 70], first=17)
     found = run_plan(air_quality.exceedance_episodes, readings=rows)

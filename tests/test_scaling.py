@@ -5,6 +5,7 @@ import re
 import pytest
 
 from motevault.operators import selections
+from motevault.operators.air_quality import rolling_day
 from motevault.operators.explorer import filter_time_range
 from motevault.operators.layout import join_by_day
 from motevault.plans import air_quality, explorer, ingest, quality
@@ -88,6 +89,17 @@ def test_the_first_window_over_raw_samples_is_cut_into_days(spark, awkward_table
     assert " day#" in windows[-1]
 
 
+def test_rolling_windows_shuffle_ordinary_stations_once(spark, plan_of):
+    readings = frame(spark, [reading(str(n), at("01 00:00"), n) for n in range(500)], "readings")
+    assert plan_of(rolling_day(readings)).count("Exchange") == 1
+
+
+def test_rolling_windows_merge_a_busy_stations_moments_before_the_shuffle(spark, plan_of):
+    readings = frame(spark, [reading("a", at("01 00:00"), n) for n in range(500)], "readings")
+    plan = plan_of(rolling_day(readings))
+    assert re.search(r"Exchange hashpartitioning\(station#\d+, time_stamp.*\n.*partial_sum", plan)
+
+
 def test_paging_limits_both_of_its_rankings_before_the_shuffle(spark, awkward_tables, plan_of):
     plan = plan_of(explorer.page_selections(spark, awkward_tables))
     assert len(re.findall(r"WindowGroupLimit .* Partial", plan)) == 2
