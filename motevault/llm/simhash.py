@@ -1,26 +1,26 @@
 """Find near-duplicate texts by SimHash fingerprints, joined at the anchors of a covering code.
 
 The words of a Hamming code are the *anchors*. Every bit string lies within one bit of exactly one
-of them, its *home*. Each fingerprint is sent to all anchors within that radius plus the allowed
-distance, so it is certain to visit the home of each of its neighbours (Afrati et al., "Fuzzy Joins
-Using MapReduce", 2012). No link is missed and none is found twice.
+of them, its *home* (Afrati et al., "Fuzzy Joins Using MapReduce", 2012). Each fingerprint is sent
+to all anchors within that radius plus half the allowed distance, so two neighbours are certain to
+meet at the home of a string halfway between them. No link is missed and none is found twice.
 
 The 64 bits are first folded to the code's length by exclusive or, which never increases a distance.
 The length trades copies against comparisons. At distance 2, five parity bits give 2**26 anchors
-and about 156 copies of a fingerprint; six give 2**57 anchors, each home to at most 128
-fingerprints, and 652 copies. Both find the same links, and the cheaper one is chosen from the
+and at most 16 copies of a fingerprint; six give 2**57 anchors, each visited by at most 4,034
+fingerprints, and 32 copies. Both find the same links, and the cheaper one is chosen from the
 number of fingerprints. Equal fingerprints are merged beforehand and cost nothing.
 """
 
 from collections.abc import Iterable, Iterator
 from functools import reduce
 from itertools import combinations
-from math import comb
+from math import ceil, comb
 from operator import xor
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -34,8 +34,10 @@ from motevault.session import task_count
 _BITS = 64
 _COVERING_RADIUS = 1
 _PARITY_BITS = (5, 6)
-# A rough exchange rate between sending a fingerprint to an anchor and comparing it there.
-_COMPARISONS_PER_COPY = 50
+# Shuffling and sorting a copy costs about as much as this many comparisons at its anchor.
+_COMPARISONS_PER_COPY = 150
+# A task sorts this many copies in some 15 MB.
+_COPIES_PER_TASK = 250_000
 
 
 def fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
@@ -56,33 +58,44 @@ def cheapest_code(nodes: int, max_distance: int) -> int:
     """The parity bits that cost this many distinct fingerprints least in copies and comparisons."""
 
     def cost(parity_bits: int) -> float:
-        length = 2**parity_bits - 1
-        within_reach = sum(comb(length, n) for n in range(_COVERING_RADIUS + max_distance + 1))
-        copies, residents = within_reach / 2**parity_bits, nodes / 2 ** (length - parity_bits)
-        return copies * (_COMPARISONS_PER_COPY + residents)
+        length, copies = 2**parity_bits - 1, _copies(parity_bits, max_distance)
+        visitors = nodes * copies / 2 ** (length - parity_bits)
+        return copies * (_COMPARISONS_PER_COPY + visitors / 2)
 
     return min(_PARITY_BITS, key=cost)
 
 
-def close_fingerprints(nodes: DataFrame, max_distance: int, parity_bits: int = 5) -> DataFrame:
-    """Each pair ``node`` < ``other`` of these distinct fingerprints within ``max_distance``."""
-    length = 2**parity_bits - 1
-    # A small file of fingerprints turns into a great many copies.
-    shares = nodes.select("node").repartition(task_count(nodes.sparkSession), "node")
-    folded = shares.select("node", _fold(F.col("node"), length).alias("word"))
-    placed = folded.withColumn("syndrome", _syndrome(F.col("word"), parity_bits))
-
-    def at_anchors_within(radius: int) -> DataFrame:
-        # This table's size depends on the code and the radius alone.
-        steps = F.broadcast(_steps_to_anchors(nodes.sparkSession, length, radius))
-        anchor = F.col("word").bitwiseXOR(F.col("flips"))
-        return placed.join(steps, "syndrome").select(anchor.alias("anchor"), "node")
+def close_fingerprints(
+    nodes: DataFrame, max_distance: int, parity_bits: int = 5, count: int = 0
+) -> DataFrame:
+    """Each pair ``node`` < ``other`` of these distinct fingerprints within ``max_distance``.
 
-    residents = at_anchors_within(_COVERING_RADIUS)
-    visitors = at_anchors_within(_COVERING_RADIUS + max_distance).withColumnRenamed("node", "other")
+    Given their ``count``, it adds tasks where the session's would get too many copies each.
+    """
+    spark, length = nodes.sparkSession, 2**parity_bits - 1
+    copies = count * _copies(parity_bits, max_distance)
+    tasks = max(task_count(spark), ceil(copies / _COPIES_PER_TASK))
+    # This table's size depends on the code and the distance alone.
+    steps = F.broadcast(_steps_to_anchors(spark, length, _reach(max_distance)))
+    visits = (
+        # A small file of fingerprints turns into many copies.
+        nodes.select("node")
+        .repartition(tasks, "node")
+        .withColumn("word", _fold(F.col("node"), length))
+        .withColumn("syndrome", _syndrome(F.col("word"), parity_bits))
+        .join(steps, "syndrome")
+        .selectExpr("word ^ flips AS anchor", "node AS other")
+        .repartition(tasks, "anchor")
+    )
+    at_anchor = Window.partitionBy("anchor").orderBy("other")
+    smaller = F.collect_list("other").over(at_anchor.rowsBetween(Window.unboundedPreceding, -1))
+    halfway = _halfway(_fold(F.col("node"), length), _fold(F.col("other"), length), max_distance)
     return (
-        visitors.join(residents.hint("shuffle_hash"), "anchor")
-        .where(f"node < other AND bit_count(node ^ other) <= {max_distance}")
+        visits.withColumn("smaller", smaller)
+        .select("anchor", F.explode("smaller").alias("node"), "other")
+        .where(f"bit_count(node ^ other) <= {max_distance}")
+        # A pair meets at several anchors, of which exactly one is this string's home.
+        .where(F.bit_count(halfway.bitwiseXOR(F.col("anchor"))) <= _COVERING_RADIUS)
         .select("node", "other")
     )
 
@@ -128,7 +141,7 @@ def _members(documents: DataFrame, shingle_words: int) -> DataFrame:
 
 def _groups(members: DataFrame, name: Column, max_distance: int) -> DataFrame:
     nodes, count = materialize_counted(members.groupBy("node").agg(F.min(name).alias("first_id")))
-    links = close_fingerprints(nodes, max_distance, cheapest_code(count, max_distance))
+    links = close_fingerprints(nodes, max_distance, cheapest_code(count, max_distance), count)
     groups = name_components(nodes, links)
     release(nodes)
     return groups
@@ -152,6 +165,24 @@ def _majority_bits(hash_lists: pa.Array) -> pa.Array:
     return pa.array(result)
 
 
+def _reach(max_distance: int) -> int:
+    return _COVERING_RADIUS + ceil(max_distance / 2)
+
+
+def _copies(parity_bits: int, max_distance: int) -> float:
+    """How many anchors a fingerprint visits on average."""
+    within_reach = sum(comb(2**parity_bits - 1, n) for n in range(_reach(max_distance) + 1))
+    return within_reach / 2**parity_bits
+
+
+def _halfway(word: Column, other: Column, max_distance: int) -> Column:
+    """``word`` moved towards ``other`` by up to half of ``max_distance``, lowest bits first."""
+    remaining = word.bitwiseXOR(other)
+    for _ in range(max_distance // 2):
+        remaining = remaining.bitwiseAND(remaining - 1)
+    return other.bitwiseXOR(remaining)
+
+
 def _fold(bits: Column, length: int) -> Column:
     parts = (F.shiftrightunsigned(bits, start) for start in range(0, _BITS, length))
     return reduce(lambda left, right: left.bitwiseXOR(right), parts).bitwiseAND(2**length - 1)

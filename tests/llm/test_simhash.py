@@ -1,14 +1,20 @@
 import random
+import re
 from itertools import combinations
 
 import pytest
 import xxhash
 
 from motevault.llm import queries
-from motevault.llm.simhash import cheapest_code, close_fingerprints, drop_near_duplicates
+from motevault.llm.simhash import (
+    cheapest_code,
+    close_fingerprints,
+    drop_near_duplicates,
+    near_duplicate_groups,
+)
 from tests.llm import corpus
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, prose
-from tests.support import frame, rows_of
+from tests.support import assert_same_rows, frame, rows_of, shuffled
 
 
 def fingerprint_by_hand(text: str | None) -> int:
@@ -55,6 +61,37 @@ def test_the_anchors_find_every_close_pair_exactly_once(spark, max_distance, par
     assert sorted(rows_of(close_fingerprints(nodes, max_distance, parity_bits))) == expected
 
 
+@pytest.mark.parametrize(("max_distance", "parity_bits"), [(1, 5), (2, 5), (2, 6), (4, 4)])
+def test_a_dense_crowd_whose_bits_fold_together_is_linked_once(spark, max_distance, parity_bits):
+    bits = [0, 1, 7, 30, 31, 32, 61, 62, 63]
+    subsets = (subset for size in range(len(bits) + 1) for subset in combinations(bits, size))
+    values = sorted(sum(1 << bit for bit in subset) - 2**63 for subset in subsets)
+    nodes = frame(spark, [{"node": value} for value in values], "node long")
+    expected = [pair for pair in combinations(values, 2) if distance(*pair) <= max_distance]
+    assert sorted(rows_of(close_fingerprints(nodes, max_distance, parity_bits))) == expected
+
+
+@pytest.mark.parametrize(("parity_bits", "copies"), [(5, 16), (6, 32)])
+def test_a_fingerprint_is_shuffled_to_few_anchors(spark, parity_bits, copies):
+    nodes = spark.range(1000).selectExpr("xxhash64(id) AS node")
+    assert 1000 < max(shuffled(close_fingerprints(nodes, 2, parity_bits))) <= 1000 * copies
+
+
+def test_many_fingerprints_get_more_tasks_than_the_session_has(spark):
+    nodes = spark.range(10).selectExpr("xxhash64(id) AS node")
+    plan = corpus.physical_plan(close_fingerprints(nodes, 2, count=10**8))
+    assert int(re.search(r"hashpartitioning\(anchor#\w+, (\d+)\)", plan)[1]) > 5000
+
+
+def test_null_and_repeated_ids_and_missing_texts_keep_their_rows(spark):
+    given = [(None, None), (4, ""), (5, " "), (7, prose(1)), (7, prose(1)), (None, prose(2))]
+    rows = [{"doc_id": doc_id, "text": text} for doc_id, text in given]
+    assert_same_rows(
+        rows_of(near_duplicate_groups(frame(spark, rows, DOCUMENTS)), "doc_id", "component_id"),
+        [(None, 4), (4, 4), (5, 4), (7, 7), (7, 7), (None, None)],
+    )
+
+
 def test_a_longer_code_takes_over_before_the_anchors_get_crowded():
     assert [cheapest_code(nodes, 2) for nodes in (0, 10**9, 10**11, 10**13)] == [5, 5, 6, 6]
 

@@ -142,6 +142,24 @@ def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in values), strict=True))
 
 
+def shuffled(result: DataFrame, measure: str = "Records") -> list[int]:
+    """Run a plan, and return how many ``Records`` or ``Bytes`` each of its shuffles wrote."""
+
+    def below(step) -> list[int]:
+        if step.nodeName() == "AdaptiveSparkPlan":
+            return below(step.executedPlan())
+        if step.nodeName().endswith("QueryStage"):
+            return below(step.plan())
+        children = [step.children().apply(n) for n in range(step.children().size())]
+        found = [amount for child in children for amount in below(child)]
+        if step.nodeName() == "Exchange":
+            found.append(step.metrics().apply(f"shuffle{measure}Written").value())
+        return found
+
+    result.toArrow()
+    return below(result._jdf.queryExecution().executedPlan())
+
+
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     """Both hold the same rows equally often, in any order."""
     actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
