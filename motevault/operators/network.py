neighbour_check: keep values packed by day until the result

Symptom: neighbour_check wrote more than 92 MB of shuffle for 0.08 GB of readings.
Evidence: Joining each pool's middle values back to its stations shuffled all station-hours again (23 MB) and the site-hours too (over 18 MB), although the pool already held those stations' values.
Fix: Pack station-days once, before positions are joined, and let a site's own stations keep their names in its pool. Their rows are unfolded in the task that sorts the pool, without a join. Crowded pools are still ranked by many tasks.
Effect: at 1 GB of input CPU 487 -> 442 s, shuffle 1.23 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.20 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 168 -> 101 MB; at 6 GB of input CPU 1480 -> 873 s, shuffle 7.60 -> 3.75 GB, spill 0.00 -> 0.00 GB, read 2.72 -> 1.22 GB, longest task 15 -> 25 s, peak JVM execution memory of a task 411 -> 369 MB; with hot keys, at 1 GB of input CPU 530 -> 369 s, shuffle 1.20 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.22 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 168 -> 101 MB.

@@ -32,6 +32,7 @@ _SUSPECT_RELATIVE = 0.5
 MAX_PACKED_POOL = 5000
 
 _SITE_HOUR = [*SITE, "hour_start"]
+_HOUR_START = f"timestamp_seconds((day * {HOURS_PER_DAY} + hour) * {SECONDS_PER_HOUR})"
 _REACHED_SITES = "lat double, lon double, anchor string, hops int"
 _MIDDLE_RANKS = {
     "lower": "total_rows div 2",
@@ -84,12 +85,14 @@ def neighbour_check(
     All stations of a site share one pool of values, their own included. Leaving one value out moves
     each later one down a place, so four middle values of the pool give every station its median.
     """
-    values = materialize(hourly.join(positions.select("station", *SITE), "station"))
+    # One shuffle by station serves both the packing and the join.
+    packed = pack_days(hourly.repartition("station"))
+    days = materialize(packed.join(positions.select("station", *SITE), "station"))
     median = "(if(lower < pm25, lower, after_lower) + if(upper < pm25, upper, after_upper)) / 2"
     deviation = settled(F.expr("abs(pm25 - neighbour_median)"))
     tolerated = settled(F.col("neighbour_median") * _SUSPECT_RELATIVE)
     return (
-        values.join(_pool_middles(values, radius_km, max_packed_pool), _SITE_HOUR)
+        _with_pool_middles(days, radius_km, max_packed_pool)
         .where(f"total_rows > {min_neighbours}")
         .selectExpr(
             *STATION_HOUR,
@@ -243,40 +246,60 @@ def calibration_chain(
     )
 
 
-def _pool_middles(values: DataFrame, radius_km: float, max_packed_pool: int) -> DataFrame:
-    """For each site and hour, the size and the middle values of the pool within the radius.
+def _with_pool_middles(days: DataFrame, radius_km: float, max_packed_pool: int) -> DataFrame:
+    """Each station-hour with the size and the middle values of the pool within the radius.
 
     An ordinary pool is gathered into one row per day. A crowded one is ranked by many tasks.
     """
-    stations = materialize(values.select("station", *SITE).distinct())
-    sites = stations.groupBy(*SITE).agg(F.expr("count(*) AS stations"))
+    stations = days.select("station", *SITE).distinct()
+    sites = materialize(stations.groupBy(*SITE).agg(F.expr("count(*) AS stations")))
     is_crowded = F.expr(f"sum(stations) OVER (PARTITION BY lat, lon) > {max_packed_pool}")
     reach, crowded = materialize_counted(
         join_within(sites.select(*SITE), sites, radius_km).withColumn("is_crowded", is_crowded),
         where=F.col("is_crowded"),
     )
+    ordinary = _from_packed_pools(days, reach.where("NOT is_crowded"))
+    if not crowded:
+        return ordinary
+    return ordinary.unionByName(_from_ranked_pools(days, reach.where("is_crowded")))
+
 
+def _from_packed_pools(days: DataFrame, reach: DataFrame) -> DataFrame:
+    """A site's own stations keep their names in its pool, so no join has to find them again."""
     pools = f"""transform(
         sequence(0, {HOURS_PER_DAY - 1}),
-        hour -> sort_array(array_compact(transform(members, hours -> hours[hour]))))"""
-    middles = (
-        reach.where("NOT is_crowded")
-        .join(as_near(pack_days(values).join(stations, "station")), NEAR_SITE)
-        .repartition(task_count(values.sparkSession), *SITE, "day")
+        hour -> sort_array(array_compact(transform(members, member -> member.hours[hour]))))"""
+    own_name = "if(lat = near_lat AND lon = near_lon, station, NULL)"
+    return (
+        as_near(days)
+        .join(reach, NEAR_SITE)
+        .selectExpr(*SITE, "day", f"{own_name} AS station", "hours")
+        .repartition(task_count(days.sparkSession), *SITE, "day")
         .groupBy(*SITE, "day")
-        .agg(F.expr("collect_list(hours) AS members"))
-        .selectExpr(*SITE, "day", f"posexplode({pools}) AS (hour, pool)")
+        .agg(F.expr("collect_list(struct(station, hours)) AS members"))
+        .withColumn("own", F.expr("filter(members, member -> member.station IS NOT NULL)"))
+        .selectExpr("day", "own", f"posexplode({pools}) AS (hour, pool)")
         .selectExpr(
-            *SITE,
-            f"timestamp_seconds((day * {HOURS_PER_DAY} + hour) * {SECONDS_PER_HOUR}) AS hour_start",
+            "* EXCEPT (pool)",
             "bigint(size(pool)) AS total_rows",
             *(f"get(pool, int({rank}) - 1) AS {name}" for name, rank in _MIDDLE_RANKS.items()),
         )
+        .selectExpr("* EXCEPT (own)", "inline(own)")
+        .withColumns({"hour_start": F.expr(_HOUR_START), "pm25": F.expr("hours[hour]")})
+        .where("pm25 IS NOT NULL")
+        .drop("day", "hour", "hours")
     )
-    if not crowded:
-        return middles
-    pooled = reach.where("is_crowded").join(as_near(values), NEAR_SITE)
-    return middles.unionByName(order_statistics(pooled, _SITE_HOUR, "pm25", _MIDDLE_RANKS))
+
+
+def _from_ranked_pools(days: DataFrame, reach: DataFrame) -> DataFrame:
+    values = (
+        days.selectExpr("*", "posexplode(hours) AS (hour, pm25)")
+        .where("pm25 IS NOT NULL")
+        .selectExpr("station", *SITE, f"{_HOUR_START} AS hour_start", "pm25")
+    )
+    pooled = reach.join(as_near(values), NEAR_SITE)
+    middles = order_statistics(pooled, _SITE_HOUR, "pm25", _MIDDLE_RANKS)
+    return values.join(middles, _SITE_HOUR).drop(*SITE)
 
 
 def _spell_links(high: DataFrame, side_km: float, radius_km: float) -> DataFrame:

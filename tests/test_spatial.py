@@ -6,11 +6,21 @@ import random
 import pytest
 
 from motevault.operators import network, spatial
+from motevault.operators.averages import hourly_pm25
 from motevault.operators.graph import connected_components
 from motevault.plans import network_sql
 from motevault.plans.inputs import Inputs
 from motevault.schema import INVENTORY
-from tests.support import assert_matches_sql, assert_same_rows, at, day, frame, rows_of
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    day,
+    frame,
+    reading,
+    rows_of,
+    shuffled,
+)
 
 POSITIONS = "station string, lat double, lon double"
 
@@ -79,6 +89,37 @@ def test_crowded_pools_give_the_same_medians(spark, awkward_tables, max_packed_p
     assert_matches_sql(checked, network_sql.NEIGHBOUR_CHECK, awkward_tables)
 
 
+def test_ordinary_pools_shuffle_station_days_once_and_no_hours(spark):
+    hourly = spark.range(4 * 48).selectExpr(
+        "string(id % 4) AS station",
+        "timestamp_seconds(id div 4 * 3600) AS hour_start",
+        "double(id) AS pm25",
+    )
+    town = positions_of(spark, {str(n): (45.0, n / 100) for n in range(4)})
+    checked = network.neighbour_check(hourly, town)
+    assert shuffled(checked) == [4 * 4 * 2]
+    assert checked._jdf.queryExecution().optimizedPlan().toString().count("Join") == 1
+
+
+def test_neighbours_with_shared_sites_repeats_gaps_and_missing_keys(spark):
+    spots = {"a": (0.0, 0.0), "b": (-0.0, 0.0), "c": (0.0, 0.1), "d": (0.1, 0.0), "e": (0.0, 0.0)}
+    given = [("a", 1), ("a", 1), ("a", 4), ("b", 4), ("c", 6), ("d", 90), ("e", None)]
+    rows = [
+        *(reading(name, at("01 23:10"), pm25) for name, pm25 in [*given, (None, 7), ("lost", 7)]),
+        *(reading(name, at("02 00:10"), 5) for name in "abe"),
+        reading("e", at("01 22:10"), 5),
+        reading("e", at("01 23:10"), 5) | {"time_stamp": None},
+    ]
+    positions = positions_of(spark, spots | {None: (0.0, 0.0), "silent": (0.0, 0.0)})
+    checked = network.neighbour_check(hourly_pm25(frame(spark, rows, "readings")), positions)
+    assert sorted(rows_of(checked)) == [
+        ("a", at("01 23:00"), 2.0, 3, 6.0, False),
+        ("b", at("01 23:00"), 4.0, 3, 6.0, False),
+        ("c", at("01 23:00"), 6.0, 3, 4.0, False),
+        ("d", at("01 23:00"), 90.0, 3, 4.0, True),
+    ]
+
+
 def test_a_calibration_passes_only_through_archived_stations(spark):
     line = {f"s{step}": (0.0, 0.2 * step) for step in range(8)}
     monitors = [
